@@ -1,86 +1,130 @@
 """A whole election: its four stages, and the tables, topics and index that join them.
 
-    responses -> registration -> voters topic -> vote intake -> votes topic
-              -> live tallies -> tally topics -> indexing -> document index
+responses -> registration -> voters topic -> vote intake -> votes topic
+          -> live tallies -> tally topics -> indexing -> document index
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
-from tallyhouse.jobs import registration
+from tallyhouse.jobs import ledger, registration
 from tallyhouse.operators.enrichment import DEFAULT_SEED
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.reports.changelogs import last_totals
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.index import DocumentIndex, FolderIndex, SearchIndex
+from tallyhouse.sources.landing import stream_landed_lines
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.topics import KafkaTopic, Topic
 from tallyhouse.sources.workspace import Workspace
+from tallyhouse.streaming import intake
 from tallyhouse.streaming.indexing import start_indexing
-from tallyhouse.streaming.intake import start_vote_intake
-from tallyhouse.streaming.runner import Progress, await_all
+from tallyhouse.streaming.runner import Progress, await_all, start_together
 from tallyhouse.streaming.tallies import start_live_tallies
 
 
 @dataclass(frozen=True)
+class Settings:
+    """Where an election keeps its data. Whatever is given no other place lies under ``home``.
+
+    ``store`` is a folder or a ``jdbc:`` URL. ``topic_names`` maps a topic's usual name to the
+    one to use. With an ``interval`` such as "5 seconds" the streams run until they are stopped;
+    without one they work off what is there and end.
+    """
+
+    home: str | None = None
+    store: str | None = None
+    store_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    kafka_servers: str | None = None
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    topic_names: Mapping[str, str] = field(default_factory=dict)
+    search_url: str | None = None
+    search_headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    index_name: str = schemas.TALLY_INDEX
+    interval: str | None = None
+    seed: str = DEFAULT_SEED
+
+
 class Election:
-    """The endpoints of one election. Each stage may also run alone, in its own application."""
-
-    store: Store
-    topic: Callable[[str], Topic]
-    index: DocumentIndex
-    workspace: Workspace
-    progress: Progress
-
-    @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        home: str | None = None,
-        *,
-        store: str | None = None,
-        store_properties: Mapping[str, str] | None = None,
-        kafka_servers: str | None = None,
-        kafka_options: Mapping[str, str] | None = None,
-        search_url: str | None = None,
-        interval: str | None = None,
-    ) -> "Election":
-        """Keep progress and journals under ``home``, and whatever is given no other place."""
-        workspace = Workspace(spark, home)
-
-        def kafka_topic(name: str) -> Topic:
-            return KafkaTopic(spark, kafka_servers, name, workspace.path("receipts"), kafka_options)
-
-        return cls(
-            Store.open(spark, store or workspace.path("store"), store_properties),
-            kafka_topic if kafka_servers else workspace.topic,
-            SearchIndex(search_url) if search_url else FolderIndex(spark, workspace.path("index")),
-            workspace,
-            Progress(workspace.path("progress"), interval),
+    """The stages of one election. Each may also run alone, in an application of its own."""
+
+    def __init__(self, spark: SparkSession, settings: Settings):
+        self._spark = spark
+        self._settings = settings
+        self._home = Workspace(spark, settings.home)
+        self._progress = Progress(self._home.path("progress"), settings.interval)
+        location = settings.store or self._home.path("store")
+        self.store = Store.open(spark, location, settings.store_properties)
+
+    def topic(self, usual_name: str) -> Topic:
+        """One of the four topics."""
+        settings = self._settings
+        name = settings.topic_names.get(usual_name, usual_name)
+        if not settings.kafka_servers:
+            return self._home.topic(name)
+        receipts = self._home.path("receipts")
+        return KafkaTopic(
+            self._spark, settings.kafka_servers, name, receipts, settings.kafka_options
         )
 
+    def index(self) -> DocumentIndex:
+        """The document index."""
+        settings = self._settings
+        if settings.search_url:
+            return SearchIndex(settings.search_url, settings.index_name, settings.search_headers)
+        return FolderIndex(self._spark, self._home.path("index"), settings.index_name)
+
     def seed_candidates(self, responses: DataFrame) -> None:
         """Create the tables, and load the candidates unless there are some."""
-        registration.seed_candidates(responses, self.store, self.workspace.journal("candidates"))
+        registration.seed_candidates(responses, self.store, self._home.journal("candidates"))
 
     def register_voters(self, responses: DataFrame, load: str) -> None:
         """Add one named delivery of profile responses to the roll and the voters topic."""
-        topic, journal = self.topic(schemas.VOTERS_TOPIC), self.workspace.journal("registration")
+        topic, journal = self.topic(schemas.VOTERS_TOPIC), self._home.journal("registration")
         registration.register_voters(responses, self.store.voters, topic, journal, load)
 
-    def start_intake(self, seed: str = DEFAULT_SEED) -> list[StreamingQuery]:
+    def republish_missing_votes(self, load: str) -> None:
+        """Publish the ledger's votes that the votes topic lacks. Stop the intake first."""
+        stored = self.store.votes.read(), self.store.voters.read(), self.store.candidates.read()
+        ledger.republish_missing_votes(*stored, self.topic(schemas.VOTES_TOPIC), load)
+
+    def start_registration(self, landing: str) -> list[StreamingQuery]:
+        """From the JSON Lines files that land in a folder to the roll and the voters topic."""
+        query = intake.start_folder_registration(
+            stream_landed_lines(self._spark, landing),
+            self.store.voters,
+            self.topic(schemas.VOTERS_TOPIC),
+            self._home.journal("landing"),
+            self._progress.child("registration"),
+        )
+        return [query]
+
+    def start_intake(self) -> list[StreamingQuery]:
         """From the voters topic to the ledger and the votes topic."""
-        query = start_vote_intake(
+        query = intake.start_vote_intake(
             self.topic(schemas.VOTERS_TOPIC),
             self.store,
             self.topic(schemas.VOTES_TOPIC),
-            self.workspace.journal("intake"),
-            self.progress.child("intake"),
-            seed,
+            self._home.journal("intake"),
+            self._progress.child("intake"),
+            self._settings.seed,
+        )
+        return [query]
+
+    def start_ballot_intake(self, ballots: DataFrame) -> list[StreamingQuery]:
+        """From a stream of cast ballots to the ledger and the votes topic, instead of the above."""
+        query = intake.start_ballot_intake(
+            ballots,
+            self.store,
+            self.topic(schemas.VOTES_TOPIC),
+            self._home.journal("ballots"),
+            self._progress.child("ballots"),
         )
         return [query]
 
@@ -90,30 +134,33 @@ class Election:
             self.topic(schemas.VOTES_TOPIC),
             self.topic(schemas.CANDIDATE_TALLY_TOPIC),
             self.topic(schemas.GENDER_TALLY_TOPIC),
-            self.progress.child("tallies"),
+            self._progress.child("tallies"),
         )
 
     def start_indexing(self) -> list[StreamingQuery]:
         """From the candidate tally topic to the document index."""
         query = start_indexing(
             self.topic(schemas.CANDIDATE_TALLY_TOPIC),
-            self.index,
-            self.workspace.table("rejects/indexing"),
-            self.progress.child("indexing"),
+            self.index(),
+            self._home.table("rejects/indexing"),
+            self._progress.child("indexing"),
         )
         return [query]
 
     def run(self, candidate_responses: DataFrame, voter_responses: DataFrame, load: str) -> None:
-        """Run all four stages. Running them again adds nothing.
-
-        With a trigger interval the streams run side by side until one fails or is stopped.
-        Without one, each works off its topic before the next starts.
-        """
-        self.seed_candidates(candidate_responses)
-        self.register_voters(voter_responses, load)
-        stages = (self.start_intake, self.start_tallies, self.start_indexing)
-        if self.progress.interval:
-            await_all(*(query for start in stages for query in start()))
+        """Run all four stages. Running them again adds nothing."""
+        self.store.create()
+        side_by_side(
+            self._spark,
+            partial(self.seed_candidates, candidate_responses),
+            partial(self.register_voters, voter_responses, load),
+        )
+        self.stream(self.start_intake, self.start_tallies, self.start_indexing)
+
+    def stream(self, *stages: Callable[[], list[StreamingQuery]]) -> None:
+        """Run stages side by side if there is an interval, or else each to its end in turn."""
+        if self._progress.interval:
+            await_all(*start_together(query for start in stages for query in start()))
         else:
             for start in stages:
                 await_all(*start())
@@ -130,8 +177,8 @@ class Election:
             .groupBy("candidate_id")
             .agg(F.sum("votes").alias("gender_votes"))
         )
-        ledger = self.store.votes.read()
-        recorded = ledger.groupBy("candidate_id").agg(F.count("*").alias("ledger_votes"))
+        votes = self.store.votes.read()
+        recorded = votes.groupBy("candidate_id").agg(F.count("*").alias("ledger_votes"))
         return (
             indexed.drop(*schemas.ARRIVAL)
             .join(by_gender, "candidate_id", "full")

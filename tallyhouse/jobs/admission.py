@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import first_arrival_wins
-from tallyhouse.operators.footprint import Footprint
-from tallyhouse.operators.keyed import join_groups
+from tallyhouse.operators.footprint import ORDINAL, Footprint, with_ordinal
+from tallyhouse.operators.keyed import SALT, join_groups, salted
 from tallyhouse.session import cached
 from tallyhouse.sources.tables import ParquetTable, Table
 
@@ -23,7 +23,7 @@ class Admission:
     Verdicts go to ``journal`` before the table is touched, and everything else is derived from
     the journal. A load that stopped midway therefore resumes with the same verdicts, although
     its own rows may be in the table by then. ``order`` gives both the order of arrival and a
-    row's identity in its source: a row that comes again in a later load is not judged twice.
+    row's identity in its source: a row that is read again, in any load, is not judged twice.
     """
 
     table: Table
@@ -36,14 +36,16 @@ class Admission:
         """Judge and store ``rows``, which carry a ``reason``. Returns the accepted ones."""
         self.table.create()
         if not self.journal.has_load(load):
-            with cached(rows):
-                self.journal.append(self._verdicts(rows), load)
+            # The rows are shuffled only here: dropping copies and judging both work by cell.
+            cells = salted(with_ordinal(rows, self.order[0]), self.order)
+            with cached(cells.repartition(self.key, SALT).distinct()) as arrivals:
+                self.journal.append(self._verdicts(arrivals), load)
         admitted = accepted(self.journal.read_load(load))
         self.table.append(admitted, load)
         return admitted
 
     def _verdicts(self, rows: DataFrame) -> DataFrame:
-        footprint = Footprint(rows, self.key, along=self.order[0])
+        footprint = Footprint(rows, self.key)
         unjudged = rows
         if self.journal.load_count():
             identity = [*self.order, self.key]
@@ -56,9 +58,9 @@ class Admission:
 
 def accepted(verdicts: DataFrame) -> DataFrame:
     """The rows of a journal that were let in."""
-    return verdicts.where("accepted").drop("accepted", "reason", "winner")
+    return verdicts.where("accepted").drop("accepted", ORDINAL, "reason", "winner")
 
 
 def rejected(verdicts: DataFrame) -> DataFrame:
     """The rows of a journal that were refused, with ``reason`` and, for repeats, ``winner``."""
-    return verdicts.where(~F.col("accepted")).drop("accepted")
+    return verdicts.where(~F.col("accepted")).drop("accepted", ORDINAL)

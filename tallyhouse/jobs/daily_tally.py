@@ -1,15 +1,16 @@
 """A stored tally per voting day and candidate, kept up by one load per day of arrival."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tallyhouse.functions.times import utc
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.schemas import LONG, TEXT, record
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import Table
 
 DAILY_TALLY = record(
@@ -17,35 +18,45 @@ DAILY_TALLY = record(
 )
 
 
+def _arrival_day() -> Column:
+    return F.col("msg_time").cast("date")
+
+
 def arrival_days(messages: DataFrame) -> list[date]:
     """The calendar days on which messages arrived, ascending."""
-    days = messages.select(F.col("msg_time").cast("date").alias("day")).distinct()
-    return sorted(row.day for row in days.collect())
+    return sorted(day for (day,) in messages.select(_arrival_day()).distinct().collect())
 
 
-def load_day(messages: DataFrame, summary: Table, day: date) -> bool:
-    """Add the messages that arrived on ``day``, which must be over, to a ``DAILY_TALLY`` table.
+def load_days(messages: DataFrame, summary: Table, days: Sequence[date]) -> list[date]:
+    """Add the messages that arrived on ``days``, which must be over, to a ``DAILY_TALLY`` table.
 
-    Only that day's messages are read; late ones correct the earlier days they were cast on.
-    The new totals and the record of the load are one write. Returns False if it was done before.
+    Late messages correct the earlier days they were cast on. Each day is one load, whose totals
+    and record are written together, so a day that is done is skipped. Catching up on many days
+    still reads the messages once. Returns the days that were new.
     """
-    time = F.col("msg_time")
-    arrived = messages.where((time >= utc(day)) & (time < utc(day + timedelta(days=1))))
-    increments = decode_votes(arrived, "candidate_id", "voting_time", "vote").select(
-        F.col("voting_time").cast("date").alias("vote_date"),
-        "candidate_id",
-        F.lit(1).alias("messages"),
-        F.col("vote").alias("votes"),
-        F.lit(day).alias("last_load_date"),
-    )
-    merged = (
-        summary.read()
-        .unionByName(increments)
-        .groupBy("vote_date", "candidate_id")
-        .agg(
-            F.sum("messages").alias("messages"),
-            sum_or_zero("votes").alias("votes"),
-            F.max("last_load_date").alias("last_load_date"),
+    pending = sorted(day for day in set(days) if not summary.has_load(day.isoformat()))
+    if not pending:
+        return []
+    arrived = messages.where(_arrival_day().isin(pending))
+    increments = materialize(
+        decode_votes(arrived, "candidate_id", "voting_time", "vote")
+        .groupBy(
+            F.col("voting_time").cast("date").alias("vote_date"),
+            "candidate_id",
+            _arrival_day().alias("last_load_date"),
         )
+        .agg(F.count("*").alias("messages"), sum_or_zero("vote").alias("votes"))
     )
-    return summary.replace(merged, day.isoformat())
+    for day in pending:
+        merged = (
+            summary.read()
+            .unionByName(increments.where(F.col("last_load_date") == day))
+            .groupBy("vote_date", "candidate_id")
+            .agg(
+                F.sum("messages").alias("messages"),
+                F.sum("votes").alias("votes"),
+                F.max("last_load_date").alias("last_load_date"),
+            )
+        )
+        summary.replace(merged, day.isoformat())
+    return pending

@@ -10,6 +10,7 @@ from tallyhouse.operators.constraints import REPEATED, first_arrival_wins
 from tallyhouse.operators.enrichment import to_vote_events
 from tallyhouse.operators.messages import decode_votes, encode_votes
 from tallyhouse.schemas import ARRIVAL, BALLOT, LEDGER, VOTE
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.topics import Topic
 
@@ -59,7 +60,7 @@ def rebuild_ledger(messages: DataFrame, ledger: Table, journal: ParquetTable, lo
         }
     )
     admission = Admission(ledger, journal, "voter_id", ARRIVAL, ALREADY_VOTED)
-    admission.admit(events.select(*ARRIVAL, *VOTE.names, "reason").distinct(), load)
+    admission.admit(events.select(*ARRIVAL, *VOTE.names, "reason"), load)
 
 
 def republish_missing_votes(
@@ -71,5 +72,5 @@ def republish_missing_votes(
     can't be traced on the topic and are left alone.
     """
     published = decode_votes(topic.read(), "voter_id").select("voter_id").dropna().distinct()
-    missing = votes.dropna(subset="voter_id").join(published, "voter_id", "left_anti")
+    missing = materialize(votes.dropna(subset="voter_id").join(published, "voter_id", "left_anti"))
     topic.publish(encode_votes(to_vote_events(missing, voters, candidates)), load)

@@ -17,23 +17,22 @@ from tallyhouse.sources.topics import Topic
 def seed_candidates(
     responses: DataFrame, store: Store, journal: ParquetTable, parties: Sequence[str] = PARTIES
 ) -> None:
-    """Create the store's tables, and load candidates for as long as their table is empty.
+    """Create the store's tables, and load candidates if their table is empty.
 
-    Each ``attempt`` at fetching them is one load, taken in order. The first to yield anyone
-    fixes the field: a table that is partly filled is never topped up.
+    The attempts at fetching them are taken in order. The first ``attempt`` to yield anyone fixes
+    the field: a table that is partly filled is never topped up. Responses up to that attempt
+    that yield nobody are kept in ``journal`` with their reason.
     """
     store.create()
-    admission = Admission(
-        store.candidates, journal, "candidate_id", ["slot", "seq"], ALREADY_REGISTERED
-    )
-    untried = responses
-    while store.candidates.read().isEmpty():
-        attempt = untried.agg(F.min("attempt")).first()[0]
-        if attempt is None:
-            return
-        fetched = responses.where(F.col("attempt") == attempt)
-        admission.admit(to_candidates(fetched, parties), f"attempt-{attempt}")
-        untried = responses.where(F.col("attempt") > attempt)
+    if not store.candidates.read().isEmpty():
+        return
+    fetched, attempt = to_candidates(responses, parties), F.col("attempt")
+    fruitful = F.min(F.when(F.isnull("reason"), attempt))
+    last = fetched.agg(F.coalesce(fruitful, F.max(attempt))).first()[0]
+    if last is not None:
+        order = ["slot", "seq"]
+        admission = Admission(store.candidates, journal, "candidate_id", order, ALREADY_REGISTERED)
+        admission.admit(fetched.where(attempt <= last), f"attempts-to-{last}")
 
 
 def register_voters(
@@ -44,7 +43,8 @@ def register_voters(
     The earliest valid response wins an id, and voters who are on the roll never change.
     """
     admission = Admission(roll, journal, "voter_id", ["seq"], ALREADY_REGISTERED)
-    topic.publish(encode_voters(admission.admit(to_voters(responses), load)), load)
+    registered = admission.admit(to_voters(responses), load)
+    topic.publish(encode_voters(registered, origin=admission.order), load)
 
 
 def explain_refusals(responses: DataFrame, voters: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import md5_number
-from tallyhouse.session import materialize, side_by_side
+from tallyhouse.schemas import TableSpec
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import SPECS, Store
 
 
@@ -20,35 +21,38 @@ def _checksum(number: Column) -> Column:
     return (total % F.lit(str(2**63)).cast("decimal(19, 0)")).cast("long")
 
 
-def fingerprints(store: Store) -> DataFrame:
-    """Per table: its rows, its distinct ids, and checksums of the ids and of all content."""
-    per_table = []
-    for spec in SPECS:
-        # The null flags tell apart rows whose values only stand in different columns.
-        content = F.xxhash64(*spec.schema.names, *map(F.isnull, spec.schema.names))
-        figures = store.table(spec).read().agg(
+def _copy_table(source: Store, target: Store, spec: TableSpec) -> None:
+    rows = source.table(spec).read().select(*spec.schema.names)
+    target.table(spec).replace(rows)
+    copied = target.table(spec).read().select(*spec.schema.names)
+    # The null flags tell apart rows whose values only stand in different columns.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    both = rows.withColumn("side", F.lit(1)).union(copied.withColumn("side", F.lit(-1)))
+    signed = F.col("side") * F.shiftrightunsigned(content, 32)
+    lost, altered = both.agg(F.sum("side"), _checksum(signed)).first()
+    if lost or altered:
+        raise CopyMismatchError(f"the copy of {spec.name} differs from its source")
+
+
+def copy_store(spark: SparkSession, source: Store, target: Store) -> None:
+    """Replace the target's tables with the source's, then read both again and compare them.
+
+    Raises ``CopyMismatchError`` unless the row counts and the checksums over all columns agree.
+    """
+    target.create()
+    side_by_side(spark, *(partial(_copy_table, source, target, spec) for spec in SPECS))
+
+
+def control_totals(store: Store) -> DataFrame:
+    """Per table: its rows, its distinct ids, and a checksum of the ids that any SQL can repeat."""
+
+    def totals(spec: TableSpec) -> DataFrame:
+        rows = store.table(spec).read()
+        return rows.agg(
             F.lit(spec.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(spec.key).alias("distinct_ids"),
             _checksum(md5_number(F.col(spec.key))).alias("id_checksum"),
-            _checksum(F.shiftrightunsigned(content, 32)).alias("content_checksum"),
         )
-        per_table.append(figures)
-    return reduce(DataFrame.union, per_table)
-
 
-def copy_store(spark: SparkSession, source: Store, target: Store) -> DataFrame:
-    """Replace the target's tables with the source's. Returns the copy's ``fingerprints``.
-
-    Raises ``CopyMismatchError`` if they differ from the source's.
-    """
-    target.create()
-    copies = (partial(target.table(spec).replace, source.table(spec).read()) for spec in SPECS)
-    side_by_side(spark, *copies)
-    copied, expected = side_by_side(
-        spark, lambda: materialize(fingerprints(target)), fingerprints(source).collect
-    )
-    differing = sorted(row.table_name for row in set(expected) - set(copied.collect()))
-    if differing:
-        raise CopyMismatchError(f"the copy differs from its source in: {', '.join(differing)}")
-    return copied
+    return reduce(DataFrame.union, map(totals, SPECS))

@@ -21,7 +21,8 @@ from tallyhouse.session import materialize
 # A voter is held out if the hex MD5 of the id starts with one of these: 3 voters in 16.
 HELD_OUT_DIGITS = ("0", "1", "2")
 
-_TRAITS = ("age_band", "age_slope", "age_curve", "gender", "country", "region")
+# A state is hashed twice, alone and as a region of its country, so no one collision merges two.
+_TRAITS = ("age_band", "age_slope", "age_curve", "gender", "country", "state", "region")
 _OLDEST_CREDIBLE_AGE = 110
 _HASHED_FEATURES = 4096
 _EFFECT_SIZE = 0.5  # the spread of effects, in log odds, that the penalty expects

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import seconds
+from tallyhouse.functions.times import epoch_micros
+from tallyhouse.schemas import TIME
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+ORDINAL = "ordinal"
+
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -19,21 +22,27 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
+def with_ordinal(rows: DataFrame, along: str) -> DataFrame:
+    """Add ``ORDINAL``: the sequence number in column ``along``, or its time in microseconds.
+
+    Spark skips Parquet row groups by the range of a number, but not of a ``TIMESTAMP_NTZ``.
+    """
+    is_time = rows.schema[along].dataType == TIME
+    return rows.withColumn(ORDINAL, epoch_micros(F.col(along)) if is_time else F.col(along))
+
+
 class Footprint:
-    """The keys of a batch and its range along one column, measured in a single pass.
+    """The size of a batch's keys and the range of its ``ORDINAL``, measured in a single pass.
 
     Joining a micro-batch straight to its history would shuffle all of the history every time.
     Narrowing keeps a superset of the rows that matter, so it never changes a result.
     """
 
-    def __init__(self, batch: DataFrame, key: str | None = None, along: str | None = None):
-        self._batch, self._key, self._along = batch, key, along
-        measures = []
-        if key:
-            measures.append(broadcast_bytes(F.col(key)).alias("key_bytes"))
-        if along:
-            measures.append(F.min(along).cast("string").alias("least"))
-            measures.append(F.max(along).cast("string").alias("greatest"))
+    def __init__(self, batch: DataFrame, key: str | None = None):
+        self._batch, self._key = batch, key
+        measures = [broadcast_bytes(F.col(key)).alias("key_bytes")] if key else []
+        if ORDINAL in batch.columns:
+            measures += [F.min(ORDINAL).alias("least"), F.max(ORDINAL).alias("greatest")]
         self._measured = batch.agg(*measures).first()
 
     def keys(self) -> DataFrame:
@@ -47,13 +56,8 @@ class Footprint:
         return stored.join(self.keys(), self._key, "left_semi")
 
     def overlapping(self, stored: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """Drop rows outside the batch's range, which lets the scan skip whole row groups.
-
-        A range of times can be widened by some seconds ``before`` and ``after``.
-        """
-        kind = self._batch.schema[self._along].dataType
-        least = F.lit(self._measured.least).cast(kind)
-        greatest = F.lit(self._measured.greatest).cast(kind)
-        if before or after:
-            least, greatest = least - seconds(before), greatest + seconds(after)
-        return stored.where(F.col(self._along).between(least, greatest))
+        """Drop rows outside the batch's range, widened by so much ``before`` and ``after``."""
+        least, greatest = self._measured.least, self._measured.greatest
+        if least is None:
+            return stored.where(F.lit(False))
+        return stored.where(F.col(ORDINAL).between(least - before, greatest + after))

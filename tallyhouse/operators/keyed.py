@@ -41,10 +41,19 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
-    """Add ``SALT``, taken from ``spread``: columns that differ between the rows of a key."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = F.lit(partitions * _CELLS_PER_PARTITION)
+    """Add ``SALT``, taken from ``spread``: columns that differ between the rows of a key.
+
+    Rows that have a salt keep it, so those that are partitioned by cell need not move again.
+    """
+    if SALT in rows.columns:
+        return rows
+    cells = F.lit(shuffle_partitions(rows) * _CELLS_PER_PARTITION)
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), cells))
 
 

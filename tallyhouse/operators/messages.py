@@ -48,28 +48,42 @@ def decode_votes(messages: DataFrame, *fields: str) -> DataFrame:
     return decode(messages, subset(VOTE_EVENT, *fields) if fields else VOTE_EVENT)
 
 
-def encode(rows: DataFrame, key: Column | None, keep_nulls: bool = True) -> DataFrame:
-    """One message (``msg_key``, ``msg_value``) per row, holding all its columns."""
-    fields = [
-        format_time(F.col(column.name)).alias(column.name)
-        if column.dataType == TIME
-        else column.name
-        for column in rows.schema
+def encode(
+    rows: DataFrame,
+    fields: Sequence[str] = (),
+    key: Column | None = None,
+    origin: Sequence[str] = (),
+    keep_nulls: bool = True,
+) -> DataFrame:
+    """One message per row: its ``fields``, or else all its columns, as a JSON object.
+
+    ``origin`` names the columns that identify the input behind the message, for its header.
+    """
+    values = [
+        format_time(F.col(name)).alias(name) if rows.schema[name].dataType == TIME else name
+        for name in fields or rows.columns
     ]
+    trace = json_bytes(*origin, keep_nulls=False) if origin else None
     return rows.select(
         F.lit(key).cast("string").alias("msg_key"),
-        json_bytes(*fields, keep_nulls=keep_nulls).alias("msg_value"),
+        json_bytes(*values, keep_nulls=keep_nulls).alias("msg_value"),
+        F.lit(trace).cast("string").alias("msg_origin"),
     )
 
 
-def encode_voters(voters: DataFrame) -> DataFrame:
+def origin_of(schema: T.StructType) -> list[Column]:
+    """The columns that ``encode`` was given as a message's ``origin``."""
+    return [F.from_json("msg_origin", schema)[name].alias(name) for name in schema.names]
+
+
+def encode_voters(voters: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """Messages for the voters topic, keyed by voter."""
-    return encode(voters.select(*VOTER.names), F.col("voter_id"))
+    return encode(voters, VOTER.names, F.col("voter_id"), origin)
 
 
-def encode_votes(events: DataFrame) -> DataFrame:
+def encode_votes(events: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """Messages for the votes topic, keyed by voter."""
-    return encode(events.select(*VOTE_EVENT.names), F.col("voter_id"))
+    return encode(events, VOTE_EVENT.names, F.col("voter_id"), origin)
 
 
 def encode_totals(totals: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -77,4 +91,4 @@ def encode_totals(totals: DataFrame, group: Sequence[str]) -> DataFrame:
 
     The group is the key, so a broker keeps its totals in order and may compact them.
     """
-    return encode(totals, json_bytes(*group, keep_nulls=False), keep_nulls=False)
+    return encode(totals, key=json_bytes(*group, keep_nulls=False), keep_nulls=False)

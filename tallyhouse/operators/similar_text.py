@@ -9,16 +9,16 @@ Two exact filters propose the pairs, and the edit distance decides:
   instead by what is left after deleting up to two characters, which only near matches share.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import with_key_totals
+from tallyhouse.operators.keyed import shuffle_partitions, with_key_totals
 from tallyhouse.session import materialize
 
 MAX_EDITS = 2
-CROWDED_SEGMENT = 32
+
+# About as many comparisons as a name has deletion keys: beyond it, those are the cheaper filter.
+CROWDED_SEGMENT = 256
 
 _SEGMENTS = MAX_EDITS + 1
 
@@ -33,70 +33,72 @@ _PROBES = [
 ]
 
 
-def _segment_keys(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    probes = ", ".join(f"struct({a} AS shorter_by, {b} AS segment, {c} AS shift)" for a, b, c in _PROBES)
+def _segment_keys(texts: DataFrame) -> DataFrame:
+    probes = F.inline(F.expr(f"array({', '.join(map(str, _PROBES))})"))
     length, segment = F.length("text") - F.col("shorter_by"), F.col("segment")
     start = F.floor(length * segment / _SEGMENTS).cast("int")
     end = F.floor(length * (segment + 1) / _SEGMENTS).cast("int")
     piece = F.col("text").substr(start + F.col("shift") + 1, end - start)
     return (
-        texts.select("*", F.inline(F.expr(f"array({probes})")))
+        texts.select("block", "text", probes.alias("shorter_by", "segment", "shift"))
         .where((length >= 0) & (start + F.col("shift") >= 0))
         .select(
-            *block,
+            "block",
             "text",
-            F.xxhash64(*block, length, segment, piece).alias("key"),
+            F.xxhash64("block", length, segment, piece).alias("key"),
             ((F.col("shorter_by") == 0) & (F.col("shift") == 0)).alias("own"),
         )
     )
 
 
-def _deletion_keys(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    def without(text: Column, position: str) -> Column:
+def _deletion_keys(texts: DataFrame) -> DataFrame:
+    def without(text: str, position: str) -> Column:
         return F.overlay(text, F.lit(""), F.col(position), 1)
 
+    # Rows multiply by the hundred here, so Spark must not merge partitions that look small.
     # Deleting at the position past the end leaves a text as it is.
-    past_end = F.length("text") + 1
-    remainder = without(without(F.col("text"), "second"), "first")
     return (
-        texts.withColumn("second", F.explode(F.sequence(F.lit(1), past_end)))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("second"))))
-        .select(*block, "text", F.xxhash64(*block, remainder).alias("key"))
+        texts.repartition(shuffle_partitions(texts), "block", "text")
         .distinct()
+        .withColumn("second", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+        .withColumn("shortened", without("text", "second"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("second"))))
+        .select("block", "text", F.xxhash64(without("shortened", "first")).alias("key"))
     )
 
 
-def _sharing_a_key(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    partners = right.select(*block, "key", F.col("text").alias("partner"))
+def _sharing_a_key(left: DataFrame, right: DataFrame) -> DataFrame:
     return (
-        left.join(partners, [*block, "key"])
+        left.join(right.withColumnRenamed("text", "partner").hint("merge"), ["block", "key"])
         .where(F.col("text") != F.col("partner"))
         .select(
-            *block,
+            "block",
             F.least("text", "partner").alias("text"),
             F.greatest("text", "partner").alias("partner"),
         )
     )
 
 
-def similar_pairs(
-    texts: DataFrame, block: Sequence[str], crowded_segment: int = CROWDED_SEGMENT
-) -> DataFrame:
-    """``(*block, text, partner, distance)`` for different texts of a block, each pair once.
+def similar_pairs(texts: DataFrame, crowded_segment: int = CROWDED_SEGMENT) -> DataFrame:
+    """``(block, text, partner, distance)`` for different texts of a block, each pair once.
 
-    ``texts`` holds distinct ``(*block, text)`` rows without nulls. ``crowded_segment`` only
+    ``texts`` holds distinct ``(block, text)`` rows without nulls. ``crowded_segment`` only
     chooses which filter finds a pair; the result is the same for any value.
     """
     keys = with_key_totals(
-        _segment_keys(texts, block), ["key"], ["text"], sharers=(F.sum, F.lit(1))
+        _segment_keys(texts),
+        ["key"],
+        ["text"],
+        sharers=(F.sum, F.lit(1)),
+        owned=(F.max, F.col("own")),
     )
-    shared = materialize(keys.where(F.col("sharers") > 1))
+    shared = materialize(keys.where("owned AND sharers > 1"))
     sparse = shared.where(F.col("sharers") <= crowded_segment)
-    crowded = shared.where(F.col("sharers") > crowded_segment).select(*block, "text").distinct()
-    deletions = _deletion_keys(crowded, block)
+    crowded = shared.where(F.col("sharers") > crowded_segment)
+    deletions = _deletion_keys(crowded.select("block", "text"))
     return (
-        _sharing_a_key(sparse, sparse.where("own"), block)
-        .unionByName(_sharing_a_key(deletions, deletions, block))
+        _sharing_a_key(sparse, sparse.where("own"))
+        .unionByName(_sharing_a_key(deletions, deletions))
         .withColumn("distance", F.levenshtein("text", "partner", MAX_EDITS))
         .where(F.col("distance") > 0)
         .distinct()

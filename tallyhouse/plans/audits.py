@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.messages import decode
 from tallyhouse.reports import audits
+from tallyhouse.schemas import VOTER, subset
 from tallyhouse.sources.recording import read_tables
 from tallyhouse.sources.workspace import Workspace
 
@@ -43,6 +45,21 @@ def event_roll_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.roll_mismatches(*read_tables(spark, data_dir, "vote_messages", "voters"))
 
 
+def voter_whereabouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many voters are in each combination of roll, topics, waiting ballots and ledger."""
+    voters, registrations, ballots, votes, events = read_tables(
+        spark, data_dir, "voters", "voter_messages", "ballots", "votes", "vote_messages"
+    )
+    id_only = subset(VOTER, "voter_id")
+    return audits.voter_whereabouts(
+        on_roll=voters,
+        on_voters_topic=decode(registrations, id_only),
+        in_ballots=ballots,
+        in_ledger=votes,
+        on_votes_topic=decode(events, id_only),
+    )
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable draw of one in a hundred of each candidate's ledger rows."""
     return audits.audit_sample(*read_tables(spark, data_dir, "votes"))

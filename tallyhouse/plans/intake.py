@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.election import Election
+from tallyhouse.election import Election, Settings
 from tallyhouse.jobs import ledger, registration
-from tallyhouse.jobs.admission import accepted
-from tallyhouse.jobs.snapshot import copy_store
-from tallyhouse.operators.enrichment import to_vote_events
-from tallyhouse.operators.messages import decode, decode_votes
+from tallyhouse.jobs.snapshot import control_totals, copy_store
+from tallyhouse.operators.messages import decode, decode_votes, origin_of
 from tallyhouse.operators.profiles import first_person
 from tallyhouse.schemas import (
     BALLOT,
-    LANDED_LINE,
     LEDGER,
     LONG,
+    MESSAGE,
     POSITION,
     ROLL,
     VOTE,
@@ -22,9 +20,10 @@ from tallyhouse.schemas import (
     VOTER,
     VOTERS_TOPIC,
     VOTES_TOPIC,
+    subset,
 )
 from tallyhouse.sources.landing import land_lines, read_landed_lines
-from tallyhouse.sources.recording import LOAD, Recording, deliver_in_halves, read_tables
+from tallyhouse.sources.recording import LOAD, Recording, read_tables
 from tallyhouse.sources.store import SPECS, Store
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.intake import start_ballot_intake, start_registration, start_vote_intake
@@ -63,11 +62,14 @@ def register_voters_stream(
 ) -> DataFrame:
     """Stream the landed lines into an empty roll, with one restart. Returns the roll."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
-    feed, roll = out.table("feed", LANDED_LINE), out.store_table(ROLL, line_id=LONG)
-    topic, journal = out.topic(VOTERS_TOPIC), out.journal("registration")
-    progress = Progress(out.path("progress"))
-    for _ in deliver_in_halves(data.read("profile_lines"), "line_id", feed):
-        await_all(start_registration(feed.stream(), roll, topic, journal, progress))
+    roll, topic = out.store_table(ROLL, line_id=LONG), out.topic(VOTERS_TOPIC)
+    journal, progress = out.journal("registration"), Progress(out.path("progress"))
+
+    def run(so_far: Recording) -> None:
+        lines = so_far.stream("profile_lines")
+        await_all(start_registration(lines, roll, topic, journal, progress))
+
+    data.with_restart("profile_lines", "line_id", run)
     return roll.read()
 
 
@@ -110,7 +112,8 @@ def vote_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     voters_topic, votes_topic = data.topic(VOTERS_TOPIC), out.topic(VOTES_TOPIC)
     progress = Progress(out.path("progress"))
     await_all(start_vote_intake(voters_topic, store, votes_topic, journal, progress))
-    return accepted(journal.read()).select(*POSITION, *VOTE_EVENT.names)
+    source = origin_of(subset(MESSAGE, *POSITION))
+    return decode_votes(votes_topic.read()).select(*source, *VOTE_EVENT.names)
 
 
 def ballot_intake_stream(
@@ -119,12 +122,14 @@ def ballot_intake_stream(
     """Stream the ballots into the recorded ledger, with one restart. Returns the new events."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
     store = _store(out, data, "candidates", "voters", "votes")
-    feed, topic, journal = out.table("feed", BALLOT), out.topic(VOTES_TOPIC), out.journal("ballots")
+    topic, journal = out.topic(VOTES_TOPIC), out.journal("ballots")
     progress = Progress(out.path("progress"))
-    for _ in deliver_in_halves(data.read("ballots"), "seq", feed):
-        await_all(start_ballot_intake(feed.stream(), store, topic, journal, progress))
-    events = to_vote_events(accepted(journal.read()), store.voters.read(), store.candidates.read())
-    return events.select("seq", *VOTE_EVENT.names)
+
+    def run(so_far: Recording) -> None:
+        await_all(start_ballot_intake(so_far.stream("ballots"), store, topic, journal, progress))
+
+    data.with_restart("ballots", "seq", run)
+    return decode_votes(topic.read()).select(*origin_of(subset(BALLOT, "seq")), *VOTE_EVENT.names)
 
 
 def one_vote_per_voter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -170,18 +175,19 @@ def republish_missing_votes(
 def store_snapshot_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Copy the recorded store, then replace that copy. Returns the verified counts and checksums."""
+    """Copy the recorded store, then replace that copy. Returns its counts and checksums."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
     source = _store(out, data, "candidates", "voters", "votes")
     target = Store.open(spark, out.path("snapshot"))
-    copy_store(spark, source, target)
-    return copy_store(spark, source, target).drop("content_checksum")
+    for _ in range(2):
+        copy_store(spark, source, target)
+    return control_totals(target)
 
 
 def election_end_to_end(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Run all four stages from the profile responses. Returns each total, counted three ways."""
-    election = Election.open(spark, out_dir)
+    election = Election(spark, Settings(home=out_dir))
     election.run(*read_tables(spark, data_dir, "candidate_responses", "voter_responses"), LOAD)
-    return election.cross_check(election.index.read())
+    return election.cross_check(election.index().read())

@@ -21,8 +21,7 @@ from tallyhouse.schemas import (
     subset,
 )
 from tallyhouse.sources.index import FolderIndex
-from tallyhouse.sources.recording import Recording, deliver_in_halves
-from tallyhouse.sources.topics import TopicSource
+from tallyhouse.sources.recording import Recording
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming import indexing, lateness, matching, privacy, tallies, voters, windows
 from tallyhouse.streaming.changelog import current_rows
@@ -46,27 +45,15 @@ def _open(
     return Recording(spark, data_dir), out, Progress(out.path("progress"))
 
 
-def _with_restart(
-    recorded: TopicSource,
-    out: Workspace,
-    run: Callable[[TopicSource], None],
-    along: str = "msg_time",
-) -> None:
-    """``run`` on the earlier half of a recorded topic, then again once the rest has arrived."""
-    topic = out.topic(recorded.name)
-    for _ in deliver_in_halves(recorded.read(), along, topic.table):
-        run(topic)
-
-
 def live_tallies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run both live tallies, with one restart. Returns the last total published per group."""
     data, out, progress = _open(spark, data_dir, out_dir)
     sinks = out.topic(CANDIDATE_TALLY_TOPIC), out.topic(GENDER_TALLY_TOPIC)
 
-    def run(topic: TopicSource) -> None:
-        await_all(*tallies.start_live_tallies(topic, *sinks, progress))
+    def run(so_far: Recording) -> None:
+        await_all(*tallies.start_live_tallies(so_far.topic(VOTES_TOPIC), *sinks, progress))
 
-    _with_restart(data.topic(VOTES_TOPIC), out, run)
+    data.with_restart("vote_messages", "msg_time", run)
     per_candidate, per_gender = (
         last_totals(sink.read()).select(F.lit(sink.name).alias("topic"), "*") for sink in sinks
     )
@@ -105,10 +92,11 @@ def gender_standings_upsert_stream(
     data, out, progress = _open(spark, data_dir, out_dir)
     standings, rejects = out.table("standings", indexing.STANDING), out.table("rejects")
 
-    def run(topic: TopicSource) -> None:
+    def run(so_far: Recording) -> None:
+        topic = so_far.topic(GENDER_TALLY_TOPIC)
         await_all(indexing.start_standings(topic, standings, rejects, progress))
 
-    _with_restart(data.topic(GENDER_TALLY_TOPIC), out, run)
+    data.with_restart("tally_messages", "msg_time", run)
     updated_at = F.col("msg_time").alias("updated_at")
     return standings.read().select(*GENDER_GROUP, "votes", updated_at, *POSITION)
 
@@ -131,10 +119,10 @@ def stream_deduplicated_tally(
     data, out, progress = _open(spark, data_dir, out_dir)
     totals = out.table("totals")
 
-    def run(topic: TopicSource) -> None:
-        await_all(voters.start_deduplicated_tally(topic, totals, progress))
+    def run(so_far: Recording) -> None:
+        await_all(voters.start_deduplicated_tally(so_far.topic(VOTES_TOPIC), totals, progress))
 
-    _with_restart(data.topic(VOTES_TOPIC), out, run)
+    data.with_restart("vote_messages", "msg_time", run)
     return totals.read()
 
 
@@ -155,10 +143,10 @@ def stream_votes_per_minute(
     data, out, progress = _open(spark, data_dir, out_dir)
     changes = out.table("changelog")
 
-    def run(topic: TopicSource) -> None:
-        await_all(windows.start_minute_totals(topic, changes, progress))
+    def run(so_far: Recording) -> None:
+        await_all(windows.start_minute_totals(so_far.topic(VOTES_TOPIC), changes, progress))
 
-    _with_restart(data.topic(VOTES_TOPIC), out, run)
+    data.with_restart("vote_messages", "msg_time", run)
     return current_rows(changes, windows.MINUTE_KEY)
 
 
@@ -169,10 +157,10 @@ def stream_closed_minute_totals(
     data, out, progress = _open(spark, data_dir, out_dir)
     closed = out.table("closed_minutes")
 
-    def run(topic: TopicSource) -> None:
-        await_all(windows.start_closed_minutes(topic, closed, progress))
+    def run(so_far: Recording) -> None:
+        await_all(windows.start_closed_minutes(so_far.topic(VOTES_TOPIC), closed, progress))
 
-    _with_restart(data.topic(VOTES_TOPIC), out, run)
+    data.with_restart("vote_messages", "msg_time", run)
     return closed.read()
 
 
@@ -191,10 +179,10 @@ def stream_late_votes(spark: SparkSession, data_dir: str, out_dir: str | None =
     data, out, progress = _open(spark, data_dir, out_dir)
     late, newest = out.table("late_votes"), out.table("newest", lateness.NEWEST_TIME)
 
-    def run(topic: TopicSource) -> None:
-        await_all(lateness.start_late_votes(topic, late, newest, progress))
+    def run(so_far: Recording) -> None:
+        await_all(lateness.start_late_votes(so_far.topic(VOTES_TOPIC), late, newest, progress))
 
-    _with_restart(data.topic(VOTES_TOPIC), out, run, along="msg_offset")
+    data.with_restart("vote_messages", "msg_offset", run)
     return late.read()
 
 

@@ -22,6 +22,11 @@ def votes_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.ledger_by_gender(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
 
 
+def rehearsal_expected_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender tally that a rehearsal must end with if the whole roll goes through intake."""
+    return results.expected_tally(*read_tables(spark, data_dir, "voters", "candidates"))
+
+
 def election_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the final result of every candidate."""
     result = results.election_results(*read_tables(spark, data_dir, "votes", "candidates"))
@@ -33,6 +38,11 @@ def regional_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.regional_winners(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
 
 
+def state_race_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which states the lead is greater than the number who have yet to vote."""
+    return results.race_calls(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
+
+
 def party_support_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each age band and gender divides among the parties."""
     return results.party_support(*read_tables(spark, data_dir, "votes", "voters", "candidates"))

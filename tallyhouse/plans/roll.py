@@ -1,5 +1,7 @@
 """Plans that maintain the voter roll and look into its quality."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallyhouse.schemas import ROLL, TEXT, VOTER, VOTERS_TOPIC
 from tallyhouse.sources.recording import LOAD, Recording, read_tables
 from tallyhouse.sources.workspace import Workspace
 
+LOOK_BACK_TO = datetime(2024, 3, 9, 12)
+
 
 def voter_roll_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the whole roll to a new voters topic. Returns the messages, raw and decoded."""
@@ -42,6 +46,14 @@ def voter_change_history(
     return Workspace(spark, out_dir).save("voter_history", history)
 
 
+def voter_roll_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = LOOK_BACK_TO
+) -> DataFrame:
+    """The version of each voter on the voters topic that was valid at one moment."""
+    history = roll.change_history(*read_tables(spark, data_dir, "voter_messages"))
+    return roll.roll_as_of(history, moment).select(*VOTER.names)
+
+
 def non_voter_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export those who haven't voted yet, a folder per state. Returns the export."""
     export = exports.PlaceExport(spark, Workspace(spark, out_dir).path("non_voters"), STATE)

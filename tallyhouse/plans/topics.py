@@ -44,8 +44,8 @@ def incremental_daily_tally(
     messages = Recording(spark, data_dir).read("vote_messages")
     summary = Workspace(spark, out_dir).table("daily_tally", daily_tally.DAILY_TALLY)
     days = daily_tally.arrival_days(messages)
-    for day in days + days[-1:]:
-        daily_tally.load_day(messages, summary, day)
+    daily_tally.load_days(messages, summary, days)
+    daily_tally.load_days(messages, summary, days[-1:])
     return summary.read()
 
 
@@ -78,3 +78,13 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of lost offsets on each topic."""
     return delivery.offset_gaps(_all_messages(Recording(spark, data_dir)))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic's messages and bytes lie on its partitions."""
+    return delivery.partition_load(_all_messages(Recording(spark, data_dir)))
+
+
+def votes_lost_by_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each candidate would lose if the count waited a minute, an hour or longer."""
+    return delivery.allowance_losses(*read_tables(spark, data_dir, "vote_messages"))

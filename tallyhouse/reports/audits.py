@@ -1,11 +1,14 @@
 """Checks of the ledger, the ballots and the votes topic against each other."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.checks import any_of, first_reason
 from tallyhouse.functions.hashing import seeded
 from tallyhouse.functions.people import VOTING_AGE
+from tallyhouse.operators.footprint import Footprint
 from tallyhouse.operators.keyed import join_groups, look_up, salted_join
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.running import sequence_chunk, with_previous
@@ -151,14 +154,21 @@ def label_variants(messages: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def roll_mismatches(messages: DataFrame, voters: DataFrame) -> DataFrame:
-    """Per voter and field, the vote events whose copy of that detail differs from the roll."""
+    """Per voter and field, the vote events whose copy of that detail differs from the roll.
+
+    Nearly all copies equal a row of the roll. They are dropped in the shuffle that counts them.
+    """
+    whole = F.struct(*VOTER.names).alias("voter")
     versions = materialize(
         decode_votes(messages, *VOTER.names)
         .dropna(subset="voter_id")
-        .groupBy(*VOTER.names)
+        .groupBy(whole)
         .agg(F.count("*").alias("messages"), F.max(F.struct(*ARRIVAL)).alias("last"))
+        .join(voters.select(whole), "voter", "left_anti")
+        .select("voter.*", "messages", "last")
     )
-    roll = voters.select("voter_id", F.struct(*VOTER_DETAILS).alias("roll"))
+    concerned = Footprint(versions, "voter_id").sharing_keys(voters)
+    roll = concerned.select("voter_id", F.struct(*VOTER_DETAILS).alias("roll"))
     comparisons = (
         F.struct(
             F.lit(name).alias("field"),
@@ -169,7 +179,6 @@ def roll_mismatches(messages: DataFrame, voters: DataFrame) -> DataFrame:
     )
     return (
         salted_join(versions, roll, ["voter_id"], ["last"], "inner")
-        .where(F.col("roll") != F.struct(*VOTER_DETAILS))
         .select("voter_id", "messages", "last", F.inline(F.array(*comparisons)))
         .where(~F.col("roll_value").eqNullSafe(F.col("event_value")))
         .groupBy("voter_id", "field")
@@ -181,6 +190,23 @@ def roll_mismatches(messages: DataFrame, voters: DataFrame) -> DataFrame:
     )
 
 
+def voter_whereabouts(**places: DataFrame) -> DataFrame:
+    """How many voter ids occur in each combination of ``places``, which all have ``voter_id``.
+
+    A combination that should not exist, such as recorded but never published, shows between
+    which two stages voters get lost. One shuffle serves any number of places.
+    """
+    sightings = (rows.select("voter_id", F.lit(name).alias("place")) for name, rows in places.items())
+    return (
+        reduce(DataFrame.union, sightings)
+        .dropna(subset="voter_id")
+        .groupBy("voter_id")
+        .agg(*(F.bool_or(F.col("place") == name).alias(name) for name in places))
+        .groupBy(*places)
+        .agg(F.count("*").alias("voters"))
+    )
+
+
 def audit_sample(votes: DataFrame, one_in: int = 100, seed: str = "audit") -> DataFrame:
     """One in ``one_in`` of each candidate's ledger rows, rounded up, for a hand audit.
 

@@ -1,19 +1,25 @@
-"""The health of the inputs: lost offsets, drifting payloads and failed requests.
+"""The health of the inputs: lost offsets, drifting payloads, late votes and failed requests.
 
-Topic reports take the messages of several topics at once, told apart by a ``source`` column.
+A report that takes the messages of several topics at once tells them apart by column ``source``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.checks import request_failed
 from tallyhouse.functions.payloads import json_type, type_code, utf8_text
-from tallyhouse.operators.messages import with_json_object
+from tallyhouse.functions.times import HOUR, MINUTE, seconds_between
+from tallyhouse.operators.messages import decode_votes, with_json_object
 from tallyhouse.operators.running import sequence_chunk, with_earlier_totals, with_previous
-from tallyhouse.schemas import ARRIVAL, TEXT
+from tallyhouse.operators.tallies import sum_or_zero
+from tallyhouse.schemas import ARRIVAL, POSITION, TEXT
 from tallyhouse.session import materialize
 
+USUAL_ALLOWANCES = (MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR)
+
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing inside each partition, with the times around them."""
@@ -34,6 +40,55 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Per partition: its messages and bytes, how often one was read again, and its ``imbalance``.
+
+    That is its messages over the mean of its topic. One consumer reads a whole partition, so the
+    greatest imbalance says how much longer a topic takes to work off than it would if even.
+    """
+    count = F.col("messages")
+    return (
+        messages.groupBy("source", *POSITION)
+        .agg(F.count("*").alias("readings"), F.max(F.length("msg_value")).alias("size"))
+        .groupBy("source", "msg_partition")
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum(F.col("readings") - 1).alias("read_again"),
+            sum_or_zero("size").alias("value_bytes"),
+            F.max("size").alias("largest_value_bytes"),
+        )
+        .withColumn("imbalance", count / F.avg(count).over(Window.partitionBy("source")))
+    )
+
+
+def late_votes(events: DataFrame, allowed_seconds: int = MINUTE) -> DataFrame:
+    """The events that are over ``allowed_seconds`` behind an earlier one of their partition."""
+    scanned = with_earlier_totals(
+        events,
+        ["msg_partition"],
+        ["msg_offset"],
+        sequence_chunk("msg_offset"),
+        newest_seen=(F.max, F.col("voting_time")),
+    )
+    behind = seconds_between(F.col("voting_time"), F.col("newest_seen"))
+    return scanned.withColumn("seconds_late", behind).where(F.col("seconds_late") > allowed_seconds)
+
+
+def allowance_losses(messages: DataFrame, allowances: Sequence[int] = USUAL_ALLOWANCES) -> DataFrame:
+    """Per candidate, what a count would lose if it dropped the votes late by each allowance."""
+    fields = ("candidate_id", "voting_time", "vote")
+    events = materialize(
+        decode_votes(messages, *fields).dropna(subset="voting_time").select(*POSITION, *fields)
+    )
+    return (
+        late_votes(events, min(allowances))
+        .withColumn("allowed_seconds", F.explode(F.lit(list(allowances))))
+        .where(F.col("seconds_late") > F.col("allowed_seconds"))
+        .groupBy("allowed_seconds", "candidate_id")
+        .agg(F.count("*").alias("lost_messages"), sum_or_zero("vote").alias("lost_votes"))
+    )
+
+
 def field_census(messages: DataFrame) -> DataFrame:
     """Every top-level JSON key of each source with the types it takes, found without a schema.
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.people import GENDERS, OTHER, gender_group
 from tallyhouse.functions.times import utc
-from tallyhouse.operators.electorate import STATE, count_ballots, placed, with_traits
+from tallyhouse.operators.electorate import STATE, count_ballots, count_turnout, placed, with_traits
+from tallyhouse.operators.enrichment import DEFAULT_SEED, BallotPaper
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.messages import decode_votes
-from tallyhouse.operators.tallies import candidate_tally, sum_or_zero
+from tallyhouse.operators.tallies import candidate_tally, gender_tally, sum_or_zero
 from tallyhouse.schemas import CANDIDATE_GROUP
 
 
@@ -38,6 +39,15 @@ def ledger_by_gender(votes: DataFrame, voters: DataFrame, candidates: DataFrame)
     )
 
 
+def expected_tally(voters: DataFrame, candidates: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
+    """The gender tally that vote intake will lead to once all of ``voters`` are published.
+
+    The draw is repeatable, so a rehearsal of the streams can be checked against this one batch.
+    """
+    paper = BallotPaper.snapshot(candidates)
+    return gender_tally(paper.cast_votes(voters, F.localtimestamp(), seed))
+
+
 def election_results(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every listed candidate's votes, share, standing, distance to the leader and party total."""
     totals = votes.groupBy("candidate_id").agg(F.sum("vote").alias("votes"))
@@ -80,6 +90,27 @@ def regional_winners(votes: DataFrame, voters: DataFrame, candidates: DataFrame)
     )
 
 
+def race_calls(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per state with a counted ballot, whether those who have yet to vote can overturn the lead.
+
+    It is ``called`` if the leader stays ahead even when each of them gives the runner-up one vote.
+    A rival who has no ballot yet stands at 0.
+    """
+    lead = F.col("winner_votes") - F.greatest("runner_up_votes", F.lit(0))
+    outstanding = F.col("registered") - F.col("voted")
+    return (
+        regional_winners(votes, voters, candidates)
+        .join(count_turnout(placed(voters), votes, STATE), list(STATE))
+        .select(
+            *STATE,
+            F.col("winner_id").alias("leader_id"),
+            lead.alias("lead_votes"),
+            outstanding.alias("outstanding"),
+            (lead > outstanding).alias("called"),
+        )
+    )
+
+
 def party_support(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """How each age band and gender divides among the parties; ``lift`` compares with everyone."""
     group = ("age_band", "gender")

@@ -55,25 +55,31 @@ def crowded_addresses(voters: DataFrame, votes: DataFrame, usual_size: int = 5)
 def near_duplicates(voters: DataFrame) -> DataFrame:
     """All pairs of voters with the same address and age whose names are at most two edits apart.
 
-    Names are compared once per household and age, however many voters bear them.
+    Names are compared once per household and age, however many voters bear them. The search
+    carries only a hash of those two; they are themselves compared in the pairs that it finds.
     """
-    household = ["address", "voter_age"]
-    named = placed(voters).select(
-        "voter_id", *household, comparable_name(F.col("voter_name")).alias("text")
+    named = placed(voters).dropna(subset=["voter_name", "voter_age"]).select(
+        "voter_id",
+        F.struct("address", "voter_age").alias("household"),
+        F.xxhash64("address", "voter_age").alias("block"),
+        comparable_name(F.col("voter_name")).alias("text"),
     )
-    sized = with_key_totals(named.dropna(), household, ["voter_id"], peers=(F.sum, F.lit(1)))
+    sized = with_key_totals(named, ["block"], ["voter_id"], peers=(F.sum, F.lit(1)))
     people = materialize(sized.where(F.col("peers") > 1).drop("peers"))
 
-    names = people.groupBy(*household, "text").count()
+    names = materialize(people.groupBy("block", "text").count())
     namesakes = names.where(F.col("count") > 1).select(
-        *household, "text", F.col("text").alias("partner"), F.lit(0).alias("distance")
+        "block", "text", F.col("text").alias("partner"), F.lit(0).alias("distance")
     )
-    name_pairs = materialize(similar_pairs(names.drop("count"), household).unionByName(namesakes))
+    name_pairs = materialize(similar_pairs(names).unionByName(namesakes))
 
-    halves = salted_join(people, name_pairs, [*household, "text"], ["voter_id"], "inner")
-    partners = people.select(*household, F.col("text").alias("partner"), F.col("voter_id").alias("other"))
+    halves = materialize(salted_join(people, name_pairs, ["block", "text"], ["voter_id"], "inner"))
+    partners = people.withColumnsRenamed(
+        {"text": "partner", "voter_id": "other", "household": "other_household"}
+    )
     return (
-        salted_join(halves, partners, [*household, "partner"], ["voter_id"], "inner")
+        salted_join(halves, partners, ["block", "partner"], ["voter_id"], "inner")
+        .where(F.col("household") == F.col("other_household"))
         .where((F.col("distance") > 0) | (F.col("voter_id") < F.col("other")))
         .select(
             F.least("voter_id", "other").alias("voter_id_a"),

@@ -64,6 +64,8 @@ LANDED_LINE = record(line_id=LONG, file_name=TEXT, line_text=TEXT)
 MESSAGE = record(
     msg_partition=LONG, msg_offset=LONG, msg_time=TIME, msg_key=TEXT, msg_value=T.BinaryType()
 )
+# What the library publishes also has a header that names, as JSON, the input row behind it.
+TRACED_MESSAGE = record(MESSAGE, msg_origin=TEXT)
 
 # A message is identified by its position; messages of a topic are ordered by arrival.
 POSITION = ("msg_partition", "msg_offset")

@@ -20,6 +20,10 @@ class Folder:
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
         return self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
 
+    def is_local(self) -> bool:
+        """Whether the path is on a mounted disk, as opposed to HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._files.exists(self._at(name))

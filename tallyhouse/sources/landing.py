@@ -1,10 +1,18 @@
 """Folders of landed JSON Lines files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import from_instant
 from tallyhouse.sources.folders import Folder
 
+# The order in which lines landed: file by file, and from the top of each.
+LANDING_ORDER = ("landed_at", "file_name", "block_start", "block_row")
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line_text)`` for every line of the files in a folder.
@@ -16,11 +24,25 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
         lines = reader.schema("value STRING, file_name STRING").text(folder)
         name = F.url_decode(F.coalesce("file_name", F.lit("")))
     else:
-        lines = reader.text(folder)
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        lines, name = reader.text(folder), _file_name()
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
+def stream_landed_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The lines of each file that lands in a folder. Pass its batches to ``number_lines``."""
+    return spark.readStream.options(lineSep="\n", **options).text(folder).select(
+        from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        _file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Complete the ``LANDING_ORDER`` of a batch. One task reads a block, from its first line on."""
+    return batch.withColumn("block_row", F.monotonically_increasing_id())
+
+
 def land_lines(lines: DataFrame, folder: str) -> None:
     """Write recorded lines back out as the files they came from, unless the folder exists."""
     named = lines.select("line_text", F.url_encode("file_name").alias("file_name"))

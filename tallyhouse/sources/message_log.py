@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.footprint import Footprint
+from tallyhouse.operators.footprint import Footprint, with_ordinal
 from tallyhouse.schemas import POSITION
 from tallyhouse.sources.tables import ParquetTable
 
@@ -16,8 +16,8 @@ def append_unseen(table: ParquetTable, rows: DataFrame, load: str) -> None:
     """
     if table.has_load(load):
         return
-    unseen = rows.distinct()
+    unseen = rows = with_ordinal(rows, "msg_time")
     if table.load_count():
-        stored = Footprint(rows, along="msg_time").overlapping(table.read())
-        unseen = unseen.join(stored, list(POSITION), "left_anti").select(*rows.columns)
-    table.append(unseen, load)
+        stored = Footprint(rows).overlapping(table.read())
+        unseen = rows.join(stored, list(POSITION), "left_anti").select(*rows.columns)
+    table.append(unseen.distinct(), load)

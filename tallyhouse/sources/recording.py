@@ -1,13 +1,14 @@
 """A recorded election: its tables, topics and raw inputs as ``<name>.parquet`` in one folder."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.times import epoch_micros
-from tallyhouse.sources.tables import ParquetTable, stream_parquet
+from tallyhouse.operators.footprint import ORDINAL, with_ordinal
+from tallyhouse.session import session_settings
+from tallyhouse.sources.tables import stream_parquet
 
 # The name of the load in which a job takes in a recorded table.
 LOAD = "recorded"
@@ -33,6 +34,9 @@ _TOPIC_TABLES = {
     schemas.GENDER_TALLY_TOPIC: "tally_messages",
 }
 
+# Spark never reads a file whose name starts with an underscore, so this lets none through.
+_NO_FILES = {"pathGlobFilter": "_"}
+
 
 class Recording:
     """Read-only access to a recorded election. Each table may be a file or a folder."""
@@ -57,6 +61,36 @@ class Recording:
         """One of the election's four topics."""
         return RecordedTopic(self, name)
 
+    def with_restart(self, table: str, along: str, run: Callable[["Recording"], None]) -> None:
+        """Rehearse a stop and a restart of a job that streams ``table``. Nothing is copied.
+
+        ``run`` is called twice. The first time, the stream ends halfway along the range of
+        column ``along``. The second time the rest has arrived too.
+        """
+        positions = with_ordinal(self.read(table), along)
+        least, greatest = positions.agg(F.min(ORDINAL), F.max(ORDINAL)).fillna(0).first()
+        middle = (least + greatest) // 2
+        # Only half of the file splits have work in each run, so cut twice as many.
+        splits = 2 * self._spark.sparkContext.defaultParallelism
+        with session_settings(self._spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+            for complete in (False, True):
+                run(_TwoDeliveries(self._spark, self._folder, along, middle, complete))
+
+
+class _TwoDeliveries(Recording):
+    """Streams each half from a source of its own, of which the second may see no file yet."""
+
+    def __init__(self, spark: SparkSession, folder: str, along: str, middle: int, complete: bool):
+        super().__init__(spark, folder)
+        self._along, self._middle, self._complete = along, middle, complete
+
+    def stream(self, table: str, **options: str) -> DataFrame:
+        withheld = {} if self._complete else _NO_FILES
+        first = with_ordinal(super().stream(table, **options), self._along)
+        second = with_ordinal(super().stream(table, **options, **withheld), self._along)
+        early = F.col(ORDINAL) <= self._middle
+        return first.where(early).union(second.where(~early)).drop(ORDINAL)
+
 
 class RecordedTopic:
     """A ``TopicSource`` that gives the recorded messages at their original positions."""
@@ -84,17 +118,3 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     """The named tables of the recording in ``folder``."""
     recording = Recording(spark, folder)
     return [recording.read(table) for table in tables]
-
-
-def deliver_in_halves(rows: DataFrame, along: str, feed: ParquetTable) -> Iterator[str]:
-    """Append the earlier half of ``rows`` to ``feed``, yield, then do the same with the rest.
-
-    Running a stream on the feed after each step replays the rows, unchanged and in the order
-    of column ``along``, with a stop and a restart in the middle.
-    """
-    is_time = rows.schema[along].dataType == schemas.TIME
-    position = epoch_micros(F.col(along)) if is_time else F.col(along)
-    middle = rows.agg(F.percentile_approx(position, 0.5, 100)).first()[0] or 0
-    for load, half in {"earlier": position <= middle, "later": position > middle}.items():
-        feed.append(rows.where(half), load)
-        yield load

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.constraints import conform
@@ -74,6 +75,7 @@ class ParquetTable:
         partition_by: Sequence[str] = (),
         defaults: Mapping[str, int] | None = None,
         base: str | None = None,
+        write_options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -81,6 +83,7 @@ class ParquetTable:
         self._partition_by = list(partition_by)
         self._defaults = defaults or {}
         self._base = base
+        self._write_options = write_options or {}
         self._created = False
 
     @property
@@ -113,7 +116,7 @@ class ParquetTable:
         if self._folder.count(f"{_version_name(version)}/load=*"):
             parts.append(f"{self._folder.path}/{_version_name(version)}")
         if not parts:
-            return conform(self._spark.range(1).limit(0), self.schema, {})
+            return conform(self._spark.range(0).where(F.lit(False)), self.schema, {})
         first, *rest = map(self._scan, parts)
         return first.unionByName(*rest) if rest else first
 
@@ -167,7 +170,8 @@ class ParquetTable:
         self.create()
         if rows.schema.simpleString() != self.schema.simpleString():
             rows = conform(rows, self.schema, self._defaults)
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{name}")
+        writer = rows.write.options(**self._write_options).partitionBy(*self._partition_by)
+        writer.parquet(f"{self._folder.path}/{name}")
 
     def _scan(self, path: str) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

@@ -1,6 +1,6 @@
 """Topics: ordered logs of keyed messages, on a Kafka cluster or in a folder.
 
-Both kinds give rows of ``schemas.MESSAGE`` and take rows of ``(msg_key, msg_value)``.
+Both kinds give rows of ``schemas.TRACED_MESSAGE`` and take those of ``operators.messages.encode``.
 """
 
 from collections.abc import Mapping
@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import from_instant, utc
-from tallyhouse.schemas import MESSAGE
+from tallyhouse.schemas import MESSAGE, TRACED_MESSAGE
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import ParquetTable, checked_load_name
 
 # monotonically_increasing_id() numbers the rows of a task in this many low bits.
 _ROW_BITS = 33
+_ORIGIN_HEADER = "origin"
+
+# Payloads are costly to parse and seldom equal: small row groups share out that work better,
+# and a dictionary would be built only to be thrown away.
+_PAYLOAD_LAYOUT = {"parquet.block.size": str(8 * 1024 * 1024), "parquet.enable.dictionary": "false"}
 
 
 class TopicSource(Protocol):
@@ -55,7 +60,9 @@ class FolderTopic:
         options: Mapping[str, str] | None = None,
     ):
         self.name = name
-        self.table = ParquetTable(spark, f"{folder}/{name}", MESSAGE, base=base)
+        self.table = ParquetTable(
+            spark, f"{folder}/{name}", TRACED_MESSAGE, base=base, write_options=_PAYLOAD_LAYOUT
+        )
         self._options = dict(options or {})
         self._recorded = spark.read.schema(MESSAGE).parquet(base) if base else None
 
@@ -74,8 +81,7 @@ class FolderTopic:
             F.spark_partition_id().cast("long").alias("msg_partition"),
             (row + self._next_offset()).alias("msg_offset"),
             utc(datetime.now(UTC).replace(tzinfo=None)).alias("msg_time"),
-            "msg_key",
-            "msg_value",
+            *messages.columns,
         )
         return self.table.append(positioned, load)
 
@@ -94,6 +100,8 @@ class KafkaTopic:
     ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or ``kafka.sasl.*``.
     """
 
+    connector = "kafka"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -106,33 +114,50 @@ class KafkaTopic:
         self._spark = spark
         self._receipts = Folder(spark, f"{receipts}/{name}")
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self._read_options = {"subscribe": name, "startingOffsets": "earliest", **self._options}
+        self._read_options = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            **self._options,
+        }
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
-        return _as_messages(self._spark.read.format("kafka").options(**self._read_options).load())
+        reader = self._spark.read.format(self.connector)
+        return _as_messages(reader.options(**self._read_options).load())
 
     def stream(self, tolerate_loss: bool = False) -> DataFrame:
         """The messages from the earliest on. By default it fails if some expire unread."""
-        reader = self._spark.readStream.format("kafka").option("failOnDataLoss", not tolerate_loss)
-        return _as_messages(reader.options(**self._read_options).load())
+        reader = self._spark.readStream.format(self.connector).options(**self._read_options)
+        return _as_messages(reader.option("failOnDataLoss", not tolerate_loss).load())
 
     def publish(self, messages: DataFrame, load: str) -> bool:
         """Send a named load of messages. Returns False if it had been sent already."""
         if self._receipts.exists(checked_load_name(load)):
             return False
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        writer = records.write.format("kafka").options(topic=self.name, **self._options)
-        writer.mode("append").save()
+        writer = _as_records(messages).write.format(self.connector).mode("append")
+        writer.options(topic=self.name, **self._options).save()
         self._receipts.write_text(load, "")
         return True
 
 
+def _as_records(messages: DataFrame) -> DataFrame:
+    origin = F.col("msg_origin").cast("binary")
+    header = F.struct(F.lit(_ORIGIN_HEADER).alias("key"), origin.alias("value"))
+    return messages.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.when(origin.isNotNull(), F.array(header)).alias("headers"),
+    )
+
+
 def _as_messages(records: DataFrame) -> DataFrame:
+    origins = F.filter("headers", lambda header: header["key"] == _ORIGIN_HEADER)
     return records.select(
         F.col("partition").cast("long").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         from_instant(F.col("timestamp")).alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("msg_value"),
+        F.get(origins, 0)["value"].cast("string").alias("msg_origin"),
     )

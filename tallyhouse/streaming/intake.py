@@ -4,6 +4,8 @@ Every micro-batch is judged, stored and then published, each step exactly once.
 itself says who is known, so bulk loads count too, and lost progress can't let anyone in twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,33 +18,51 @@ from tallyhouse.operators.enrichment import DEFAULT_SEED, BallotPaper, to_vote_e
 from tallyhouse.operators.footprint import Footprint
 from tallyhouse.operators.messages import decode, encode_voters, encode_votes
 from tallyhouse.operators.profiles import parse_responses, to_voters
-from tallyhouse.schemas import ARRIVAL, MAX_TEXT_LENGTH, VOTER
+from tallyhouse.schemas import ARRIVAL, MAX_TEXT_LENGTH, POSITION, VOTER
+from tallyhouse.sources.landing import LANDING_ORDER, number_lines
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.topics import Topic, TopicSource
-from tallyhouse.streaming.runner import Progress, start_batches
+from tallyhouse.streaming.runner import BatchHandler, Progress, start_batches
 
 
-def start_registration(
-    lines: DataFrame, roll: Table, voters_topic: Topic, journal: ParquetTable, progress: Progress
-) -> StreamingQuery:
-    """Register voters from a stream of landed response lines. The first line to land wins."""
+def _applicants(lines: DataFrame) -> DataFrame:
+    """The voter in each line and any ``reason`` against them. Only corrupt lines keep their text."""
     corrupt = F.col("corrupt")
-    applicants = to_voters(parse_responses(lines)).select(
-        "line_id",
-        "file_name",
-        F.when(corrupt, F.col("line_text")).alias("line_text"),
-        "status_code",
-        *VOTER.names,
-        F.when(corrupt, "corrupt").otherwise(F.col("reason")).alias("reason"),
+    return to_voters(parse_responses(lines)).withColumns(
+        {
+            "line_text": F.when(corrupt, F.col("line_text")),
+            "reason": F.when(corrupt, "corrupt").otherwise(F.col("reason")),
+        }
     )
-    admission = Admission(roll, journal, "voter_id", ["line_id"], ALREADY_REGISTERED)
 
-    def register(batch: DataFrame, load: str) -> None:
-        voters_topic.publish(encode_voters(admission.admit(batch, load)), load)
+
+def _registrar(
+    roll: Table, voters_topic: Topic, journal: ParquetTable, order: Sequence[str]
+) -> BatchHandler:
+    admission = Admission(roll, journal, "voter_id", order, ALREADY_REGISTERED)
+
+    def register(lines: DataFrame, load: str) -> None:
+        registered = admission.admit(_applicants(lines), load)
+        voters_topic.publish(encode_voters(registered, origin=order), load)
 
     roll.create()
-    return start_batches(applicants, register, progress)
+    return register
+
+
+def start_registration(
+    lines: DataFrame, roll: Table, voters_topic: Topic, journal: ParquetTable, progress: Progress
+) -> StreamingQuery:
+    """Register voters from a stream of numbered response lines. The lowest ``line_id`` wins."""
+    return start_batches(lines, _registrar(roll, voters_topic, journal, ["line_id"]), progress)
+
+
+def start_folder_registration(
+    landed: DataFrame, roll: Table, voters_topic: Topic, journal: ParquetTable, progress: Progress
+) -> StreamingQuery:
+    """Register voters from ``stream_landed_lines``. The first line to land wins."""
+    register = _registrar(roll, voters_topic, journal, LANDING_ORDER)
+    return start_batches(landed, lambda batch, load: register(number_lines(batch), load), progress)
 
 
 def start_vote_intake(
@@ -70,8 +90,8 @@ def start_vote_intake(
     admission = Admission(store.votes, journal, "voter_id", ARRIVAL, ALREADY_VOTED)
 
     def take_votes(batch: DataFrame, load: str) -> None:
-        events = paper.cast_votes(batch.distinct(), F.col("msg_time"), seed)
-        votes_topic.publish(encode_votes(admission.admit(events, load)), load)
+        recorded = admission.admit(paper.cast_votes(batch, F.col("msg_time"), seed), load)
+        votes_topic.publish(encode_votes(recorded, origin=POSITION), load)
 
     return start_batches(voters, take_votes, progress)
 
@@ -85,7 +105,7 @@ def start_ballot_intake(
         recorded = merge_ballots(batch, store.votes, journal, load)
         voters = Footprint(recorded, "voter_id").sharing_keys(store.voters.read())
         events = to_vote_events(recorded, voters, store.candidates.read())
-        votes_topic.publish(encode_votes(events), load)
+        votes_topic.publish(encode_votes(events, origin=["seq"]), load)
 
     store.create()
     return start_batches(ballots, take_ballots, progress)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import MINUTE, seconds_between
+from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.messages import decode_votes
-from tallyhouse.operators.running import sequence_chunk, with_earlier_totals
+from tallyhouse.reports.delivery import late_votes
 from tallyhouse.schemas import LONG, POSITION, TIME, record
 from tallyhouse.session import cached
 from tallyhouse.sources.tables import Table
@@ -18,19 +18,6 @@ NEWEST_TIME = record(msg_partition=LONG, voting_time=TIME)
 _BEFORE_ANY_OFFSET = -(2**63)
 
 
-def late_votes(events: DataFrame, allowed_seconds: int = MINUTE) -> DataFrame:
-    """The events that are more than ``allowed_seconds`` behind an earlier one of their partition."""
-    scanned = with_earlier_totals(
-        events,
-        ["msg_partition"],
-        ["msg_offset"],
-        sequence_chunk("msg_offset"),
-        newest_seen=(F.max, F.col("voting_time")),
-    )
-    behind = seconds_between(F.col("voting_time"), F.col("newest_seen"))
-    return scanned.withColumn("seconds_late", behind).where(F.col("seconds_late") > allowed_seconds)
-
-
 def start_late_votes(
     votes_topic: TopicSource,
     late: Table,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import HOUR, millis_between
-from tallyhouse.operators.footprint import Footprint
+from tallyhouse.functions.times import HOUR, MICROS_PER_SECOND, millis_between
+from tallyhouse.operators.footprint import Footprint, with_ordinal
 from tallyhouse.operators.intervals import count_following
 from tallyhouse.schemas import ARRIVAL, POSITION
 from tallyhouse.sources.tables import ParquetTable
@@ -29,17 +29,18 @@ def start_registration_matching(
     ``arrivals``, and each batch recounts just the registrations that it can affect. Either topic
     may lag by any amount. The ``changelog`` is keyed by message position.
     """
+    limit = limit_seconds * MICROS_PER_SECOND
 
     def keyed(topic: TopicSource, is_vote: bool) -> DataFrame:
         messages = topic.stream().dropna(subset="msg_key")
         return messages.select(*ARRIVAL, "msg_key", F.lit(is_vote).alias("is_vote"))
 
     def recount(batch: DataFrame, load: str) -> None:
-        arrivals.append(batch, load)
-        footprint = Footprint(arrivals.read_load(load), "msg_key", along="msg_time")
-        in_reach = footprint.overlapping(arrivals.read(), before=limit_seconds, after=limit_seconds)
+        arrivals.append(with_ordinal(batch, "msg_time"), load)
+        footprint = Footprint(arrivals.read_load(load), "msg_key")
+        in_reach = footprint.overlapping(arrivals.read(), before=limit, after=limit)
         nearby = footprint.sharing_keys(in_reach).distinct()
-        registrations = footprint.overlapping(nearby.where("NOT is_vote"), before=limit_seconds)
+        registrations = footprint.overlapping(nearby.where("NOT is_vote"), before=limit)
         matched = count_following(
             registrations, nearby.where("is_vote"), "msg_key", "msg_time", limit_seconds
         ).select(

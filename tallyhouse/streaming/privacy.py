@@ -29,4 +29,4 @@ def start_anonymous_feed(
     events = decode_votes(votes_topic.stream(), *needed).where("readable")
     if "voting_hour" in fields:
         events = events.withColumn("voting_hour", floor_time(F.col("voting_time"), HOUR))
-    return start_batches(encode(events.select(*fields), key=None), public_topic.publish, progress)
+    return start_batches(encode(events, fields), public_topic.publish, progress)

@@ -1,12 +1,13 @@
 """Starting streaming queries, handing their batches on as named loads, and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import session_settings
+from tallyhouse.sources.folders import Folder
 
 # Takes a micro-batch and its load name. Returns False if it left the batch unread.
 BatchHandler = Callable[[DataFrame, str], bool | None]
@@ -18,6 +19,13 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# On a mounted disk, Spark's usual way to commit a progress file starts several subprocesses.
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 _POLL_SECONDS = 0.05
 
 
@@ -56,13 +64,17 @@ def start_aggregate(
         if handle(batch, load) is False:
             batch.write.format("noop").mode("append").save()
 
-    return _start(aggregate, handle_or_drain, progress, mode, _LARGE_STATE if large_state else {})
+    # A batch without input can only close windows, which nothing but append mode waits for.
+    settings = {_IDLE_BATCHES: str(mode == "append"), **(_LARGE_STATE if large_state else {})}
+    return _start(aggregate, handle_or_drain, progress, mode, settings)
 
 
 def _start(
     stream: DataFrame, handle: BatchHandler, progress: Progress, mode: str, settings: dict[str, str]
 ) -> StreamingQuery:
     spark = stream.sparkSession
+    if Folder(spark, progress.folder).is_local() and not spark.conf.get(_FILE_MANAGER, None):
+        settings = {**settings, _FILE_MANAGER: _PLAIN_RENAMES}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start over when saved progress is lost. The query id is then a new one too.
@@ -77,6 +89,19 @@ def _start(
         return writer.start(checkpointLocation=progress.folder)
 
 
+def start_together(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """Take queries as a generator starts them. If one can't start, stop those that did."""
+    started: list[StreamingQuery] = []
+    try:
+        for query in starting:
+            started.append(query)
+    except BaseException:
+        for query in started:
+            query.stop()
+        raise
+    return started
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries end. If any fails, stop the others and raise its error."""
     running = list(queries)

@@ -4,7 +4,6 @@ A tally message holds its group's cumulative total. The current total is therefo
 message of the group, and a message that is sent twice does no harm.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from tallyhouse.schemas import CANDIDATE_GROUP, GENDER_GROUP, VOTE_EVENT
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import Topic, TopicSource
 from tallyhouse.streaming.changelog import start_changelog
-from tallyhouse.streaming.runner import Progress, start_aggregate
+from tallyhouse.streaming.runner import Progress, start_aggregate, start_together
 
 ALLOWED_LATENESS = "1 minute"
 
@@ -48,14 +47,14 @@ def start_live_tallies(
         messages = votes_topic.stream(tolerate_loss)
         return with_event_time(decode_votes(messages, *fields, "voting_time"))
 
-    def start(totals: DataFrame, group: Sequence[str], topic: Topic) -> StreamingQuery:
-        messages = encode_totals(totals, group)
-        return start_aggregate(messages, topic.publish, progress.child(topic.name))
-
-    return [
-        start(candidate_tally(events(*CANDIDATE_GROUP, "vote")), CANDIDATE_GROUP, candidate_topic),
-        start(gender_tally(events(*GENDER_GROUP)), GENDER_GROUP, gender_topic),
-    ]
+    tallies = (
+        (candidate_tally(events(*CANDIDATE_GROUP, "vote")), CANDIDATE_GROUP, candidate_topic),
+        (gender_tally(events(*GENDER_GROUP)), GENDER_GROUP, gender_topic),
+    )
+    return start_together(
+        start_aggregate(encode_totals(totals, group), topic.publish, progress.child(topic.name))
+        for totals, group, topic in tallies
+    )
 
 
 def start_tally_from_backlog(

@@ -5,17 +5,16 @@ first message of a batch rather than any, and reduces a stuck terminal's flood b
 shuffle. Nothing expires: a late first vote counts, and a repeat is known however late it comes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.electorate import STATE, count_turnout
 from tallyhouse.operators.footprint import Footprint
-from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.schemas import ARRIVAL, CANDIDATE_GROUP
-from tallyhouse.session import cached
+from tallyhouse.session import cached, materialize
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.topics import TopicSource
 from tallyhouse.streaming.changelog import start_changelog
@@ -101,6 +100,22 @@ def start_turnout(
     return start_aggregate(newcomers, add_to_turnout, progress, large_state=True)
 
 
+def _first_conflicts(earliest: DataFrame) -> DataFrame:
+    """Each voter's first message and the first for another candidate, from one per candidate."""
+    message, first = F.col("message"), F.col("first")
+    return (
+        earliest.withColumn("first", F.min(message).over(Window.partitionBy("voter_id")))
+        .where(message["candidate_id"] != first["candidate_id"])
+        .groupBy("voter_id")
+        .agg(
+            F.min(first)["candidate_id"].alias("first_candidate_id"),
+            F.min(first)["msg_time"].alias("first_at"),
+            F.min(message)["candidate_id"].alias("other_candidate_id"),
+            F.min(message)["msg_time"].alias("conflict_at"),
+        )
+    )
+
+
 def start_conflict_alerts(
     votes_topic: TopicSource, alerts: ParquetTable, progress: Progress
 ) -> StreamingQuery:
@@ -114,31 +129,15 @@ def start_conflict_alerts(
         .withColumn("scope", F.explode(F.array(F.lit(None), "candidate_id")))
         .groupBy("voter_id", "scope")
         .agg(F.min(F.struct(*ARRIVAL, "candidate_id")).alias("message"))
-        .select("voter_id", F.col("scope").isNull().alias("overall"), "message.*")
     )
 
-    def raise_alerts(batch: DataFrame, load: str) -> None:
-        firsts = batch.where("overall").select(
-            "voter_id",
-            F.col("candidate_id").alias("first_candidate_id"),
-            F.col("msg_time").alias("first_at"),
-        )
-        differing = (
-            batch.where(~F.col("overall"))
-            .join(firsts, "voter_id")
-            .where(F.col("candidate_id") != F.col("first_candidate_id"))
-        )
-        conflicts = first_per_key(differing, ["voter_id"], ARRIVAL).select(
-            *firsts.columns,
-            F.col("candidate_id").alias("other_candidate_id"),
-            F.col("msg_time").alias("conflict_at"),
-        )
-        with cached(batch):
-            footprint = Footprint(firsts, "voter_id")
-            if alerts.load_count():
-                raised = footprint.sharing_keys(alerts.read())
-                conflicts = conflicts.join(raised, "voter_id", "left_anti")
-            alerts.append(conflicts, load)
+    def raise_alerts(batch: DataFrame, load: str) -> bool:
+        conflicts = _first_conflicts(batch)
+        if not alerts.load_count():
+            return alerts.append(conflicts, load)
+        conflicts = materialize(conflicts)
+        raised = Footprint(conflicts, "voter_id").sharing_keys(alerts.read())
+        return alerts.append(conflicts.join(raised, "voter_id", "left_anti"), load)
 
     return start_aggregate(earliest, raise_alerts, progress, large_state=True)
 
