@@ -72,7 +72,8 @@ def _assign(profiles: DataFrame, types: int, starts: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=types, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0)
+        # The block solver fails where there are fewer different profiles than types.
+        kmeans = KMeans(k=types, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0, solver="row")
         return kmeans.setPredictionCol("cluster_no").fit(points)
 
     fits = side_by_side(profiles.sparkSession, *(partial(fit, seed) for seed in range(starts)))

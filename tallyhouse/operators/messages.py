@@ -1,5 +1,6 @@
 """Between typed rows and the JSON messages on a topic."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,23 +9,31 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.payloads import json_bytes, utf8_text
 from tallyhouse.functions.times import format_time, parse_time
-from tallyhouse.schemas import TEXT, TIME, VOTE_EVENT, VOTER, record, subset
+from tallyhouse.schemas import INT, TEXT, TIME, VOTE_EVENT, VOTER, record, subset
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that follows each text through the parser. It is drawn afresh, so no text can imitate it.
+_END_MARK = f"end{secrets.token_hex(6)}"
 
-def with_json_object(rows: DataFrame, name: str, text: Column, shape: T.DataType) -> DataFrame:
+
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType
+) -> DataFrame:
     """Add ``text`` parsed as ``shape``, or null unless it is exactly one JSON object.
 
     A field of the wrong type is null and its siblings stay. On its own ``from_json`` ignores
     whatever trails an object, and returns the same for broken text as for ``{}``. Parsing
-    ``[text,null]`` tells these apart in the same pass: only a whole object gives two elements.
+    ``[text, end mark]`` tells these apart in the same pass: only after exactly one whole object
+    is the mark the second element.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    if isinstance(shape, T.StructType):
+        shape = record(shape, **{_END_MARK: INT})
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":1}}]'))
     elements = F.from_json(framed, T.ArrayType(shape), _STRICT_JSON)
     # Filters are not pushed below a generator, so none of them gets its own copy of the parse.
     parsed = rows.withColumn(name, F.explode(F.array(elements)))
-    return parsed.withColumn(name, F.when(F.array_size(name) == 2, F.get(name, 0)))
+    return parsed.withColumn(name, F.when(F.get(name, 1)[_END_MARK].isNotNull(), F.get(name, 0)))
 
 
 def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:

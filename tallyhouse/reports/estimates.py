@@ -70,6 +70,8 @@ def heavy_keys(messages: DataFrame, one_in: int = 1000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(msg_key, {counters})").alias("sketch"),
             F.count("*").alias("messages"),
         )
+        # Combining no sketch at all fails, so a topic without keys must give no group.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("messages").alias("total_messages"),
@@ -77,8 +79,7 @@ def heavy_keys(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     )
     frequent = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
     return (
-        merged.where(F.col("total_messages") > 0)
-        .select(F.inline(frequent), "total_messages")
+        merged.select(F.inline(frequent), "total_messages")
         .toDF("msg_key", "approx_messages", "total_messages")
         .where(F.col("approx_messages") * one_in >= F.col("total_messages") * 0.75)
     )
