@@ -14,7 +14,6 @@ from tallyhouse.election import Election, Settings
 from tallyhouse.jobs.snapshot import control_totals, copy_store
 from tallyhouse.plans.catalog import all_plans
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import stream_parquet
 
 _OPTIONS = {
     "config": "TOML file with the election's settings",
@@ -72,8 +71,7 @@ def intake(config: str) -> None:
 def admit(config: str, ballots: str) -> None:
     """Record and publish each voter's first cast ballot, in place of intake."""
     election = _election(config)
-    cast = stream_parquet(_spark(), ballots, schemas.BALLOT, {})
-    election.stream(lambda: election.start_ballot_intake(cast))
+    election.stream(lambda: election.start_ballot_intake(ballots))
 
 
 def tally(config: str) -> None:

@@ -21,12 +21,12 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.index import DocumentIndex, FolderIndex, SearchIndex
 from tallyhouse.sources.landing import stream_landed_lines
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import stream_parquet
 from tallyhouse.sources.topics import KafkaTopic, Topic
 from tallyhouse.sources.workspace import Workspace
-from tallyhouse.streaming import intake
+from tallyhouse.streaming import intake, tallies
 from tallyhouse.streaming.indexing import start_indexing
 from tallyhouse.streaming.runner import Progress, await_all, start_together
-from tallyhouse.streaming.tallies import start_live_tallies
 
 
 @dataclass(frozen=True)
@@ -35,19 +35,23 @@ class Settings:
 
     ``store`` is a folder or a ``jdbc:`` URL. ``topic_names`` maps a topic's usual name to the
     one to use. With an ``interval`` such as "5 seconds" the streams run until they are stopped;
-    without one they work off what is there and end.
+    without one they work off what is there and end. A new ``progress`` folder makes them read
+    their topics again from the start. ``file_options`` go to every stream that reads files.
     """
 
     home: str | None = None
+    progress: str | None = None
     store: str | None = None
     store_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     kafka_servers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    file_options: Mapping[str, str] = field(default_factory=dict)
     topic_names: Mapping[str, str] = field(default_factory=dict)
     search_url: str | None = None
     search_headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     index_name: str = schemas.TALLY_INDEX
     interval: str | None = None
+    separate_tallies: bool = False
     seed: str = DEFAULT_SEED
 
 
@@ -58,7 +62,8 @@ class Election:
         self._spark = spark
         self._settings = settings
         self._home = Workspace(spark, settings.home)
-        self._progress = Progress(self._home.path("progress"), settings.interval)
+        saved = settings.progress or self._home.path("progress")
+        self._progress = Progress(saved, settings.interval)
         location = settings.store or self._home.path("store")
         self.store = Store.open(spark, location, settings.store_properties)
 
@@ -67,7 +72,7 @@ class Election:
         settings = self._settings
         name = settings.topic_names.get(usual_name, usual_name)
         if not settings.kafka_servers:
-            return self._home.topic(name)
+            return self._home.topic(name, options=settings.file_options)
         receipts = self._home.path("receipts")
         return KafkaTopic(
             self._spark, settings.kafka_servers, name, receipts, settings.kafka_options
@@ -97,7 +102,7 @@ class Election:
     def start_registration(self, landing: str) -> list[StreamingQuery]:
         """From the JSON Lines files that land in a folder to the roll and the voters topic."""
         query = intake.start_folder_registration(
-            stream_landed_lines(self._spark, landing),
+            stream_landed_lines(self._spark, landing, **self._settings.file_options),
             self.store.voters,
             self.topic(schemas.VOTERS_TOPIC),
             self._home.journal("landing"),
@@ -117,10 +122,10 @@ class Election:
         )
         return [query]
 
-    def start_ballot_intake(self, ballots: DataFrame) -> list[StreamingQuery]:
-        """From a stream of cast ballots to the ledger and the votes topic, instead of the above."""
+    def start_ballot_intake(self, landing: str) -> list[StreamingQuery]:
+        """Instead of the above: from the Parquet files of cast ballots that land in a folder."""
         query = intake.start_ballot_intake(
-            ballots,
+            stream_parquet(self._spark, landing, schemas.BALLOT, self._settings.file_options),
             self.store,
             self.topic(schemas.VOTES_TOPIC),
             self._home.journal("ballots"),
@@ -130,11 +135,14 @@ class Election:
 
     def start_tallies(self) -> list[StreamingQuery]:
         """From the votes topic to the two tally topics."""
-        return start_live_tallies(
-            self.topic(schemas.VOTES_TOPIC),
-            self.topic(schemas.CANDIDATE_TALLY_TOPIC),
-            self.topic(schemas.GENDER_TALLY_TOPIC),
-            self._progress.child("tallies"),
+        votes = self.topic(schemas.VOTES_TOPIC)
+        sinks = self.topic(schemas.CANDIDATE_TALLY_TOPIC), self.topic(schemas.GENDER_TALLY_TOPIC)
+        if not self._settings.separate_tallies:
+            return [tallies.start_live_tallies(votes, *sinks, self._progress.child("tallies"))]
+        starts = tallies.start_candidate_tally, tallies.start_gender_tally
+        return start_together(
+            start(votes, sink, self._progress.child(sink.name))
+            for start, sink in zip(starts, sinks, strict=True)
         )
 
     def start_indexing(self) -> list[StreamingQuery]:

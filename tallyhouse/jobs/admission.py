@@ -1,16 +1,17 @@
 """The one way in which new rows enter the candidate table, the roll or the ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import first_arrival_wins
-from tallyhouse.operators.footprint import ORDINAL, Footprint, with_ordinal
-from tallyhouse.operators.keyed import SALT, join_groups, salted
+from tallyhouse.operators.constraints import REPEATED, contested_cells, settle_contests
+from tallyhouse.operators.footprint import Footprint, with_ordinal
+from tallyhouse.operators.keyed import unseen
 from tallyhouse.session import cached
-from tallyhouse.sources.tables import ParquetTable, Table
+from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.tables import Table
 
 ALREADY_REGISTERED = "already_registered"
 ALREADY_VOTED = "already_voted"
@@ -21,46 +22,62 @@ class Admission:
     """Admits the first row per ``key`` to ``table``, and records a verdict for every row.
 
     Verdicts go to ``journal`` before the table is touched, and everything else is derived from
-    the journal. A load that stopped midway therefore resumes with the same verdicts, although
-    its own rows may be in the table by then. ``order`` gives both the order of arrival and a
-    row's identity in its source: a row that is read again, in any load, is not judged twice.
+    the journal. A load that stopped midway is therefore finished with the same verdicts, before
+    any other is judged. ``order`` is the order of arrival, and differs between different rows
+    of a load. A row that is read again, in any load, is not judged twice.
+
+    ``enrich`` adds columns after the shuffles, to be fixed in the journal with the verdict.
+    ``publish`` is given a load's accepted rows and its name once they are in the table.
     """
 
     table: Table
-    journal: ParquetTable
+    journal: Journal
     key: str
     order: Sequence[str]
     taken_reason: str
+    enrich: Callable[[DataFrame], DataFrame] | None = None
+    publish: Callable[[DataFrame, str], None] | None = None
+
+    def admit(self, rows: DataFrame, load: str) -> None:
+        """Judge, store and publish ``rows``, which carry the ``reason`` of their own checks."""
+        self.resume()
+        if self.journal.has_load(load):
+            return
+        with cached(with_ordinal(rows, self.order[0])) as arrivals:
+            verdicts = self._verdicts(arrivals)
+            self.journal.append(self.enrich(verdicts) if self.enrich else verdicts, load)
+        self._carry_out(load)
 
-    def admit(self, rows: DataFrame, load: str) -> DataFrame:
-        """Judge and store ``rows``, which carry a ``reason``. Returns the accepted ones."""
+    def resume(self) -> None:
+        """Finish whatever an earlier run judged but did not get to store or publish."""
         self.table.create()
-        if not self.journal.has_load(load):
-            # The rows are shuffled only here: dropping copies and judging both work by cell.
-            cells = salted(with_ordinal(rows, self.order[0]), self.order)
-            with cached(cells.repartition(self.key, SALT).distinct()) as arrivals:
-                self.journal.append(self._verdicts(arrivals), load)
-        admitted = accepted(self.journal.read_load(load))
+        for load in self.journal.unfinished():
+            self._carry_out(load)
+
+    def _carry_out(self, load: str) -> None:
+        admitted = self.journal.accepted(load)
         self.table.append(admitted, load)
-        return admitted
+        if self.publish:
+            self.publish(admitted, load)
+        self.journal.finish(load)
 
-    def _verdicts(self, rows: DataFrame) -> DataFrame:
-        footprint = Footprint(rows, self.key)
-        unjudged = rows
-        if self.journal.load_count():
-            identity = [*self.order, self.key]
-            judged = footprint.overlapping(self.journal.read()).select(*identity)
-            unjudged = join_groups(rows, judged, identity, "left_anti")
+    def _verdicts(self, arrivals: DataFrame) -> DataFrame:
+        footprint = Footprint(arrivals, self.key)
+        # Rows that are read again may take part: a copy changes no winner, and the key of a
+        # row that was judged before is taken.
         taken = footprint.sharing_keys(self.table.read())
-        verdicts = first_arrival_wins(unjudged, self.key, self.order, taken, self.taken_reason)
+        contested = contested_cells(arrivals, self.key, self.order, taken, self.taken_reason)
+        verdicts = settle_contests(
+            self._unjudged(arrivals, footprint),
+            F.broadcast(contested) if footprint.few_keys else contested,
+            self.key,
+            self.order,
+        )
         return verdicts.withColumn("accepted", F.col("reason").isNull())
 
-
-def accepted(verdicts: DataFrame) -> DataFrame:
-    """The rows of a journal that were let in."""
-    return verdicts.where("accepted").drop("accepted", ORDINAL, "reason", "winner")
-
-
-def rejected(verdicts: DataFrame) -> DataFrame:
-    """The rows of a journal that were refused, with ``reason`` and, for repeats, ``winner``."""
-    return verdicts.where(~F.col("accepted")).drop("accepted", ORDINAL)
+    def _unjudged(self, arrivals: DataFrame, footprint: Footprint) -> DataFrame:
+        if not self.journal.load_count():
+            return arrivals.distinct()
+        own_reason = F.when(~F.col("reason").isin(REPEATED, self.taken_reason), F.col("reason"))
+        judged = footprint.sharing_ordinals(self.journal.read())
+        return unseen(arrivals, judged.withColumn("reason", own_reason))

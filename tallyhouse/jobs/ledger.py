@@ -11,6 +11,7 @@ from tallyhouse.operators.enrichment import to_vote_events
 from tallyhouse.operators.messages import decode_votes, encode_votes
 from tallyhouse.schemas import ARRIVAL, BALLOT, LEDGER, VOTE
 from tallyhouse.session import materialize
+from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.topics import Topic
 
@@ -37,17 +38,17 @@ def sort_ballots(ballots: DataFrame, verdicts: ParquetTable, load: str) -> None:
     verdicts.append(judged, load)
 
 
-def merge_ballots(ballots: DataFrame, ledger: Table, journal: ParquetTable, load: str) -> DataFrame:
-    """Record the first ballot of each voter who hasn't voted. Returns the recorded ballots.
+def merge_ballots(ballots: DataFrame, ledger: Table, journal: Journal, load: str) -> None:
+    """Record the first ballot of each voter who hasn't voted.
 
     Ballots without a voter are all recorded, but like the others only once: the journal knows
     them again by ``seq``.
     """
     admission = Admission(ledger, journal, "voter_id", ["seq"], ALREADY_VOTED)
-    return admission.admit(check_ballots(ballots), load)
+    admission.admit(check_ballots(ballots), load)
 
 
-def rebuild_ledger(messages: DataFrame, ledger: Table, journal: ParquetTable, load: str) -> None:
+def rebuild_ledger(messages: DataFrame, ledger: Table, journal: Journal, load: str) -> None:
     """Replay the votes topic into the ledger, under the ledger's constraints and default."""
     events = decode_votes(messages, *VOTE.names).withColumns(
         {

@@ -9,13 +9,14 @@ from tallyhouse.jobs.admission import ALREADY_REGISTERED, Admission
 from tallyhouse.operators.constraints import first_arrival_wins
 from tallyhouse.operators.messages import encode_voters
 from tallyhouse.operators.profiles import PARTIES, parse_responses, to_candidates, to_voters
+from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import ParquetTable, Table
+from tallyhouse.sources.tables import ParquetTable, Table, new_load_name
 from tallyhouse.sources.topics import Topic
 
 
 def seed_candidates(
-    responses: DataFrame, store: Store, journal: ParquetTable, parties: Sequence[str] = PARTIES
+    responses: DataFrame, store: Store, journal: Journal, parties: Sequence[str] = PARTIES
 ) -> None:
     """Create the store's tables, and load candidates if their table is empty.
 
@@ -24,27 +25,35 @@ def seed_candidates(
     that yield nobody are kept in ``journal`` with their reason.
     """
     store.create()
+    order = ["slot", "seq"]
+    admission = Admission(store.candidates, journal, "candidate_id", order, ALREADY_REGISTERED)
+    admission.resume()
     if not store.candidates.read().isEmpty():
         return
     fetched, attempt = to_candidates(responses, parties), F.col("attempt")
     fruitful = F.min(F.when(F.isnull("reason"), attempt))
     last = fetched.agg(F.coalesce(fruitful, F.max(attempt))).first()[0]
     if last is not None:
-        order = ["slot", "seq"]
-        admission = Admission(store.candidates, journal, "candidate_id", order, ALREADY_REGISTERED)
-        admission.admit(fetched.where(attempt <= last), f"attempts-to-{last}")
+        admission.admit(fetched.where(attempt <= last), new_load_name())
+
+
+def roll_admission(roll: Table, topic: Topic, journal: Journal, order: Sequence[str]) -> Admission:
+    """Admits the first applicant per id to the roll, then publishes exactly those."""
+
+    def publish(registered: DataFrame, load: str) -> None:
+        topic.publish(encode_voters(registered, origin=order), load)
+
+    return Admission(roll, journal, "voter_id", order, ALREADY_REGISTERED, publish=publish)
 
 
 def register_voters(
-    responses: DataFrame, roll: Table, topic: Topic, journal: ParquetTable, load: str
+    responses: DataFrame, roll: Table, topic: Topic, journal: Journal, load: str
 ) -> None:
-    """Add the new voters among ``responses`` to the roll, then publish exactly those.
+    """Add the new voters among ``responses`` to the roll and the voters topic.
 
     The earliest valid response wins an id, and voters who are on the roll never change.
     """
-    admission = Admission(roll, journal, "voter_id", ["seq"], ALREADY_REGISTERED)
-    registered = admission.admit(to_voters(responses), load)
-    topic.publish(encode_voters(registered, origin=admission.order), load)
+    roll_admission(roll, topic, journal, ["seq"]).admit(to_voters(responses), load)
 
 
 def explain_refusals(responses: DataFrame, voters: DataFrame) -> DataFrame:

@@ -37,23 +37,35 @@ def first_arrival_wins(
     that already has a reason keeps it and does not use up its key. Of the others, those whose
     key is in ``taken`` get ``taken_reason``, and all but the first of a key get ``REPEATED``,
     with the position of that first row in ``winner``. Null keys never clash.
-
-    Only contested keys are joined back to the rows, cell by cell.
     """
-    rows = salted(rows, order)
-    position = order_key(order)
-    contenders = rows.where(F.col("reason").isNull() & F.col(key).isNotNull())
-    cells = totals_per_cell(contenders, [key], winner=(F.min, position), _rows=(F.sum, F.lit(1)))
+    return settle_contests(rows, contested_cells(rows, key, order, taken, taken_reason), key, order)
+
+
+def contested_cells(
+    rows: DataFrame, key: str, order: Sequence[str], taken: DataFrame | None, taken_reason: str
+) -> DataFrame:
+    """The cells of the keys that are taken or come twice. Only keys and positions are shuffled."""
+    contenders = salted(rows, order).where(F.col("reason").isNull() & F.col(key).isNotNull())
+    cells = totals_per_cell(
+        contenders, [key], winner=(F.min, order_key(order)), _rows=(F.sum, F.lit(1))
+    )
     if taken is None:
-        cells = cells.withColumn("_taken", F.lit(False))
+        cells = cells.withColumn("_taken", F.lit(None).cast("string"))
     else:
-        cells = cells.join(taken.select(key, F.lit(True).alias("_taken")), key, "left")
-    contested = cells.where(F.col("_taken") | (F.col("_rows") > 1))
+        held = taken.select(key, F.lit(taken_reason).alias("_taken")).dropna()
+        cells = cells.join(held, key, "left")
+    return cells.where(F.col("_taken").isNotNull() | (F.col("_rows") > 1)).drop("_rows")
+
 
-    clash = F.when(F.col("_taken"), taken_reason).when(position != F.col("winner"), REPEATED)
+def settle_contests(
+    rows: DataFrame, contested: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
+    """Join ``contested_cells`` back to the rows, and give those that lose their ``reason``."""
+    outrun = F.when(order_key(order) != F.col("winner"), REPEATED)
     return (
-        rows.join(contested, [key, SALT], "left")
-        .withColumn("reason", F.coalesce("reason", clash))
+        salted(rows, order)
+        .join(contested, [key, SALT], "left")
+        .withColumn("reason", F.coalesce("reason", "_taken", outrun))
         .withColumn("winner", F.when(F.col("reason") == REPEATED, F.col("winner")))
-        .drop(SALT, "_rows", "_taken")
+        .drop(SALT, "_taken")
     )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import md5_number, seeded
 from tallyhouse.functions.times import floor_time
-from tallyhouse.operators.footprint import broadcast_bytes, broadcast_if_small
+from tallyhouse.operators.footprint import Footprint, broadcast_if_small
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.schemas import CANDIDATE, VOTER
-from tallyhouse.session import materialize
 
 DEFAULT_SEED = "42"
 
@@ -33,12 +32,12 @@ class BallotPaper:
     @classmethod
     def snapshot(cls, candidates: DataFrame) -> "BallotPaper":
         """Read the candidates once. Raises ``NoCandidatesError`` if there are none."""
-        line = F.row_number().over(Window.orderBy("candidate_id")) - 1
-        lines = materialize(candidates.select(*CANDIDATE.names, line.cast("long").alias("_line")))
-        size, weight = lines.agg(F.count("*"), broadcast_bytes(F.to_json(F.struct("*")))).first()
+        line = (F.row_number().over(Window.orderBy("candidate_id")) - 1).cast("long")
+        lines = broadcast_if_small(candidates.select(*CANDIDATE.names, line.alias("_line")))
+        size = lines.count()
         if size == 0:
             raise NoCandidatesError("the candidate table is empty; seed it before taking votes")
-        return cls(broadcast_if_small(lines, weight), size)
+        return cls(lines, size)
 
     def cast_votes(self, voters: DataFrame, time: Column, seed: str = DEFAULT_SEED) -> DataFrame:
         """Turn each voter into a vote event of weight 1 for a uniformly drawn candidate.
@@ -55,9 +54,11 @@ class BallotPaper:
 def to_vote_events(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """Widen ledger rows to full vote events. Unknown ids leave their fields null.
 
+    ``votes`` are measured first, so that a few of them don't have the whole roll shuffled.
     Spark broadcasts the candidates while their size is under its threshold, and beyond it
     splits the partitions of popular ones.
     """
+    concerned = Footprint(votes, "voter_id").sharing_keys(voters.select(*VOTER.names))
     timed = votes.withColumn("voting_time", floor_time(F.col("voting_time"), 1))
-    with_voter = look_up(timed, voters.select(*VOTER.names), "voter_id")
+    with_voter = look_up(timed, concerned, "voter_id")
     return with_voter.join(candidates.select(*CANDIDATE.names), "candidate_id", "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.schemas import TIME
+from tallyhouse.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ORDINAL = "ordinal"
@@ -12,13 +13,18 @@ ORDINAL = "ordinal"
 _ROW_OVERHEAD_BYTES = 32
 
 
-def broadcast_bytes(content: Column) -> Column:
+def _broadcast_bytes(content: Column) -> Column:
     """An aggregate: about how much memory a broadcast of this text column would take."""
     return F.coalesce(F.sum(F.octet_length(content) + _ROW_OVERHEAD_BYTES), F.lit(0))
 
 
-def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows; otherwise they are shuffled."""
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, measure them, and mark them for broadcast if their size allows.
+
+    Spark would find that out too, but only after it has shuffled the other side of the join.
+    """
+    rows = materialize(rows)
+    size = rows.agg(_broadcast_bytes(F.to_json(F.struct("*")))).first()[0]
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
@@ -40,20 +46,26 @@ class Footprint:
 
     def __init__(self, batch: DataFrame, key: str | None = None):
         self._batch, self._key = batch, key
-        measures = [broadcast_bytes(F.col(key)).alias("key_bytes")] if key else []
+        measures = [F.count("*").alias("rows")]
+        if key:
+            measures.append(_broadcast_bytes(F.col(key)).alias("key_bytes"))
         if ORDINAL in batch.columns:
             measures += [F.min(ORDINAL).alias("least"), F.max(ORDINAL).alias("greatest")]
         self._measured = batch.agg(*measures).first()
 
+    @property
+    def few_keys(self) -> bool:
+        """Whether the batch's keys, one for each of its rows, are small enough to broadcast."""
+        return self._measured.key_bytes <= BROADCAST_BYTES
+
     def keys(self) -> DataFrame:
         """The batch's keys, marked for broadcast if they are few enough."""
-        return broadcast_if_small(self._batch.select(self._key).dropna(), self._measured.key_bytes)
+        keys = self._batch.select(self._key).dropna()
+        return F.broadcast(keys) if self.few_keys else keys
 
     def sharing_keys(self, stored: DataFrame) -> DataFrame:
         """Drop rows with other keys during the scan, if the batch's keys are few enough."""
-        if self._measured.key_bytes > BROADCAST_BYTES:
-            return stored
-        return stored.join(self.keys(), self._key, "left_semi")
+        return stored.join(self.keys(), self._key, "left_semi") if self.few_keys else stored
 
     def overlapping(self, stored: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """Drop rows outside the batch's range, widened by so much ``before`` and ``after``."""
@@ -61,3 +73,10 @@ class Footprint:
         if least is None:
             return stored.where(F.lit(False))
         return stored.where(F.col(ORDINAL).between(least - before, greatest + after))
+
+    def sharing_ordinals(self, stored: DataFrame) -> DataFrame:
+        """Like ``overlapping``, but one old row in a small batch doesn't bring in all since."""
+        in_range = self.overlapping(stored)
+        if self._measured.rows * _ROW_OVERHEAD_BYTES > BROADCAST_BYTES:
+            return in_range
+        return in_range.join(F.broadcast(self._batch.select(ORDINAL)), ORDINAL, "left_semi")

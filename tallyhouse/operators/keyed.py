@@ -41,18 +41,24 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows that are not among ``seen``, each once.
+
+    Unlike ``subtract`` this takes a single shuffle, and drops copies before it.
+    """
+    new = rows.withColumn("_seen", F.lit(False))
+    old = seen.select(*rows.columns, F.lit(True).alias("_seen"))
+    merged = new.union(old).groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return merged.where("NOT _seen").drop("_seen")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
-    """Add ``SALT``, taken from ``spread``: columns that differ between the rows of a key.
-
-    Rows that have a salt keep it, so those that are partitioned by cell need not move again.
-    """
-    if SALT in rows.columns:
-        return rows
+    """Add ``SALT``, taken from ``spread``: columns that differ between the rows of a key."""
     cells = F.lit(shuffle_partitions(rows) * _CELLS_PER_PARTITION)
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), cells))
 

@@ -23,3 +23,11 @@ def candidate_tally(events: DataFrame) -> DataFrame:
 def gender_tally(events: DataFrame) -> DataFrame:
     """The number of events that name a candidate, per candidate and voter gender."""
     return events.groupBy(*GENDER_GROUP).agg(F.count("candidate_id").alias("votes"))
+
+
+def both_tallies(events: DataFrame) -> DataFrame:
+    """The rows of both tallies from one pass over the events, told apart by ``by_gender``."""
+    by_gender = F.grouping("voter_gender") == 0
+    votes = F.when(by_gender, F.count("candidate_id")).otherwise(F.sum("vote"))
+    grouped = events.groupingSets([CANDIDATE_GROUP, GENDER_GROUP], *GENDER_GROUP)
+    return grouped.agg(votes.alias("votes"), by_gender.alias("by_gender"))

@@ -1,6 +1,5 @@
 """Plans that run a stream over the recorded topics and return where it ends up."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +50,7 @@ def live_tallies(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     sinks = out.topic(CANDIDATE_TALLY_TOPIC), out.topic(GENDER_TALLY_TOPIC)
 
     def run(so_far: Recording) -> None:
-        await_all(*tallies.start_live_tallies(so_far.topic(VOTES_TOPIC), *sinks, progress))
+        await_all(tallies.start_live_tallies(so_far.topic(VOTES_TOPIC), *sinks, progress))
 
     data.with_restart("vote_messages", "msg_time", run)
     per_candidate, per_gender = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.checks import any_of, first_reason
 from tallyhouse.functions.hashing import seeded
 from tallyhouse.functions.people import VOTING_AGE
-from tallyhouse.operators.footprint import Footprint
+from tallyhouse.operators.footprint import Footprint, broadcast_if_small
 from tallyhouse.operators.keyed import join_groups, look_up, salted_join
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.running import sequence_chunk, with_previous
@@ -218,7 +218,7 @@ def audit_sample(votes: DataFrame, one_in: int = 100, seed: str = "audit") -> Da
     rows = votes.dropna(subset="voter_id").withColumns({"draw": draw, "bin": draw.substr(1, 4)})
     stratum = Window.partitionBy("candidate_id")
     size = F.col("stratum_size")
-    bins = (
+    bins = broadcast_if_small(
         rows.groupBy("candidate_id", "bin")
         .count()
         .select(

@@ -1,6 +1,7 @@
 """The Spark session, the shared scratch space, and small helpers for running jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,8 +19,15 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets the streams of the application share generated code, and keep it between batches.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# A batch is cached for only a few passes, which compressing it would take longer than.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_CACHE_LOCK = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Jobs give the same results on any other session."""
@@ -57,7 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for several actions. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    with _CACHE_LOCK, session_settings(rows.sparkSession, _PLAIN_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -32,6 +32,10 @@ class Folder:
         """How many entries match a glob."""
         return len(self._matches(pattern))
 
+    def names(self, pattern: str) -> list[str]:
+        """The last part of the path of each match of a glob."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
     def last(self, pattern: str) -> str | None:
         """The full path of the match of a glob that sorts last, if there is one."""
         matches = self._matches(pattern)

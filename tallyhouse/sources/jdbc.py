@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.constraints import conform
 from tallyhouse.schemas import INT, MAX_TEXT_LENGTH, TEXT, TIME, TableSpec
 from tallyhouse.session import cached
-from tallyhouse.sources.tables import checked_load_name
+from tallyhouse.sources.tables import checked_load_name, new_load_name
 
 _LOADS_TABLE = "table_loads"
 _SQL_TYPES = {INT: "INTEGER", TIME: "TIMESTAMP", TEXT: f"VARCHAR({MAX_TEXT_LENGTH})"}
@@ -76,7 +76,7 @@ class JdbcTable:
 
     def replace(self, rows: DataFrame, load: str | None = None) -> bool:
         """Swap the content for ``rows``, which may be derived from it. Returns like ``append``."""
-        return self._load(rows, checked_load_name(load), first=[f"DELETE FROM {self._spec.name}"])
+        return self._load(rows, load or new_load_name(), first=[f"DELETE FROM {self._spec.name}"])
 
     def _load(self, rows: DataFrame, load: str, first: Sequence[str]) -> bool:
         if self.has_load(load):

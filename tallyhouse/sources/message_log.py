@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.footprint import Footprint, with_ordinal
-from tallyhouse.schemas import POSITION
+from tallyhouse.operators.keyed import unseen
 from tallyhouse.sources.tables import ParquetTable
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame, load: str) -> None:
-    """Append the rows whose message position the table doesn't hold yet, each once.
+    """Append those ``rows``, which carry their message's position, that the table lacks.
 
     A load's name guards against a repeated batch. This also guards against messages that are
     read again in another batch, as after a replay from the start. A copy has its original's
-    ``msg_time``, so only that stretch of the table is searched.
+    ``msg_time``, so only that part of the table is searched.
     """
     if table.has_load(load):
         return
-    unseen = rows = with_ordinal(rows, "msg_time")
+    rows = with_ordinal(rows, "msg_time")
     if table.load_count():
-        stored = Footprint(rows).overlapping(table.read())
-        unseen = rows.join(stored, list(POSITION), "left_anti").select(*rows.columns)
-    table.append(unseen.distinct(), load)
+        table.append(unseen(rows, Footprint(rows).sharing_ordinals(table.read())), load)
+    else:
+        table.append(rows.distinct(), load)

@@ -40,10 +40,13 @@ class Table(Protocol):
         """Swap the content for ``rows``, which may be derived from it. Returns like ``append``."""
 
 
-def checked_load_name(load: str | None) -> str:
-    """``load`` if it can name a folder, or a new name for None."""
-    if load is None:
-        return uuid.uuid4().hex
+def new_load_name() -> str:
+    """A name that no load has had."""
+    return uuid.uuid4().hex
+
+
+def checked_load_name(load: str) -> str:
+    """``load``, if it can name a folder."""
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]{0,199}", load, re.ASCII):
         raise ValueError(f"a load is named with letters, digits, '_', '.' and '-', not {load!r}")
     return load
@@ -141,6 +144,10 @@ class ParquetTable:
         """Whether a load of this name has been written, to any version."""
         return self._load_path(load) is not None
 
+    def loads(self) -> list[str]:
+        """The names of the loads that have been written, to any version."""
+        return [name.removeprefix("load=") for name in self._folder.names("version=*/load=*")]
+
     def load_count(self) -> int:
         """How many loads have been written. It only grows, so it can number them."""
         return self._folder.count("version=*/load=*")
@@ -156,7 +163,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, load: str | None = None) -> bool:
         """Make ``rows`` the next version. ``replace(read())`` merges many small loads into one."""
-        load = checked_load_name(load)
+        load = load or new_load_name()
         if self.has_load(load):
             return False
         draft = f"_{uuid.uuid4().hex}"

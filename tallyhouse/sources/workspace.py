@@ -1,18 +1,19 @@
 """One folder for everything that a job writes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.schemas import TableSpec, record
 from tallyhouse.session import scratch_folder
+from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import FolderTopic
 
 
 class Workspace:
-    """Hands out tables and topics under ``root``; without one, under a new shared scratch folder."""
+    """Hands out tables and topics under ``root``, or else under a new shared scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self._spark = spark
@@ -36,13 +37,15 @@ class Workspace:
         path = self.path(f"store/{spec.name}")
         return ParquetTable(self._spark, path, schema, defaults=spec.defaults, base=base)
 
-    def journal(self, name: str) -> ParquetTable:
-        """A table of verdicts, which keeps accepted and rejected rows in separate folders."""
-        return self.table(f"journals/{name}", partition_by=["accepted"])
+    def journal(self, name: str) -> Journal:
+        """A table of verdicts."""
+        return Journal(self._spark, self.path(f"journals/{name}"))
 
-    def topic(self, name: str, base: str | None = None) -> FolderTopic:
+    def topic(
+        self, name: str, base: str | None = None, options: Mapping[str, str] | None = None
+    ) -> FolderTopic:
         """A topic kept in the workspace."""
-        return FolderTopic(self._spark, self.path("topics"), name, base)
+        return FolderTopic(self._spark, self.path("topics"), name, base, options)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier content, and return what was stored."""

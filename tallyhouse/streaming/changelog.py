@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.streaming.runner import Progress, start_aggregate
+from tallyhouse.streaming.runner import Progress, State, start_aggregate
 
 REVISION = "revision"
 
@@ -20,14 +20,14 @@ def append_revision(changelog: ParquetTable, changed: DataFrame, load: str) -> b
 
 
 def start_changelog(
-    aggregate: DataFrame, changelog: ParquetTable, progress: Progress, large_state: bool = False
+    aggregate: DataFrame, changelog: ParquetTable, progress: Progress, state: State
 ) -> StreamingQuery:
     """Keep writing the changed rows of a streaming aggregate to ``changelog``."""
 
     def write(changed: DataFrame, load: str) -> bool:
         return append_revision(changelog, changed, load)
 
-    return start_aggregate(aggregate, write, progress, large_state=large_state)
+    return start_aggregate(aggregate, write, progress, state)
 
 
 def current_rows(changelog: ParquetTable, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Consumers of the tally topics: the document index, and a table of current standings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,8 @@ from tallyhouse.functions.checks import first_reason
 from tallyhouse.functions.payloads import top_level_keys
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.messages import decode
-from tallyhouse.schemas import ARRIVAL, GENDER_GROUP, MESSAGE, TALLY, record, subset
-from tallyhouse.session import cached
+from tallyhouse.schemas import ARRIVAL, GENDER_GROUP, MESSAGE, POSITION, TALLY, record, subset
+from tallyhouse.session import cached, side_by_side
 from tallyhouse.sources.index import DocumentIndex
 from tallyhouse.sources.message_log import append_unseen
 from tallyhouse.sources.tables import ParquetTable, Table
@@ -30,7 +32,7 @@ def start_indexing(
     def index_batch(batch: DataFrame, load: str) -> None:
         keys = F.array_sort(F.array_distinct(top_level_keys(F.col("msg_value"))))
         documents = batch.where("readable").select(
-            F.concat_ws("-", F.lit(tally_topic.name), "msg_partition", "msg_offset").alias("doc_id"),
+            F.concat_ws("-", F.lit(tally_topic.name), *POSITION).alias("doc_id"),
             *ARRIVAL,
             *TALLY.names,
             F.array_join(keys, ",").alias("field_names"),
@@ -40,8 +42,11 @@ def start_indexing(
             *MESSAGE.names, F.lit("unreadable").alias("reason")
         )
         with cached(batch):
-            index.put(documents, load)
-            append_unseen(rejects, unreadable, load)
+            side_by_side(
+                batch.sparkSession,
+                partial(index.put, documents, load),
+                partial(append_unseen, rejects, unreadable, load),
+            )
 
     return start_batches(decode(tally_topic.stream(), TALLY), index_batch, progress)
 
@@ -60,9 +65,13 @@ def start_standings(
     def upsert(batch: DataFrame, load: str) -> None:
         usable = F.col("reason").isNull()
         totals = batch.where(usable).select(*STANDING.names).unionByName(standings.read())
+        skipped = batch.where(~usable).select(*MESSAGE.names, "reason")
         with cached(batch):
-            standings.replace(last_per_key(totals, GENDER_GROUP, ARRIVAL), load)
-            append_unseen(rejects, batch.where(~usable).select(*MESSAGE.names, "reason"), load)
+            side_by_side(
+                batch.sparkSession,
+                partial(standings.replace, last_per_key(totals, GENDER_GROUP, ARRIVAL), load),
+                partial(append_unseen, rejects, skipped, load),
+            )
 
     standings.create()
     return start_batches(checked, upsert, progress)

@@ -4,30 +4,29 @@ Every micro-batch is judged, stored and then published, each step exactly once.
 itself says who is known, so bulk loads count too, and lost progress can't let anyone in twice.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.checks import first_reason
 from tallyhouse.functions.payloads import omitted
-from tallyhouse.jobs.admission import ALREADY_REGISTERED, ALREADY_VOTED, Admission
-from tallyhouse.jobs.ledger import merge_ballots
+from tallyhouse.jobs.admission import ALREADY_VOTED, Admission
+from tallyhouse.jobs.ledger import check_ballots
+from tallyhouse.jobs.registration import roll_admission
 from tallyhouse.operators.enrichment import DEFAULT_SEED, BallotPaper, to_vote_events
-from tallyhouse.operators.footprint import Footprint
-from tallyhouse.operators.messages import decode, encode_voters, encode_votes
+from tallyhouse.operators.messages import decode, encode_votes
 from tallyhouse.operators.profiles import parse_responses, to_voters
 from tallyhouse.schemas import ARRIVAL, MAX_TEXT_LENGTH, POSITION, VOTER
+from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.landing import LANDING_ORDER, number_lines
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import ParquetTable, Table
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.topics import Topic, TopicSource
-from tallyhouse.streaming.runner import BatchHandler, Progress, start_batches
+from tallyhouse.streaming.runner import Progress, start_batches
 
 
 def _applicants(lines: DataFrame) -> DataFrame:
-    """The voter in each line and any ``reason`` against them. Only corrupt lines keep their text."""
+    """The voter in each line and any ``reason`` against them. Corrupt lines keep their text."""
     corrupt = F.col("corrupt")
     return to_voters(parse_responses(lines)).withColumns(
         {
@@ -37,39 +36,33 @@ def _applicants(lines: DataFrame) -> DataFrame:
     )
 
 
-def _registrar(
-    roll: Table, voters_topic: Topic, journal: ParquetTable, order: Sequence[str]
-) -> BatchHandler:
-    admission = Admission(roll, journal, "voter_id", order, ALREADY_REGISTERED)
-
-    def register(lines: DataFrame, load: str) -> None:
-        registered = admission.admit(_applicants(lines), load)
-        voters_topic.publish(encode_voters(registered, origin=order), load)
-
-    roll.create()
-    return register
-
-
 def start_registration(
-    lines: DataFrame, roll: Table, voters_topic: Topic, journal: ParquetTable, progress: Progress
+    lines: DataFrame, roll: Table, voters_topic: Topic, journal: Journal, progress: Progress
 ) -> StreamingQuery:
     """Register voters from a stream of numbered response lines. The lowest ``line_id`` wins."""
-    return start_batches(lines, _registrar(roll, voters_topic, journal, ["line_id"]), progress)
+    roll.create()
+    admission = roll_admission(roll, voters_topic, journal, ["line_id"])
+    return start_batches(_applicants(lines), admission.admit, progress)
 
 
 def start_folder_registration(
-    landed: DataFrame, roll: Table, voters_topic: Topic, journal: ParquetTable, progress: Progress
+    landed: DataFrame, roll: Table, voters_topic: Topic, journal: Journal, progress: Progress
 ) -> StreamingQuery:
     """Register voters from ``stream_landed_lines``. The first line to land wins."""
-    register = _registrar(roll, voters_topic, journal, LANDING_ORDER)
-    return start_batches(landed, lambda batch, load: register(number_lines(batch), load), progress)
+    roll.create()
+    admission = roll_admission(roll, voters_topic, journal, LANDING_ORDER)
+
+    def register(lines: DataFrame, load: str) -> None:
+        admission.admit(_applicants(number_lines(lines)), load)
+
+    return start_batches(landed, register, progress)
 
 
 def start_vote_intake(
     voters_topic: TopicSource,
     store: Store,
     votes_topic: Topic,
-    journal: ParquetTable,
+    journal: Journal,
     progress: Progress,
     seed: str = DEFAULT_SEED,
 ) -> StreamingQuery:
@@ -79,33 +72,34 @@ def start_vote_intake(
     """
     store.create()
     paper = BallotPaper.snapshot(store.candidates.read())
+
+    def cast(voters: DataFrame) -> DataFrame:
+        return paper.cast_votes(voters, F.col("msg_time"), seed)
+
+    def publish(recorded: DataFrame, load: str) -> None:
+        votes_topic.publish(encode_votes(recorded, origin=POSITION), load)
+
     reason = first_reason(
         unreadable=~F.col("readable"),
         no_voter_key=omitted("voter_id"),
         too_long=F.length("voter_id") > MAX_TEXT_LENGTH,
     )
-    voters = decode(voters_topic.stream(), VOTER).select(
+    checked = decode(voters_topic.stream(), VOTER).select(
         *ARRIVAL, *VOTER.names, reason.alias("reason")
     )
-    admission = Admission(store.votes, journal, "voter_id", ARRIVAL, ALREADY_VOTED)
-
-    def take_votes(batch: DataFrame, load: str) -> None:
-        recorded = admission.admit(paper.cast_votes(batch, F.col("msg_time"), seed), load)
-        votes_topic.publish(encode_votes(recorded, origin=POSITION), load)
-
-    return start_batches(voters, take_votes, progress)
+    admission = Admission(store.votes, journal, "voter_id", ARRIVAL, ALREADY_VOTED, cast, publish)
+    return start_batches(checked, admission.admit, progress)
 
 
 def start_ballot_intake(
-    ballots: DataFrame, store: Store, votes_topic: Topic, journal: ParquetTable, progress: Progress
+    ballots: DataFrame, store: Store, votes_topic: Topic, journal: Journal, progress: Progress
 ) -> StreamingQuery:
     """Record the first streamed ballot of each voter who hasn't voted, and publish it in full."""
+    store.create()
 
-    def take_ballots(batch: DataFrame, load: str) -> None:
-        recorded = merge_ballots(batch, store.votes, journal, load)
-        voters = Footprint(recorded, "voter_id").sharing_keys(store.voters.read())
-        events = to_vote_events(recorded, voters, store.candidates.read())
+    def publish(recorded: DataFrame, load: str) -> None:
+        events = to_vote_events(recorded, store.voters.read(), store.candidates.read())
         votes_topic.publish(encode_votes(events, origin=["seq"]), load)
 
-    store.create()
-    return start_batches(ballots, take_ballots, progress)
+    admission = Admission(store.votes, journal, "voter_id", ["seq"], ALREADY_VOTED, publish=publish)
+    return start_batches(check_ballots(ballots), admission.admit, progress)

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.keyed import shuffle_partitions
 from tallyhouse.session import session_settings
 from tallyhouse.sources.folders import Folder
 
 # Takes a micro-batch and its load name. Returns False if it left the batch unread.
 BatchHandler = Callable[[DataFrame, str], bool | None]
 
-# State that grows with the electorate is kept on disk, and only its changes are uploaded.
+_SMALL_STATE_PARTITIONS = 16
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +31,18 @@ _PLAIN_RENAMES = (
 _POLL_SECONDS = 0.05
 
 
+class State(Enum):
+    """What the state of a streaming aggregate grows with, which decides how it is kept.
+
+    A few rows per candidate go into few partitions, since each writes a file in every batch.
+    Rows per voter are kept on disk, and only their changes are uploaded.
+    """
+
+    PER_CANDIDATE = auto()
+    PER_PERIOD = auto()
+    PER_VOTER = auto()
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a stream saves its offsets and state, and how it is triggered.
@@ -54,8 +68,8 @@ def start_aggregate(
     aggregate: DataFrame,
     handle: BatchHandler,
     progress: Progress,
+    state: State,
     mode: str = "update",
-    large_state: bool = False,
 ) -> StreamingQuery:
     """Hand the rows that a streaming aggregate emits in each micro-batch to ``handle``."""
 
@@ -65,7 +79,12 @@ def start_aggregate(
             batch.write.format("noop").mode("append").save()
 
     # A batch without input can only close windows, which nothing but append mode waits for.
-    settings = {_IDLE_BATCHES: str(mode == "append"), **(_LARGE_STATE if large_state else {})}
+    settings = {_IDLE_BATCHES: str(mode == "append")}
+    if state is State.PER_CANDIDATE:
+        partitions = min(shuffle_partitions(aggregate), _SMALL_STATE_PARTITIONS)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    elif state is State.PER_VOTER:
+        settings |= _LARGE_STATE
     return _start(aggregate, handle_or_drain, progress, mode, settings)
 
 

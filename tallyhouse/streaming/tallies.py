@@ -4,7 +4,9 @@ A tally message holds its group's cumulative total. The current total is therefo
 message of the group, and a message that is sent twice does no harm.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import to_instant, utc
 from tallyhouse.operators.keyed import join_groups
 from tallyhouse.operators.messages import decode_votes, encode_totals
-from tallyhouse.operators.tallies import candidate_tally, gender_tally
+from tallyhouse.operators.tallies import both_tallies, candidate_tally, gender_tally
 from tallyhouse.schemas import CANDIDATE_GROUP, GENDER_GROUP, VOTE_EVENT
+from tallyhouse.session import cached, side_by_side
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import Topic, TopicSource
 from tallyhouse.streaming.changelog import start_changelog
-from tallyhouse.streaming.runner import Progress, start_aggregate, start_together
+from tallyhouse.streaming.runner import Progress, State, start_aggregate
 
 ALLOWED_LATENESS = "1 minute"
 
@@ -29,32 +32,57 @@ def with_event_time(events: DataFrame, lateness: str = ALLOWED_LATENESS) -> Data
     return timed.withWatermark("event_time", lateness)
 
 
+def _live_events(votes_topic: TopicSource, tolerate_loss: bool, *fields: str) -> DataFrame:
+    return with_event_time(decode_votes(votes_topic.stream(tolerate_loss), *fields, "voting_time"))
+
+
 def start_live_tallies(
     votes_topic: TopicSource,
     candidate_topic: Topic,
     gender_topic: Topic,
     progress: Progress,
     tolerate_loss: bool = True,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Publish the totals per candidate, and per candidate and voter gender.
 
     Every message counts, however late: the watermark only reports how far the stream has come,
-    since neither tally groups by time. The two queries recover independently; pass both to
-    ``await_all``, so that a failure of either fails the job.
+    since neither tally groups by time. Parsing is nearly all of the work, so one query feeds
+    both tallies. They resume together, and a failure to publish either fails the query.
     """
 
-    def events(*fields: str) -> DataFrame:
-        messages = votes_topic.stream(tolerate_loss)
-        return with_event_time(decode_votes(messages, *fields, "voting_time"))
+    def publish(changed: DataFrame, load: str) -> bool:
+        def send(topic: Topic, group: Sequence[str], own_rows: str) -> bool:
+            totals = changed.where(own_rows).select(*group, "votes")
+            return topic.publish(encode_totals(totals, group), load)
 
-    tallies = (
-        (candidate_tally(events(*CANDIDATE_GROUP, "vote")), CANDIDATE_GROUP, candidate_topic),
-        (gender_tally(events(*GENDER_GROUP)), GENDER_GROUP, gender_topic),
-    )
-    return start_together(
-        start_aggregate(encode_totals(totals, group), topic.publish, progress.child(topic.name))
-        for totals, group, topic in tallies
-    )
+        with cached(changed):
+            sent = side_by_side(
+                changed.sparkSession,
+                partial(send, candidate_topic, CANDIDATE_GROUP, "NOT by_gender"),
+                partial(send, gender_topic, GENDER_GROUP, "by_gender"),
+            )
+        return any(sent)
+
+    totals = both_tallies(_live_events(votes_topic, tolerate_loss, *GENDER_GROUP, "vote"))
+    return start_aggregate(totals, publish, progress, State.PER_CANDIDATE)
+
+
+def start_candidate_tally(
+    votes_topic: TopicSource, topic: Topic, progress: Progress, tolerate_loss: bool = True
+) -> StreamingQuery:
+    """The first tally of ``start_live_tallies`` alone, to stop and recover on its own."""
+    totals = candidate_tally(_live_events(votes_topic, tolerate_loss, *CANDIDATE_GROUP, "vote"))
+    messages = encode_totals(totals, CANDIDATE_GROUP)
+    return start_aggregate(messages, topic.publish, progress, State.PER_CANDIDATE)
+
+
+def start_gender_tally(
+    votes_topic: TopicSource, topic: Topic, progress: Progress, tolerate_loss: bool = True
+) -> StreamingQuery:
+    """The second tally of ``start_live_tallies`` alone, to stop and recover on its own."""
+    totals = gender_tally(_live_events(votes_topic, tolerate_loss, *GENDER_GROUP))
+    messages = encode_totals(totals, GENDER_GROUP)
+    return start_aggregate(messages, topic.publish, progress, State.PER_CANDIDATE)
 
 
 def start_tally_from_backlog(
@@ -87,13 +115,16 @@ def start_tally_from_backlog(
         return candidate_topic.publish(encode_totals(both, CANDIDATE_GROUP), load)
 
     later = decode_votes(votes_topic.stream().where(~in_backlog), *fields)
-    return start_aggregate(candidate_tally(later), publish, progress)
+    return start_aggregate(candidate_tally(later), publish, progress, State.PER_CANDIDATE)
 
 
 def start_sql_over_votes(
     votes_topic: TopicSource, view: str, statement: str, changelog: ParquetTable, progress: Progress
 ) -> StreamingQuery:
-    """Offer the live vote events as ``view``, and keep the result of an aggregate over it."""
+    """Offer the live vote events as ``view``, and keep the result of an aggregate over it.
+
+    The statement may group by anything, so its state is kept as if it grew with the voters.
+    """
     events = decode_votes(votes_topic.stream()).select(*VOTE_EVENT.names)
     events.createOrReplaceTempView(view)
-    return start_changelog(events.sparkSession.sql(statement), changelog, progress)
+    return start_changelog(events.sparkSession.sql(statement), changelog, progress, State.PER_VOTER)

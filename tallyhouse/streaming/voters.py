@@ -18,7 +18,7 @@ from tallyhouse.session import cached, materialize
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.topics import TopicSource
 from tallyhouse.streaming.changelog import start_changelog
-from tallyhouse.streaming.runner import Progress, start_aggregate
+from tallyhouse.streaming.runner import Progress, State, start_aggregate
 
 
 def _with_batch_time(events: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def start_deduplicated_tally(
         )
         return totals.replace(summed, load)
 
-    return start_aggregate(counted, add_to_totals, progress, large_state=True)
+    return start_aggregate(counted, add_to_totals, progress, State.PER_VOTER)
 
 
 def start_turnout(
@@ -97,7 +97,7 @@ def start_turnout(
             )
             turnout.replace(summed, load)
 
-    return start_aggregate(newcomers, add_to_turnout, progress, large_state=True)
+    return start_aggregate(newcomers, add_to_turnout, progress, State.PER_VOTER)
 
 
 def _first_conflicts(earliest: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def start_conflict_alerts(
         raised = Footprint(conflicts, "voter_id").sharing_keys(alerts.read())
         return alerts.append(conflicts.join(raised, "voter_id", "left_anti"), load)
 
-    return start_aggregate(earliest, raise_alerts, progress, large_state=True)
+    return start_aggregate(earliest, raise_alerts, progress, State.PER_VOTER)
 
 
 def start_party_voter_estimates(
@@ -151,4 +151,4 @@ def start_party_voter_estimates(
         F.count("*").alias("messages"),
         F.hll_sketch_estimate(distinct_sketch(F.col("voter_id"))).alias("approx_voters"),
     )
-    return start_changelog(estimates, changelog, progress)
+    return start_changelog(estimates, changelog, progress, State.PER_CANDIDATE)

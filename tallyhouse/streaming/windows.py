@@ -10,15 +10,15 @@ from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import TopicSource
 from tallyhouse.streaming.changelog import current_rows, start_changelog
-from tallyhouse.streaming.runner import Progress, start_aggregate
+from tallyhouse.streaming.runner import Progress, State, start_aggregate
 from tallyhouse.streaming.tallies import ALLOWED_LATENESS, with_event_time
 
 MINUTE_KEY = ("minute_start", "candidate_id")
 SESSION_GAP_SECONDS = 300
 
 
-def _timed_votes(votes_topic: TopicSource) -> DataFrame:
-    events = decode_votes(votes_topic.stream(), "candidate_id", "voting_time", "vote")
+def _timed_votes(messages: DataFrame) -> DataFrame:
+    events = decode_votes(messages, "candidate_id", "voting_time", "vote")
     return events.dropna(subset=["candidate_id", "voting_time"])
 
 
@@ -31,11 +31,11 @@ def start_minute_totals(
     """
     minute = floor_time(F.col("voting_time"), MINUTE).alias("minute_start")
     totals = (
-        _timed_votes(votes_topic)
+        _timed_votes(votes_topic.stream())
         .groupBy(minute, "candidate_id")
         .agg(F.count("*").alias("messages"), sum_or_zero("vote").alias("votes"))
     )
-    return start_changelog(totals, changelog, progress)
+    return start_changelog(totals, changelog, progress, State.PER_PERIOD)
 
 
 def start_closed_minutes(
@@ -48,15 +48,22 @@ def start_closed_minutes(
 
     The minute is then forgotten, so the state stays bounded, and votes that come for it later
     are not counted. ``start_minute_totals`` counts them; ``start_late_votes`` lists them.
+
+    One terminal whose clock runs ahead must not close the minutes of all others. So the times of
+    arrival carry a second watermark, and Spark goes by whichever of the two is behind.
     """
+    messages = votes_topic.stream()
+    clock = with_event_time(messages.select(F.col("msg_time").alias("voting_time")), lateness)
     totals = (
-        with_event_time(_timed_votes(votes_topic), lateness)
+        with_event_time(_timed_votes(messages), lateness)
+        .unionByName(clock, allowMissingColumns=True)
         .groupBy(F.window("event_time", "1 minute"), "candidate_id")
-        .agg(F.count("*").alias("messages"), sum_or_zero("vote").alias("votes"))
+        .agg(F.count("candidate_id").alias("messages"), sum_or_zero("vote").alias("votes"))
+        .where("messages > 0")
         .withColumn("minute_start", from_instant(F.col("window.start")))
         .select(*MINUTE_KEY, "messages", "votes")
     )
-    return start_aggregate(totals, closed.append, progress, mode="append")
+    return start_aggregate(totals, closed.append, progress, State.PER_PERIOD, mode="append")
 
 
 def start_party_momentum(
@@ -78,7 +85,7 @@ def start_party_momentum(
             "messages",
         )
     )
-    return start_changelog(counts, changelog, progress)
+    return start_changelog(counts, changelog, progress, State.PER_PERIOD)
 
 
 def party_momentum(changelog: ParquetTable) -> DataFrame:
@@ -112,7 +119,7 @@ def start_ballot_activity(
         )
         .withColumn("open_until", F.col("last_time") + seconds(gap_seconds))
     )
-    return start_changelog(activity, changelog, progress, large_state=True)
+    return start_changelog(activity, changelog, progress, State.PER_VOTER)
 
 
 def ballot_sessions(changelog: ParquetTable, fewest_attempts: int = 2) -> DataFrame:
