@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import __version__, schemas
 from tallyhouse.election import Election, Settings
 from tallyhouse.jobs.snapshot import control_totals, copy_store
-from tallyhouse.plans.catalog import all_plans
+from tallyhouse.plans.catalog import all_plans, writes
 from tallyhouse.session import build_session
 
 _OPTIONS = {
@@ -113,8 +113,7 @@ def plans() -> None:
 def plan(name: str, data: str, out: str | None, save: str | None) -> None:
     """Run a plan over a recorded election."""
     function = all_plans()[name]
-    writes = "out_dir" in inspect.signature(function).parameters
-    result = function(_spark(), data, out) if writes else function(_spark(), data)
+    result = function(_spark(), data, out) if writes(function) else function(_spark(), data)
     if save:
         result.write.parquet(save)
     else:

@@ -86,7 +86,7 @@ def _agrees(field: str) -> Column:
 
 
 def _comparable(registrants: DataFrame, voters: DataFrame) -> DataFrame:
-    """Both sides in one table, with hashed fields. Registrants have ``seq``, voters ``voter_id``."""
+    """Both sides in one table, fields hashed. Registrants have ``seq``, voters ``voter_id``."""
     address = F.col("address")
     values = {
         "name": F.nullif(comparable_name(F.col("voter_name")), F.lit("")),
@@ -116,7 +116,8 @@ def _suspects(people: DataFrame) -> DataFrame:
         F.max(F.when(F.col("field") == at, F.col("value"))).alias(name)
         for at, name in enumerate(_IDENTIFYING)
     )
-    return sides.where("has_registrant AND has_voter").groupBy("seq", "voter_id", "age").agg(*shared)
+    on_both_sides = sides.where("has_registrant AND has_voter")
+    return on_both_sides.groupBy("seq", "voter_id", "age").agg(*shared)
 
 
 def _pattern_keys(suspects: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def raking_weights(voters: DataFrame, votes: DataFrame, sweeps: int = 25) -> Dat
     mass = _total(countries, F.col("responding"))
     factors = np.ones(_SHAPE)
     scaled = countries.withColumn("factor", F.lit(1.0))
-    weighted = F.expr("aggregate(zip_with(responding, factors, (n, f) -> n * f), 0D, (a, b) -> a + b)")
+    products = F.zip_with("responding", "factors", lambda count, factor: count * factor)
+    weighted = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     for _ in range(sweeps):
         for axis in (1, 0):
             sums = (factors * mass).sum(axis, keepdims=True)
@@ -73,10 +74,10 @@ def raking_weights(voters: DataFrame, votes: DataFrame, sweeps: int = 25) -> Dat
         )
         mass = _total(scaled, F.expr("transform(responding, n -> n * factor)"))
 
-    weight = F.get(_literal(factors), F.col("group")) * F.col("factor")
+    weight = (F.get(_literal(factors), F.col("group")) * F.col("factor")).alias("weight")
     own_factor = scaled.select(F.struct("country").alias("key"), "factor")
     return (
         cells.where(F.col("respondents") > 0)
         .join(own_factor, F.struct("country") == F.col("key"))
-        .select("age_band", "gender", "country", "registered", "respondents", weight.alias("weight"))
+        .select("age_band", "gender", "country", "registered", "respondents", weight)
     )

@@ -22,12 +22,22 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def writes(plan: Callable[..., DataFrame]) -> bool:
+    """Whether a plan writes tables or topics, and so takes an ``out_dir``."""
+    return "out_dir" in inspect.signature(plan).parameters
+
+
+def with_shared_views(statement: str) -> str:
+    """Make a DuckDB statement that uses the views of ``shared_views.sql`` self-contained."""
+    shared = (_SQL / "shared_views.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def sql_definitions() -> dict[str, str]:
     """One self-contained DuckDB statement for each plan that has a definition."""
-    shared = (_SQL / "shared_views.sql").read_text(encoding="utf-8")
     files = {name: _SQL / f"{name}.sql" for name in all_plans()}
     return {
-        name: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        name: with_shared_views(file.read_text(encoding="utf-8"))
         for name, file in files.items()
         if file.is_file()
     }

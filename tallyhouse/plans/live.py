@@ -128,10 +128,11 @@ def stream_deduplicated_tally(
 def stream_sql_over_votes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run a SQL statement on the votes of those under 30 over the live stream. Returns its result."""
+    """Run SQL about the votes of those under 30 over the live stream. Returns its result."""
     data, out, progress = _open(spark, data_dir, out_dir)
     topic, changes = data.topic(VOTES_TOPIC), out.table("changelog")
-    await_all(tallies.start_sql_over_votes(topic, "live_votes", YOUNG_VOTERS_SQL, changes, progress))
+    query = tallies.start_sql_over_votes(topic, "live_votes", YOUNG_VOTERS_SQL, changes, progress)
+    await_all(query)
     return current_rows(changes, ["party", "candidate_gender", "voter_gender"])
 
 
@@ -188,7 +189,7 @@ def stream_late_votes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_turnout_by_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow how many of each state's voters have appeared on the topic. Returns the end figures."""
+    """Follow how many of each state's voters appear on the topic. Returns the final figures."""
     data, out, progress = _open(spark, data_dir, out_dir)
     roll, turnout = out.store_table(ROLL, data.path("voters")), out.table("turnout")
     await_all(voters.start_turnout(data.topic(VOTES_TOPIC), roll, turnout, progress))

@@ -68,7 +68,7 @@ def recount_audit(votes: DataFrame, messages: DataFrame) -> DataFrame:
         .select(F.col("counts_for").alias("candidate_id"), "streamed", "recounted")
     )
     from_ledger = votes.select("candidate_id", F.col("vote").alias("ledger"))
-    sums = (sum_or_zero(name).alias(f"{name}_votes") for name in ("streamed", "recounted", "ledger"))
+    sums = (sum_or_zero(way).alias(f"{way}_votes") for way in ("streamed", "recounted", "ledger"))
     return (
         from_topic.unionByName(from_ledger, allowMissingColumns=True)
         .groupBy("candidate_id")
@@ -196,7 +196,9 @@ def voter_whereabouts(**places: DataFrame) -> DataFrame:
     A combination that should not exist, such as recorded but never published, shows between
     which two stages voters get lost. One shuffle serves any number of places.
     """
-    sightings = (rows.select("voter_id", F.lit(name).alias("place")) for name, rows in places.items())
+    sightings = (
+        rows.select("voter_id", F.lit(name).alias("place")) for name, rows in places.items()
+    )
     return (
         reduce(DataFrame.union, sightings)
         .dropna(subset="voter_id")

@@ -53,7 +53,8 @@ def total_deltas(messages: DataFrame) -> DataFrame:
     """Each candidate total as an increment on the one before; ``went_back`` if it is lower."""
     totals = materialize(_totals(messages, CANDIDATE_GROUP).dropna(subset="votes").distinct())
     votes, before = F.col("votes"), F.col("previous.votes")
-    return with_previous(totals, CANDIDATE_GROUP, ARRIVAL, time_chunk("msg_time"), ["votes"]).select(
+    paired = with_previous(totals, CANDIDATE_GROUP, ARRIVAL, time_chunk("msg_time"), ["votes"])
+    return paired.select(
         *POSITION,
         "msg_time",
         *CANDIDATE_GROUP,

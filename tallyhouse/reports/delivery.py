@@ -16,7 +16,7 @@ from tallyhouse.operators.messages import decode_votes, with_json_object
 from tallyhouse.operators.running import sequence_chunk, with_earlier_totals, with_previous
 from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.schemas import ARRIVAL, POSITION, TEXT
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, session_settings
 
 USUAL_ALLOWANCES = (MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR)
 
@@ -74,7 +74,9 @@ def late_votes(events: DataFrame, allowed_seconds: int = MINUTE) -> DataFrame:
     return scanned.withColumn("seconds_late", behind).where(F.col("seconds_late") > allowed_seconds)
 
 
-def allowance_losses(messages: DataFrame, allowances: Sequence[int] = USUAL_ALLOWANCES) -> DataFrame:
+def allowance_losses(
+    messages: DataFrame, allowances: Sequence[int] = USUAL_ALLOWANCES
+) -> DataFrame:
     """Per candidate, what a count would lose if it dropped the votes late by each allowance."""
     fields = ("candidate_id", "voting_time", "vote")
     events = materialize(
@@ -96,7 +98,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     """
     any_object = T.MapType(TEXT, T.VariantType())
     objects = with_json_object(messages, "object", utf8_text(F.col("msg_value")), any_object)
-    shapes = materialize(
+    counted = (
         objects.where(F.col("object").isNotNull())
         .select(
             "source",
@@ -112,6 +114,8 @@ def field_census(messages: DataFrame) -> DataFrame:
             F.max("msg_time").alias("last_seen"),
         )
     )
+    with session_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        shapes = materialize(counted)
     sources = shapes.groupBy("source").agg(F.sum("messages").alias("objects"))
     # Where an object repeats a key, its last value counts.
     from_end = F.array_position(F.reverse("keys"), F.col("field")).cast("int")

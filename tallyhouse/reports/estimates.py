@@ -88,13 +88,14 @@ def heavy_keys(messages: DataFrame, one_in: int = 1000) -> DataFrame:
 def _with_copy_number(votes: DataFrame) -> DataFrame:
     """Tell equal ledger rows apart by ``copy``. Only rows without a voter can be equal."""
     count, start = F.col("count"), F.col("start")
+    end = F.least(start + _COPIES_PER_ROW - 1, count)
     numbered = (
         votes.where(F.isnull("voter_id"))
         .groupBy(*VOTE.names)
         .count()
         .withColumn("start", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_ROW))))
         .repartition(*VOTE.names, "start")
-        .withColumn("copy", F.explode(F.sequence(start, F.least(start + _COPIES_PER_ROW - 1, count))))
+        .withColumn("copy", F.explode(F.sequence(start, end)))
     )
     named = votes.dropna(subset="voter_id").select(*VOTE.names, F.lit(1).alias("copy"))
     return named.unionByName(numbered.select(*VOTE.names, "copy"))
@@ -109,7 +110,8 @@ def quick_count(
     ledger is laid out in files.
     """
     drawn = F.pmod(F.xxhash64(F.lit(seed), *VOTE.names, "copy"), F.lit(one_in)) == 0
-    counts = _with_copy_number(votes).groupBy("candidate_id").agg(F.count_if(drawn).alias("sampled"))
+    numbered = _with_copy_number(votes)
+    counts = numbered.groupBy("candidate_id").agg(F.count_if(drawn).alias("sampled"))
     share, size = F.col("est_share"), F.col("sample_size")
     return (
         candidates.join(counts, "candidate_id", "left")

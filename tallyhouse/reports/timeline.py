@@ -36,9 +36,8 @@ def cumulative_votes_by_hour(votes: DataFrame, candidates: DataFrame) -> DataFra
 def _opening_totals(steps: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each candidate's total at the start of each hour, once they have had a ledger row."""
     hourly = steps.groupBy("hour", "candidate_id").agg(F.sum("votes").alias("votes"))
-    before = (
-        Window.partitionBy("candidate_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_hour = Window.partitionBy("candidate_id").orderBy("hour")
+    before = by_hour.rowsBetween(Window.unboundedPreceding, -1)
     return (
         list_all_candidates(hourly, ["hour"], "votes", candidates, fill=None)
         .withColumn("votes", F.sum("votes").over(before))
@@ -60,23 +59,19 @@ def lead_changes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     hour = Window.partitionBy("hour")
     own = Window.partitionBy("hour", "candidate_id")
     own_steps = own.orderBy("moment")
+    until = F.coalesce(F.lead("moment").over(own_steps) - 1, F.max("moment").over(hour))
     present_throughout = F.bool_or(F.col("voting_time").isNull()).over(own)
     # Opening totals have no time, so they are the first moment of their hour.
     spells = (
         steps.unionByName(_opening_totals(steps, candidates), allowMissingColumns=True)
         .withColumn("moment", F.dense_rank().over(hour.orderBy("voting_time")))
-        .withColumns(
-            {
-                "total": F.sum("votes").over(own_steps),
-                "until": F.coalesce(F.lead("moment").over(own_steps) - 1, F.max("moment").over(hour)),
-            }
-        )
+        .withColumns({"total": F.sum("votes").over(own_steps), "until": until})
         .withColumn("worst", F.when(present_throughout, F.min("total").over(own)))
         .withColumn("hopeless", F.col("total") < F.max("worst").over(hour))
     )
-    moments = F.sequence("moment", F.when(F.col("hopeless"), F.col("moment")).otherwise(F.col("until")))
+    last_compared = F.when(F.col("hopeless"), F.col("moment")).otherwise(F.col("until"))
     leaders = materialize(
-        spells.withColumn("at", F.explode(moments))
+        spells.withColumn("at", F.explode(F.sequence("moment", last_compared)))
         .groupBy("hour", "at")
         .agg(
             F.max("voting_time").alias("changed_at"),

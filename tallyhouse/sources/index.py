@@ -72,7 +72,7 @@ class SearchIndex:
             while entries := [row.entry for row in islice(rows, bulk_size)]:
                 answer = send("".join(entries).encode())
                 if answer["errors"]:
-                    refused = [item["index"] for item in answer["items"] if "error" in item["index"]]
+                    refused = [item for item in answer["items"] if "error" in item["index"]]
                     raise RuntimeError(f"{len(refused)} documents of {load} refused: {refused[0]}")
 
         action = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))

@@ -6,18 +6,23 @@ from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.checks import too_long
 from tallyhouse.operators.constraints import conform
-from tallyhouse.schemas import INT, MAX_TEXT_LENGTH, TEXT, TIME, TableSpec
+from tallyhouse.schemas import INT, MAX_TEXT_LENGTH, TIME, TableSpec
 from tallyhouse.session import cached
 from tallyhouse.sources.tables import checked_load_name, new_load_name
 
 _LOADS_TABLE = "table_loads"
-_SQL_TYPES = {INT: "INTEGER", TIME: "TIMESTAMP", TEXT: f"VARCHAR({MAX_TEXT_LENGTH})"}
+_SQL_TYPES = {INT: "INTEGER", TIME: "TIMESTAMP"}
 
 # The type of text without a length limit, for databases that don't call it TEXT.
 _LONG_TEXT_TYPES = {"derby": "CLOB", "db2": "CLOB", "oracle": "CLOB"}
 
+# The room that one character may take, for databases that count UTF-16 units or bytes.
+_UNITS_PER_CHARACTER = {"derby": 2, "db2": 4, "oracle": 4}
+
 
 def key_ranges(column: str, count: int) -> list[str]:
     """``count`` conditions that together hold every row once, and split hex ids evenly."""
@@ -81,10 +86,10 @@ class JdbcTable:
     def _load(self, rows: DataFrame, load: str, first: Sequence[str]) -> bool:
         if self.has_load(load):
             return False
-        spec = self._spec
+        spec, names = self._spec, self._spec.schema.names
         staging = f"{spec.name}_{uuid.uuid4().hex}"
-        values = ", ".join(f'CAST("{name}" AS {self._sql_type(name)})' for name in spec.schema.names)
-        columns = ", ".join(spec.schema.names)
+        values = ", ".join(f'CAST("{name}" AS {self._sql_type(name)})' for name in names)
+        columns = ", ".join(names)
         try:
             self._stage(conform(rows, spec.schema, spec.defaults), staging)
             self._execute(
@@ -100,15 +105,20 @@ class JdbcTable:
     def _stage(self, rows: DataFrame, staging: str) -> None:
         """Fill the staging table. A task that is retried after its commit would double rows."""
         with cached(rows):
-            expected = rows.count()
+            expected, unfit = rows.agg(F.count("*"), F.count_if(too_long(self._spec))).first()
+            if unfit:
+                raise ValueError(f"{unfit} rows hold text that is too long for {self._spec.name}")
             writer = rows.write.options(numPartitions=self._connections, batchsize=10000)
             writer.jdbc(self._url, staging, properties=self._properties)
         if self._count(staging) != expected:
             raise RuntimeError(f"{staging} did not receive each row once; run the load again")
 
     def _sql_type(self, name: str) -> str:
+        database = self._url.split(":")[1]
         if name in self._spec.unbounded_text:
-            return _LONG_TEXT_TYPES.get(self._url.split(":")[1], "TEXT")
+            return _LONG_TEXT_TYPES.get(database, "TEXT")
+        if name in self._spec.bounded_text:
+            return f"VARCHAR({MAX_TEXT_LENGTH * _UNITS_PER_CHARACTER.get(database, 1)})"
         return _SQL_TYPES[self._spec.schema[name].dataType]
 
     def _column_definition(self, name: str) -> str:

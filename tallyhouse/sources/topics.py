@@ -100,8 +100,6 @@ class KafkaTopic:
     ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or ``kafka.sasl.*``.
     """
 
-    connector = "kafka"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -113,7 +111,7 @@ class KafkaTopic:
         self.name = name
         self._spark = spark
         self._receipts = Folder(spark, f"{receipts}/{name}")
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._options = {"format": "kafka", "kafka.bootstrap.servers": servers, **(options or {})}
         self._read_options = {
             "subscribe": name,
             "startingOffsets": "earliest",
@@ -123,20 +121,18 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
-        reader = self._spark.read.format(self.connector)
-        return _as_messages(reader.options(**self._read_options).load())
+        return _as_messages(self._spark.read.load(**self._read_options))
 
     def stream(self, tolerate_loss: bool = False) -> DataFrame:
         """The messages from the earliest on. By default it fails if some expire unread."""
-        reader = self._spark.readStream.format(self.connector).options(**self._read_options)
-        return _as_messages(reader.option("failOnDataLoss", not tolerate_loss).load())
+        options = {"failOnDataLoss": not tolerate_loss, **self._read_options}
+        return _as_messages(self._spark.readStream.load(**options))
 
     def publish(self, messages: DataFrame, load: str) -> bool:
         """Send a named load of messages. Returns False if it had been sent already."""
         if self._receipts.exists(checked_load_name(load)):
             return False
-        writer = _as_records(messages).write.format(self.connector).mode("append")
-        writer.options(topic=self.name, **self._options).save()
+        _as_records(messages).write.mode("append").save(topic=self.name, **self._options)
         self._receipts.write_text(load, "")
         return True
 
