@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.plans.catalog import with_shared_views
 from tallyhouse.sources.recording import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -46,6 +47,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The result of a statement over a recording and the views that the definitions share."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_shared_views(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Fail unless ``result`` has the columns, types and rows that ``statement`` gives."""
     with duckdb_over(data_dir) as connection:

@@ -7,26 +7,35 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.operators import footprint
+from tallyhouse.session import build_session, session_settings
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.runner import Progress
+from tests.odd_election import write_odd_election
+
+# The tests are many tiny jobs, for which the JVM's optimising compiler never pays off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone whose clocks skip an hour during the election. No result may notice."""
+    """A session in a zone whose clocks skip an hour during the election. No result may notice.
+
+    As on a cluster, a task that fails is tried again.
+    """
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
+            "spark.log.level": "OFF",
         }
     )
     yield session
@@ -39,11 +48,39 @@ def recordings() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_election(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_election(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan as for large data: nothing is small enough to broadcast or to merge into one task."""
+    monkeypatch.setattr(footprint, "BROADCAST_BYTES", -1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def out(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def store(spark: SparkSession, out: Workspace) -> Store:
+    return Store.open(spark, out.path("store"))
+
+
+@pytest.fixture
+def database_url(tmp_path: Path) -> str:
+    """An empty database inside the session's own JVM. It is no server and opens no port."""
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
 @pytest.fixture
 def progress(out: Workspace) -> Progress:
     return Progress(out.path("progress"))

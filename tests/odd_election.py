@@ -40,7 +40,7 @@ _ADDRESSES = [
     None,
 ]
 _WEIGHTS = [1] * 6 + [0, 2, 3, -1, -4, None]
-_UNREADABLE = [
+UNREADABLE = [
     None,
     b"",
     b"  ",
@@ -52,6 +52,8 @@ _UNREADABLE = [
     b'{"voter_id": "v01"} trailing',
     b'{"voter_id": "v01"},{"voter_id": "v02"}',
     b'{"voter_id": "v01"},null]',
+    b'{"voter_id": "v01"},{}]',
+    b'{"voter_id": "v01", "extra": [1',
     b"{'voter_id': 'v01'}",
     b'{"voter_id": "\xff\xfe"}',
 ]
@@ -122,7 +124,7 @@ class _OddElection:
 
     def _spoil(self, payload: dict) -> bytes | None:
         if self._chance(0.1):
-            return self._pick([*_UNREADABLE, b"{}"])
+            return self._pick([*UNREADABLE, b"{}"])
         spoilt = {"extra": {"vote": 9, "voter_id": "nested"}} if self._chance(0.1) else {}
         for name, value in self._random.sample(list(payload.items()), len(payload)):
             if self._chance(0.04):
@@ -188,7 +190,10 @@ class _OddElection:
                 self._response(n, attempt=n // 4, slot=n % 4) for n in range(32)
             ],
             "voter_responses": [self._response(n * 9000) for n in range(200)],
-            "profile_lines": [(n, self._pick(files), self._line(n)) for n in range(200)],
+            "profile_lines": [
+                {"line_id": n, "file_name": self._pick(files), "line_text": self._line(n)}
+                for n in range(200)
+            ],
             "voter_messages": self._topic([self._voter() for _ in range(200)], read_again=True),
             "vote_messages": self._topic([self._event() for _ in range(500)], read_again=False),
             "tally_messages": [
@@ -198,6 +203,11 @@ class _OddElection:
         }
 
 
+def odd_tables(seed: int) -> dict[str, list]:
+    """The rows of the election that ``seed`` gives."""
+    return _OddElection(seed).tables()
+
+
 def write_odd_election(folder: Path, seed: int = 1) -> str:
     """Write the election that ``seed`` gives as a recording."""
-    return write_recording(folder, **_OddElection(seed).tables())
+    return write_recording(folder, **odd_tables(seed))

@@ -44,6 +44,16 @@ def write_recording(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def add_to_recording(folder: Path, **tables: Iterable[Record]) -> str:
+    """Add a file to each of the given tables of a recording whose tables are folders."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        part = table / f"part-{len(list(table.iterdir()))}.parquet"
+        pq.write_table(_arrow(TABLES[name], rows), part)
+    return str(folder)
+
+
 def message(
     offset: int,
     value: Mapping | bytes | None,
@@ -63,7 +73,8 @@ def message(
 
 def vote(voter: str | None, candidate: str | None, time: datetime = OPENING, **more) -> dict:
     """The payload of a vote of weight 1."""
-    return {"voter_id": voter, "candidate_id": candidate, "voting_time": str(time), "vote": 1} | more
+    event = {"voter_id": voter, "candidate_id": candidate, "voting_time": str(time), "vote": 1}
+    return event | more
 
 
 def person(uuid: str | None, first: str | None = "Ada", **more) -> dict:
