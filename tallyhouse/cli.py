@@ -15,6 +15,7 @@ from tallyhouse.jobs.snapshot import control_totals, copy_store
 from tallyhouse.plans.catalog import all_plans, writes
 from tallyhouse.session import build_session
 
+_SHOWN_ROWS = 100
 _OPTIONS = {
     "config": "TOML file with the election's settings",
     "candidates": "Parquet profile responses for the candidates",
@@ -42,6 +43,10 @@ def _parquet(path: str, schema: StructType) -> DataFrame:
     return _spark().read.schema(schema).parquet(path)
 
 
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -92,6 +97,11 @@ def run(config: str, candidates: str, voters: str, load: str) -> None:
     _election(config).run(*fetched, load)
 
 
+def standings(config: str) -> None:
+    """Show the current total of each candidate."""
+    _show(_election(config).standings())
+
+
 def republish(config: str, load: str) -> None:
     """Publish the ledger's votes that the votes topic lacks."""
     _election(config).republish_missing_votes(load)
@@ -101,7 +111,7 @@ def snapshot(config: str, target: str) -> None:
     """Copy the three stored tables into another store, and verify the copy."""
     copy = _election(target).store
     copy_store(_spark(), _election(config).store, copy)
-    control_totals(copy).show(truncate=False)
+    _show(control_totals(copy))
 
 
 def plans() -> None:
@@ -117,7 +127,7 @@ def plan(name: str, data: str, out: str | None, save: str | None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(truncate=False)
+        _show(result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     add(tally, "config")
     add(index, "config")
     add(run, "config", "candidates", "voters", "load")
+    add(standings, "config")
     add(republish, "config", "load")
     add(snapshot, "config", "target")
     add(plans)

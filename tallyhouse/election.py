@@ -173,6 +173,11 @@ class Election:
             for start in stages:
                 await_all(*start())
 
+    def standings(self) -> DataFrame:
+        """The totals that the candidate tally has last published, the highest first."""
+        totals = last_totals(self.topic(schemas.CANDIDATE_TALLY_TOPIC).read())
+        return totals.drop("voter_gender").orderBy(F.desc("votes"), "candidate_id")
+
     def cross_check(self, documents: DataFrame) -> DataFrame:
         """Each candidate's total by the index's ``documents``, the gender topic and the ledger."""
         indexed = last_per_key(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.checks import first_reason, too_long
 from tallyhouse.functions.times import utc
+from tallyhouse.operators.keyed import hot_keys
 from tallyhouse.operators.messages import decode, encode_voters
 from tallyhouse.operators.running import time_chunk, with_earlier_totals, with_previous
 from tallyhouse.schemas import ARRIVAL, ROLL, VOTER, VOTER_DETAILS
@@ -55,16 +56,17 @@ def change_history(messages: DataFrame) -> DataFrame:
     A message opens a version if it differs from the voter's message just before it.
     """
     details = F.struct(*VOTER_DETAILS).alias("details")
-    by_arrival = (["voter_id"], ARRIVAL, time_chunk("msg_time"))
-    sent = decode(messages, VOTER).dropna(subset="voter_id").select("voter_id", *ARRIVAL, details)
+    voters = decode(messages, VOTER).dropna(subset="voter_id")
+    sent = materialize(voters.select("voter_id", *ARRIVAL, details).distinct())
+    by_arrival, hot = (["voter_id"], ARRIVAL, time_chunk("msg_time")), hot_keys(sent, ["voter_id"])
     changes = materialize(
-        with_previous(materialize(sent.distinct()), *by_arrival, ["details"])
+        with_previous(sent, *by_arrival, ["details"], hot)
         .where(~F.col("details").eqNullSafe(F.col("previous.details")))
         .drop("previous")
     )
-    numbered = with_earlier_totals(changes, *by_arrival, older=(F.sum, F.lit(1)))
+    numbered = with_earlier_totals(changes, *by_arrival, hot=hot, older=(F.sum, F.lit(1)))
     closed = with_earlier_totals(
-        numbered, *by_arrival, descending=True, valid_to=(F.min, F.col("msg_time"))
+        numbered, *by_arrival, descending=True, hot=hot, valid_to=(F.min, F.col("msg_time"))
     )
     return closed.select(
         "voter_id",

@@ -21,7 +21,7 @@ from tallyhouse.functions.people import (
     comparable_phone,
     has_place,
 )
-from tallyhouse.operators.keyed import last_per_key, salted_join, with_key_totals
+from tallyhouse.operators.keyed import hot_keys, last_per_key, salted_join, with_key_totals
 from tallyhouse.session import materialize
 
 # Age is last: sharing only that makes nobody a suspect.
@@ -104,11 +104,12 @@ def _suspects(people: DataFrame) -> DataFrame:
     """The people who share an identifying value with the other side, with only those values."""
     values = people.select(
         "seq", "voter_id", "age", F.posexplode(F.array(*_IDENTIFYING)).alias("field", "value")
-    )
+    ).dropna(subset="value")
     sides = with_key_totals(
-        values.dropna(subset="value"),
+        values,
         ["field", "value"],
         ["seq", "voter_id"],
+        hot_keys(values, ["field", "value"]),
         has_registrant=(F.max, F.isnotnull("seq")),
         has_voter=(F.max, F.isnull("seq")),
     )

@@ -1,6 +1,6 @@
 """Count the events that follow a row within a time limit, without pairing rows with events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import seconds
@@ -11,7 +11,12 @@ _OPENS, _EVENT, _CLOSES = 0, 1, 2
 
 
 def count_following(
-    rows: DataFrame, events: DataFrame, key: str, time: str, limit_seconds: int
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    limit_seconds: int,
+    hot: Column | bool = True,
 ) -> DataFrame:
     """Add ``matches`` and ``first_match`` to distinct ``rows``.
 
@@ -35,6 +40,7 @@ def count_following(
         ["_at", "_mark"],
         time_chunk("_at"),
         descending=True,
+        hot=hot,
         _later=(F.sum, F.col("_events")),
         _next=(F.min, F.when(F.col("_mark") == _EVENT, F.col("_at"))),
     ).where(F.col("_mark") != _EVENT)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 _CELLS_PER_PARTITION = 4
+_KEY_BUCKETS = 4096
 
 # An aggregate that can be applied to its own results (sum, min or max), and what it is fed.
 Total = tuple[Callable[[Column | str], Column], Column]
@@ -57,10 +58,27 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+def _cells(rows: DataFrame) -> int:
+    return shuffle_partitions(rows) * _CELLS_PER_PARTITION
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for each key that is too large for one cell, and for few others.
+
+    It takes one pass, which counts the rows in a fixed number of buckets of keys. Operators that
+    are given it spare all other keys their extra shuffles. It changes plans, never results.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(sizes.values()) * (1 / _KEY_BUCKETS + 1 / _cells(rows))
+    overfull = sorted(number for number, size in sizes.items() if size > limit)
+    return bucket.isin(overfull) if overfull else F.lit(False)
+
+
+def salted(rows: DataFrame, spread: Sequence[str], hot: Column | bool = True) -> DataFrame:
     """Add ``SALT``, taken from ``spread``: columns that differ between the rows of a key."""
-    cells = F.lit(shuffle_partitions(rows) * _CELLS_PER_PARTITION)
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), cells))
+    salt = F.pmod(F.xxhash64(*spread), F.lit(_cells(rows)))
+    return rows.withColumn(SALT, F.when(F.lit(hot), salt).otherwise(0))
 
 
 def totals_per_cell(rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
@@ -75,11 +93,27 @@ def totals_per_cell(rows: DataFrame, keys: Sequence[str], **totals: Total) -> Da
 
 
 def with_key_totals(
-    rows: DataFrame, keys: Sequence[str], spread: Sequence[str], **totals: Total
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    hot: Column | bool = True,
+    **totals: Total,
 ) -> DataFrame:
-    """Add totals over each row's key, as a window on the key would. Keys must not be null."""
-    rows = salted(rows, spread)
-    return rows.join(totals_per_cell(rows, keys, **totals), [*keys, SALT]).drop(SALT)
+    """Add totals over each row's key, as a window on the key would. Keys must not be null.
+
+    Keys that are not ``hot`` do get a window. The totals of the others are joined to their cells.
+    """
+    hot, cell = F.lit(hot), [*keys, SALT]
+    rows = salted(rows, spread, hot)
+    of_hot_keys = totals_per_cell(rows.where(hot), keys, **totals)
+    joined = rows.join(of_hot_keys.select(*cell, F.struct(*totals).alias("_hot")), cell, "left")
+    whole_cell = Window.partitionBy(*cell)
+    return joined.withColumns(
+        {
+            name: F.when(hot, F.col("_hot")[name]).otherwise(combine(value).over(whole_cell))
+            for name, (combine, value) in totals.items()
+        }
+    ).drop(SALT, "_hot")
 
 
 def salted_join(

@@ -20,8 +20,8 @@ _CARRIED = "_carried"
 
 
 def sequence_chunk(name: str) -> Column:
-    """Chunks of 65,536 consecutive sequence numbers or offsets."""
-    return F.shiftright(name, 16)
+    """Chunks of 8,192 consecutive sequence numbers or offsets."""
+    return F.shiftright(name, 13)
 
 
 def time_chunk(name: str) -> Column:
@@ -35,12 +35,14 @@ def with_earlier_totals(
     order: Sequence[str],
     chunk: Column,
     descending: bool = False,
+    hot: Column | bool = True,
     **totals: Total,
 ) -> DataFrame:
     """Add totals over the rows of the same key that come before each row; null if none do.
 
     ``chunk`` must never decrease along ``order``. With ``descending`` the scan runs backwards,
     so the totals cover the rows that come after. Null is a key value like any other.
+    Given ``hot_keys``, only those are cut into chunks.
     """
     direction = F.desc if descending else F.asc
     earlier = (Window.unboundedPreceding, -1)
@@ -53,9 +55,10 @@ def with_earlier_totals(
     values = {name: value for name, (_, value) in totals.items()}
     combined = {name: combine(name) for name, (combine, _) in totals.items()}
 
-    own = rows.withColumns({_CHUNK: chunk, _CARRIED: F.lit(False), **values})
+    own = rows.withColumns({_CHUNK: F.when(F.lit(hot), chunk), _CARRIED: F.lit(False), **values})
     carried = (
-        own.groupBy(*keys, _CHUNK)
+        own.where(F.lit(hot))
+        .groupBy(*keys, _CHUNK)
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(across) for name, total in combined.items()})
         .where(any_of(F.col(name).isNotNull() for name in totals))
@@ -75,8 +78,9 @@ def with_previous(
     order: Sequence[str],
     chunk: Column,
     columns: Sequence[str],
+    hot: Column | bool = True,
 ) -> DataFrame:
     """Add ``previous``: the ``order`` and ``columns`` of the key's row just before, or null."""
     return with_earlier_totals(
-        rows, keys, order, chunk, previous=(F.max, F.struct(*order, *columns))
+        rows, keys, order, chunk, hot=hot, previous=(F.max, F.struct(*order, *columns))
     )

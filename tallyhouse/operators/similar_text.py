@@ -12,7 +12,7 @@ Two exact filters propose the pairs, and the edit distance decides:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import shuffle_partitions, with_key_totals
+from tallyhouse.operators.keyed import hot_keys, shuffle_partitions, with_key_totals
 from tallyhouse.session import materialize
 
 MAX_EDITS = 2
@@ -85,10 +85,12 @@ def similar_pairs(texts: DataFrame, crowded_segment: int = CROWDED_SEGMENT) -> D
     ``texts`` holds distinct ``(block, text)`` rows without nulls. ``crowded_segment`` only
     chooses which filter finds a pair; the result is the same for any value.
     """
+    segments = _segment_keys(texts)
     keys = with_key_totals(
-        _segment_keys(texts),
+        segments,
         ["key"],
         ["text"],
+        hot_keys(segments, ["key"]),
         sharers=(F.sum, F.lit(1)),
         owned=(F.max, F.col("own")),
     )

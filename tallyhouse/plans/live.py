@@ -52,7 +52,7 @@ def live_tallies(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     def run(so_far: Recording) -> None:
         await_all(tallies.start_live_tallies(so_far.topic(VOTES_TOPIC), *sinks, progress))
 
-    data.with_restart("vote_messages", "msg_time", run)
+    data.with_restart("vote_messages", "msg_offset", run)
     per_candidate, per_gender = (
         last_totals(sink.read()).select(F.lit(sink.name).alias("topic"), "*") for sink in sinks
     )
@@ -95,7 +95,7 @@ def gender_standings_upsert_stream(
         topic = so_far.topic(GENDER_TALLY_TOPIC)
         await_all(indexing.start_standings(topic, standings, rejects, progress))
 
-    data.with_restart("tally_messages", "msg_time", run)
+    data.with_restart("tally_messages", "msg_offset", run)
     updated_at = F.col("msg_time").alias("updated_at")
     return standings.read().select(*GENDER_GROUP, "votes", updated_at, *POSITION)
 
@@ -146,7 +146,7 @@ def stream_votes_per_minute(
     def run(so_far: Recording) -> None:
         await_all(windows.start_minute_totals(so_far.topic(VOTES_TOPIC), changes, progress))
 
-    data.with_restart("vote_messages", "msg_time", run)
+    data.with_restart("vote_messages", "msg_offset", run)
     return current_rows(changes, windows.MINUTE_KEY)
 
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.checks import any_of, first_reason
 from tallyhouse.functions.hashing import seeded
 from tallyhouse.functions.people import VOTING_AGE
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small
-from tallyhouse.operators.keyed import join_groups, look_up, salted_join
+from tallyhouse.operators.keyed import hot_keys, join_groups, look_up, salted_join
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.running import sequence_chunk, with_previous
 from tallyhouse.operators.tallies import sum_or_zero
@@ -80,12 +80,9 @@ def recount_audit(votes: DataFrame, messages: DataFrame) -> DataFrame:
 
 def repeat_voters(ballots: DataFrame) -> DataFrame:
     """For each voter with several ballots: how many, for whom, and how often they switched."""
+    named, voter = ballots.dropna(subset="voter_id"), ["voter_id"]
     ordered = with_previous(
-        ballots.dropna(subset="voter_id"),
-        ["voter_id"],
-        ["seq"],
-        sequence_chunk("seq"),
-        ["candidate_id"],
+        named, voter, ["seq"], sequence_chunk("seq"), ["candidate_id"], hot_keys(named, voter)
     )
     previous = F.col("previous")
     switched = previous.isNotNull() & ~previous["candidate_id"].eqNullSafe(F.col("candidate_id"))

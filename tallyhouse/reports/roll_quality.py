@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.people import comparable_email, comparable_name, comparable_phone
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.electorate import placed, with_voted
-from tallyhouse.operators.keyed import first_per_key, salted_join, with_key_totals
+from tallyhouse.operators.keyed import first_per_key, hot_keys, salted_join, with_key_totals
 from tallyhouse.operators.similar_text import similar_pairs
 from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.schemas import CANDIDATE_GROUP
@@ -52,6 +52,11 @@ def crowded_addresses(voters: DataFrame, votes: DataFrame, usual_size: int = 5)
     )
 
 
+def _with_group_size(voters: DataFrame, group: str, name: str) -> DataFrame:
+    hot = hot_keys(voters, [group])
+    return with_key_totals(voters, [group], ["voter_id"], hot, **{name: (F.sum, F.lit(1))})
+
+
 def near_duplicates(voters: DataFrame) -> DataFrame:
     """All pairs of voters with the same address and age whose names are at most two edits apart.
 
@@ -64,8 +69,7 @@ def near_duplicates(voters: DataFrame) -> DataFrame:
         F.xxhash64("address", "voter_age").alias("block"),
         comparable_name(F.col("voter_name")).alias("text"),
     )
-    sized = with_key_totals(named, ["block"], ["voter_id"], peers=(F.sum, F.lit(1)))
-    people = materialize(sized.where(F.col("peers") > 1).drop("peers"))
+    people = materialize(_with_group_size(named, "block", "peers").where("peers > 1").drop("peers"))
 
     names = materialize(people.groupBy("block", "text").count())
     namesakes = names.where(F.col("count") > 1).select(
@@ -101,6 +105,7 @@ def contact_clusters(voters: DataFrame) -> DataFrame:
         contacts,
         ["contact"],
         ["voter_id"],
+        hot_keys(contacts, ["contact"]),
         hub=(F.min, F.col("voter_id")),
         sharers=(F.sum, F.lit(1)),
     )
@@ -115,7 +120,7 @@ def contact_clusters(voters: DataFrame) -> DataFrame:
             "voter_id", F.coalesce("root", "node").alias("cluster_id")
         )
     )
-    sized = with_key_totals(labelled, ["cluster_id"], ["voter_id"], cluster_size=(F.sum, F.lit(1)))
+    sized = _with_group_size(labelled, "cluster_id", "cluster_size")
     return sized.select("voter_id", "cluster_id", "cluster_size")
 
 

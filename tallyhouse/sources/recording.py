@@ -65,7 +65,8 @@ class Recording:
         """Rehearse a stop and a restart of a job that streams ``table``. Nothing is copied.
 
         ``run`` is called twice. The first time, the stream ends halfway along the range of
-        column ``along``. The second time the rest has arrived too.
+        column ``along``. The second time the rest has arrived too. Cut along a number where the
+        job allows it, so that each run can skip the other's row groups.
         """
         positions = with_ordinal(self.read(table), along)
         least, greatest = positions.agg(F.min(ORDINAL), F.max(ORDINAL)).fillna(0).first()

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import HOUR, MICROS_PER_SECOND, millis_between
 from tallyhouse.operators.footprint import Footprint, with_ordinal
 from tallyhouse.operators.intervals import count_following
+from tallyhouse.operators.keyed import hot_keys
 from tallyhouse.schemas import ARRIVAL, POSITION
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import TopicSource
@@ -39,10 +40,14 @@ def start_registration_matching(
         arrivals.append(with_ordinal(batch, "msg_time"), load)
         footprint = Footprint(arrivals.read_load(load), "msg_key")
         in_reach = footprint.overlapping(arrivals.read(), before=limit, after=limit)
-        nearby = footprint.sharing_keys(in_reach).distinct()
-        registrations = footprint.overlapping(nearby.where("NOT is_vote"), before=limit)
+        nearby = footprint.sharing_keys(in_reach)
         matched = count_following(
-            registrations, nearby.where("is_vote"), "msg_key", "msg_time", limit_seconds
+            footprint.overlapping(nearby.where("NOT is_vote"), before=limit).distinct(),
+            nearby.where("is_vote").distinct(),
+            "msg_key",
+            "msg_time",
+            limit_seconds,
+            hot_keys(nearby, ["msg_key"]),
         ).select(
             *POSITION,
             "msg_key",

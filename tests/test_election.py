@@ -98,13 +98,15 @@ def test_each_stage_runs_from_the_command_line(spark, tmp_path, capsys):
         "republish --load repair",
         "tally",
         "index",
+        "standings",
         f"snapshot --target {target}",
     ):
         cli.main([*command.split(), "--config", str(config)])
 
     assert agreed_total(Election(spark, Settings(home=f"{tmp_path}/home"))) == 7
     assert (tmp_path / "home/topics/cast").is_dir()
-    assert "|votes|7|7|" in capsys.readouterr().out.replace(" ", "")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|c1|AdaQuill|Democrat|" in shown and "|votes|7|7|" in shown
 
 
 def test_plans_are_listed_and_run_from_the_command_line(spark, odd_election, tmp_path, capsys):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import first_arrival_wins
 from tallyhouse.operators.intervals import count_following
-from tallyhouse.operators.keyed import look_up, salted_join, unseen
+from tallyhouse.operators.keyed import hot_keys, look_up, salted_join, unseen, with_key_totals
 from tallyhouse.operators.running import sequence_chunk, with_earlier_totals
 from tallyhouse.operators.similar_text import similar_pairs
 from tests.compare import assert_same_rows
@@ -80,8 +80,33 @@ def test_unseen_rows_come_once_and_nulls_are_equal(spark):
     assert_same_rows(unseen(rows, seen).collect(), [(1, 1), (3, None)])
 
 
+def test_hot_keys_are_found_and_take_few_others_with_them(spark):
+    key = "CASE id % 6 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key"
+    rows = spark.range(30_000).selectExpr("id", key)
+    found = {row.key for row in rows.where(hot_keys(rows, ["key"])).collect()}
+    assert {"hot", None} <= found and len(found) < 30
+    assert rows.where(hot_keys(rows, ["id"])).isEmpty()
+
+
+@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'"])
+def test_key_totals_are_the_same_whichever_keys_count_as_hot(spark, draw, hot):
+    rows = [(draw.choice(KEYS[:-1]), seq) for seq in range(120)]
+    totals = with_key_totals(
+        frame(spark, "key STRING, seq LONG", rows),
+        ["key"],
+        ["seq"],
+        F.expr(hot),
+        size=(F.sum, F.lit(1)),
+        last=(F.max, F.col("seq")),
+    )
+    of_key = {key: [seq for other, seq in rows if other == key] for key in KEYS}
+    expected = [(key, seq, len(of_key[key]), max(of_key[key])) for key, seq in rows]
+    assert_same_rows(totals.collect(), expected)
+
+
+@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'"])
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_carry_over_from_chunk_to_chunk(spark, draw, descending):
+def test_running_totals_carry_over_from_chunk_to_chunk(spark, draw, descending, hot):
     numbers = draw.sample(range(-300_000, 300_000), 150)
     rows = [(draw.choice(KEYS), seq, draw.choice([None, -2, 1, 5])) for seq in numbers]
 
@@ -95,6 +120,7 @@ def test_running_totals_carry_over_from_chunk_to_chunk(spark, draw, descending):
         ["seq"],
         sequence_chunk("seq"),
         descending,
+        F.expr(hot),
         total=(F.sum, F.col("value")),
     )
     assert_same_rows(totals.collect(), [(*row, earlier(*row[:2])) for row in rows])

@@ -7,20 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import first_arrival_wins
-from tallyhouse.operators.keyed import salted_join, with_key_totals
+from tallyhouse.operators.keyed import hot_keys, salted_join, with_key_totals
 from tallyhouse.operators.running import sequence_chunk, with_previous
 from tallyhouse.plans.catalog import all_plans
 from tallyhouse.session import materialize, scratch_folder, shared_folder
 
 ROWS = 60_000
+KEY, ORDER = ["key"], ["seq"]
 
 HOT_KEY_OPERATORS = {
-    "first_arrival_wins": lambda rows: first_arrival_wins(rows, "key", ["seq"]),
-    "salted_join": lambda rows: salted_join(
-        rows, rows.groupBy("key").count(), ["key"], ["seq"], "left"
+    "first_arrival_wins": lambda rows: first_arrival_wins(rows, "key", ORDER),
+    "salted_join": lambda rows: salted_join(rows, rows.groupBy(KEY).count(), KEY, ORDER, "left"),
+    "with_key_totals": lambda rows: with_key_totals(
+        rows, KEY, ORDER, hot_keys(rows, KEY), size=(F.sum, F.lit(1))
+    ),
+    "with_previous": lambda rows: with_previous(
+        rows, KEY, ORDER, sequence_chunk("seq"), [], hot_keys(rows, KEY)
     ),
-    "with_key_totals": lambda rows: with_key_totals(rows, ["key"], ["seq"], n=(F.sum, F.lit(1))),
-    "with_previous": lambda rows: with_previous(rows, ["key"], ["seq"], sequence_chunk("seq"), []),
 }
 
 
