@@ -23,6 +23,7 @@ _OPTIONS = {
     "load": "name of this delivery; a name that was used before adds nothing",
     "landing": "folder in which JSON Lines files of profile responses land",
     "ballots": "folder in which Parquet files of cast ballots land",
+    "statement": "a query, such as: SELECT * FROM votes",
     "target": "TOML file whose store is replaced by the copy",
     "data": "folder of the recorded election",
 }
@@ -102,6 +103,12 @@ def standings(config: str) -> None:
     _show(_election(config).standings())
 
 
+def sql(config: str, statement: str) -> None:
+    """Run SQL over the tables and the decoded topics as they are now."""
+    _election(config).create_views()
+    _show(_spark().sql(statement))
+
+
 def republish(config: str, load: str) -> None:
     """Publish the ledger's votes that the votes topic lacks."""
     _election(config).republish_missing_votes(load)
@@ -151,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     add(index, "config")
     add(run, "config", "candidates", "voters", "load")
     add(standings, "config")
+    add(sql, "config", "statement")
     add(republish, "config", "load")
     add(snapshot, "config", "target")
     add(plans)

@@ -16,11 +16,12 @@ from tallyhouse import schemas
 from tallyhouse.jobs import ledger, registration
 from tallyhouse.operators.enrichment import DEFAULT_SEED
 from tallyhouse.operators.keyed import last_per_key
+from tallyhouse.operators.messages import decode
 from tallyhouse.reports.changelogs import last_totals
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.index import DocumentIndex, FolderIndex, SearchIndex
 from tallyhouse.sources.landing import stream_landed_lines
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import SPECS, Store
 from tallyhouse.sources.tables import stream_parquet
 from tallyhouse.sources.topics import KafkaTopic, Topic
 from tallyhouse.sources.workspace import Workspace
@@ -173,6 +174,13 @@ class Election:
             for start in stages:
                 await_all(*start())
 
+    def create_views(self) -> None:
+        """Offer the three tables and the four topics, decoded, to SQL under their usual names."""
+        for spec in SPECS:
+            self.store.table(spec).read().createOrReplaceTempView(spec.name)
+        for name, payload in schemas.PAYLOADS.items():
+            decode(self.topic(name).read(), payload).createOrReplaceTempView(name)
+
     def standings(self) -> DataFrame:
         """The totals that the candidate tally has last published, the highest first."""
         totals = last_totals(self.topic(schemas.CANDIDATE_TALLY_TOPIC).read())

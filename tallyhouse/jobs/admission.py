@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import REPEATED, contested_cells, settle_contests
-from tallyhouse.operators.footprint import Footprint, with_ordinal
-from tallyhouse.operators.keyed import unseen
-from tallyhouse.session import cached
+from tallyhouse.operators.footprint import Footprint, broadcast_if_small, with_ordinal
+from tallyhouse.operators.keyed import salted, unseen
+from tallyhouse.session import cached, materialize
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import Table
 
@@ -45,7 +45,7 @@ class Admission:
             return
         with cached(with_ordinal(rows, self.order[0])) as arrivals:
             verdicts = self._verdicts(arrivals)
-            self.journal.append(self.enrich(verdicts) if self.enrich else verdicts, load)
+            self.journal.record(self.enrich(verdicts) if self.enrich else verdicts, load)
         self._carry_out(load)
 
     def resume(self) -> None:
@@ -62,22 +62,22 @@ class Admission:
         self.journal.finish(load)
 
     def _verdicts(self, arrivals: DataFrame) -> DataFrame:
-        footprint = Footprint(arrivals, self.key)
-        # Rows that are read again may take part: a copy changes no winner, and the key of a
-        # row that was judged before is taken.
+        key, order = self.key, self.order
+        footprint = Footprint(arrivals, key)
         taken = footprint.sharing_keys(self.table.read())
-        contested = contested_cells(arrivals, self.key, self.order, taken, self.taken_reason)
-        verdicts = settle_contests(
-            self._unjudged(arrivals, footprint),
-            F.broadcast(contested) if footprint.few_keys else contested,
-            self.key,
-            self.order,
-        )
-        return verdicts.withColumn("accepted", F.col("reason").isNull())
+        # The contests of a small batch always fit a broadcast, so its keys need no salt.
+        large = not footprint.few_keys
+        # Rows that are read again may contend: a copy changes no winner, and the key of a row
+        # that was judged before is taken.
+        contenders = salted(arrivals, order, hot=large)
+        contested = contested_cells(contenders, key, order, taken, self.taken_reason)
+        contested = broadcast_if_small(materialize(contested)) if large else F.broadcast(contested)
+        unjudged = salted(self._unjudged(arrivals, footprint), order, hot=large)
+        return settle_contests(unjudged, contested, key, order)
 
     def _unjudged(self, arrivals: DataFrame, footprint: Footprint) -> DataFrame:
-        if not self.journal.load_count():
+        if self.journal.is_empty():
             return arrivals.distinct()
         own_reason = F.when(~F.col("reason").isin(REPEATED, self.taken_reason), F.col("reason"))
-        judged = footprint.sharing_ordinals(self.journal.read())
+        judged = footprint.sharing_ordinals(self.journal.verdicts())
         return unseen(arrivals, judged.withColumn("reason", own_reason))

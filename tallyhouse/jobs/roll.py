@@ -9,7 +9,7 @@ from tallyhouse.functions.checks import first_reason, too_long
 from tallyhouse.functions.times import utc
 from tallyhouse.operators.keyed import hot_keys
 from tallyhouse.operators.messages import decode, encode_voters
-from tallyhouse.operators.running import time_chunk, with_earlier_totals, with_previous
+from tallyhouse.operators.running import arrival_chunk, with_earlier_totals, with_previous
 from tallyhouse.schemas import ARRIVAL, ROLL, VOTER, VOTER_DETAILS
 from tallyhouse.session import cached, materialize
 from tallyhouse.sources.message_log import append_unseen
@@ -58,7 +58,7 @@ def change_history(messages: DataFrame) -> DataFrame:
     details = F.struct(*VOTER_DETAILS).alias("details")
     voters = decode(messages, VOTER).dropna(subset="voter_id")
     sent = materialize(voters.select("voter_id", *ARRIVAL, details).distinct())
-    by_arrival, hot = (["voter_id"], ARRIVAL, time_chunk("msg_time")), hot_keys(sent, ["voter_id"])
+    by_arrival, hot = (["voter_id"], ARRIVAL, arrival_chunk(sent)), hot_keys(sent, ["voter_id"])
     changes = materialize(
         with_previous(sent, *by_arrival, ["details"], hot)
         .where(~F.col("details").eqNullSafe(F.col("previous.details")))

@@ -12,6 +12,9 @@ ASPECTS = ("turnout", "split", "timing")
 
 _HOURS_PER_PART_OF_DAY = 6
 
+# In fewer voters than this, chance hides how much cities really differ.
+_TELLING_SIZE = 30
+
 
 def _observations(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """Voters per city, aspect, stratum and outcome. Turnout is compared within age bands."""
@@ -68,6 +71,21 @@ def _chi_squares(observations: DataFrame) -> DataFrame:
     )
 
 
+def _beyond_the_usual(chi_squares: DataFrame) -> DataFrame:
+    """Discount each statistic by how much the typical city differs from its neighbours.
+
+    Real cities differ by more than chance, and a plain test would only find the largest ones.
+    That overdispersion (Williams, 1982) is taken as a median, which the anomalies don't move.
+    """
+    statistic, size = F.col("statistic"), F.col("size")
+    excess = F.when(size >= _TELLING_SIZE, (F.try_divide(statistic, "freedom") - 1) / size)
+    usual = chi_squares.groupBy("aspect").agg(
+        F.greatest(F.percentile_approx(excess, 0.5), F.lit(0.0)).alias("usual")
+    )
+    with_usual = chi_squares.join(F.broadcast(usual), "aspect")
+    return with_usual.withColumn("statistic", statistic / (1 + F.col("usual") * size))
+
+
 def _standard_score(included: Column) -> Column:
     """An aggregate: summed chi-squares on the normal scale (Wilson and Hilferty, 1931)."""
     statistic = F.greatest(F.sum(F.when(included, F.col("statistic"))), F.lit(0.0))
@@ -80,13 +98,14 @@ def _standard_score(included: Column) -> Column:
 def city_anomaly_scores(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per city, how far its turnout, party split and time of day depart from its neighbours'.
 
-    Scores are in standard deviations of what chance alone gives a city of that size, so small
-    cities don't top the list merely for being noisy. Above 3 or 4 is worth a look. A city that
+    Scores are in standard deviations of what is usual for a city of that size, so none tops the
+    list merely for being small and noisy, or large. Above 3 or 4 is worth a look. A city that
     is alone in its state scores 0. ``review_rank`` 1 has the highest combined ``anomaly_score``.
     """
     of_turnout = F.col("aspect") == "turnout"
+    chi_squares = materialize(_chi_squares(_observations(votes, voters, candidates)))
     scored = materialize(
-        _chi_squares(_observations(votes, voters, candidates))
+        _beyond_the_usual(chi_squares)
         .groupBy(*CITY)
         .agg(
             F.sum(F.when(of_turnout, F.col("size"))).alias("registered"),

@@ -95,9 +95,10 @@ def _comparable(registrants: DataFrame, voters: DataFrame) -> DataFrame:
         "address": F.when(has_place(address), F.lower(address)),
         "age": F.col("voter_age"),
     }
-    people = registrants.drop("voter_id").unionByName(voters, allowMissingColumns=True)
+    applying = registrants.withColumnRenamed("voter_id", "registrant_id")
+    people = applying.unionByName(voters, allowMissingColumns=True)
     hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in FIELDS)
-    return people.withColumns(values).select("seq", "voter_id", *hashes)
+    return people.withColumns(values).select("seq", "registrant_id", "voter_id", *hashes)
 
 
 def _suspects(people: DataFrame) -> DataFrame:
@@ -181,7 +182,8 @@ def link_registrants(registrants: DataFrame, voters: DataFrame) -> Linkage:
     found = salted_join(sought, groups, ["pattern", "key"], ["seq"], "inner")
     weighed = found.withColumn("match_weight", per_pattern(model.weights()))
     matches = (
-        registrants.select("seq", F.col("voter_id").alias("registrant_id"))
+        people.select("seq", "registrant_id")
+        .dropna(subset="seq")
         .join(last_per_key(weighed, ["seq"], ["match_weight", "pattern"]), "seq", "left")
         .select(
             "seq",

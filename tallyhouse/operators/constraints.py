@@ -38,14 +38,15 @@ def first_arrival_wins(
     key is in ``taken`` get ``taken_reason``, and all but the first of a key get ``REPEATED``,
     with the position of that first row in ``winner``. Null keys never clash.
     """
+    rows = salted(rows, order)
     return settle_contests(rows, contested_cells(rows, key, order, taken, taken_reason), key, order)
 
 
 def contested_cells(
     rows: DataFrame, key: str, order: Sequence[str], taken: DataFrame | None, taken_reason: str
 ) -> DataFrame:
-    """The cells of the keys that are taken or come twice. Only keys and positions are shuffled."""
-    contenders = salted(rows, order).where(F.col("reason").isNull() & F.col(key).isNotNull())
+    """The cells of ``salted`` rows whose key is taken or comes twice, with the key's winner."""
+    contenders = rows.where(F.col("reason").isNull() & F.col(key).isNotNull())
     cells = totals_per_cell(
         contenders, [key], winner=(F.min, order_key(order)), _rows=(F.sum, F.lit(1))
     )
@@ -60,11 +61,10 @@ def contested_cells(
 def settle_contests(
     rows: DataFrame, contested: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
-    """Join ``contested_cells`` back to the rows, and give those that lose their ``reason``."""
+    """Join ``contested_cells`` back to ``salted`` rows, and give the losers their ``reason``."""
     outrun = F.when(order_key(order) != F.col("winner"), REPEATED)
     return (
-        salted(rows, order)
-        .join(contested, [key, SALT], "left")
+        rows.join(contested, [key, SALT], "left")
         .withColumn("reason", F.coalesce("reason", "_taken", outrun))
         .withColumn("winner", F.when(F.col("reason") == REPEATED, F.col("winner")))
         .drop(SALT, "_taken")

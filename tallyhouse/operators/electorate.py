@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.people import age_band, gender_group, has_place, place
 from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.schemas import CANDIDATE_GROUP
+from tallyhouse.session import materialize
 
 STATE = ("country", "state")
 CITY = (*STATE, "city")
@@ -73,6 +74,7 @@ def list_all_candidates(
     The rows added are those of the finished table, one per key and candidate. Keys meet the
     candidates block by block, so a long list need not fit into one task or a broadcast.
     """
+    counts = materialize(counts.select(*keys, "candidate_id", count))
     block = F.pmod(F.hash("candidate_id"), F.lit(_CANDIDATE_BLOCKS))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(_CANDIDATE_BLOCKS - 1)))
     blanks = (
@@ -82,9 +84,4 @@ def list_all_candidates(
         .join(candidates.select("candidate_id", block.alias("_block")), "_block")
         .select(*keys, "candidate_id", F.lit(fill).cast("long").alias(count))
     )
-    return (
-        counts.select(*keys, "candidate_id", count)
-        .unionByName(blanks)
-        .groupBy(*keys, "candidate_id")
-        .agg(F.sum(count).alias(count))
-    )
+    return counts.unionByName(blanks).groupBy(*keys, "candidate_id").agg(F.sum(count).alias(count))

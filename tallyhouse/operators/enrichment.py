@@ -10,6 +10,7 @@ from tallyhouse.functions.times import floor_time
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.schemas import CANDIDATE, VOTER
+from tallyhouse.session import materialize
 
 DEFAULT_SEED = "42"
 
@@ -33,11 +34,11 @@ class BallotPaper:
     def snapshot(cls, candidates: DataFrame) -> "BallotPaper":
         """Read the candidates once. Raises ``NoCandidatesError`` if there are none."""
         line = (F.row_number().over(Window.orderBy("candidate_id")) - 1).cast("long")
-        lines = broadcast_if_small(candidates.select(*CANDIDATE.names, line.alias("_line")))
+        lines = materialize(candidates.select(*CANDIDATE.names, line.alias("_line")))
         size = lines.count()
         if size == 0:
             raise NoCandidatesError("the candidate table is empty; seed it before taking votes")
-        return cls(lines, size)
+        return cls(broadcast_if_small(lines), size)
 
     def cast_votes(self, voters: DataFrame, time: Column, seed: str = DEFAULT_SEED) -> DataFrame:
         """Turn each voter into a vote event of weight 1 for a uniformly drawn candidate.

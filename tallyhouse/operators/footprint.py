@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.schemas import TIME
-from tallyhouse.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ORDINAL = "ordinal"
@@ -19,11 +18,10 @@ def _broadcast_bytes(content: Column) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, measure them, and mark them for broadcast if their size allows.
+    """Measure materialized ``rows``, and mark them for broadcast if their size allows.
 
     Spark would find that out too, but only after it has shuffled the other side of the join.
     """
-    rows = materialize(rows)
     size = rows.agg(_broadcast_bytes(F.to_json(F.struct("*")))).first()[0]
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 

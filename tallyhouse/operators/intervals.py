@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import seconds
+from tallyhouse.operators.keyed import SALT, salted
 from tallyhouse.operators.running import time_chunk, with_earlier_totals
 
 # The order of marks at one instant, which puts events inside both ends of an interval.
@@ -18,7 +19,7 @@ def count_following(
     limit_seconds: int,
     hot: Column | bool = True,
 ) -> DataFrame:
-    """Add ``matches`` and ``first_match`` to distinct ``rows``.
+    """Add ``matches`` and ``first_match`` to each different one of ``rows``.
 
     They are the number and least time of the events with the row's key that come from 0 to
     ``limit_seconds`` after it, both ends included. A range join would emit every such pair, a
@@ -31,14 +32,15 @@ def count_following(
         F.struct((start + seconds(limit_seconds)).alias("_at"), F.lit(_CLOSES).alias("_mark")),
     )
     instants = events.groupBy(key, start.alias("_at")).agg(F.count("*").alias("_events"))
-    timeline = rows.select("*", F.inline(ends)).unionByName(
+    spread = salted(rows.distinct(), rows.columns)
+    timeline = spread.select("*", F.inline(ends)).unionByName(
         instants.withColumn("_mark", F.lit(_EVENT)), allowMissingColumns=True
     )
     marks = with_earlier_totals(
         timeline,
         [key],
-        ["_at", "_mark"],
-        time_chunk("_at"),
+        ["_at", "_mark", SALT],
+        time_chunk(rows.select(F.inline(ends)), "_at", "_mark", SALT),
         descending=True,
         hot=hot,
         _later=(F.sum, F.col("_events")),

@@ -62,7 +62,7 @@ def _cells(rows: DataFrame) -> int:
     return shuffle_partitions(rows) * _CELLS_PER_PARTITION
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> Column:
     """A condition that holds for each key that is too large for one cell, and for few others.
 
     It takes one pass, which counts the rows in a fixed number of buckets of keys. Operators that

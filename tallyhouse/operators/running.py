@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.checks import any_of
 from tallyhouse.functions.times import epoch_micros
-from tallyhouse.operators.keyed import Total
+from tallyhouse.operators.keyed import Total, hot_keys
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"
@@ -24,9 +24,15 @@ def sequence_chunk(name: str) -> Column:
     return F.shiftright(name, 13)
 
 
-def time_chunk(name: str) -> Column:
-    """Chunks of about eight seconds."""
-    return F.shiftright(epoch_micros(F.col(name)), 23)
+def time_chunk(rows: DataFrame, name: str, *then: Column | str) -> Column:
+    """Chunks of about eight seconds. One that ``rows`` flood is cut by instant and ``then``."""
+    stretch = F.shiftright(epoch_micros(F.col(name)), 23)
+    return F.struct(stretch, F.when(hot_keys(rows, [stretch]), F.struct(name, *then)))
+
+
+def arrival_chunk(messages: DataFrame) -> Column:
+    """Chunks of the order of arrival, even where a bulk of messages has one and the same time."""
+    return time_chunk(messages, "msg_time", "msg_partition", sequence_chunk("msg_offset"))
 
 
 def with_earlier_totals(

@@ -134,7 +134,7 @@ def ballot_intake_stream(
 
 def one_vote_per_voter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Part the ballots into accepted and rejected ones. Returns every ballot with its verdict."""
-    verdicts = Workspace(spark, out_dir).journal("sorted_ballots")
+    verdicts = Workspace(spark, out_dir).table("sorted_ballots", partition_by=["accepted"])
     ledger.sort_ballots(Recording(spark, data_dir).read("ballots"), verdicts, LOAD)
     return verdicts.read().drop("accepted")
 

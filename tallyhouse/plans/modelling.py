@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models import anomalies, classifiers, forecast, linkage, raking
 from tallyhouse.models.city_types import city_types
 from tallyhouse.operators.profiles import to_voters
+from tallyhouse.session import materialize
 from tallyhouse.sources.recording import read_tables
 from tallyhouse.sources.workspace import Workspace
 
@@ -64,6 +65,8 @@ def probabilistic_voter_linkage(
 ) -> DataFrame:
     """Learn and write what agreement in each field is worth. Returns each registrant's score."""
     responses, voters = read_tables(spark, data_dir, "voter_responses", "voters")
-    found = linkage.link_registrants(to_voters(responses).where(F.isnull("reason")), voters)
+    # Flattening and comparing in one stage would make a method too long for the JVM to compile.
+    registrants = materialize(to_voters(responses)).where(F.isnull("reason"))
+    found = linkage.link_registrants(registrants, voters)
     Workspace(spark, out_dir).save("linkage_weights", found.field_weights)
     return found.matches

@@ -217,7 +217,7 @@ def audit_sample(votes: DataFrame, one_in: int = 100, seed: str = "audit") -> Da
     rows = votes.dropna(subset="voter_id").withColumns({"draw": draw, "bin": draw.substr(1, 4)})
     stratum = Window.partitionBy("candidate_id")
     size = F.col("stratum_size")
-    bins = broadcast_if_small(
+    bins = materialize(
         rows.groupBy("candidate_id", "bin")
         .count()
         .select(
@@ -230,7 +230,7 @@ def audit_sample(votes: DataFrame, one_in: int = 100, seed: str = "audit") -> Da
     )
     in_bin = Window.partitionBy("candidate_id", "bin").orderBy("draw", "voter_id")
     return (
-        join_groups(rows, bins, ["candidate_id", "bin"], "inner")
+        join_groups(rows, broadcast_if_small(bins), ["candidate_id", "bin"], "inner")
         .withColumn("draw_no", F.col("ahead") + F.row_number().over(in_bin))
         .where((F.col("draw_no") - 1) * one_in < size)
         .select(*VOTE.names, "draw_no", size)

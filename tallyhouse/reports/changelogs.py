@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import HOUR, floor_time, seconds
 from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.messages import decode
-from tallyhouse.operators.running import time_chunk, with_previous
+from tallyhouse.operators.running import arrival_chunk, with_previous
 from tallyhouse.schemas import (
     ARRIVAL,
     CANDIDATE_GROUP,
@@ -53,7 +53,7 @@ def total_deltas(messages: DataFrame) -> DataFrame:
     """Each candidate total as an increment on the one before; ``went_back`` if it is lower."""
     totals = materialize(_totals(messages, CANDIDATE_GROUP).dropna(subset="votes").distinct())
     votes, before = F.col("votes"), F.col("previous.votes")
-    paired = with_previous(totals, CANDIDATE_GROUP, ARRIVAL, time_chunk("msg_time"), ["votes"])
+    paired = with_previous(totals, CANDIDATE_GROUP, ARRIVAL, arrival_chunk(totals), ["votes"])
     return paired.select(
         *POSITION,
         "msg_time",

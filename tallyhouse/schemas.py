@@ -82,6 +82,13 @@ CANDIDATE_TALLY_TOPIC = "votes_per_candidate"
 GENDER_TALLY_TOPIC = "votes_by_gender"
 TALLY_INDEX = "votes"
 
+PAYLOADS = {
+    VOTERS_TOPIC: VOTER,
+    VOTES_TOPIC: VOTE_EVENT,
+    CANDIDATE_TALLY_TOPIC: TALLY,
+    GENDER_TALLY_TOPIC: TALLY,
+}
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -1,14 +1,14 @@
 """The record of which rows were let into a table, and why the others were not."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.footprint import ORDINAL
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import ParquetTable
 
-_RECEIPTS = "_finished"
 
-
-class Journal(ParquetTable):
+class Journal:
     """One verdict per input row, with accepted and rejected rows in separate folders.
 
     A journal belongs to one table and one kind of input. A load in it is *finished* once its
@@ -16,23 +16,40 @@ class Journal(ParquetTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by=["accepted"])
+        self._table = ParquetTable(spark, path, partition_by=["accepted"])
+        self._receipts = Folder(spark, f"{path}/_finished")
+
+    def is_empty(self) -> bool:
+        """Whether no load has been judged yet."""
+        return self._table.load_count() == 0
+
+    def has_load(self, load: str) -> bool:
+        """Whether a load of this name has been judged."""
+        return self._table.has_load(load)
+
+    def record(self, verdicts: DataFrame, load: str) -> None:
+        """Store the judged rows of a load. Those without a ``reason`` are accepted."""
+        self._table.append(verdicts.withColumn("accepted", F.col("reason").isNull()), load)
+
+    def verdicts(self) -> DataFrame:
+        """All judged rows."""
+        return self._table.read()
 
     def accepted(self, load: str | None = None) -> DataFrame:
         """The rows that were let in, by one load or by all."""
-        verdicts = self.read_load(load) if load else self.read()
+        verdicts = self._table.read_load(load) if load else self.verdicts()
         return verdicts.where("accepted").drop("accepted", ORDINAL, "reason", "winner")
 
     def rejected(self) -> DataFrame:
         """The rows that were refused, with ``reason`` and, for a repeat, the ``winner``."""
-        return self.read().where("NOT accepted").drop("accepted", ORDINAL)
+        return self.verdicts().where("NOT accepted").drop("accepted", ORDINAL)
 
     def finish(self, load: str) -> None:
         """Note that the verdicts of a load have been carried out."""
-        self._folder.write_text(f"{_RECEIPTS}/{load}", "")
+        self._receipts.write_text(load, "")
 
     def unfinished(self) -> list[str]:
-        """The loads whose job stopped between writing their verdicts and ``finish``."""
-        if self._folder.count(f"{_RECEIPTS}/*") == self.load_count():
+        """The loads whose job stopped between ``record`` and ``finish``."""
+        if self._receipts.count("*") == self._table.load_count():
             return []
-        return sorted(set(self.loads()) - set(self._folder.names(f"{_RECEIPTS}/*")))
+        return sorted(set(self._table.loads()) - set(self._receipts.names("*")))

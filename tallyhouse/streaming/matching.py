@@ -42,7 +42,7 @@ def start_registration_matching(
         in_reach = footprint.overlapping(arrivals.read(), before=limit, after=limit)
         nearby = footprint.sharing_keys(in_reach)
         matched = count_following(
-            footprint.overlapping(nearby.where("NOT is_vote"), before=limit).distinct(),
+            footprint.overlapping(nearby.where("NOT is_vote"), before=limit),
             nearby.where("is_vote").distinct(),
             "msg_key",
             "msg_time",

@@ -1,6 +1,7 @@
 """The four stages together, from Python and from the command line."""
 
 import json
+import shlex
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -99,14 +100,16 @@ def test_each_stage_runs_from_the_command_line(spark, tmp_path, capsys):
         "tally",
         "index",
         "standings",
+        "sql --statement 'SELECT party, voter_id FROM votes NATURAL JOIN voting_topic'",
         f"snapshot --target {target}",
     ):
-        cli.main([*command.split(), "--config", str(config)])
+        cli.main([*shlex.split(command), "--config", str(config)])
 
     assert agreed_total(Election(spark, Settings(home=f"{tmp_path}/home"))) == 7
     assert (tmp_path / "home/topics/cast").is_dir()
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|c1|AdaQuill|Democrat|" in shown and "|votes|7|7|" in shown
+    for line in ("|c1|AdaQuill|Democrat|", "|Democrat|postal|", "|votes|7|7|"):
+        assert line in shown
 
 
 def test_plans_are_listed_and_run_from_the_command_line(spark, odd_election, tmp_path, capsys):

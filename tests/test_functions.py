@@ -1,4 +1,4 @@
-"""Column expressions for people, times and hashes."""
+"""Column expressions for people, times and hashes. All contact details are made up."""
 
 import hashlib
 from datetime import datetime

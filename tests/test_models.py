@@ -171,6 +171,14 @@ def test_the_forecast_does_not_look_past_its_cutoff(spark, odd_election, cutoff)
     assert_same_rows(one, other)
 
 
+def rank_cities(spark, voters, votes) -> list:
+    candidates = [{"candidate_id": key, "party": key} for key in ("c1", "c2")]
+    scores = anomalies.city_anomaly_scores(
+        frame(spark, VOTE, votes), frame(spark, VOTER, voters), frame(spark, CANDIDATE, candidates)
+    )
+    return scores.orderBy("review_rank").collect()
+
+
 def test_cities_with_a_planted_anomaly_come_first(spark):
     draw, voters, votes = random.Random(3), [], []
     usual = {"turnout": 0.6, "split": 0.5, "timing": 0.05}
@@ -183,18 +191,26 @@ def test_cities_with_a_planted_anomaly_come_first(spark):
                 candidate = "c1" if draw.random() < chances["split"] else "c2"
                 hour = 3 if draw.random() < chances["timing"] else 14
                 votes.append((candidate, voter, at(hours=hour), 1))
-    candidates = [{"candidate_id": key, "party": key} for key in ("c1", "c2")]
-
-    scores = anomalies.city_anomaly_scores(
-        frame(spark, VOTE, votes), frame(spark, VOTER, voters), frame(spark, CANDIDATE, candidates)
-    )
-    ranked = scores.orderBy("review_rank").collect()
+    ranked = rank_cities(spark, voters, votes)
     assert {row.city for row in ranked[:3]} == set(usual)
     for row in ranked[:3]:
         assert max(usual, key=lambda aspect: row[f"{aspect}_score"]) == row.city
     assert ranked[3].anomaly_score < 4 < ranked[2].anomaly_score
 
 
+def test_a_large_city_with_an_ordinary_leaning_is_no_anomaly(spark):
+    leanings = {f"town {n}": (100, 0.3 + n / 100) for n in range(41)}
+    leanings |= {"capital": (6000, 0.62), "unanimous": (60, 0.0)}
+    voters, votes = [], []
+    for city, (size, share) in leanings.items():
+        for number in range(size):
+            voters.append({"voter_id": f"{city}/{number}", "address": f"1 Row, {city}, East, Vell"})
+            votes.append(("c1" if number < size * share else "c2", f"{city}/{number}"))
+    ranked = rank_cities(spark, voters, votes)
+    assert ranked[0].city == "unanimous"
+    assert next(row.split_score for row in ranked if row.city == "capital") < 2
+
+
 def test_every_city_gets_a_finite_score_and_its_own_rank(spark, data):
     statement = """SELECT country, state, city, count(*), count(*) FILTER (has_voted)
         FROM roll WHERE city IS NOT NULL GROUP BY ALL"""

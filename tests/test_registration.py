@@ -93,7 +93,7 @@ def test_registration_survives_lost_tasks(spark, roll, topic, journal):
 )
 def test_a_stopped_run_is_finished_by_the_next(spark, roll, topic, journal, step, next_load):
     steps = {
-        "judge": (journal, "append"),
+        "judge": (journal, "record"),
         "store": (roll, "append"),
         "publish": (topic, "publish"),
         "end": (journal, "finish"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import first_arrival_wins
 from tallyhouse.operators.keyed import hot_keys, salted_join, with_key_totals
-from tallyhouse.operators.running import sequence_chunk, with_previous
+from tallyhouse.operators.running import arrival_chunk, sequence_chunk, with_previous
 from tallyhouse.plans.catalog import all_plans
+from tallyhouse.schemas import ARRIVAL
 from tallyhouse.session import materialize, scratch_folder, shared_folder
 
 ROWS = 60_000
@@ -27,6 +28,11 @@ HOT_KEY_OPERATORS = {
 }
 
 
+def assert_even_tasks(result) -> None:
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
+
+
 @pytest.fixture
 def explain(spark, odd_election, capsys):
     def physical_plan(name: str) -> str:
@@ -41,9 +47,18 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_the_tasks(spark, as_if_l
     rows = spark.range(ROWS).selectExpr(
         "id * 1000 AS seq", "if(id % 3 = 0, 'hot', string(id)) AS key", "string(NULL) AS reason"
     )
-    result = materialize(HOT_KEY_OPERATORS[name](rows))
-    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
+    assert_even_tasks(materialize(HOT_KEY_OPERATORS[name](rows)))
+
+
+def test_a_flood_of_messages_at_one_instant_is_shared_among_the_tasks(spark, as_if_large):
+    messages = spark.range(ROWS).selectExpr(
+        f"TIMESTAMP_NTZ '2024-03-08' + INTERVAL '1' SECOND * least(id, {ROWS // 2}) AS msg_time",
+        "0 AS msg_partition",
+        "id * 100 AS msg_offset",
+    )
+    paired = materialize(with_previous(messages, [], ARRIVAL, arrival_chunk(messages), []))
+    assert_even_tasks(paired)
+    assert paired.where("previous.msg_offset = msg_offset - 100").count() == ROWS - 1
 
 
 @pytest.mark.parametrize(
