@@ -19,6 +19,7 @@ from tallyhouse.operators.keyed import last_per_key
 from tallyhouse.operators.messages import decode
 from tallyhouse.reports.changelogs import last_totals
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.index import DocumentIndex, FolderIndex, SearchIndex
 from tallyhouse.sources.landing import stream_landed_lines
 from tallyhouse.sources.store import SPECS, Store
@@ -175,11 +176,13 @@ class Election:
                 await_all(*start())
 
     def create_views(self) -> None:
-        """Offer the three tables and the four topics, decoded, to SQL under their usual names."""
+        """Offer the tables, the decoded topics and each journal's ``rejected_*`` rows to SQL."""
         for spec in SPECS:
             self.store.table(spec).read().createOrReplaceTempView(spec.name)
         for name, payload in schemas.PAYLOADS.items():
             decode(self.topic(name).read(), payload).createOrReplaceTempView(name)
+        for name in Folder(self._spark, self._home.path("journals")).names("*"):
+            self._home.journal(name).rejected().createOrReplaceTempView(f"rejected_{name}")
 
     def standings(self) -> DataFrame:
         """The totals that the candidate tally has last published, the highest first."""

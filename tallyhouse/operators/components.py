@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.keyed import salted_join, with_key_totals
 from tallyhouse.session import materialize
 
+# In a graph with fewer edges, no node can have enough of them to be worth spreading.
+_FEW_EDGES = 20_000
 
-def _lower_parents(edges: DataFrame) -> DataFrame:
+
+def _lower_parents(edges: DataFrame, hot: bool) -> DataFrame:
     """Point each edge past its parent, at the smallest node that the parent points to."""
     lowest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return salted_join(edges, lowest, ["parent"], ["node"], "left").select(
+    return salted_join(edges, lowest, ["parent"], ["node"], "left", hot).select(
         "node",
         F.coalesce("grandparent", "parent").alias("parent"),
         F.col("grandparent").isNotNull().alias("moved"),
     )
 
 
-def _merge_parents(edges: DataFrame) -> DataFrame:
+def _merge_parents(edges: DataFrame, hot: bool) -> DataFrame:
     """Leave each node its smallest parent, and hang its other parents below that one."""
-    ranked = with_key_totals(edges, ["node"], ["parent"], lowest=(F.min, F.col("parent")))
+    ranked = with_key_totals(edges, ["node"], ["parent"], hot, lowest=(F.min, F.col("parent")))
     surplus = F.col("parent") != F.col("lowest")
     return ranked.groupBy(
         F.when(surplus, F.col("parent")).otherwise(F.col("node")).alias("node"),
@@ -41,8 +44,9 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
         .distinct()
     )
+    hot = edges.count() > _FEW_EDGES
     while True:
-        contracted = materialize(_merge_parents(_lower_parents(edges)))
+        contracted = materialize(_merge_parents(_lower_parents(edges, hot), hot))
         edges = contracted.drop("moved")
         if contracted.where("moved").isEmpty():
             return edges.withColumnRenamed("parent", "root")

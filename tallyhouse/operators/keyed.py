@@ -4,6 +4,8 @@ A stuck terminal or a placeholder phone number makes such a key. Windows and joi
 alone would send all its rows to one task, so rows are first reduced where they lie, or spread
 over *cells*: a key together with a salt. A key has at most a few cells per shuffle partition,
 however many rows it has. Salts are hashes of the row, so a retried task gives the same ones.
+
+``hot`` says which keys to spread: all, none, or those that ``hot_keys`` has found.
 """
 
 from collections.abc import Callable, Sequence
@@ -117,15 +119,22 @@ def with_key_totals(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    how: str,
+    hot: Column | bool = True,
 ) -> DataFrame:
-    """An inner or left join for ``rows`` with hot keys; ``other`` has few rows per key.
+    """An inner or left join for ``rows`` with ``hot`` keys; ``other`` has few rows per key.
 
     A row of ``other`` is copied only to the cells that its key really has, so ordinary keys
     are not multiplied.
     """
-    rows = salted(rows, spread)
-    per_cell = rows.select(*keys, SALT).distinct().join(other, list(keys))
+    hot = F.lit(hot)
+    rows = salted(rows, spread, hot)
+    copies = rows.where(hot).select(*keys, SALT).distinct().join(other.where(hot), list(keys))
+    per_cell = copies.unionByName(other.where(~hot).withColumn(SALT, F.lit(0)))
     return rows.join(per_cell, [*keys, SALT], how).drop(SALT)
 
 

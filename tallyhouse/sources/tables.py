@@ -9,6 +9,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,13 +103,15 @@ class ParquetTable:
         """Create the table if it is absent. Fails if it exists with other columns."""
         if self._created:
             return
-        stored = self._stored_schema()
-        if stored is None:
+        if not self._folder.exists(_SCHEMA_FILE):
             draft = f"_{uuid.uuid4().hex}"
             self._folder.write_text(draft, self.schema.json())
             self._folder.make(_version_name(0))
-            self._folder.rename(draft, _SCHEMA_FILE)
-        elif stored.simpleString() != self.schema.simpleString():
+            # A topic's reader may be creating it at the same moment.
+            with suppress(FileExistsError):
+                self._folder.rename(draft, _SCHEMA_FILE)
+        stored = self._stored_schema()
+        if stored.simpleString() != self.schema.simpleString():
             raise ValueError(f"{self._folder.path} has other columns: {stored.simpleString()}")
         self._created = True
 

@@ -11,7 +11,7 @@ from tallyhouse.schemas import LONG, POSITION, TIME, record
 from tallyhouse.session import cached
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.topics import TopicSource
-from tallyhouse.streaming.runner import Progress, start_batches
+from tallyhouse.streaming.runner import Progress, is_first_batch, start_batches
 
 NEWEST_TIME = record(msg_partition=LONG, voting_time=TIME)
 
@@ -34,8 +34,10 @@ def start_late_votes(
     events = decode_votes(votes_topic.stream(), *fields).dropna(subset="voting_time")
 
     def report(batch: DataFrame, load: str) -> None:
-        saved = newest.read().withColumn("msg_offset", F.lit(_BEFORE_ANY_OFFSET))
-        resumed = batch.unionByName(saved, allowMissingColumns=True)
+        resumed = batch
+        if not is_first_batch(load):
+            saved = newest.read().withColumn("msg_offset", F.lit(_BEFORE_ANY_OFFSET))
+            resumed = batch.unionByName(saved, allowMissingColumns=True)
         latest = resumed.groupBy("msg_partition").agg(F.max("voting_time").alias("voting_time"))
         with cached(batch):
             late.append(late_votes(resumed, allowed_seconds), load)

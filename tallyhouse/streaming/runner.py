@@ -108,6 +108,11 @@ def _start(
         return writer.start(checkpointLocation=progress.folder)
 
 
+def is_first_batch(load: str) -> bool:
+    """Whether a load begins its stream, so that what an earlier stream added up is void."""
+    return load.endswith("-0")
+
+
 def start_together(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
     """Take queries as a generator starts them. If one can't start, stop those that did."""
     started: list[StreamingQuery] = []

@@ -18,7 +18,7 @@ from tallyhouse.session import cached, materialize
 from tallyhouse.sources.tables import ParquetTable, Table
 from tallyhouse.sources.topics import TopicSource
 from tallyhouse.streaming.changelog import start_changelog
-from tallyhouse.streaming.runner import Progress, State, start_aggregate
+from tallyhouse.streaming.runner import Progress, State, is_first_batch, start_aggregate
 
 
 def _with_batch_time(events: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def start_deduplicated_tally(
     )
 
     def add_to_totals(batch: DataFrame, load: str) -> bool:
-        so_far = batch.unionByName(totals.read()) if totals.load_count() else batch
+        so_far = batch if is_first_batch(load) else batch.unionByName(totals.read())
         summed = so_far.groupBy(*CANDIDATE_GROUP).agg(
             F.sum("messages").alias("messages"), F.sum("votes").alias("votes")
         )
@@ -86,7 +86,7 @@ def start_turnout(
     def add_to_turnout(batch: DataFrame, load: str) -> None:
         with cached(batch):
             counts = count_turnout(roll.read(), Footprint(batch, "voter_id").keys(), STATE)
-            if turnout.load_count():
+            if not is_first_batch(load):
                 before = turnout.read().select(*STATE, F.lit(0).alias("registered"), "voted")
                 counts = counts.unionByName(before)
             registered, voted = F.sum("registered"), F.sum("voted")

@@ -14,8 +14,14 @@ from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.runner import Progress
 from tests.odd_election import write_odd_election
 
-# The tests are many tiny jobs, for which the JVM's optimising compiler never pays off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests are many tiny jobs, which an optimising compiler, large pages and many files only slow.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "3",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +42,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            **_TINY_JOBS,
         }
     )
     yield session

@@ -101,6 +101,7 @@ def test_each_stage_runs_from_the_command_line(spark, tmp_path, capsys):
         "index",
         "standings",
         "sql --statement 'SELECT party, voter_id FROM votes NATURAL JOIN voting_topic'",
+        "sql --statement 'SELECT voter_id, reason FROM rejected_intake'",
         f"snapshot --target {target}",
     ):
         cli.main([*shlex.split(command), "--config", str(config)])
@@ -108,8 +109,8 @@ def test_each_stage_runs_from_the_command_line(spark, tmp_path, capsys):
     assert agreed_total(Election(spark, Settings(home=f"{tmp_path}/home"))) == 7
     assert (tmp_path / "home/topics/cast").is_dir()
     shown = capsys.readouterr().out.replace(" ", "")
-    for line in ("|c1|AdaQuill|Democrat|", "|Democrat|postal|", "|votes|7|7|"):
-        assert line in shown
+    for row in ("|c1|AdaQuill|Democrat|", "|Democrat|postal|", "|v0|already_voted|", "|votes|7|7|"):
+        assert row in shown
 
 
 def test_plans_are_listed_and_run_from_the_command_line(spark, odd_election, tmp_path, capsys):

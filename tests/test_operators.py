@@ -18,6 +18,7 @@ from tests.compare import assert_same_rows
 from tests.rows import at, frame
 
 KEYS = ["hot", "hot", "hot", "a", "b", "A", "", " a", None]
+HOT_CHOICES = ("true", "false", "key <=> 'hot'")
 
 
 @pytest.fixture
@@ -59,11 +60,12 @@ def test_every_row_gets_the_verdict_of_inserting_one_by_one(spark, arrivals, tak
     assert_same_rows(verdicts.select("seq", "reason", "winner").collect(), expected)
 
 
+@pytest.mark.parametrize("hot", HOT_CHOICES)
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(spark, draw, how):
+def test_a_salted_join_equals_a_plain_one(spark, draw, how, hot):
     rows = frame(spark, "key STRING, seq LONG", [(draw.choice(KEYS), n % 70) for n in range(90)])
     other = frame(spark, "key STRING, mark INT", [("hot", 1), ("hot", 2), ("", 3), (None, 4)])
-    salted = salted_join(rows, other, ["key"], ["seq"], how)
+    salted = salted_join(rows, other, ["key"], ["seq"], how, F.expr(hot))
     assert_same_rows(salted.collect(), rows.join(other, "key", how).collect())
 
 
@@ -88,7 +90,7 @@ def test_hot_keys_are_found_and_take_few_others_with_them(spark):
     assert rows.where(hot_keys(rows, ["id"])).isEmpty()
 
 
-@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'"])
+@pytest.mark.parametrize("hot", HOT_CHOICES)
 def test_key_totals_are_the_same_whichever_keys_count_as_hot(spark, draw, hot):
     rows = [(draw.choice(KEYS[:-1]), seq) for seq in range(120)]
     totals = with_key_totals(
@@ -104,7 +106,7 @@ def test_key_totals_are_the_same_whichever_keys_count_as_hot(spark, draw, hot):
     assert_same_rows(totals.collect(), expected)
 
 
-@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'"])
+@pytest.mark.parametrize("hot", HOT_CHOICES)
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_carry_over_from_chunk_to_chunk(spark, draw, descending, hot):
     numbers = draw.sample(range(-300_000, 300_000), 150)
@@ -166,6 +168,12 @@ def test_components_follow_long_chains_stars_and_cycles(spark, draw):
     )
 
 
+def test_components_of_a_large_graph_with_hubs_at_both_ends(spark):
+    links = spark.range(10, 30_010).selectExpr("id", "array(0, 1, 99999)[id % 3] AS hub")
+    sizes = connected_components(links, "id", "hub").groupBy("root").count()
+    assert dict(sizes.collect()) == {0: 10_000, 1: 10_000, 11: 10_000}
+
+
 @pytest.mark.parametrize("crowded_segment", [0, 12, 10_000])
 def test_similar_texts_are_all_found_by_either_filter(spark, draw, crowded_segment):
     texts = {

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from tallyhouse.schemas import ARRIVAL, BALLOT, VOTE_EVENT
+from tallyhouse.schemas import ARRIVAL, BALLOT, VOTE_EVENT, VOTER
 from tallyhouse.session import session_settings
-from tallyhouse.streaming import privacy, tallies, voters, windows
+from tallyhouse.streaming import lateness, privacy, tallies, voters, windows
 from tallyhouse.streaming.runner import Progress, await_all, start_batches, start_together
 from tests.compare import rows_of
 from tests.faults import Crash, crash, killed_at
@@ -85,6 +85,22 @@ def test_a_late_first_vote_counts_and_a_late_repeat_does_not(spark, out, votes,
     assert rows_of(totals.read(), "candidate_id", "votes") == [("a", 2), ("b", 1)]
 
 
+def test_running_sums_start_over_when_their_progress_is_lost(spark, out, store, votes, progress):
+    store.voters.append(frame(spark, VOTER, [("v1",), ("v2",)]), "roll")
+    deliver(spark, votes, message(0, vote("v1", "a")), message(1, vote("v9", "a", at(hours=1))))
+    totals, turnout, late = map(out.table, ("totals", "turnout", "late"))
+    newest = out.table("newest", lateness.NEWEST_TIME)
+    for saved in (progress.child("lost"), progress.child("new")):
+        await_all(
+            voters.start_deduplicated_tally(votes, totals, saved.child("totals")),
+            voters.start_turnout(votes, store.voters, turnout, saved.child("turnout")),
+            lateness.start_late_votes(votes, late, newest, saved.child("late")),
+        )
+        assert rows_of(totals.read(), "votes") == [(2,)]
+        assert rows_of(turnout.read(), "registered", "voted") == [(2, 1)]
+        assert late.read().isEmpty()
+
+
 def test_a_minute_is_closed_once_and_a_fast_clock_closes_none_early(spark, out, votes, progress):
     closed = out.table("closed")
     # Seconds after the opening at which each vote arrives and at which it says it was cast.
