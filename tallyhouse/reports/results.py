@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.people import GENDERS, OTHER, gender_group
 from tallyhouse.functions.times import utc
-from tallyhouse.operators.electorate import STATE, count_ballots, count_turnout, placed, with_traits
+from tallyhouse.operators.electorate import STATE, count_ballots, placed, with_traits
 from tallyhouse.operators.enrichment import DEFAULT_SEED, BallotPaper
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.tallies import candidate_tally, gender_tally, sum_or_zero
 from tallyhouse.schemas import CANDIDATE_GROUP
+from tallyhouse.session import materialize
 
 
 def share_of(name: str, *within: str) -> Column:
@@ -69,14 +70,17 @@ def election_results(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def regional_winners(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """The winner, runner-up and margin in each state. Ties go to the smaller candidate id."""
+    return _top_two(count_ballots(votes, placed(voters), candidates, STATE))
+
+
+def _top_two(totals: DataFrame) -> DataFrame:
     by_votes = Window.partitionBy(*STATE).orderBy(F.desc("votes"), "candidate_id")
 
     def at(position: int, name: str) -> Column:
         return F.max(F.when(F.col("position") == position, F.col(name)))
 
     return (
-        count_ballots(votes, placed(voters), candidates, STATE)
-        .withColumn("position", F.row_number().over(by_votes))
+        totals.withColumn("position", F.row_number().over(by_votes))
         .groupBy(*STATE)
         .agg(
             at(1, "candidate_id").alias("winner_id"),
@@ -96,16 +100,22 @@ def race_calls(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> Da
     It is ``called`` if the leader stays ahead even when each of them gives the runner-up one vote.
     A rival who has no ballot yet stands at 0.
     """
+    totals = materialize(
+        with_traits(placed(voters))
+        .join(votes.withColumn("voted", F.lit(True)), "voter_id", "left")
+        .groupBy(*STATE, "candidate_id")
+        .agg(sum_or_zero("vote").alias("votes"), F.count_if(F.isnull("voted")).alias("waiting"))
+    )
     lead = F.col("winner_votes") - F.greatest("runner_up_votes", F.lit(0))
-    outstanding = F.col("registered") - F.col("voted")
+    outstanding = F.col("outstanding")
     return (
-        regional_winners(votes, voters, candidates)
-        .join(count_turnout(placed(voters), votes, STATE), list(STATE))
+        _top_two(totals.join(candidates, "candidate_id"))
+        .join(totals.groupBy(*STATE).agg(F.sum("waiting").alias("outstanding")), list(STATE))
         .select(
             *STATE,
             F.col("winner_id").alias("leader_id"),
             lead.alias("lead_votes"),
-            outstanding.alias("outstanding"),
+            outstanding,
             (lead > outstanding).alias("called"),
         )
     )

@@ -6,7 +6,6 @@ message of the group, and a message that is sent twice does no harm.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tallyhouse.operators.keyed import join_groups
 from tallyhouse.operators.messages import decode_votes, encode_totals
 from tallyhouse.operators.tallies import both_tallies, candidate_tally, gender_tally
 from tallyhouse.schemas import CANDIDATE_GROUP, GENDER_GROUP, VOTE_EVENT
-from tallyhouse.session import cached, side_by_side
+from tallyhouse.session import cached
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import Topic, TopicSource
 from tallyhouse.streaming.changelog import start_changelog
@@ -56,12 +55,9 @@ def start_live_tallies(
             return topic.publish(encode_totals(totals, group), load)
 
         with cached(changed):
-            sent = side_by_side(
-                changed.sparkSession,
-                partial(send, candidate_topic, CANDIDATE_GROUP, "NOT by_gender"),
-                partial(send, gender_topic, GENDER_GROUP, "by_gender"),
-            )
-        return any(sent)
+            sent_per_candidate = send(candidate_topic, CANDIDATE_GROUP, "NOT by_gender")
+            sent_per_gender = send(gender_topic, GENDER_GROUP, "by_gender")
+        return sent_per_candidate or sent_per_gender
 
     totals = both_tallies(_live_events(votes_topic, tolerate_loss, *GENDER_GROUP, "vote"))
     return start_aggregate(totals, publish, progress, State.PER_CANDIDATE)

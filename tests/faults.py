@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Crash(Exception):
@@ -35,6 +35,14 @@ def forget_last_commit(workspace: Path) -> None:
         (log / f".{last}.crc").unlink(missing_ok=True)
 
 
+def lose_cached_blocks(spark: SparkSession) -> None:
+    """Drop every cached block behind the session's back, as the loss of executors would."""
+    cached = spark.sparkContext._jsc.getPersistentRDDs()
+    assert cached
+    for number in cached:
+        spark.sparkContext._jsc.env().blockManager().master().removeRdd(number, True)
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, but every task fails on its first attempt after it has handed them on."""
 

@@ -12,7 +12,7 @@ from tallyhouse.sources.landing import read_landed_lines, stream_landed_lines
 from tallyhouse.streaming.intake import start_folder_registration
 from tallyhouse.streaming.runner import await_all
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import failing_once, killed_at
+from tests.faults import failing_once, killed_at, lose_cached_blocks
 from tests.rows import frame, person, response
 
 RESPONSES = [
@@ -81,6 +81,18 @@ def test_registration_survives_lost_tasks(spark, roll, topic, journal):
     assert_registered_once(roll, topic, journal)
 
 
+def test_registration_survives_losing_its_cached_batch(spark, roll, topic, journal, monkeypatch):
+    record = journal.record
+
+    def record_after_loss(verdicts, load):
+        lose_cached_blocks(spark)
+        record(verdicts, load)
+
+    monkeypatch.setattr(journal, "record", record_after_loss)
+    register_voters(frame(spark, RESPONSE, RESPONSES), roll, topic, journal, "day-1")
+    assert_registered_once(roll, topic, journal)
+
+
 @pytest.mark.parametrize(
     ("step", "next_load"),
     [
