@@ -114,6 +114,11 @@ def republish(config: str, load: str) -> None:
     _election(config).republish_missing_votes(load)
 
 
+def compact(config: str) -> None:
+    """Merge the small files that streams leave in the stored tables. Stop the streams first."""
+    _election(config).store.compact()
+
+
 def snapshot(config: str, target: str) -> None:
     """Copy the three stored tables into another store, and verify the copy."""
     copy = _election(target).store
@@ -160,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add(standings, "config")
     add(sql, "config", "statement")
     add(republish, "config", "load")
+    add(compact, "config")
     add(snapshot, "config", "target")
     add(plans)
     one_plan = add(plan, "data")

@@ -1,4 +1,6 @@
-"""Hashes that anyone can recompute outside Spark."""
+"""Hashes. Draws and checksums use MD5, which anyone can recompute outside Spark."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ def seeded(seed: str, text: Column) -> Column:
     return F.concat(F.lit(f"{seed}:"), F.coalesce(text, F.lit("")))
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of a whole row. Null flags tell apart rows whose values only change columns."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def folder_label(text: Column) -> Column:
     """A short ASCII stand-in for free text, to partition files by.
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.constraints import REPEATED, contested_cells, settle_contests
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small, with_ordinal
 from tallyhouse.operators.keyed import salted, unseen
@@ -16,6 +17,8 @@ from tallyhouse.sources.tables import Table
 ALREADY_REGISTERED = "already_registered"
 ALREADY_VOTED = "already_voted"
 
+_TIE_BREAK = "_tie_break"
+
 
 @dataclass(frozen=True)
 class Admission:
@@ -23,8 +26,8 @@ class Admission:
 
     Verdicts go to ``journal`` before the table is touched, and everything else is derived from
     the journal. A load that stopped midway is therefore finished with the same verdicts, before
-    any other is judged. ``order`` is the order of arrival, and differs between different rows
-    of a load. A row that is read again, in any load, is not judged twice.
+    any other is judged. ``order`` is the order of arrival; a hash of the row decides between two
+    that it ties. A row that is read again, in any load, is not judged twice.
 
     ``enrich`` adds columns after the shuffles, to be fixed in the journal with the verdict.
     ``publish`` is given a load's accepted rows and its name once they are in the table.
@@ -62,18 +65,22 @@ class Admission:
         self.journal.finish(load)
 
     def _verdicts(self, arrivals: DataFrame) -> DataFrame:
-        key, order = self.key, self.order
+        key, order = self.key, [*self.order, _TIE_BREAK]
         footprint = Footprint(arrivals, key)
-        taken = footprint.sharing_keys(self.table.read())
         # The contests of a small batch always fit a broadcast, so its keys need no salt.
         large = not footprint.few_keys
+
+        def in_cells(rows: DataFrame) -> DataFrame:
+            return salted(rows.withColumn(_TIE_BREAK, row_hash(rows.columns)), order, hot=large)
+
         # Rows that are read again may contend: a copy changes no winner, and the key of a row
         # that was judged before is taken.
-        contenders = salted(arrivals, order, hot=large)
-        contested = contested_cells(contenders, key, order, taken, self.taken_reason)
+        taken = footprint.sharing_keys(self.table.read())
+        contested = contested_cells(in_cells(arrivals), key, order, taken, self.taken_reason)
         contested = broadcast_if_small(materialize(contested)) if large else F.broadcast(contested)
-        unjudged = salted(self._unjudged(arrivals, footprint), order, hot=large)
-        return settle_contests(unjudged, contested, key, order)
+        unjudged = in_cells(self._unjudged(arrivals, footprint))
+        verdicts = settle_contests(unjudged, contested, key, order).drop(_TIE_BREAK)
+        return verdicts.withColumn("winner", F.col("winner").dropFields(_TIE_BREAK))
 
     def _unjudged(self, arrivals: DataFrame, footprint: Footprint) -> DataFrame:
         if self.journal.is_empty():

@@ -25,7 +25,8 @@ def sort_ballots(ballots: DataFrame, verdicts: ParquetTable, load: str) -> None:
     """Apply the one-vote rule within one delivery, without consulting the ledger.
 
     A voter's first ballot to arrive is 'accepted', whatever its ``voting_time``; later ones are
-    'repeat' and name it in ``winning_seq``. Partition ``verdicts`` by ``accepted``.
+    'repeat' and name it in ``winning_seq``. No two ballots may share a ``seq``. Partition
+    ``verdicts`` by ``accepted``.
     """
     reason = F.col("reason")
     verdict = F.when(reason.isNull(), "accepted").when(reason == REPEATED, "repeat")

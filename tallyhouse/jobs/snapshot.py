@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import md5_number
+from tallyhouse.functions.hashing import md5_number, row_hash
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import SPECS, Store
@@ -25,10 +25,8 @@ def _copy_table(source: Store, target: Store, spec: TableSpec) -> None:
     rows = source.table(spec).read().select(*spec.schema.names)
     target.table(spec).replace(rows)
     copied = target.table(spec).read().select(*spec.schema.names)
-    # The null flags tell apart rows whose values only stand in different columns.
-    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     both = rows.withColumn("side", F.lit(1)).union(copied.withColumn("side", F.lit(-1)))
-    signed = F.col("side") * F.shiftrightunsigned(content, 32)
+    signed = F.col("side") * F.shiftrightunsigned(row_hash(rows.columns), 32)
     lost, altered = both.agg(F.sum("side"), _checksum(signed)).first()
     if lost or altered:
         raise CopyMismatchError(f"the copy of {spec.name} differs from its source")

@@ -42,3 +42,9 @@ class Store:
         """Create whichever tables are absent."""
         for spec in SPECS:
             self.table(spec).create()
+
+    def compact(self) -> None:
+        """Merge the small files of the tables that are folders. Stop their writers first."""
+        for table in map(self.table, SPECS):
+            if isinstance(table, ParquetTable):
+                table.compact()

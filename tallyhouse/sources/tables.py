@@ -165,7 +165,7 @@ class ParquetTable:
         return True
 
     def replace(self, rows: DataFrame, load: str | None = None) -> bool:
-        """Make ``rows`` the next version. ``replace(read())`` merges many small loads into one."""
+        """Make ``rows`` the next version. Returns like ``append``."""
         load = load or new_load_name()
         if self.has_load(load):
             return False
@@ -174,6 +174,10 @@ class ParquetTable:
         self._folder.rename(draft, _version_name(self._version() + 1))
         return True
 
+    def compact(self) -> None:
+        """Rewrite the many small loads of a stream as one. Their names stay known."""
+        self.replace(self.read())
+
     def _write(self, rows: DataFrame, name: str) -> None:
         if self._schema is None:
             self._schema = rows.schema.toNullable()

@@ -13,6 +13,8 @@ from tallyhouse.operators.enrichment import NoCandidatesError
 from tallyhouse.plans.catalog import all_plans
 from tallyhouse.reports.changelogs import last_totals
 from tallyhouse.schemas import CANDIDATE_RESPONSE, CANDIDATE_TALLY_TOPIC, RESPONSE
+from tallyhouse.sources.index import SearchIndex
+from tallyhouse.sources.topics import KafkaTopic
 from tests.compare import rows_of
 from tests.rows import add_to_recording, at, frame, person, response
 
@@ -48,6 +50,19 @@ def test_reading_all_topics_again_from_the_start_changes_no_total(spark, out):
         assert agreed_total(election) == 20
 
 
+def test_settings_move_topics_and_index_out_of_the_home_folder(spark, out):
+    settings = Settings(
+        home=out.path("home"),
+        kafka_servers="broker.example.test:9092",
+        topic_names={CANDIDATE_TALLY_TOPIC: "totals"},
+        search_url="http://search.example.test",
+    )
+    election = Election(spark, settings)
+    topic = election.topic(CANDIDATE_TALLY_TOPIC)
+    assert isinstance(topic, KafkaTopic) and topic.name == "totals"
+    assert isinstance(election.index(), SearchIndex)
+
+
 def test_no_vote_is_taken_without_candidates(spark, out):
     election = Election(spark, Settings(home=out.path("home")))
     nobody = frame(spark, CANDIDATE_RESPONSE, [response(0, status=503, attempt=0, slot=0)])
@@ -95,6 +110,7 @@ def test_each_stage_runs_from_the_command_line(spark, tmp_path, capsys):
         f"register --voters {data}/voter_responses.parquet --load day-1",
         f"watch --landing {landing}",
         f"admit --ballots {data}/ballots.parquet",
+        "compact",
         "intake",
         "republish --load repair",
         "tally",

@@ -65,6 +65,13 @@ def test_overlapping_deliveries_record_each_ballot_once(spark, out, store):
     assert rows_of(journal.rejected(), "seq", "reason") == [(1, "too_long"), (4, "already_voted")]
 
 
+def test_two_ballots_with_one_number_still_give_one_vote(spark, out, store):
+    ballots, journal = [(1, "c1", "v1"), (1, "c2", "v1"), (1, "c2", "v2")], out.journal("ballots")
+    ledger.merge_ballots(frame(spark, BALLOT, ballots), store.votes, journal, "two-terminals")
+    assert rows_of(store.votes.read(), "voter_id") == [("v1",), ("v2",)]
+    assert rows_of(journal.rejected(), "reason", "winner.seq") == [("repeated", 1)]
+
+
 def test_a_rebuild_gives_only_omitted_votes_the_default(spark, out, store):
     values = [{"voter_id": "omitted"}, vote("null", "c", vote=None), vote("text", "c", vote="1")]
     messages = frame(spark, MESSAGE, [message(n, value) for n, value in enumerate(values)])

@@ -95,7 +95,7 @@ def test_adopted_rows_are_read_in_place_and_never_changed(spark, out, tmp_path):
     data = Recording(spark, write_recording(tmp_path / "data", votes=FIRST))
     votes = out.store_table(LEDGER, base=data.path("votes"))
     votes.append(frame(spark, VOTE, SECOND), "second")
-    votes.replace(votes.read())
+    votes.compact()
     assert_same_rows(votes.read().collect(), FIRST + SECOND)
     assert_same_rows(data.read("votes").collect(), FIRST)
 
