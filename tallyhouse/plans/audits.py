@@ -27,6 +27,11 @@ def repeat_voter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeat_voters(*read_tables(spark, data_dir, "ballots"))
 
 
+def changed_vote_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The votes that would move between candidates if each voter's last ballot counted."""
+    return audits.changed_votes(*read_tables(spark, data_dir, "ballots"))
+
+
 def ledger_integrity_violations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -43,6 +43,11 @@ def state_race_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.race_calls(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
 
 
+def state_seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How ten seats per state would be shared among the parties."""
+    return results.allocate_seats(*read_tables(spark, data_dir, "votes", "voters", "candidates"))
+
+
 def party_support_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each age band and gender divides among the parties."""
     return results.party_support(*read_tables(spark, data_dir, "votes", "voters", "candidates"))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.checks import any_of, first_reason
+from tallyhouse.functions.checks import any_of, first_reason, too_long
 from tallyhouse.functions.hashing import seeded
 from tallyhouse.functions.people import VOTING_AGE
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small
@@ -13,7 +13,7 @@ from tallyhouse.operators.keyed import hot_keys, join_groups, look_up, salted_jo
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.running import sequence_chunk, with_previous
 from tallyhouse.operators.tallies import sum_or_zero
-from tallyhouse.schemas import ARRIVAL, CANDIDATE_GROUP, VOTE, VOTER, VOTER_DETAILS
+from tallyhouse.schemas import ARRIVAL, CANDIDATE_GROUP, LEDGER, VOTE, VOTER, VOTER_DETAILS
 from tallyhouse.session import materialize
 
 
@@ -110,6 +110,26 @@ def repeat_voters(ballots: DataFrame) -> DataFrame:
     )
 
 
+def changed_votes(ballots: DataFrame) -> DataFrame:
+    """How many voters' last valid ballot names another candidate than their first, per pair.
+
+    These are the votes that would move if the last ballot counted instead of the first.
+    """
+    first, last = F.col("first_candidate_id"), F.col("last_candidate_id")
+    return (
+        ballots.dropna(subset="voter_id")
+        .where(~too_long(LEDGER).eqNullSafe(True))
+        .groupBy("voter_id")
+        .agg(
+            F.min_by("candidate_id", "seq").alias("first_candidate_id"),
+            F.max_by("candidate_id", "seq").alias("last_candidate_id"),
+        )
+        .where(~first.eqNullSafe(last))
+        .groupBy(first, last)
+        .agg(F.count("*").alias("voters"))
+    )
+
+
 def ledger_violations(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ledger rows that break a rule which the ledger's constraints don't enforce."""
     on_roll = voters.select("voter_id", "voter_age", F.lit(True).alias("on_roll"))

@@ -121,6 +121,29 @@ def race_calls(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> Da
     )
 
 
+def allocate_seats(
+    votes: DataFrame, voters: DataFrame, candidates: DataFrame, seats: int = 10
+) -> DataFrame:
+    """Share each state's ``seats`` among the parties with votes there, by D'Hondt's method.
+
+    A party's votes are divided by 1, 2, 3 and so on, and the highest quotients win a seat each.
+    Ties go to the party that sorts first. Candidates without a party take no part.
+    """
+    partisans = candidates.dropna(subset="party")
+    quotient = F.col("votes") / F.col("divisor")
+    by_quotient = Window.partitionBy(*STATE).orderBy(quotient.desc(), "party")
+    return (
+        count_ballots(votes, placed(voters), partisans, STATE)
+        .groupBy(*STATE, "party")
+        .agg(F.sum("votes").alias("votes"))
+        .where("votes > 0")
+        .withColumn("divisor", F.explode(F.sequence(F.lit(1), F.lit(seats))))
+        .withColumn("wins", F.row_number().over(by_quotient) <= seats)
+        .groupBy(*STATE, "party", "votes")
+        .agg(F.count_if("wins").alias("seats"))
+    )
+
+
 def party_support(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """How each age band and gender divides among the parties; ``lift`` compares with everyone."""
     group = ("age_band", "gender")

@@ -60,6 +60,12 @@ def odd_election(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_election(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["recorded", "odd"])
+def data(request: pytest.FixtureRequest, recordings: Path, odd_election: str) -> str:
+    """The largest recorded election, and then the odd one."""
+    return odd_election if request.param == "odd" else str(recordings / "sf0.1")
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Plan as for large data: nothing is small enough to broadcast or to merge into one task."""

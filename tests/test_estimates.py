@@ -13,11 +13,6 @@ from tests.compare import rows_of, sql_rows
 from tests.rows import frame, message
 
 
-@pytest.fixture(params=["recorded", "odd"])
-def data(request, recordings, odd_election) -> str:
-    return odd_election if request.param == "odd" else str(recordings / "sf0.1")
-
-
 def assert_close_counts(estimated, exact) -> None:
     """Rows end in an exact number of messages and an estimated number of voters."""
     voters = {row[:-1]: row[-1] for row in map(tuple, estimated)}

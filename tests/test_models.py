@@ -24,11 +24,6 @@ def large(recordings) -> str:
     return str(recordings / "sf0.1")
 
 
-@pytest.fixture(params=["recorded", "odd"])
-def data(request, large, odd_election) -> str:
-    return odd_election if request.param == "odd" else large
-
-
 def log_loss(outcomes) -> float:
     return np.mean([-math.log(chance if voted else 1 - chance) for _, voted, chance in outcomes])
 

@@ -1,14 +1,17 @@
 """What the live counts publish along the way, and how they treat late and repeated votes."""
 
 import json
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
+from tallyhouse.plans import live
 from tallyhouse.schemas import ARRIVAL, BALLOT, VOTE_EVENT, VOTER
 from tallyhouse.session import session_settings
 from tallyhouse.streaming import lateness, privacy, tallies, voters, windows
 from tallyhouse.streaming.runner import Progress, await_all, start_batches, start_together
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.faults import Crash, crash, killed_at
 from tests.rows import at, deliver, frame, message, vote
 
@@ -119,6 +122,27 @@ def test_a_minute_is_closed_once_and_a_fast_clock_closes_none_early(spark, out,
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_closed_minutes_equal_closing_them_by_hand(spark, data):
+    statement = "SELECT msg_time, voting_time, candidate_id, coalesce(vote, 0) FROM vote_events"
+    events = sql_rows(data, statement)
+    first, *_, last = sorted(event[0] for event in events)
+    middle, minute = first + (last - first) / 2, timedelta(minutes=1)
+
+    messages, weights, newest, closed_until = Counter(), Counter(), datetime.min, datetime.min
+    for is_early in (True, False):
+        batch = [event for event in events if (event[0] <= middle) == is_early]
+        for _, cast, candidate, weight in batch:
+            if cast and candidate is not None and cast.replace(second=0) + minute > closed_until:
+                messages[cast.replace(second=0), candidate] += 1
+                weights[cast.replace(second=0), candidate] += weight
+                newest = max(newest, cast)
+        closed_until = min(newest, max(event[0] for event in batch)) - minute
+
+    closed = [key for key in messages if key[0] + minute <= closed_until]
+    expected = [(*key, messages[key], weights[key]) for key in closed]
+    assert_same_rows(live.stream_closed_minute_totals(spark, data).collect(), expected)
+
+
 def test_a_late_ballot_joins_two_sessions(spark, out, progress):
     ballots, changes = out.table("ballots", BALLOT), out.table("changelog")
 
