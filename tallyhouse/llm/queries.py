@@ -1,8 +1,23 @@
 """Each operator with its production parameters, over a folder of ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.jaccard_join import similarity_classes
 from tallyhouse.llm.line_dedup import dedup_lines
+from tallyhouse.llm.mixing import mix_sources
+from tallyhouse.llm.passage_dedup import dedup_passages
+from tallyhouse.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from tallyhouse.llm.quality import co_train
+from tallyhouse.llm.secret_scan import BASE_RULES, SecretLedger
+from tallyhouse.llm.spans import summarise_findings
+from tallyhouse.llm.top_k import quantised, top_k_search
+from tallyhouse.llm.toxicity import train_toxicity
+from tallyhouse.session import scratch_folder
+
+# Target shares follow the square root of each source's size, which tempers a dominant source.
+MIX_TEMPERATURE = 2.0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +25,91 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """``(doc_id, label)`` from the column ``kind`` of the labels."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    """The fifth of all documents whose labels are kept from a model, to measure it by."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return remainder.eqNullSafe(0).alias("held_out")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that share 80% of their words with an earlier line."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document without the lines whose words are 80% those of an earlier line."""
+    return dedup_lines(_texts(spark, data_dir))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and links, by 3-word shingles at a similarity of 0.9."""
+    return similarity_classes(_texts(spark, data_dir), shingle_words=3, similarity=0.9)
+
+
+def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Every document's secrets. With a ``ledger_dir``, texts of earlier runs aren't read again."""
+    ledger = SecretLedger(spark, ledger_dir or scratch_folder(spark))
+    scanned = ledger.scan(_texts(spark, data_dir), located_by=["doc_id"])
+    return summarise_findings(scanned, [rule.kind for rule in BASE_RULES], "blob")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, of which items, and where."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "hit_spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by each view and by both, and whether it is worth keeping."""
+    docs = read_table(spark, data_dir, "documents")
+    model = co_train(docs, read_labels(spark, data_dir, "quality").where(~_held_out()))
+    keep = (F.col("quality_score") >= 0.5).alias("keep")
+    return model.score(docs).select(
+        "doc_id", keep, "quality_score", "content_score", "metadata_score", _held_out()
+    )
+
+
+def top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest quantised inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", 256).alias("vector"))
+    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shuffled epoch of the documents, with the sources at tempered weights."""
+    return mix_sources(read_table(spark, data_dir, "documents"), temperature=MIX_TEMPERATURE)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs = _texts(spark, data_dir)
+    model = train_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", _held_out(), "score", predicted)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with the score of each finding."""
+    found = find_personal_data(_texts(spark, data_dir))
+    return summarise_findings(found, [kind.kind for kind in BASE_RECOGNIZERS], "findings")
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that shares a passage of 50 words with another, as it is after the cuts.
+
+    All other documents stay as they are, and are not listed.
+    """
+    return dedup_passages(_texts(spark, data_dir)).where(F.size("repeated_spans") > 0)
