@@ -57,7 +57,7 @@ def find_contamination(
     return unpacked(
         rows,
         **fields("found", "n_words", "n_hit", "hit_spans", "item_ids"),
-        clean_text=F.coalesce(F.col("found.cut").cast("string"), "row.text"),
+        clean_text=F.coalesce(F.col("found.cut").cast("string"), "row_text"),
         contaminated=(n_hit > 0) & (n_hit * limit.denominator >= n_words * limit.numerator),
     )
 
@@ -121,5 +121,5 @@ def _add_hits(rows: DataFrame, matcher: _Matcher) -> DataFrame:
             cut = words.without(text, spans) if spans else None
             yield counts[text], covered(spans), spans, sorted(items.union(old_items[text])), cut
 
-    found = text_function(merge, _FOUND)("row.text", "found.hit_spans", "found.item_ids")
+    found = text_function(merge, _FOUND)("row_text", "found.hit_spans", "found.item_ids")
     return rows.withColumn("found", found)

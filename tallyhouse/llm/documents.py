@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_OWN = "row_"
 # Tasks work on about so much text at a time, which bounds their memory.
 _SLICE_BYTES = 1 << 20
 
@@ -24,15 +25,19 @@ def doc_key() -> Column:
 
 
 def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns``, and all of the input in one struct ``row`` where no name can clash."""
-    return docs.select(F.struct("*").alias("row"), *columns)
+    """All input columns as ``row_<name>``, where no other can clash with them, and ``columns``."""
+    both = docs.select("*", *columns)
+    return both.toDF(*(_OWN + name for name in docs.columns), *both.columns[len(docs.columns) :])
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that were ``packed``, with ``results`` in their place or after them."""
-    names = rows.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    columns |= {name.lower(): value.alias(name) for name, value in results.items()}
+    own = {
+        name.removeprefix(_OWN): F.col(f"`{name.replace('`', '``')}`")
+        for name in rows.columns
+        if name.startswith(_OWN)
+    }
+    columns = {name.lower(): value.alias(name) for name, value in [*own.items(), *results.items()]}
     return rows.select(*columns.values())
 
 

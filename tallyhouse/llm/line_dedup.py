@@ -256,7 +256,7 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     rows = (
         packed(docs, doc_key())
         .join(kept, "doc", "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("lines", F.split("row_text", "\n"))
         .withColumn("staying", F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)))
     )
     return unpacked(

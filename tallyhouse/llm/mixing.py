@@ -42,12 +42,13 @@ def mix_sources(
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     drawn = (
         rows.join(broadcast_if_small(rates), "origin")
-        .select("row", "draw", poisson_quantile(uniform, F.col("rate")).alias("copies"))
-        .select("row", "draw", F.inline(_batches(F.col("copies"))))
+        .withColumn("copies", poisson_quantile(uniform, F.col("rate")))
+        .withColumn("first", F.explode(_steps(F.lit(0), F.col("copies"), _COPIES_PER_TASK)))
     )
     if not rates.where(F.col("rate") > _COPIES_PER_TASK).isEmpty():
         drawn = drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw", "first")
-    copies = drawn.withColumn("copy", F.explode(F.sequence("first", "last")))
+    end = F.least(F.col("first") + _COPIES_PER_TASK, "copies")
+    copies = drawn.withColumn("copy", F.explode(_steps(F.col("first"), end)))
     mixed = unpacked(copies, copy=F.col("copy"), shuffle_key=F.xxhash64("draw", "copy"))
     return mixed.orderBy("shuffle_key")
 
@@ -92,17 +93,6 @@ def _rates(
     return weighted.select("origin", (share * budget / F.col("size")).alias("rate")).where("rate > 0")
 
 
-def _batches(copies: Column) -> Column:
-    """The copies of a document as runs ``(first, last)``; null if there are none."""
-
-    def runs(count: Column) -> Column:
-        firsts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_TASK)))
-        return F.transform(
-            firsts,
-            lambda first: F.struct(
-                first.alias("first"), (F.least(first + _COPIES_PER_TASK, count) - 1).alias("last")
-            ),
-        )
-
-    # As the argument of a function, the count is computed once and not for each use.
-    return F.transform(F.array(copies), runs)[0]
+def _steps(first: Column, end: Column, step: int = 1) -> Column:
+    """Like ``range``, but null if it is empty."""
+    return F.when(first < end, F.sequence(first, end - 1, F.lit(step)))

@@ -249,11 +249,11 @@ def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
             yield words.without(text, cuts) if cuts else None, merged(seen), cuts, covered(cuts)
 
     cutting = text_function(apply, f"text binary, repeated {_SPANS}, removed {_SPANS}, n long")
-    to_cut = F.when(F.size("removed") > 0, F.col("row.text"))
+    to_cut = F.when(F.size("removed") > 0, F.col("row_text"))
     rows = packed(docs, doc_key()).join(broadcast_if_small(spans), "doc", "left")
     return unpacked(
         rows.withColumn("cut", cutting(to_cut, "repeated", "removed")),
-        text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
+        text=F.coalesce(F.col("cut.text").cast("string"), "row_text"),
         repeated_spans=F.col("cut.repeated"),
         removed_spans=F.col("cut.removed"),
         n_removed=F.col("cut.n"),

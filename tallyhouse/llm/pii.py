@@ -193,7 +193,7 @@ def find_personal_data(
             yield found, _masked(text, found) if found else None
 
     rows = packed(docs, text_function(scan, _FOUND)("text").alias("found"))
-    masked = F.coalesce("found.masked", "row.text")
+    masked = F.coalesce("found.masked", "row_text")
     return unpacked(rows, findings=F.col("found.findings"), masked_text=masked)
 
 

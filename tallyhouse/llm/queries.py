@@ -1,5 +1,7 @@
 """Each operator with its production parameters, over a folder of ``<table>.parquet``."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ from tallyhouse.session import scratch_folder
 MIX_TEMPERATURE = 2.0
 
 
+def sql_definition(query: str) -> str:
+    """The DuckDB statement in ``sql/`` that defines a query's result."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

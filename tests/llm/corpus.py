@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wü zé".split()
 
 # Names that operators use inside or for their results.
-CLASHING = """row doc key line lines size count col pos kept found rate score spans n_words label
+CLASHING = """row_text doc key line lines size count col pos kept found rate score spans n_words label
 features Tile copy blob places""".split() + ["odd.name"]
 
 
@@ -59,7 +59,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     """Add a column that says "mine" for each name in ``CLASHING``."""
-    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
+    added = (F.lit("mine").alias(name) for name in CLASHING if name not in rows.columns)
+    return rows.select("*", *added)
 
 
 def assert_own_columns_kept(result: DataFrame, replaced: tuple[str, ...] = ()) -> None:
