@@ -17,7 +17,7 @@ _DECAY = 0.75
 # Subsequences skip at most so many bytes, which keeps the cost linear in a word's length.
 _MOST_SKIPPED = 3
 # The normalised kernel is raised to this power, so that faint likeness adds up to little.
-_SHARPNESS = 3
+_SHARPNESS = 4
 _BYTES_AT_ONCE = 8192
 
 

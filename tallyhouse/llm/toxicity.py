@@ -5,10 +5,12 @@ landmarks, a sentence's margin is therefore a sum over its words, and a task wor
 distinct word only once.
 
 Labels are given for documents. All sentences of a clean one are clean, and a toxic one has at
-least one toxic sentence. Training takes turns between picking that sentence and fitting the
+least one toxic sentence. Training takes turns between labelling those sentences and fitting the
 machine (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002).
 """
 
+import string
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, ranges, run_starts
+from tallyhouse.llm.arrays import bounds_of, run_starts
 from tallyhouse.llm.documents import packed, text_function, text_slices, unpacked
 from tallyhouse.llm.learning import Linear, bounded_sample, sigmoid, squared_hinge
 from tallyhouse.llm.string_kernel import Landmarks
@@ -26,8 +28,11 @@ from tallyhouse.session import materialize
 
 _LONGEST_SENTENCE = 24
 _FEWEST_SPELT_OUT = 3
-_TURNS = 3
-_PENALTY = 0.3
+_STEM_BYTES = 6
+_TURNS = 2
+_PENALTY = 1.0
+# Each turn fits on at most so many toxic, so many typical clean and so many hard clean sentences.
+_SENTENCES_PER_KIND = 5000
 # A task remembers the margins of about so many words.
 _REMEMBERED_WORDS = 500_000
 
@@ -70,10 +75,10 @@ class _Sentences:
         edges = zip(self.bounds, self.bounds[1:])
         return np.array([first + of_sentences[first:end].argmax() for first, end in edges], int)
 
-    def words_of(self, sentences: np.ndarray) -> list[np.ndarray]:
+    def words_of(self, sentences: np.ndarray) -> list[list[bytes]]:
         """The words of each of these sentences."""
-        ends = np.append(self.starts[1:], len(self.words))
-        return [self.words[self.starts[number] : ends[number]] for number in sentences]
+        edges = zip(self.starts[sentences], np.append(self.starts[1:], len(self.words))[sentences])
+        return [[self.vocabulary[word] for word in self.words[first:end]] for first, end in edges]
 
 
 def _split(texts: list[bytes], numbers: dict[bytes, int]) -> tuple[np.ndarray, ...]:
@@ -187,68 +192,95 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> Tox
     if not toxic.any():
         return ToxicityModel(Landmarks([]), Linear(np.zeros(0), -1.0), Linear(np.zeros(3), -10.0))
     sentences = _Sentences.of(texts)
-    landmarks, telling = _choose_landmarks(sentences, toxic, landmark_count)
-    whitening, clean = landmarks.whitening(), np.zeros(0, int)
-    margins = sentences.combine(telling, np.maximum)
+    landmarks, guess = _choose_landmarks(sentences, toxic, landmark_count)
+    whitening, in_toxic = landmarks.whitening(), np.repeat(toxic, np.diff(sentences.bounds))
+
+    def features(examples: list[list[bytes]]) -> np.ndarray:
+        return _summed_kernel(examples, landmarks) @ whitening
+
+    margins, others = sentences.combine(guess, np.maximum), np.flatnonzero(~in_toxic)
+    clean = features(sentences.words_of(_thinned(others)))
     for _ in range(_TURNS):
-        strongest = sentences.strongest(margins)
-        clean = np.union1d(clean, strongest[~toxic])
-        examples = sentences.words_of(np.append(clean, strongest[toxic]))
-        features = _summed_kernel(examples, sentences.vocabulary, landmarks) @ whitening
-        is_toxic = np.arange(len(examples)) >= len(clean)
-        fitted = Linear.fit(features, is_toxic, squared_hinge, _PENALTY)
+        hardest = others[np.argsort(-margins[others], kind="stable")[:_SENTENCES_PER_KIND]]
+        clean = np.vstack([clean, features(sentences.words_of(hardest))])
+        blamed = np.union1d(np.flatnonzero(in_toxic & (margins > 0)), sentences.strongest(margins)[toxic])
+        examples = sentences.words_of(_thinned(blamed))
+        rows = np.vstack([clean, features(examples + [list(map(_misspelt, own)) for own in examples])])
+        fitted = Linear.fit(rows, np.arange(len(rows)) >= len(clean), squared_hinge, _PENALTY)
         machine = Linear(whitening @ fitted.weights, fitted.intercept)
         of_words = landmarks.project(sentences.vocabulary, machine.weights)
         margins = sentences.combine(of_words) + machine.intercept
     return ToxicityModel(landmarks, machine, Linear.fit(_evidence(sentences, margins), toxic))
 
 
-def _summed_kernel(
-    examples: list[np.ndarray], vocabulary: list[bytes], landmarks: Landmarks
-) -> np.ndarray:
+def _thinned(sentences: np.ndarray) -> np.ndarray:
+    return sentences[:: len(sentences) // _SENTENCES_PER_KIND + 1]
+
+
+def _misspelt(word: bytes) -> bytes:
+    """The word with one letter put in, the same each time. Short words would become others."""
+    if len(word) < 4:
+        return word
+    place, letter = divmod(zlib.crc32(word), len(string.ascii_lowercase))
+    place %= len(word) + 1
+    return word[:place] + string.ascii_lowercase[letter].encode() + word[place:]
+
+
+def _summed_kernel(sentences: list[list[bytes]], landmarks: Landmarks) -> np.ndarray:
     """Each sentence's kernel values with the landmarks."""
-    rows = []
-    for first in range(0, len(examples), 256):
-        batch = examples[first : first + 256]
-        distinct, which = np.unique(np.concatenate(batch), return_inverse=True)
-        values = landmarks.kernel([vocabulary[word] for word in distinct])
-        rows += [values[own].sum(axis=0) for own in np.split(which, bounds_of(list(map(len, batch)))[1:-1])]
-    return np.array(rows)
+
+    def of_batch(batch: list[list[bytes]]) -> np.ndarray:
+        values = landmarks.kernel([word for sentence in batch for word in sentence])
+        return np.add.reduceat(values, bounds_of(np.array(list(map(len, batch))))[:-1])
+
+    batches = (of_batch(sentences[at : at + 64]) for at in range(0, len(sentences), 64))
+    return np.vstack([landmarks.kernel([]), *batches])
+
+
+def _holdings(sentences: _Sentences, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a text and a term in it, where ``terms`` has one for every word."""
+    edges = bounds_of(sentences.lengths)
+    held = [np.sort(terms[sentences.words[first:end]]) for first, end in zip(edges, edges[1:])]
+    held = [own[run_starts(own)] for own in held]
+    return np.repeat(np.arange(len(held)), list(map(len, held))), np.concatenate(held)
+
+
+def _purity(sentences: _Sentences, toxic: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """For each word, from 0 to 1: how surely its term is found in toxic texts only."""
+    texts, held = _holdings(sentences, terms)
+    in_toxic, in_clean = (np.bincount(held, side[texts]) for side in (toxic, ~toxic))
+    odds = toxic.sum() / max((~toxic).sum(), 1)
+    return (in_toxic / (in_toxic + 3 * odds * in_clean + 1))[terms] ** 4
 
 
 def _choose_landmarks(
     sentences: _Sentences, toxic: np.ndarray, count: int
 ) -> tuple[Landmarks, np.ndarray]:
-    """Landmarks, and a first guess of how toxic each word of the vocabulary is.
+    """Landmarks, and a first guess of each word's margin.
 
-    Three in five are words that mark toxic texts. A text counts less for each landmark that it
-    has already, or a group of near copies would supply them all. The others are the words of
-    clean texts most like those, which let the machine draw the line between them.
+    Three in five are words that mark toxic texts, by themselves or by their stem. A text counts
+    less for each landmark that it has already, or a group of near copies would supply them all.
+    The others are the words of clean texts most like those, which let the machine draw the line.
     """
-    size, edges = len(sentences.vocabulary), bounds_of(sentences.lengths)
-    held = [np.unique(sentences.words[first:end]) for first, end in zip(edges, edges[1:])]
-    counts = np.array(list(map(len, held)))
-    words, texts = np.concatenate(held), np.repeat(np.arange(len(held)), counts)
-    in_clean = np.bincount(words[~toxic[texts]], minlength=size)
-    words, texts = words[toxic[texts]], texts[toxic[texts]]
-    in_toxic = np.bincount(words, minlength=size)
-    odds = toxic.sum() / max((~toxic).sum(), 1)
-    purity = (in_toxic / (in_toxic + 3 * odds * in_clean + 1)) ** 4
-
-    firsts, weight, mass, marking = bounds_of(counts * toxic), toxic * 1.0, in_toxic * 1.0, []
-    for _ in range(min(count * 3 // 5, np.count_nonzero(in_toxic))):
-        gain = mass * purity
-        gain[marking] = -1
-        marking.append(gain.argmax())
-        holders = texts[words == marking[-1]]
-        lost = np.repeat(weight[holders] / 3, counts[holders])
-        np.subtract.at(mass, words[ranges(firsts[holders], counts[holders])], lost)
-        weight[holders] *= 2 / 3
-
-    marks = [sentences.vocabulary[word] for word in marking]
-    likeness = Landmarks(marks).project(sentences.vocabulary, purity[marking])
-    confusing = likeness * np.log1p(in_clean)
+    vocabulary, stems = sentences.vocabulary, {}
+    stem_of = np.array([stems.setdefault(word[:_STEM_BYTES], len(stems)) for word in vocabulary])
+    itself = np.arange(len(vocabulary))
+    purity = np.maximum(_purity(sentences, toxic, itself), _purity(sentences, toxic, stem_of))
+
+    texts, words = _holdings(sentences, itself)
+    telling = toxic[texts] & (purity[words] >= purity.max() / 3)
+    texts, words, weights, marking = texts[telling], words[telling], toxic * 1.0, []
+    while len(words) and len(marking) < count * 3 // 5:
+        marking.append(np.bincount(words, weights[texts] * purity[words]).argmax())
+        taken = words == marking[-1]
+        weights[texts[taken]] *= 2 / 3
+        texts, words = texts[~taken], words[~taken]
+
+    marks = [vocabulary[word] for word in marking]
+    in_clean = np.bincount(sentences.words, np.repeat(~toxic, sentences.lengths), len(vocabulary))
+    confusing = Landmarks(marks).project(vocabulary, purity[marking]) * np.log1p(in_clean)
     confusing[marking] = 0
-    others = np.argsort(-confusing, kind="stable")[: min(count - len(marks), np.count_nonzero(confusing))]
-    landmarks = Landmarks(marks + [sentences.vocabulary[word] for word in others])
-    return landmarks, likeness * (purity + 0.01)
+    others = np.argsort(-confusing, kind="stable")[: count - len(marks)]
+    guess = np.minimum(confusing, 1) / 4 - 1
+    guess[marking] = purity[marking] - 0.5
+    return Landmarks(marks + [vocabulary[word] for word in others if confusing[word]]), guess

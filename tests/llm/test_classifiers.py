@@ -102,7 +102,7 @@ def test_the_kernel_equals_its_definition():
 
     words = [b"banana", b"bananna", b"nab", b"a", b"", "bänä".encode()]
     profiles = list(map(profile, words))
-    expected = [[sum(a[key] * b[key] for key in a) ** 3 for b in profiles] for a in profiles]
+    expected = [[sum(a[key] * b[key] for key in a) ** 4 for b in profiles] for a in profiles]
     landmarks = Landmarks(words)
     features = landmarks.project(words, landmarks.whitening())
     assert np.allclose(landmarks.kernel(words), expected) and np.allclose(features @ features.T, expected)
