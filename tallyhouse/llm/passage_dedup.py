@@ -5,6 +5,8 @@
    share makes a million candidates and not all their pairs.
 3. Hits that lie close together in both documents are joined into a pair of intervals.
 4. Only the text of those intervals is fetched, and compared window by window.
+5. A signature's earliest holder may share it by chance. So the windows that it lacks are also
+   compared with each other, by a hash of the whole window, and no exact repeat is lost.
 """
 
 from collections.abc import Iterator
@@ -35,7 +37,7 @@ class PassageRule:
     """What counts as a repeated passage, and how hard to look for one.
 
     A window of ``words`` words repeats one of another document if their sets of shingles reach
-    ``similarity``, and its own first and last shingle are among those shared.
+    ``similarity``, and it begins and ends with a shingle of that document.
 
     Windows are compared if they agree in all ``hashes`` of any of the ``bands``. That is certain
     for equal windows. At similarity s it has the chance 1 - (1 - s^hashes)^bands, which by default
@@ -65,17 +67,18 @@ def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     found in another document, be it earlier or later), ``removed_spans``, ``n_removed`` (in words)
     and ``source_ids`` (the earlier documents). Spans count words from 0, end exclusive.
 
-    Every cut is verified. A window is compared with the earliest holder of each of its signatures,
-    so it is missed if in all bands that is a document that shares the minima by chance.
+    Every cut is verified, and every exact repeat is cut. A near repeat is found if it is near
+    the earliest holder of one of its signatures.
 
     Repeats within one document, or between rows of one id, stay. Rows with a null id, and null or
     short texts, pass unchanged. Rows equal in id and text get the same result.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", doc_key(), "text")
     with scratch_tables(docs.sparkSession) as save:
-        intervals = save(_interval_pairs(_hits(save(_signatures(texts, rule)), save), rule))
-        excerpts = save(_excerpts(intervals, texts, save))
-        spans = materialize(_per_document(save(_verified(intervals, excerpts, rule))))
+        pairs = save(_interval_pairs(_hits(save(_signatures(texts, rule)), save), rule))
+        compared = save(_compared(pairs, save(_excerpts(pairs, texts, save)), rule))
+        spans = _verified_spans(compared).union(_other_exact_spans(compared, rule, save))
+        spans = materialize(_per_document(spans))
     return _cut(docs, spans)
 
 
@@ -99,7 +102,7 @@ def _signatures(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _hits(signatures: DataFrame, save: Save) -> DataFrame:
-    """``(doc_id, start, source_id, source_start)``: a signature, and its earliest occurrence."""
+    """Swap each signature that documents share for its first ``source_id`` and ``source_start``."""
     earliest = signatures.groupBy("signature").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("start", "doc_id").alias("source_start"),
@@ -107,14 +110,14 @@ def _hits(signatures: DataFrame, save: Save) -> DataFrame:
     )
     shared = save(earliest.where("source_id < last_id").drop("last_id"))
     hot = hot_keys(signatures, ["signature"])
-    hits = salted_join(signatures, shared, ["signature"], ["doc_id"], "inner", hot)
-    return hits.where("doc_id > source_id").drop("signature")
+    return salted_join(signatures, shared, ["signature"], ["doc_id"], "inner", hot).drop("signature")
 
 
 def _interval_pairs(hits: DataFrame, rule: PassageRule) -> DataFrame:
     """Chain hits into ``own`` and ``source`` intervals, wide enough for all their windows.
 
     Intervals end at multiples of the passage length, so many copies ask a source for the same one.
+    The windows that were hit begin from word ``first`` to before word ``end``.
     """
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("start", "source_start")
 
@@ -127,14 +130,17 @@ def _interval_pairs(hits: DataFrame, rule: PassageRule) -> DataFrame:
         return F.struct(F.col(doc_id).alias("doc_id"), first.alias("start"), end.alias("end"))
 
     return (
-        hits.withColumn("opens", jumps("start") | jumps("source_start"))
+        hits.where("doc_id != source_id OR start != source_start")
+        .withColumn("opens", jumps("start") | jumps("source_start"))
         .withColumn("chain", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "source_id", "chain", F.floor(F.col("start") / (_PIECE * rule.words)))
         .agg(
             interval("doc_id", "start").alias("own"),
             interval("source_id", "source_start").alias("source"),
+            F.min("start").alias("first"),
+            (F.max("start") + rule.width).alias("end"),
         )
-        .select("own", "source")
+        .select("own", "source", "first", "end")
     )
 
 
@@ -153,36 +159,43 @@ def _excerpts(pairs: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
     return found.select(F.inline(F.arrays_zip("interval", "excerpt")), "doc")
 
 
-def repeated_windows(
-    own: np.ndarray, source: np.ndarray, width: int, threshold: Jaccard
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows of ``own`` shingles begin that repeat one of ``source``, and where that does.
-
-    Windows with the same shingles have the same sum. Any other window is aligned with the source
-    by its first shingle, and counts the distinct shingles that then fall inside the source's.
-    """
-    if min(len(own), len(source)) < width:
-        return np.zeros(0, int), np.zeros(0, int)
-    sums = (np.cumsum(np.append(np.uint64(0), shingles)) for shingles in (own, source))
-    found = _positions(*(running[width:] - running[:-width] for running in sums))
-    if (found < 0).any() and threshold.reached(np.isin(own, source).sum(), 2 * width):
-        places = sliding_window_view(_positions(own, source), width)
-        open_ = np.flatnonzero((found < 0) & (places[:, 0] >= 0) & (places[:, -1] >= 0))
-        aligned = np.minimum(places[open_, 0], len(source) - width)
-        offsets = np.sort(places[open_] - aligned[:, None], axis=1)
-        counted = (offsets >= 0) & (offsets < width) & (np.diff(offsets, prepend=-1) != 0)
-        similar = threshold.reached(counted.sum(axis=1), 2 * width)
-        found[open_[similar]] = aligned[similar]
-    return np.flatnonzero(found >= 0), found[found >= 0]
+def _window_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """The sum of each window's shingles, which is equal for windows with the same shingles."""
+    running = np.cumsum(np.append(np.uint64(0), shingles))
+    return (running[width:] - running[:-width]).view(np.int64)
 
 
 def _positions(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Where each value first is ``among`` others, or -1."""
+    if not len(among):
+        return np.full(len(values), -1)
     order = np.argsort(among, kind="stable")
     nearest = order[np.searchsorted(among[order], values).clip(max=len(among) - 1)]
     return np.where(among[nearest] == values, nearest, -1)
 
 
+def _near_windows(
+    own: np.ndarray, source: np.ndarray, starts: np.ndarray, width: int, threshold: Jaccard
+) -> np.ndarray:
+    """For the windows of ``own`` shingles at ``starts``, where a similar one of ``source`` begins.
+
+    A window is aligned with the source by its first shingle, and counts the distinct shingles
+    that then fall inside the source's window. Gives -1 where they are too few.
+    """
+    none = np.full(len(starts), -1)
+    if not len(starts) or len(source) < width:
+        return none
+    positions = _positions(own, source)
+    if not threshold.reached(np.count_nonzero(positions >= 0), 2 * width):
+        return none
+    places = sliding_window_view(positions, width)[starts]
+    aligned = np.minimum(places[:, 0], len(source) - width)
+    offsets = np.sort(places - aligned[:, None], axis=1)
+    counted = (offsets >= 0) & (offsets < width) & (np.diff(offsets, prepend=-1) != 0)
+    similar = (places[:, -1] >= 0) & threshold.reached(counted.sum(axis=1), 2 * width)
+    return np.where(similar, aligned, none)
+
+
 def _window_spans(starts: np.ndarray, words: int) -> list[Span]:
     """The union of the windows that begin at ``starts``."""
     if not len(starts):
@@ -192,9 +205,9 @@ def _window_spans(starts: np.ndarray, words: int) -> list[Span]:
     return list(zip(starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + words))
 
 
-def _verified(pairs: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``(doc, start, end, source_id)`` for both sides of a repeat; no source for the earlier."""
-    threshold = Jaccard.at_least(rule.similarity)
+def _compared(pairs: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add ``found``: the similar spans of both intervals, and the hit windows without an equal."""
+    threshold, width = Jaccard.at_least(rule.similarity), rule.width
 
     def shingles(batch: pa.Array) -> list[np.ndarray]:
         words = Words.of(utf8(batch))
@@ -202,10 +215,33 @@ def _verified(pairs: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataF
         sizes = np.where(words.counts >= rule.words, np.diff(bounds), 0)
         return [hashes[first : first + size] for first, size in zip(bounds, sizes)]
 
-    def compare(own: pa.Array, sources: pa.Array) -> Iterator[tuple]:
-        for pair in zip(shingles(own), shingles(sources)):
-            starts = repeated_windows(*pair, rule.width, threshold)
-            yield tuple(_window_spans(side, rule.words) for side in starts)
+    def compare(owns: pa.Array, sources: pa.Array, *hit: pa.Array) -> Iterator[tuple]:
+        for own, source, first, end in zip(shingles(owns), shingles(sources), *map(np.array, hit)):
+            hashes = _window_hashes(own, width)
+            found = _positions(hashes, _window_hashes(source, width))
+            unequal = np.flatnonzero(found < 0)
+            found[unequal] = _near_windows(own, source, unequal, width, threshold)
+            starts = np.flatnonzero(found >= 0)
+            spans = (_window_spans(side, rule.words) for side in (starts, found[starts]))
+            unequal = unequal[(first <= unequal) & (unequal < end)]
+            yield *spans, unequal, hashes[unequal]
+
+    returns = f"own {_SPANS}, source {_SPANS}, start array<long>, signature array<long>"
+    found = text_function(compare, returns)(
+        "own_text",
+        F.when(F.col("source.doc_id") < F.col("own.doc_id"), F.col("source_text")),
+        *(F.col(bound) - F.col("own.start") for bound in ("first", "end")),
+    )
+    sources = excerpts.toDF("source", "source_text", "source_doc")
+    return (
+        salted_join(pairs, sources, ["source"], ["own"], "inner")
+        .join(excerpts.toDF("own", "own_text", "own_doc"), "own")
+        .select("own", "own_doc", "source", "source_doc", found.alias("found"))
+    )
+
+
+def _verified_spans(compared: DataFrame) -> DataFrame:
+    """``(doc, start, end, source_id)`` for both sides of a repeat; no source for the earlier."""
 
     def placed(side: str, source_id: Column) -> Column:
         def place(span: Column) -> Column:
@@ -214,12 +250,18 @@ def _verified(pairs: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataF
 
         return F.transform(f"found.{side}", place)
 
-    sources = excerpts.toDF("source", "source_text", "source_doc")
-    both = salted_join(pairs, sources, ["source"], ["own"], "inner")
-    both = both.join(excerpts.toDF("own", "own_text", "own_doc"), "own")
-    found = text_function(compare, f"own {_SPANS}, source {_SPANS}")("own_text", "source_text")
-    sides = F.concat(placed("own", F.col("source.doc_id")), placed("source", F.lit(None)))
-    return both.withColumn("found", found).select(F.inline(sides))
+    sides = placed("own", F.col("source.doc_id")), placed("source", F.lit(None))
+    return compared.select(F.inline(F.concat(*sides)))
+
+
+def _other_exact_spans(compared: DataFrame, rule: PassageRule, save: Save) -> DataFrame:
+    """The same for windows that are equal to each other but to none of their source."""
+    unequal = compared.select("own_doc", F.col("own.start").alias("offset"), "found.*")
+    unequal = unequal.select("own_doc", "offset", F.inline(F.arrays_zip("start", "signature")))
+    start = (F.col("offset") + F.col("start")).alias("start")
+    windows = save(unequal.select("own_doc", "own_doc.doc_id", start, "signature").distinct())
+    source_id = F.nullif("source_id", "doc_id")
+    return _hits(windows, save).select("own_doc", "start", F.col("start") + rule.words, source_id)
 
 
 def _per_document(spans: DataFrame) -> DataFrame:

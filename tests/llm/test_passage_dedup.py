@@ -28,12 +28,14 @@ def brute_force(rows, least):
         shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         windows = [frozenset(shingles[i : i + 46]) for i in range(len(words) - 49)]
         for start, own in enumerate(windows):
-            others = (o for o in earlier.get(shingles[start], ()) if shingles[start + 45] in o)
+            holders = earlier.get(shingles[start], ())
+            others = (other for other, whole in holders if shingles[start + 45] in whole)
             if any(len(own & other) >= least * len(own | other) for other in others):
                 repeated.update((doc_id, word) for word in range(start, start + 50))
+        whole = frozenset(shingles)
         for own in windows:
             for shingle in own:
-                earlier.setdefault(shingle, set()).add(own)
+                earlier.setdefault(shingle, []).append((own, whole))
     return repeated
 
 
