@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.hashing import row_hash
 from tallyhouse.operators.constraints import REPEATED, contested_cells, settle_contests
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small, with_ordinal
-from tallyhouse.operators.keyed import salted, unseen
+from tallyhouse.operators.keyed import cell_count, salted, unseen
 from tallyhouse.session import cached, materialize
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import Table
@@ -68,10 +68,10 @@ class Admission:
         key, order = self.key, [*self.order, _TIE_BREAK]
         footprint = Footprint(arrivals, key)
         # The contests of a small batch always fit a broadcast, so its keys need no salt.
-        large = not footprint.few_keys
+        large, cells = not footprint.few_keys, cell_count(arrivals)
 
         def in_cells(rows: DataFrame) -> DataFrame:
-            return salted(rows.withColumn(_TIE_BREAK, row_hash(rows.columns)), order, hot=large)
+            return salted(rows.withColumn(_TIE_BREAK, row_hash(rows.columns)), order, large, cells)
 
         # Rows that are read again may contend: a copy changes no winner, and the key of a row
         # that was judged before is taken.

@@ -7,22 +7,24 @@ from tallyhouse.functions.checks import any_of, first_reason
 from tallyhouse.functions.payloads import ill_typed, utf8_text
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.schemas import INT, MESSAGE, VOTE_EVENT
-from tallyhouse.sources.tables import ParquetTable
+from tallyhouse.sources.message_log import not_yet_in
+from tallyhouse.sources.tables import ParquetTable, new_load_name
 
 _INTEGER_FIELDS = [column.name for column in VOTE_EVENT if column.dataType == INT]
 
 
-def archive_events(messages: DataFrame, archive: ParquetTable, load: str) -> None:
-    """Store every message as a typed event. Partition ``archive`` by ``vote_date``.
+def archive_events(messages: DataFrame, archive: ParquetTable) -> None:
+    """Store every new message as a typed event. Partition ``archive`` by ``vote_date``.
 
     Nothing is shuffled: a task's messages are close in time, so it writes only a few dates.
     """
-    events = decode_votes(messages).drop("msg_value")
-    archive.append(events.withColumn("vote_date", F.col("voting_time").cast("date")), load)
+    events = decode_votes(not_yet_in(archive, messages)).drop("msg_value")
+    dated = events.withColumn("vote_date", F.col("voting_time").cast("date"))
+    archive.append(dated, new_load_name())
 
 
-def quarantine_faulty(messages: DataFrame, screened: ParquetTable, load: str) -> None:
-    """Store every message with its bytes unchanged, and the ``reason`` if it is faulty.
+def quarantine_faulty(messages: DataFrame, screened: ParquetTable) -> None:
+    """Store every new message with its bytes unchanged, and the ``reason`` if it is faulty.
 
     Partition ``screened`` by ``quarantined``, and one pass parts the faulty from the clean.
     """
@@ -38,6 +40,7 @@ def quarantine_faulty(messages: DataFrame, screened: ParquetTable, load: str) ->
         bad_time=F.col("voting_time").isNull(),
         key_mismatch=~F.col("msg_key").eqNullSafe(F.col("voter_id")),
     )
-    events = decode_votes(messages, "voter_id", "candidate_id", "voting_time", *_INTEGER_FIELDS)
+    new = not_yet_in(screened, messages)
+    events = decode_votes(new, "voter_id", "candidate_id", "voting_time", *_INTEGER_FIELDS)
     checked = events.select(*MESSAGE.names, size.alias("value_bytes"), reason.alias("reason"))
-    screened.append(checked.withColumn("quarantined", F.col("reason").isNotNull()), load)
+    screened.append(checked.withColumn("quarantined", F.col("reason").isNotNull()), new_load_name())

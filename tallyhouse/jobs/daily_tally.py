@@ -1,6 +1,7 @@
 """A stored tally per voting day and candidate, kept up by one load per day of arrival."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.schemas import LONG, TEXT, record
 from tallyhouse.session import materialize
+from tallyhouse.sources.message_log import within_offsets
 from tallyhouse.sources.tables import Table
 
 DAILY_TALLY = record(
@@ -22,23 +24,50 @@ def _arrival_day() -> Column:
     return F.col("msg_time").cast("date")
 
 
-def arrival_days(messages: DataFrame) -> list[date]:
-    """The calendar days on which messages arrived, ascending."""
-    return sorted(day for (day,) in messages.select(_arrival_day()).distinct().collect())
+@dataclass(frozen=True)
+class ArrivalDay:
+    """How many messages a calendar day has so far, and their range of offsets in each partition."""
 
+    day: date
+    messages: int
+    offsets: Sequence[tuple[int, int, int]]
 
-def load_days(messages: DataFrame, summary: Table, days: Sequence[date]) -> list[date]:
-    """Add the messages that arrived on ``days``, which must be over, to a ``DAILY_TALLY`` table.
+    @property
+    def load(self) -> str:
+        """The name of its load, which is a new one when the day has grown."""
+        return f"{self.day}-{self.messages}"
 
-    Late messages correct the earlier days they were cast on. Each day is one load, whose totals
-    and record are written together, so a day that is done is skipped. Catching up on many days
-    still reads the messages once. Returns the days that were new.
+
+def arrival_days(messages: DataFrame) -> list[ArrivalDay]:
+    """The days on which messages arrived, ascending. No payload is read."""
+    offsets = F.struct("msg_partition", F.min("msg_offset"), F.max("msg_offset"))
+    days = (
+        messages.groupBy(_arrival_day().alias("day"), "msg_partition")
+        .agg(F.count("*").alias("messages"), offsets.alias("offsets"))
+        .groupBy("day")
+        .agg(F.sum("messages"), F.collect_list("offsets"))
+    )
+    return [ArrivalDay(*day) for day in sorted(days.collect())]
+
+
+def load_days(
+    messages: DataFrame, increments: Table, summary: Table, days: Sequence[ArrivalDay]
+) -> list[date]:
+    """Merge the messages of ``days`` into ``summary``. Both tables are ``DAILY_TALLY`` tables.
+
+    Late messages correct the earlier days they were cast on. ``increments`` keeps what each day
+    of arrival has added, so a day that was still open is counted anew when it has grown. Other
+    days that are done are skipped, also if their messages have begun to expire. Catching up on
+    many days still reads the messages once. Returns the days that were loaded.
     """
-    pending = sorted(day for day in set(days) if not summary.has_load(day.isoformat()))
+    counted = dict(increments.read().groupBy("last_load_date").sum("messages").collect())
+    pending = [
+        day for day in days if day.messages >= counted.get(day.day, 0) and not summary.has_load(day.load)
+    ]
     if not pending:
         return []
-    arrived = messages.where(_arrival_day().isin(pending))
-    increments = materialize(
+    arrived = messages.where(within_offsets(span for day in pending for span in day.offsets))
+    fresh = materialize(
         decode_votes(arrived, "candidate_id", "voting_time", "vote")
         .groupBy(
             F.col("voting_time").cast("date").alias("vote_date"),
@@ -48,15 +77,15 @@ def load_days(messages: DataFrame, summary: Table, days: Sequence[date]) -> list
         .agg(F.count("*").alias("messages"), sum_or_zero("vote").alias("votes"))
     )
     for day in pending:
-        merged = (
-            summary.read()
-            .unionByName(increments.where(F.col("last_load_date") == day))
-            .groupBy("vote_date", "candidate_id")
-            .agg(
-                F.sum("messages").alias("messages"),
-                F.sum("votes").alias("votes"),
-                F.max("last_load_date").alias("last_load_date"),
-            )
-        )
-        summary.replace(merged, day.isoformat())
-    return pending
+        own = F.col("last_load_date") == day.day
+        increments.replace(increments.read().where(~own).unionByName(fresh.where(own)), day.load)
+        summary.replace(_summed(increments.read()), day.load)
+    return [day.day for day in pending]
+
+
+def _summed(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("vote_date", "candidate_id").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("votes").alias("votes"),
+        F.max("last_load_date").alias("last_load_date"),
+    )

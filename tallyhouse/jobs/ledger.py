@@ -21,12 +21,12 @@ def check_ballots(ballots: DataFrame) -> DataFrame:
     return ballots.select(*BALLOT.names, first_reason(too_long=too_long(LEDGER)).alias("reason"))
 
 
-def sort_ballots(ballots: DataFrame, verdicts: ParquetTable, load: str) -> None:
+def sort_ballots(ballots: DataFrame, verdicts: ParquetTable) -> None:
     """Apply the one-vote rule within one delivery, without consulting the ledger.
 
     A voter's first ballot to arrive is 'accepted', whatever its ``voting_time``; later ones are
-    'repeat' and name it in ``winning_seq``. No two ballots may share a ``seq``. Partition
-    ``verdicts`` by ``accepted``.
+    'repeat' and name it in ``winning_seq``. No two ballots may share a ``seq``. The content of
+    ``verdicts`` is replaced; partition it by ``accepted``.
     """
     reason = F.col("reason")
     verdict = F.when(reason.isNull(), "accepted").when(reason == REPEATED, "repeat")
@@ -36,7 +36,7 @@ def sort_ballots(ballots: DataFrame, verdicts: ParquetTable, load: str) -> None:
         F.col("winner").alias("winning_seq"),
         reason.isNull().alias("accepted"),
     )
-    verdicts.append(judged, load)
+    verdicts.replace(judged)
 
 
 def merge_ballots(ballots: DataFrame, ledger: Table, journal: Journal, load: str) -> None:

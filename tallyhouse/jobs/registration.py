@@ -20,7 +20,7 @@ def seed_candidates(
 ) -> None:
     """Create the store's tables, and load candidates if their table is empty.
 
-    The attempts at fetching them are taken in order. The first ``attempt`` to yield anyone fixes
+    Each ``attempt`` at fetching them is a load of its own, in order. The first to yield anyone fixes
     the field: a table that is partly filled is never topped up. Responses up to that attempt
     that yield nobody are kept in ``journal`` with their reason.
     """
@@ -28,13 +28,11 @@ def seed_candidates(
     order = ["slot", "seq"]
     admission = Admission(store.candidates, journal, "candidate_id", order, ALREADY_REGISTERED)
     admission.resume()
-    if not store.candidates.read().isEmpty():
-        return
-    fetched, attempt = to_candidates(responses, parties), F.col("attempt")
-    fruitful = F.min(F.when(F.isnull("reason"), attempt))
-    last = fetched.agg(F.coalesce(fruitful, F.max(attempt))).first()[0]
-    if last is not None:
-        admission.admit(fetched.where(attempt <= last), new_load_name())
+    fetched = to_candidates(responses, parties)
+    for (attempt,) in sorted(responses.select("attempt").dropna().distinct().collect()):
+        if not store.candidates.read().isEmpty():
+            return
+        admission.admit(fetched.where(F.col("attempt") == attempt), new_load_name())
 
 
 def roll_admission(roll: Table, topic: Topic, journal: Journal, order: Sequence[str]) -> Admission:
@@ -66,12 +64,12 @@ def explain_refusals(responses: DataFrame, voters: DataFrame) -> DataFrame:
     )
 
 
-def scan_profile_lines(lines: DataFrame, responses: ParquetTable, load: str) -> None:
-    """Store landed lines as typed, nested responses. Blank lines are skipped.
+def scan_profile_lines(lines: DataFrame, responses: ParquetTable) -> None:
+    """Replace ``responses`` by the landed lines, typed and nested. Blank lines are skipped.
 
     A corrupt line keeps its raw text. Partition ``responses`` by ``corrupt``, and one pass
     sets those lines aside in a folder of their own.
     """
     parsed = parse_responses(lines.where(F.trim("line_text") != ""))
     raw_text = F.when(F.col("corrupt"), F.col("line_text"))
-    responses.append(parsed.withColumn("line_text", raw_text), load)
+    responses.replace(parsed.withColumn("line_text", raw_text))

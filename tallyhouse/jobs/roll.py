@@ -1,6 +1,7 @@
 """Keep the voter roll and the voters topic in step."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +14,23 @@ from tallyhouse.operators.running import arrival_chunk, with_earlier_totals, wit
 from tallyhouse.schemas import ARRIVAL, ROLL, VOTER, VOTER_DETAILS
 from tallyhouse.session import cached, materialize
 from tallyhouse.sources.message_log import append_unseen
-from tallyhouse.sources.tables import ParquetTable, Table
+from tallyhouse.sources.tables import ParquetTable, Table, new_load_name
 from tallyhouse.sources.topics import Topic
 
 
-def publish_roll(voters: DataFrame, topic: Topic, load: str) -> None:
-    """Publish every voter, to fill a new or deleted voters topic."""
-    topic.publish(encode_voters(voters), load)
+def publish_roll(voters: DataFrame, topic: Topic) -> None:
+    """Publish every voter who has no message yet, to fill a new or deleted voters topic."""
+    published = topic.read().select(F.col("msg_key").alias("voter_id")).distinct()
+    topic.publish(encode_voters(voters.join(published, "voter_id", "left_anti")), new_load_name())
 
 
-def upsert_roll(messages: DataFrame, roll: Table, rejects: ParquetTable, load: str) -> None:
+def upsert_roll(
+    messages: DataFrame, roll: Table, rejects: ParquetTable, original: DataFrame | None = None
+) -> None:
     """Merge the voters topic into the roll: a voter's last valid message sets the whole row.
 
     Nobody is removed. A roll that declares an ``outcome`` column also learns whether each voter
-    was 'inserted', 'updated' or 'unchanged'.
+    is 'inserted', 'updated' or 'unchanged', against the ``original`` roll or else its last state.
     """
     reason = first_reason(
         unreadable=~F.col("readable"), no_id=F.col("voter_id").isNull(), too_long=too_long(ROLL)
@@ -34,19 +38,22 @@ def upsert_roll(messages: DataFrame, roll: Table, rejects: ParquetTable, load: s
     checked = decode(messages, VOTER).select(*ARRIVAL, *VOTER.names, reason.alias("reason"))
     roll.create()
     with cached(checked):
-        append_unseen(rejects, checked.where(F.col("reason").isNotNull()), load)
-        roll.replace(_apply_latest(roll.read(), checked.where(F.col("reason").isNull())), load)
+        append_unseen(rejects, checked.where(F.col("reason").isNotNull()), new_load_name())
+        roll.replace(_apply_latest(roll.read(), checked.where(F.isnull("reason")), original))
 
 
-def _apply_latest(voters: DataFrame, updates: DataFrame) -> DataFrame:
-    details, old, new = F.struct(*VOTER_DETAILS), F.col("old"), F.col("new")
+def _apply_latest(voters: DataFrame, updates: DataFrame, original: DataFrame | None) -> DataFrame:
+    details = F.struct(*VOTER_DETAILS)
     latest = updates.groupBy("voter_id").agg(F.max_by(details, F.struct(*ARRIVAL)).alias("new"))
-    outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    return (
-        voters.select("voter_id", details.alias("old"))
-        .join(latest, "voter_id", "full")
-        .select("voter_id", F.coalesce(new, old).alias("details"), outcome.alias("outcome"))
-        .select("voter_id", "details.*", "outcome")
+    states = [voters.select("voter_id", details.alias("stored")), latest]
+    if original is not None:
+        states.append(original.select("voter_id", details.alias("original")))
+    merged = reduce(lambda known, more: known.join(more, "voter_id", "full"), states)
+    old = F.col("stored" if original is None else "original")
+    now = F.coalesce("new", "stored", old)
+    outcome = F.when(old.isNull(), "inserted").when(now != old, "updated").otherwise("unchanged")
+    return merged.select("voter_id", now.alias("details"), outcome.alias("outcome")).select(
+        "voter_id", "details.*", "outcome"
     )
 
 

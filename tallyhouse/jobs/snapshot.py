@@ -16,9 +16,8 @@ class CopyMismatchError(RuntimeError):
 
 
 def _checksum(number: Column) -> Column:
-    """A sum that wraps at 2^63 instead of failing, as it would after a few billion rows."""
-    total = F.coalesce(F.sum(number.cast("decimal(18, 0)")), F.lit(0))
-    return (total % F.lit(str(2**63)).cast("decimal(19, 0)")).cast("long")
+    """An exact sum, which would overflow a long after some four billion rows."""
+    return F.coalesce(F.sum(number.cast("decimal(18, 0)")), F.lit(0))
 
 
 def _copy_table(source: Store, target: Store, spec: TableSpec) -> None:
@@ -41,16 +40,21 @@ def copy_store(spark: SparkSession, source: Store, target: Store) -> None:
     side_by_side(spark, *(partial(_copy_table, source, target, spec) for spec in SPECS))
 
 
-def control_totals(store: Store) -> DataFrame:
-    """Per table: its rows, its distinct ids, and a checksum of the ids that any SQL can repeat."""
+def control_totals(store: Store, checksum_type: str = "decimal(28, 0)") -> DataFrame:
+    """Per table: its rows, its distinct ids, and a checksum of the ids that any SQL can repeat.
+
+    Fails if a checksum doesn't fit ``checksum_type``.
+    """
 
     def totals(spec: TableSpec) -> DataFrame:
         rows = store.table(spec).read()
+        checksum = _checksum(md5_number(F.col(spec.key))).try_cast(checksum_type)
+        overflow = F.raise_error(F.lit(f"the checksum of {spec.name} is no {checksum_type}"))
         return rows.agg(
             F.lit(spec.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(spec.key).alias("distinct_ids"),
-            _checksum(md5_number(F.col(spec.key))).alias("id_checksum"),
+            F.coalesce(checksum, overflow).alias("id_checksum"),
         )
 
     return reduce(DataFrame.union, map(totals, SPECS))

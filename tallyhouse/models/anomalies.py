@@ -12,7 +12,8 @@ ASPECTS = ("turnout", "split", "timing")
 
 _HOURS_PER_PART_OF_DAY = 6
 
-# In fewer voters than this, chance hides how much cities really differ.
+# In fewer voters than this, chance hides how much cities really differ. Such cities are asked
+# only if there are no others.
 _TELLING_SIZE = 30
 
 
@@ -78,10 +79,10 @@ def _beyond_the_usual(chi_squares: DataFrame) -> DataFrame:
     That overdispersion (Williams, 1982) is taken as a median, which the anomalies don't move.
     """
     statistic, size = F.col("statistic"), F.col("size")
-    excess = F.when(size >= _TELLING_SIZE, (F.try_divide(statistic, "freedom") - 1) / size)
-    usual = chi_squares.groupBy("aspect").agg(
-        F.greatest(F.percentile_approx(excess, 0.5), F.lit(0.0)).alias("usual")
-    )
+    excess = (F.try_divide(statistic, "freedom") - 1) / size
+    telling = F.percentile_approx(F.when(size >= _TELLING_SIZE, excess), 0.5)
+    median = F.coalesce(telling, F.percentile_approx(excess, 0.5))
+    usual = chi_squares.groupBy("aspect").agg(F.greatest(median, F.lit(0.0)).alias("usual"))
     with_usual = chi_squares.join(F.broadcast(usual), "aspect")
     return with_usual.withColumn("statistic", statistic / (1 + F.col("usual") * size))
 

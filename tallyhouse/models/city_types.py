@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.electorate import CITY, count_ballots, placed
 from tallyhouse.session import materialize, side_by_side
 
-_MAX_ITERATIONS = 200
+# K-means always comes to rest, so it is given no limit that it could reach.
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def _assign(profiles: DataFrame, types: int, starts: int) -> DataFrame:
 
     def fit(seed: int) -> KMeansModel:
         # The block solver fails where there are fewer different profiles than types.
-        kmeans = KMeans(k=types, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0, solver="row")
+        kmeans = KMeans(k=types, seed=seed, maxIter=_UNLIMITED, tol=1e-12, solver="row")
         return kmeans.setPredictionCol("cluster_no").fit(points)
 
     fits = side_by_side(profiles.sparkSession, *(partial(fit, seed) for seed in range(starts)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.people import VOTING_AGE
 from tallyhouse.operators.electorate import with_traits, with_voted
+from tallyhouse.operators.footprint import broadcast_if_small
 from tallyhouse.session import materialize
 
 # A voter is held out if the hex MD5 of the id starts with one of these: 3 voters in 16.
@@ -24,7 +25,8 @@ HELD_OUT_DIGITS = ("0", "1", "2")
 # A state is hashed twice, alone and as a region of its country, so no one collision merges two.
 _TRAITS = ("age_band", "age_slope", "age_curve", "gender", "country", "state", "region")
 _OLDEST_CREDIBLE_AGE = 110
-_HASHED_FEATURES = 4096
+_FEWEST_FEATURES = 4096
+_FEATURES_PER_REGION = 64
 _EFFECT_SIZE = 0.5  # the spread of effects, in log odds, that the penalty expects
 _CERTAINTY_MARGIN = 1e-6
 
@@ -69,8 +71,9 @@ def fit_classifier(cells: DataFrame, label: str, path: str) -> PipelineModel:
         standardization=False,
         tol=1e-5,
     )
+    width = max(cells.select("region").distinct().count() * _FEATURES_PER_REGION, _FEWEST_FEATURES)
     stages = [
-        FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES),
+        FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=width),
         regression,
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
     ]
@@ -118,7 +121,7 @@ def evaluate_party_choice(
     votes: DataFrame, voters: DataFrame, candidates: DataFrame, model_path: str
 ) -> Evaluation:
     """Learn the party voted for. The baseline is the commonest training party of the state."""
-    parties = candidates.select("candidate_id", "party").dropna()
+    parties = broadcast_if_small(candidates.select("candidate_id", "party").dropna())
     examples = with_model_inputs(votes.join(parties, "candidate_id").join(voters, "voter_id"))
     cells = training_cells(examples, "party")
     scores = materialize(

@@ -21,7 +21,7 @@ from tallyhouse.functions.people import (
     comparable_phone,
     has_place,
 )
-from tallyhouse.operators.keyed import hot_keys, last_per_key, salted_join, with_key_totals
+from tallyhouse.operators.keyed import hot_keys, last_per_key, look_up, salted_join, with_key_totals
 from tallyhouse.session import materialize
 
 # Age is last: sharing only that makes nobody a suspect.
@@ -31,7 +31,8 @@ _IDENTIFYING = FIELDS[:-1]
 _AGE_ONLY = 1 << FIELDS.index("age")
 _PATTERNS = np.arange(1 << len(FIELDS))
 _AGREES = (_PATTERNS[:, None] >> np.arange(len(FIELDS))) & 1 == 1
-_ITERATIONS = 500
+_MOST_ITERATIONS = 1_000_000
+_TOLERANCE = 1e-9
 _LIKELIEST_AGREEMENT = 0.99
 
 
@@ -52,14 +53,16 @@ class LinkageModel:
         total = pairs.sum()
         by_chance = (pairs @ _AGREES + 0.1) / (total + 1)
         model = cls((expected_matches + 1) / (total + 2), np.full(len(FIELDS), 0.9), by_chance)
-        for _ in range(_ITERATIONS):
+        for _ in range(_MOST_ITERATIONS):
             same = pairs * model.probabilities()
             different = pairs - same
             if_different = (different @ _AGREES + 0.1) / (different.sum() + 1)
             if_same = np.minimum((same @ _AGREES + 0.9) / (same.sum() + 1), _LIKELIEST_AGREEMENT)
             prior = (same.sum() + 1) / (total + 2)
-            model = cls(prior, np.maximum(if_same, if_different), if_different)
-        return model
+            before, model = model, cls(prior, np.maximum(if_same, if_different), if_different)
+            if np.allclose(before.probabilities(), model.probabilities(), _TOLERANCE, 0):
+                return model
+        raise RuntimeError("the linkage model did not converge")
 
     def weights(self) -> np.ndarray:
         """Per pattern, its evidence for a match in bits. More agreement never weighs less."""
@@ -165,6 +168,7 @@ def link_registrants(registrants: DataFrame, voters: DataFrame) -> Linkage:
 
     ``equally_likely`` counts the voters who fit as well; the smallest id stands for them.
     A registrant who shares no identifying value with anyone has no voter and probability 0.
+    ``already_registered`` marks those whose own id is on the roll, who are no new duplicate.
     """
     people = materialize(_comparable(registrants, voters))
     keys = _pattern_keys(materialize(_suspects(people)))
@@ -181,13 +185,14 @@ def link_registrants(registrants: DataFrame, voters: DataFrame) -> Linkage:
     sought = keys.dropna(subset="seq").drop("voter_id")
     found = salted_join(sought, groups, ["pattern", "key"], ["seq"], "inner")
     weighed = found.withColumn("match_weight", per_pattern(model.weights()))
+    on_roll = voters.select(F.col("voter_id").alias("registrant_id"), F.lit(True).alias("on_roll"))
     matches = (
-        people.select("seq", "registrant_id")
-        .dropna(subset="seq")
+        look_up(people.select("seq", "registrant_id").dropna(subset="seq"), on_roll, "registrant_id")
         .join(last_per_key(weighed, ["seq"], ["match_weight", "pattern"]), "seq", "left")
         .select(
             "seq",
             "registrant_id",
+            F.isnotnull("on_roll").alias("already_registered"),
             "voter_id",
             F.coalesce("voters", F.lit(0)).alias("equally_likely"),
             *(_agrees(name).alias(f"same_{name}") for name in FIELDS),

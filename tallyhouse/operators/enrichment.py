@@ -56,10 +56,10 @@ def to_vote_events(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -
     """Widen ledger rows to full vote events. Unknown ids leave their fields null.
 
     ``votes`` are measured first, so that a few of them don't have the whole roll shuffled.
-    Spark broadcasts the candidates while their size is under its threshold, and beyond it
-    splits the partitions of popular ones.
+    The candidates are measured too; beyond a broadcast, Spark splits the popular ones' partitions.
     """
     concerned = Footprint(votes, "voter_id").sharing_keys(voters.select(*VOTER.names))
     timed = votes.withColumn("voting_time", floor_time(F.col("voting_time"), 1))
     with_voter = look_up(timed, concerned, "voter_id")
-    return with_voter.join(candidates.select(*CANDIDATE.names), "candidate_id", "left")
+    listed = broadcast_if_small(candidates.select(*CANDIDATE.names))
+    return with_voter.join(listed, "candidate_id", "left")

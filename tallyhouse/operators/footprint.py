@@ -9,6 +9,9 @@ from tallyhouse.schemas import TIME
 BROADCAST_BYTES = 32 * 1024 * 1024
 ORDINAL = "ordinal"
 
+# Up to so many keys are named in a filter, which Parquet files and databases answer by index.
+LISTED_KEYS = 500
+
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -26,13 +29,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
-def with_ordinal(rows: DataFrame, along: str) -> DataFrame:
-    """Add ``ORDINAL``: the sequence number in column ``along``, or its time in microseconds.
+def ordinal(rows: DataFrame, along: str) -> Column:
+    """The sequence number in column ``along``, or its time in microseconds.
 
     Spark skips Parquet row groups by the range of a number, but not of a ``TIMESTAMP_NTZ``.
     """
-    is_time = rows.schema[along].dataType == TIME
-    return rows.withColumn(ORDINAL, epoch_micros(F.col(along)) if is_time else F.col(along))
+    return epoch_micros(F.col(along)) if rows.schema[along].dataType == TIME else F.col(along)
+
+
+def with_ordinal(rows: DataFrame, along: str) -> DataFrame:
+    """Add each row's ``ordinal`` as ``ORDINAL``."""
+    return rows.withColumn(ORDINAL, ordinal(rows, along))
 
 
 class Footprint:
@@ -63,6 +70,9 @@ class Footprint:
 
     def sharing_keys(self, stored: DataFrame) -> DataFrame:
         """Drop rows with other keys during the scan, if the batch's keys are few enough."""
+        if self.few_keys and self._measured.rows <= LISTED_KEYS:
+            listed = [key for (key,) in self.keys().collect()]
+            return stored.where(F.col(self._key).isin(listed))
         return stored.join(self.keys(), self._key, "left_semi") if self.few_keys else stored
 
     def overlapping(self, stored: DataFrame, before: int = 0, after: int = 0) -> DataFrame:

@@ -60,7 +60,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _cells(rows: DataFrame) -> int:
+def cell_count(rows: DataFrame) -> int:
+    """Over how many cells a hot key is spread, by the session's present settings."""
     return shuffle_partitions(rows) * _CELLS_PER_PARTITION
 
 
@@ -72,14 +73,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> Column:
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = sum(sizes.values()) * (1 / _KEY_BUCKETS + 1 / _cells(rows))
+    limit = sum(sizes.values()) * (1 / _KEY_BUCKETS + 1 / cell_count(rows))
     overfull = sorted(number for number, size in sizes.items() if size > limit)
     return bucket.isin(overfull) if overfull else F.lit(False)
 
 
-def salted(rows: DataFrame, spread: Sequence[str], hot: Column | bool = True) -> DataFrame:
-    """Add ``SALT``, taken from ``spread``: columns that differ between the rows of a key."""
-    salt = F.pmod(F.xxhash64(*spread), F.lit(_cells(rows)))
+def salted(
+    rows: DataFrame, spread: Sequence[str], hot: Column | bool = True, cells: int | None = None
+) -> DataFrame:
+    """Add ``SALT``, taken from ``spread``: columns that differ between the rows of a key.
+
+    Two calls whose salts must agree need the same ``cells``, as settings can change between them.
+    """
+    salt = F.pmod(F.xxhash64(*spread), F.lit(cells or cell_count(rows)))
     return rows.withColumn(SALT, F.when(F.lit(hot), salt).otherwise(0))
 
 

@@ -12,6 +12,8 @@ from tallyhouse.functions.times import format_time, parse_time
 from tallyhouse.schemas import INT, TEXT, TIME, VOTE_EVENT, VOTER, record, subset
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# How the JVM writes a double.
+_REWRITTEN_NUMBER = r'^(-?\d+\.\d+(E-?\d+)?|"-?Infinity")$'
 
 # A key that follows each text through the parser. It is drawn afresh, so no text can imitate it.
 _END_MARK = f"end{secrets.token_hex(6)}"
@@ -36,6 +38,24 @@ def with_json_object(
     return parsed.withColumn(name, F.when(F.get(name, 1)[_END_MARK].isNotNull(), F.get(name, 0)))
 
 
+def _with_number_literals(shape: T.StructType) -> Column:
+    """``_payload``, in which a text field that was given a number has that number's own digits.
+
+    The parser passes a fraction or an exponent through a double. The few messages with a field
+    that looks like the result are parsed again, with such numbers in quotes.
+    """
+    texts = [column.name for column in shape if column.dataType == TEXT]
+    suspicions = [
+        f"{field} < ':' AND (contains({field}, '.') OR endswith({field}, '\"'))"
+        f" AND {field} RLIKE r'{_REWRITTEN_NUMBER}'"
+        for field in map("_payload.{}".format, texts)
+    ]
+    number = rf'("(?:{"|".join(texts)})"\s*:\s*)(-?\d+[.eE][\d.eE+-]*)'
+    quoted = F.regexp_replace(F.col("msg_value").cast("string"), number, '$1"$2"')
+    again = F.from_json(quoted, record(shape, **{_END_MARK: INT}), _STRICT_JSON)
+    return F.when(F.expr(" OR ".join(suspicions) or "false"), again).otherwise(F.col("_payload"))
+
+
 def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``readable`` and the fields of ``schema`` to each message; no message is lost.
 
@@ -49,6 +69,7 @@ def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
         for name in schema.names
     ]
     parsed = with_json_object(messages, "_payload", utf8_text(F.col("msg_value")), on_wire)
+    parsed = parsed.withColumn("_payload", _with_number_literals(on_wire))
     return parsed.select(*messages.columns, payload.isNotNull().alias("readable"), *fields)
 
 

@@ -20,14 +20,14 @@ def first_person() -> Column:
 
 
 def _results_one_by_one(line: Column) -> Column:
-    """Parse each result alone, as one that isn't an object voids a typed parse of the array."""
-    results = F.from_json(line, "results ARRAY<VARIANT>")["results"]
-
-    def person(result: Column) -> Column:
-        text = F.to_json(result)
-        return F.when(text.startswith("{"), F.from_json(text, PERSON))
-
-    return F.transform(results, person)
+    """Parse each result alone, as one that isn't an object voids a typed parse of the array.
+
+    Variants tell an object from a text that spells one, but refuse repeated keys. Texts take them.
+    """
+    variants = F.from_json(line, "results ARRAY<VARIANT>")["results"]
+    texts = F.from_json(line, "results ARRAY<STRING>")["results"]
+    results = F.coalesce(F.transform(variants, lambda result: F.to_json(result)), texts)
+    return F.transform(results, lambda text: F.when(text.startswith("{"), F.from_json(text, PERSON)))
 
 
 def parse_responses(lines: DataFrame) -> DataFrame:

@@ -8,20 +8,37 @@ total of the chunks before it. The input is read twice: materialize it if it is
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.checks import any_of
 from tallyhouse.functions.times import epoch_micros
-from tallyhouse.operators.keyed import Total, hot_keys
+from tallyhouse.operators.keyed import Total, cell_count, hot_keys
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"
+_MOST_BISECTIONS = 13
 
 
-def sequence_chunk(name: str) -> Column:
-    """Chunks of 8,192 consecutive sequence numbers or offsets."""
-    return F.shiftright(name, 13)
+def offset_chunk() -> Column:
+    """Chunks of 8,192 consecutive offsets, which a log gives out without large gaps."""
+    return F.shiftright("msg_offset", 13)
+
+
+def sequence_chunk(rows: DataFrame, name: str) -> Column:
+    """Chunks that share ``rows`` evenly, however sparse or bunched their numbers are.
+
+    One pass finds the quantiles, and each row finds its place among them by bisection.
+    """
+    steps = min(cell_count(rows).bit_length(), _MOST_BISECTIONS)
+    fractions = np.arange(1, 1 << steps) / (1 << steps)
+    bounds = F.lit(np.array(rows.approxQuantile(name, fractions.tolist(), fractions[0] / 4)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) < F.col(name), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << step for step in reversed(range(steps))]), F.lit(0), advance)
 
 
 def time_chunk(rows: DataFrame, name: str, *then: Column | str) -> Column:
@@ -32,7 +49,7 @@ def time_chunk(rows: DataFrame, name: str, *then: Column | str) -> Column:
 
 def arrival_chunk(messages: DataFrame) -> Column:
     """Chunks of the order of arrival, even where a bulk of messages has one and the same time."""
-    return time_chunk(messages, "msg_time", "msg_partition", sequence_chunk("msg_offset"))
+    return time_chunk(messages, "msg_time", "msg_partition", offset_chunk())
 
 
 def with_earlier_totals(

@@ -22,28 +22,20 @@ from tallyhouse.schemas import (
     VOTES_TOPIC,
     subset,
 )
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.landing import land_lines, read_landed_lines
-from tallyhouse.sources.recording import LOAD, Recording, read_tables
-from tallyhouse.sources.store import SPECS, Store
+from tallyhouse.sources.recording import Recording, read_tables
+from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import new_load_name
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.intake import start_ballot_intake, start_registration, start_vote_intake
 from tallyhouse.streaming.runner import Progress, await_all
 
 
-def _store(out: Workspace, data: Recording, *recorded: str) -> Store:
-    """A store whose ``recorded`` tables start as in the recording, and the others empty."""
-    return Store(
-        *(
-            out.store_table(spec, data.path(spec.name) if spec.name in recorded else None)
-            for spec in SPECS
-        )
-    )
-
-
 def seed_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create an empty store and seed its candidates. Returns the candidate table."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
-    store = _store(out, data)
+    store = out.store(data)
     registration.seed_candidates(data.read("candidate_responses"), store, out.journal("candidates"))
     return store.candidates.read()
 
@@ -52,8 +44,8 @@ def register_voters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Add the profile responses to the recorded roll. Returns the published voters, decoded."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
     roll, topic = out.store_table(ROLL, data.path("voters")), out.topic(VOTERS_TOPIC)
-    responses = data.read("voter_responses")
-    registration.register_voters(responses, roll, topic, out.journal("registration"), LOAD)
+    responses, journal = data.read("voter_responses"), out.journal("registration")
+    registration.register_voters(responses, roll, topic, journal, new_load_name())
     return decode(topic.read(), VOTER).select("msg_key", *VOTER.names)
 
 
@@ -86,9 +78,10 @@ def registration_rejects(
 def profile_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scan the landed JSON Lines files into a typed table. Returns a flat view of each line."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
-    land_lines(data.read("profile_lines"), out.path("landing"))
+    landing = out.path(f"landing/{new_load_name()}")
+    land_lines(data.read("profile_lines"), landing)
     responses = out.table("responses", partition_by=["corrupt"])
-    registration.scan_profile_lines(read_landed_lines(spark, out.path("landing")), responses, LOAD)
+    registration.scan_profile_lines(read_landed_lines(spark, landing), responses)
     person = first_person()
     return responses.read().select(
         "file_name",
@@ -108,7 +101,7 @@ def profile_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None =
 def vote_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take one vote per voter on the voters topic. Returns each event by its source message."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
-    store, journal = _store(out, data, "candidates"), out.journal("intake")
+    store, journal = out.store(data, "candidates"), out.journal("intake")
     voters_topic, votes_topic = data.topic(VOTERS_TOPIC), out.topic(VOTES_TOPIC)
     progress = Progress(out.path("progress"))
     await_all(start_vote_intake(voters_topic, store, votes_topic, journal, progress))
@@ -121,7 +114,8 @@ def ballot_intake_stream(
 ) -> DataFrame:
     """Stream the ballots into the recorded ledger, with one restart. Returns the new events."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
-    store = _store(out, data, "candidates", "voters", "votes")
+    store = out.store(data, "candidates", "voters", "votes")
+    side_by_side(spark, store.voters.absorb_base, store.votes.absorb_base)
     topic, journal = out.topic(VOTES_TOPIC), out.journal("ballots")
     progress = Progress(out.path("progress"))
 
@@ -135,7 +129,7 @@ def ballot_intake_stream(
 def one_vote_per_voter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Part the ballots into accepted and rejected ones. Returns every ballot with its verdict."""
     verdicts = Workspace(spark, out_dir).table("sorted_ballots", partition_by=["accepted"])
-    ledger.sort_ballots(Recording(spark, data_dir).read("ballots"), verdicts, LOAD)
+    ledger.sort_ballots(Recording(spark, data_dir).read("ballots"), verdicts)
     return verdicts.read().drop("accepted")
 
 
@@ -146,7 +140,7 @@ def ledger_merge_ballots(
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
     votes = out.store_table(LEDGER, data.path("votes"), seq=LONG)
     for _ in range(2):
-        ledger.merge_ballots(data.read("ballots"), votes, out.journal("ballots"), LOAD)
+        ledger.merge_ballots(data.read("ballots"), votes, out.journal("ballots"), new_load_name())
     return votes.read().withColumnRenamed("seq", "ballot_seq")
 
 
@@ -156,7 +150,8 @@ def ledger_rebuild_from_topic(
     """Rebuild the ledger from the votes topic. Returns it with each row's source message."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
     votes = out.store_table(LEDGER, msg_partition=LONG, msg_offset=LONG)
-    ledger.rebuild_ledger(data.read("vote_messages"), votes, out.journal("rebuild"), LOAD)
+    messages = data.read("vote_messages")
+    ledger.rebuild_ledger(messages, votes, out.journal("rebuild"), new_load_name())
     return votes.read().select(*POSITION, *VOTE.names)
 
 
@@ -167,8 +162,9 @@ def republish_missing_votes(
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
     topic = out.topic(VOTES_TOPIC, base=data.path("vote_messages"))
     stored = read_tables(spark, data_dir, "votes", "voters", "candidates")
-    ledger.republish_missing_votes(*stored, topic, LOAD)
-    events = decode_votes(topic.table.read_load(LOAD)).select("msg_key", *VOTE_EVENT.names)
+    load = new_load_name()
+    ledger.republish_missing_votes(*stored, topic, load)
+    events = decode_votes(topic.table.read_load(load)).select("msg_key", *VOTE_EVENT.names)
     return events.withColumn("voting_time", F.col("voting_time").cast("string"))
 
 
@@ -177,11 +173,11 @@ def store_snapshot_load(
 ) -> DataFrame:
     """Copy the recorded store, then replace that copy. Returns its counts and checksums."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
-    source = _store(out, data, "candidates", "voters", "votes")
+    source = out.store(data, "candidates", "voters", "votes")
     target = Store.open(spark, out.path("snapshot"))
     for _ in range(2):
         copy_store(spark, source, target)
-    return control_totals(target)
+    return control_totals(target, checksum_type="bigint")
 
 
 def election_end_to_end(
@@ -189,5 +185,6 @@ def election_end_to_end(
 ) -> DataFrame:
     """Run all four stages from the profile responses. Returns each total, counted three ways."""
     election = Election(spark, Settings(home=out_dir))
-    election.run(*read_tables(spark, data_dir, "candidate_responses", "voter_responses"), LOAD)
+    responses = read_tables(spark, data_dir, "candidate_responses", "voter_responses")
+    election.run(*responses, new_load_name())
     return election.cross_check(election.index().read())

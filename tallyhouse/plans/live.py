@@ -67,7 +67,7 @@ def tally_backfill_then_live(
     source, sink = data.topic(VOTES_TOPIC), out.topic(CANDIDATE_TALLY_TOPIC)
     backlog = out.table("backlog")
     await_all(tallies.start_tally_from_backlog(source, handover, backlog, sink, progress))
-    opening = backlog.read().withColumnRenamed("votes", "backlog_votes")
+    opening = tallies.backlog_totals(backlog).withColumnRenamed("votes", "backlog_votes")
     both = join_groups(last_totals(sink.read()), opening, CANDIDATE_GROUP, "left")
     return both.select(*CANDIDATE_GROUP, "backlog_votes", "votes")
 
@@ -156,9 +156,10 @@ def stream_closed_minute_totals(
     """Close each minute once and for good, with one restart. Returns the closed minutes."""
     data, out, progress = _open(spark, data_dir, out_dir)
     closed = out.table("closed_minutes")
+    tables = closed, out.table("open_minutes", windows.OPEN_MINUTE), out.table("dropped_votes")
 
     def run(so_far: Recording) -> None:
-        await_all(windows.start_closed_minutes(so_far.topic(VOTES_TOPIC), closed, progress))
+        await_all(windows.start_closed_minutes(so_far.topic(VOTES_TOPIC), *tables, progress))
 
     data.with_restart("vote_messages", "msg_time", run)
     return closed.read()
@@ -192,8 +193,9 @@ def stream_turnout_by_state(
     """Follow how many of each state's voters appear on the topic. Returns the final figures."""
     data, out, progress = _open(spark, data_dir, out_dir)
     roll, turnout = out.store_table(ROLL, data.path("voters")), out.table("turnout")
+    roll.absorb_base()
     await_all(voters.start_turnout(data.topic(VOTES_TOPIC), roll, turnout, progress))
-    return turnout.read()
+    return turnout.read().drop("roll_loads")
 
 
 def stream_registration_to_vote(
@@ -202,7 +204,7 @@ def stream_registration_to_vote(
     """Match registrations with votes within the hour. Returns one row per voter message."""
     data, out, progress = _open(spark, data_dir, out_dir)
     sources = data.topic(VOTERS_TOPIC), data.topic(VOTES_TOPIC)
-    arrivals, changes = out.table("arrivals"), out.table("changelog")
+    arrivals, changes = out.table("arrivals", partition_by=["is_vote"]), out.table("changelog")
     await_all(matching.start_registration_matching(*sources, arrivals, changes, progress))
     return current_rows(changes, POSITION)
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.electorate import STATE
 from tallyhouse.operators.messages import decode
 from tallyhouse.reports import delivery, roll_quality
 from tallyhouse.schemas import ROLL, TEXT, VOTER, VOTERS_TOPIC
-from tallyhouse.sources.recording import LOAD, Recording, read_tables
+from tallyhouse.sources.recording import Recording, read_tables
 from tallyhouse.sources.workspace import Workspace
 
 LOOK_BACK_TO = datetime(2024, 3, 9, 12)
@@ -20,7 +20,7 @@ LOOK_BACK_TO = datetime(2024, 3, 9, 12)
 def voter_roll_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the whole roll to a new voters topic. Returns the messages, raw and decoded."""
     topic = Workspace(spark, out_dir).topic(VOTERS_TOPIC)
-    roll.publish_roll(*read_tables(spark, data_dir, "voters"), topic, LOAD)
+    roll.publish_roll(*read_tables(spark, data_dir, "voters"), topic)
     value = F.col("msg_value")
     return decode(topic.read(), VOTER).select(
         "msg_key",
@@ -34,7 +34,8 @@ def voter_roll_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the voters topic into the recorded roll. Returns the roll with each voter's outcome."""
     data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
     voters = out.store_table(ROLL, data.path("voters"), outcome=TEXT)
-    roll.upsert_roll(data.read("voter_messages"), voters, out.table("rejects"), LOAD)
+    original = data.read("voters") if voters.load_count() else None
+    roll.upsert_roll(data.read("voter_messages"), voters, out.table("rejects"), original)
     return voters.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import archive, daily_tally
 from tallyhouse.reports import changelogs, delivery
 from tallyhouse.schemas import CANDIDATE_TALLY_TOPIC, POSITION
-from tallyhouse.sources.recording import LOAD, Recording, read_tables
+from tallyhouse.sources.recording import Recording, read_tables
 from tallyhouse.sources.workspace import Workspace
 
 
@@ -23,7 +23,7 @@ def _all_messages(data: Recording) -> DataFrame:
 def vote_event_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the votes topic into a table with a folder per voting day. Returns the table."""
     events = Workspace(spark, out_dir).table("vote_events", partition_by=["vote_date"])
-    archive.archive_events(*read_tables(spark, data_dir, "vote_messages"), events, LOAD)
+    archive.archive_events(*read_tables(spark, data_dir, "vote_messages"), events)
     return events.read()
 
 
@@ -32,7 +32,7 @@ def vote_message_quarantine(
 ) -> DataFrame:
     """Part the votes topic into clean and faulty messages. Returns the faulty, with reasons."""
     screened = Workspace(spark, out_dir).table("screened_votes", partition_by=["quarantined"])
-    archive.quarantine_faulty(*read_tables(spark, data_dir, "vote_messages"), screened, LOAD)
+    archive.quarantine_faulty(*read_tables(spark, data_dir, "vote_messages"), screened)
     faulty = screened.read().where("quarantined")
     return faulty.select(*POSITION, "msg_key", "reason", "value_bytes")
 
@@ -41,11 +41,12 @@ def incremental_daily_tally(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the votes topic day by day, and the last day once more. Returns the stored tally."""
-    messages = Recording(spark, data_dir).read("vote_messages")
-    summary = Workspace(spark, out_dir).table("daily_tally", daily_tally.DAILY_TALLY)
+    messages, out = Recording(spark, data_dir).read("vote_messages"), Workspace(spark, out_dir)
+    increments = out.table("daily_increments", daily_tally.DAILY_TALLY)
+    summary = out.table("daily_tally", daily_tally.DAILY_TALLY)
     days = daily_tally.arrival_days(messages)
-    daily_tally.load_days(messages, summary, days)
-    daily_tally.load_days(messages, summary, days[-1:])
+    daily_tally.load_days(messages, increments, summary, days)
+    daily_tally.load_days(messages, increments, summary, days[-1:])
     return summary.read()
 
 

@@ -9,6 +9,7 @@ from tallyhouse.functions.checks import any_of, first_reason, too_long
 from tallyhouse.functions.hashing import seeded
 from tallyhouse.functions.people import VOTING_AGE
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small
+from tallyhouse.operators.footprint import broadcast_if_small
 from tallyhouse.operators.keyed import hot_keys, join_groups, look_up, salted_join
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.running import sequence_chunk, with_previous
@@ -81,9 +82,8 @@ def recount_audit(votes: DataFrame, messages: DataFrame) -> DataFrame:
 def repeat_voters(ballots: DataFrame) -> DataFrame:
     """For each voter with several ballots: how many, for whom, and how often they switched."""
     named, voter = ballots.dropna(subset="voter_id"), ["voter_id"]
-    ordered = with_previous(
-        named, voter, ["seq"], sequence_chunk("seq"), ["candidate_id"], hot_keys(named, voter)
-    )
+    chunk, hot = sequence_chunk(named, "seq"), hot_keys(named, voter)
+    ordered = with_previous(named, voter, ["seq"], chunk, ["candidate_id"], hot)
     previous = F.col("previous")
     switched = previous.isNotNull() & ~previous["candidate_id"].eqNullSafe(F.col("candidate_id"))
     per_candidate = ordered.groupBy("voter_id", "candidate_id").agg(
@@ -143,7 +143,7 @@ def ledger_violations(votes: DataFrame, voters: DataFrame, candidates: DataFrame
     }
     return (
         look_up(votes, on_roll, "voter_id")
-        .join(listed, "candidate_id", "left")
+        .join(broadcast_if_small(listed), "candidate_id", "left")
         .select(*VOTE.names, *(flag.alias(name) for name, flag in flags.items()))
         .where(any_of(map(F.col, flags)))
     )

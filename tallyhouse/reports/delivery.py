@@ -13,7 +13,12 @@ from tallyhouse.functions.checks import request_failed
 from tallyhouse.functions.payloads import json_type, type_code, utf8_text
 from tallyhouse.functions.times import HOUR, MINUTE, seconds_between
 from tallyhouse.operators.messages import decode_votes, with_json_object
-from tallyhouse.operators.running import sequence_chunk, with_earlier_totals, with_previous
+from tallyhouse.operators.running import (
+    offset_chunk,
+    sequence_chunk,
+    with_earlier_totals,
+    with_previous,
+)
 from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.schemas import ARRIVAL, POSITION, TEXT
 from tallyhouse.session import materialize, session_settings
@@ -27,7 +32,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     positions = messages.select("source", *ARRIVAL).distinct()
     offset, before = F.col("msg_offset"), F.col("previous.msg_offset")
     return (
-        with_previous(positions, log, ["msg_offset"], sequence_chunk("msg_offset"), ["msg_time"])
+        with_previous(positions, log, ["msg_offset"], offset_chunk(), ["msg_time"])
         .where(offset - before > 1)
         .select(
             *log,
@@ -67,7 +72,7 @@ def late_votes(events: DataFrame, allowed_seconds: int = MINUTE) -> DataFrame:
         events,
         ["msg_partition"],
         ["msg_offset"],
-        sequence_chunk("msg_offset"),
+        offset_chunk(),
         newest_seen=(F.max, F.col("voting_time")),
     )
     behind = seconds_between(F.col("voting_time"), F.col("newest_seen"))
@@ -144,7 +149,7 @@ def registration_outages(responses: DataFrame, fewest_failures: int = 3) -> Data
         responses.select("seq", "status_code"),
         [],
         ["seq"],
-        sequence_chunk("seq"),
+        sequence_chunk(responses, "seq"),
         last_success=(F.max, F.when(~failed, F.col("seq"))),
     )
     per_status = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.people import comparable_email, comparable_name, comparable_phone
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.electorate import placed, with_voted
+from tallyhouse.operators.footprint import broadcast_if_small
 from tallyhouse.operators.keyed import first_per_key, hot_keys, salted_join, with_key_totals
 from tallyhouse.operators.similar_text import similar_pairs
 from tallyhouse.operators.tallies import sum_or_zero
@@ -128,7 +129,7 @@ def recount_by_cluster(votes: DataFrame, clusters: DataFrame, candidates: DataFr
     """Each candidate's votes if only the earliest vote of every cluster of voters were kept."""
     clustered = (
         votes.join(clusters.select("voter_id", "cluster_id"), "voter_id")
-        .join(candidates, "candidate_id", "left_semi")
+        .join(broadcast_if_small(candidates.select("candidate_id")), "candidate_id", "left_semi")
         .withColumn("undated", F.isnull("voting_time"))
     )
     clustered = materialize(clustered)

@@ -14,6 +14,8 @@ from tallyhouse.schemas import INT, MAX_TEXT_LENGTH, TIME, TableSpec
 from tallyhouse.session import cached
 from tallyhouse.sources.tables import checked_load_name, new_load_name
 
+CONNECTIONS = 8
+
 _LOADS_TABLE = "table_loads"
 _SQL_TYPES = {INT: "INTEGER", TIME: "TIMESTAMP"}
 
@@ -24,20 +26,21 @@ _LONG_TEXT_TYPES = {"derby": "CLOB", "db2": "CLOB", "oracle": "CLOB"}
 _UNITS_PER_CHARACTER = {"derby": 2, "db2": 4, "oracle": 4}
 
 
-def key_ranges(column: str, count: int) -> list[str]:
-    """``count`` conditions that together hold every row once, and split hex ids evenly."""
-    cuts = [f"'{part * 0x10000 // count:04x}'" for part in range(1, count)]
-    if not cuts:
+def key_ranges(column: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions that together hold every row once: nulls, and the keys between rising ``cuts``."""
+    # Databases disagree on what a backslash means in a literal.
+    quoted = ["'" + cut.replace("'", "''") + "'" for cut in cuts if "\\" not in cut]
+    if not quoted:
         return ["1 = 1"]
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-    return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(quoted)]
+    return [f"{column} IS NULL", f"{column} < {quoted[0]}", *between, f"{column} >= {quoted[-1]}"]
 
 
 class JdbcTable:
     """A ``Table`` in a database, with its constraints declared there too.
 
     Executors write a load into a staging table in parallel. One transaction then moves it into
-    the real table and records the load's name. Reads use ``connections`` ranges of the key.
+    the real table and records the load's name. Reads use ``connections`` even key ranges.
     """
 
     def __init__(
@@ -46,13 +49,15 @@ class JdbcTable:
         url: str,
         spec: TableSpec,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ):
         self._spark = spark
         self._url = url
         self._spec = spec
         self._properties = dict(properties or {})
         self._connections = connections
+        self._cuts: list[str] = []
+        self._cut_at_load = 0
 
     def create(self) -> None:
         """Create the table, and the one that lists finished loads, if they are absent."""
@@ -65,7 +70,7 @@ class JdbcTable:
         rows = self._spark.read.jdbc(
             self._url,
             self._spec.name,
-            predicates=key_ranges(self._spec.key, self._connections),
+            predicates=key_ranges(self._spec.key, self._key_cuts()),
             properties={**self._properties, "preferTimestampNTZ": "true", "fetchsize": "10000"},
         )
         return conform(rows.toDF(*map(str.lower, rows.columns)), self._spec.schema, {})
@@ -75,6 +80,11 @@ class JdbcTable:
         self.create()
         return self._count(f"{_LOADS_TABLE} WHERE load_name = {self._load_literal(load)}") > 0
 
+    def load_count(self) -> int:
+        """How many loads have been written. It grows with every change that the library makes."""
+        self.create()
+        return self._count(f"{_LOADS_TABLE} WHERE load_name LIKE '{self._spec.name}/%'")
+
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add all of ``rows`` or none. Returns False if the load was there already."""
         return self._load(rows, load, first=[])
@@ -83,6 +93,25 @@ class JdbcTable:
         """Swap the content for ``rows``, which may be derived from it. Returns like ``append``."""
         return self._load(rows, load or new_load_name(), first=[f"DELETE FROM {self._spec.name}"])
 
+    def _key_cuts(self) -> list[str]:
+        """Keys that part the table evenly, read off its index again when its loads have doubled."""
+        name, key = self._spec.name, self._spec.key
+        loads = self.load_count() if self._exists(_LOADS_TABLE) else 0
+        if self._cuts and loads <= 2 * self._cut_at_load:
+            return self._cuts
+        keyed = f"{name} WHERE {key} IS NOT NULL"
+        rows, cuts = self._count(keyed), []
+        with self._transaction() as connection:
+            for part in range(1, self._connections):
+                found = connection.createStatement().executeQuery(
+                    f"SELECT {key} FROM {keyed} ORDER BY {key} "
+                    f"OFFSET {part * rows // self._connections} ROWS FETCH FIRST 1 ROWS ONLY"
+                )
+                if found.next():
+                    cuts.append(found.getString(1))
+        self._cuts, self._cut_at_load = list(dict.fromkeys(cuts)), loads
+        return self._cuts
+
     def _load(self, rows: DataFrame, load: str, first: Sequence[str]) -> bool:
         if self.has_load(load):
             return False

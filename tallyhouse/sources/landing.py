@@ -4,33 +4,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import from_instant
+from tallyhouse.operators.footprint import broadcast_if_small
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.tables import FILES_OF_ANY_AGE
 
 # The order in which lines landed: file by file, and from the top of each.
 LANDING_ORDER = ("landed_at", "file_name", "block_start", "block_row")
 
+_PARTS, _NAMES = "file_parts", "file_names.parquet"
+
 
 def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, line_text)`` for every line of the files in a folder.
-
-    A file that was written in parallel is a subfolder of parts, ``file_name=<URL-encoded name>``.
-    """
+    """``(file_name, line_text)`` for every line of the files in a folder, or of ``land_lines``."""
     reader = spark.read.option("lineSep", "\n")
-    if Folder(spark, folder).count("file_name=*"):
-        lines = reader.schema("value STRING, file_name STRING").text(folder)
-        name = F.url_decode(F.coalesce("file_name", F.lit("")))
+    if Folder(spark, folder).exists(_NAMES):
+        names = spark.read.schema("file STRING, file_name STRING").parquet(f"{folder}/{_NAMES}")
+        parts = reader.schema("value STRING, file STRING").text(f"{folder}/{_PARTS}")
+        lines = parts.join(broadcast_if_small(names), "file")
     else:
-        lines, name = reader.text(folder), _file_name()
-    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+        lines = reader.text(folder).withColumn("file_name", _file_name())
+    return lines.select("file_name", F.col("value").alias("line_text"))
 
 
 def stream_landed_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The lines of each file that lands in a folder. Pass its batches to ``number_lines``."""
-    return spark.readStream.options(lineSep="\n", **options).text(folder).select(
+    reader = spark.readStream.options(lineSep="\n", **FILES_OF_ANY_AGE | options)
+    return reader.text(folder).select(
         from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
         _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -44,6 +47,11 @@ def number_lines(batch: DataFrame) -> DataFrame:
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write recorded lines back out as the files they came from, unless the folder exists."""
-    named = lines.select("line_text", F.url_encode("file_name").alias("file_name"))
-    named.write.mode("ignore").partitionBy("file_name").text(folder, lineSep="\n")
+    """Write recorded lines to a new folder as the files they came from, each in parallel parts.
+
+    A file's parts lie under a hash of its name, since not every name makes a legal path.
+    """
+    hashed = lines.withColumn("file", F.sha2("file_name", 256))
+    parts = hashed.select("line_text", "file").write.partitionBy("file")
+    parts.text(f"{folder}/{_PARTS}", lineSep="\n")
+    hashed.select("file", "file_name").distinct().write.parquet(f"{folder}/{_NAMES}")

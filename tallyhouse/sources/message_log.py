@@ -1,9 +1,14 @@
 """A table with one row per message of a topic, however often the message is delivered."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
-from tallyhouse.operators.footprint import Footprint, with_ordinal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.footprint import Footprint, broadcast_if_small, with_ordinal
 from tallyhouse.operators.keyed import unseen
+from tallyhouse.schemas import POSITION
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import ParquetTable
 
 
@@ -21,3 +26,20 @@ def append_unseen(table: ParquetTable, rows: DataFrame, load: str) -> None:
         table.append(unseen(rows, Footprint(rows).sharing_ordinals(table.read())), load)
     else:
         table.append(rows.distinct(), load)
+
+
+def not_yet_in(table: ParquetTable, messages: DataFrame) -> DataFrame:
+    """The messages at positions that the table lacks. Only positions are compared."""
+    if not table.load_count():
+        return messages
+    new = materialize(unseen(messages.select(*POSITION), table.read()))
+    return messages.join(broadcast_if_small(new), list(POSITION), "left_semi")
+
+
+def within_offsets(ranges: Iterable[tuple[int, int, int]]) -> Column:
+    """Whether a message lies in any range ``(partition, first offset, last offset)``.
+
+    Unlike a condition on ``msg_time``, this lets Parquet skip the other messages.
+    """
+    terms = [f"msg_partition = {p:d} AND msg_offset BETWEEN {a:d} AND {b:d}" for p, a, b in ranges]
+    return F.expr(" OR ".join(terms) or "false")

@@ -1,18 +1,18 @@
 """A recorded election: its tables, topics and raw inputs as ``<name>.parquet`` in one folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.footprint import ORDINAL, with_ordinal
+from tallyhouse.functions.times import utc
+from tallyhouse.operators.footprint import ordinal
 from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import stream_parquet
 
-# The name of the load in which a job takes in a recorded table.
-LOAD = "recorded"
-
 # Both tally topics are recorded in one table, told apart by ``topic``.
 TABLES = {
     "candidates": schemas.CANDIDATE,
@@ -68,29 +68,44 @@ class Recording:
         column ``along``. The second time the rest has arrived too. Cut along a number where the
         job allows it, so that each run can skip the other's row groups.
         """
-        positions = with_ordinal(self.read(table), along)
-        least, greatest = positions.agg(F.min(ORDINAL), F.max(ORDINAL)).fillna(0).first()
-        middle = (least + greatest) // 2
+        rows = self.read(table)
+        position = ordinal(rows, along)
+        least, greatest = rows.agg(F.min(position), F.max(position)).first()
+        second_half = position > ((least or 0) + (greatest or 0)) // 2
         # Only half of the file splits have work in each run, so cut twice as many.
         splits = 2 * self._spark.sparkContext.defaultParallelism
         with session_settings(self._spark, {"spark.sql.files.minPartitionNum": str(splits)}):
-            for complete in (False, True):
-                run(_TwoDeliveries(self._spark, self._folder, along, middle, complete))
+            for arrived in (1, 2):
+                run(_Deliveries(self._spark, self._folder, [second_half], arrived))
+
+    def stopped_at(self, moments: Sequence[datetime]) -> list["Recording"]:
+        """The recording as its topics stood just before each of some rising moments, and in full.
+
+        A stream over one of these can be resumed over a later one.
+        """
+        cuts = [F.col("msg_time") >= utc(moment) for moment in moments]
+        return [_Deliveries(self._spark, self._folder, cuts, n + 1) for n in range(len(cuts) + 1)]
 
 
-class _TwoDeliveries(Recording):
-    """Streams each half from a source of its own, of which the second may see no file yet."""
+class _Deliveries(Recording):
+    """Streams the rows past each of ``cuts`` from a source of its own, which may see no file yet."""
 
-    def __init__(self, spark: SparkSession, folder: str, along: str, middle: int, complete: bool):
+    def __init__(self, spark: SparkSession, folder: str, cuts: Sequence[Column], arrived: int):
         super().__init__(spark, folder)
-        self._along, self._middle, self._complete = along, middle, complete
+        self._cuts, self._arrived = cuts, arrived
 
     def stream(self, table: str, **options: str) -> DataFrame:
-        withheld = {} if self._complete else _NO_FILES
-        first = with_ordinal(super().stream(table, **options), self._along)
-        second = with_ordinal(super().stream(table, **options, **withheld), self._along)
-        early = F.col(ORDINAL) <= self._middle
-        return first.where(early).union(second.where(~early)).drop(ORDINAL)
+        whole = super().stream
+
+        def delivery(number: int) -> DataFrame:
+            withheld = {} if number < self._arrived else _NO_FILES
+            return whole(table, **options, **withheld).where(self._between_cuts(number))
+
+        return reduce(DataFrame.union, map(delivery, range(len(self._cuts) + 1)))
+
+    def _between_cuts(self, number: int) -> Column:
+        past = [F.lit(True), *self._cuts, F.lit(False)]
+        return past[number] & ~past[number + 1]
 
 
 class RecordedTopic:
@@ -105,7 +120,7 @@ class RecordedTopic:
         """All recorded messages."""
         return self._own(self._recording.read(self._table))
 
-    def stream(self, tolerate_loss: bool = False) -> DataFrame:
+    def stream(self, tolerate_loss: bool = False, since: datetime | None = None) -> DataFrame:
         """All recorded messages as a stream."""
         return self._own(self._recording.stream(self._table, ignoreMissingFiles=str(tolerate_loss)))
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tallyhouse.schemas import CANDIDATES, LEDGER, ROLL, TableSpec
-from tallyhouse.sources.jdbc import JdbcTable
+from tallyhouse.sources.jdbc import CONNECTIONS, JdbcTable
 from tallyhouse.sources.tables import ParquetTable, Table
 
 SPECS = (CANDIDATES, ROLL, LEDGER)
@@ -22,15 +22,19 @@ class Store:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, location: str, properties: Mapping[str, str] | None = None
+        cls,
+        spark: SparkSession,
+        location: str,
+        properties: Mapping[str, str] | None = None,
+        connections: int = CONNECTIONS,
     ) -> "Store":
-        """The store in a folder, or behind a ``jdbc:`` URL with these connection properties."""
+        """The store in a folder, or behind a ``jdbc:`` URL with so many connections per table."""
 
         def table(spec: TableSpec) -> Table:
             if location.startswith("jdbc:"):
-                return JdbcTable(spark, location, spec, properties)
+                return JdbcTable(spark, location, spec, properties, connections)
             path = f"{location}/{spec.name}"
-            return ParquetTable(spark, path, spec.schema, defaults=spec.defaults)
+            return ParquetTable(spark, path, spec.schema, defaults=spec.defaults, key=spec.key)
 
         return cls(*map(table, SPECS))
 

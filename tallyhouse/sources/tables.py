@@ -21,6 +21,9 @@ from tallyhouse.sources.folders import Folder
 
 _SCHEMA_FILE = "_schema.json"
 
+# By default a file stream skips files dated a week before its newest, as restored ones often are.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 class Table(Protocol):
     """What a job needs of a table, in a folder or in a database."""
@@ -34,6 +37,9 @@ class Table(Protocol):
     def has_load(self, load: str) -> bool:
         """Whether a load of this name has been written."""
 
+    def load_count(self) -> int:
+        """How many loads have been written. It grows with every change to the table."""
+
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add all of ``rows`` or none. Returns False if the load was there already."""
 
@@ -58,7 +64,17 @@ def stream_parquet(
 ) -> DataFrame:
     """A Parquet file or folder as a stream. The file source takes a lone file only as a glob."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    reader = spark.readStream.schema(schema).options(**{**FILES_OF_ANY_AGE, **options})
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def _lookup_layout(key: str) -> dict[str, str]:
+    """Lets a search for a few keys skip the row groups that lack them, and most of the others."""
+    return {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.page.row.count.limit": "500",
+    }
 
 
 class ParquetTable:
@@ -67,7 +83,8 @@ class ParquetTable:
     A load is written to a hidden folder and then renamed into place, so readers see all of it
     or nothing. ``replace`` starts the next version and leaves the older ones for the storage's
     retention rules. ``base`` adopts existing Parquet data as the starting rows, without copying
-    or changing it. A table without a declared ``schema`` takes that of its first load.
+    or changing it. A table without a declared ``schema`` takes that of its first load. One
+    with a ``key`` sorts and indexes each file by it, so that looking up a few keys reads little.
     """
 
     def __init__(
@@ -80,6 +97,7 @@ class ParquetTable:
         defaults: Mapping[str, int] | None = None,
         base: str | None = None,
         write_options: Mapping[str, str] | None = None,
+        key: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -87,7 +105,8 @@ class ParquetTable:
         self._partition_by = list(partition_by)
         self._defaults = defaults or {}
         self._base = base
-        self._write_options = write_options or {}
+        self._write_options = {**(_lookup_layout(key) if key else {}), **(write_options or {})}
+        self._key = key
         self._created = False
 
     @property
@@ -137,7 +156,7 @@ class ParquetTable:
         """The rows of the newest version, and those appended to it later, as a stream."""
         self.create()
         version = self._version()
-        reader = self._spark.readStream.schema(self.schema).options(**options)
+        reader = self._spark.readStream.schema(self.schema).options(**FILES_OF_ANY_AGE | options)
         rows = reader.parquet(f"{self._folder.path}/{_version_name(version)}/load=*")
         if self._base and version == 0:
             return stream_parquet(self._spark, self._base, self.schema, options).unionByName(rows)
@@ -176,7 +195,13 @@ class ParquetTable:
 
     def compact(self) -> None:
         """Rewrite the many small loads of a stream as one. Their names stay known."""
-        self.replace(self.read())
+        rows = self.read()
+        self.replace(rows.repartitionByRange(self._key, F.hash("*")) if self._key else rows)
+
+    def absorb_base(self) -> None:
+        """Copy the ``base`` rows into the table's own layout, unless that has been done."""
+        if self._base and self._version() == 0:
+            self.replace(self.read())
 
     def _write(self, rows: DataFrame, name: str) -> None:
         if self._schema is None:
@@ -184,6 +209,8 @@ class ParquetTable:
         self.create()
         if rows.schema.simpleString() != self.schema.simpleString():
             rows = conform(rows, self.schema, self._defaults)
+        if self._key:
+            rows = rows.sortWithinPartitions(self._key)
         writer = rows.write.options(**self._write_options).partitionBy(*self._partition_by)
         writer.parquet(f"{self._folder.path}/{name}")
 

@@ -4,7 +4,7 @@ Both kinds give rows of ``schemas.TRACED_MESSAGE`` and take those of ``operators
 """
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tallyhouse.sources.tables import ParquetTable, checked_load_name
 # monotonically_increasing_id() numbers the rows of a task in this many low bits.
 _ROW_BITS = 33
 _ORIGIN_HEADER = "origin"
+_STAMP = "%Y%m%dT%H%M%S.%f"
 
 # Payloads are costly to parse and seldom equal: small row groups share out that work better,
 # and a dictionary would be built only to be thrown away.
@@ -32,8 +33,11 @@ class TopicSource(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self, tolerate_loss: bool = False) -> DataFrame:
-        """The messages from the earliest on. By default it fails if some expire unread."""
+    def stream(self, tolerate_loss: bool = False, since: datetime | None = None) -> DataFrame:
+        """The messages from the earliest on. By default it fails if some expire unread.
+
+        A topic that can seek by time may leave out those that arrived before ``since`` (UTC).
+        """
 
 
 class Topic(TopicSource, Protocol):
@@ -47,8 +51,9 @@ class FolderTopic:
     """A ``Topic`` in a Parquet table, for runs without a broker. Publishing is exactly-once.
 
     Each writing task is a partition, so nothing is shuffled. Offsets rise, but jump from one
-    load to the next. ``base`` names recorded messages that the topic starts with, and
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    load to the next. Times rise too, even if the clock is set back. ``base`` names recorded
+    messages that the topic starts with, and ``options`` go to Spark's file source, for example
+    ``maxBytesPerTrigger``.
     """
 
     def __init__(
@@ -65,26 +70,38 @@ class FolderTopic:
         )
         self._options = dict(options or {})
         self._recorded = spark.read.schema(MESSAGE).parquet(base) if base else None
+        self._stamps = Folder(spark, f"{folder}/{name}/_stamps")
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
         return self.table.read()
 
-    def stream(self, tolerate_loss: bool = False) -> DataFrame:
+    def stream(self, tolerate_loss: bool = False, since: datetime | None = None) -> DataFrame:
         """The messages from the earliest on. By default it fails if files vanish unread."""
         return self.table.stream(ignoreMissingFiles=str(tolerate_loss), **self._options)
 
     def publish(self, messages: DataFrame, load: str) -> bool:
         """Send a named load of messages. Returns False if it had been sent already."""
+        if self.table.has_load(load):
+            return False
         row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
         positioned = messages.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
             (row + self._next_offset()).alias("msg_offset"),
-            utc(datetime.now(UTC).replace(tzinfo=None)).alias("msg_time"),
+            utc(self._next_time()).alias("msg_time"),
             *messages.columns,
         )
         return self.table.append(positioned, load)
 
+    def _next_time(self) -> datetime:
+        """The present, or if need be just after the last time given out, which a file records."""
+        time = datetime.now(UTC).replace(tzinfo=None)
+        if last := self._stamps.last("*"):
+            before = datetime.strptime(last.rpartition("/")[2], _STAMP)
+            time = max(time, before + timedelta(milliseconds=1))
+        self._stamps.write_text(time.strftime(_STAMP), "")
+        return time
+
     def _next_offset(self) -> int:
         start = 0
         if self._recorded is not None:
@@ -123,9 +140,12 @@ class KafkaTopic:
         """All messages that the topic holds now."""
         return _as_messages(self._spark.read.load(**self._read_options))
 
-    def stream(self, tolerate_loss: bool = False) -> DataFrame:
-        """The messages from the earliest on. By default it fails if some expire unread."""
+    def stream(self, tolerate_loss: bool = False, since: datetime | None = None) -> DataFrame:
+        """The messages from the earliest, or from ``since``. By default it fails on lost ones."""
         options = {"failOnDataLoss": not tolerate_loss, **self._read_options}
+        if since:
+            options["startingTimestamp"] = int(since.replace(tzinfo=UTC).timestamp() * 1000)
+            options["startingOffsetsByTimestampStrategy"] = "latest"
         return _as_messages(self._spark.readStream.load(**options))
 
     def publish(self, messages: DataFrame, load: str) -> bool:

@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType, StructType
 from tallyhouse.schemas import TableSpec, record
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.recording import Recording
+from tallyhouse.sources.store import SPECS, Store
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import FolderTopic
 
@@ -35,7 +37,14 @@ class Workspace:
         """One of the store's tables, with extra columns that say where each row came from."""
         schema = record(spec.schema, **provenance)
         path = self.path(f"store/{spec.name}")
-        return ParquetTable(self._spark, path, schema, defaults=spec.defaults, base=base)
+        return ParquetTable(
+            self._spark, path, schema, defaults=spec.defaults, base=base, key=spec.key
+        )
+
+    def store(self, data: Recording, *recorded: str) -> Store:
+        """A store whose ``recorded`` tables start as in the recording, and the others empty."""
+        bases = {name: data.path(name) for name in recorded}
+        return Store(*(self.store_table(spec, bases.get(spec.name)) for spec in SPECS))
 
     def journal(self, name: str) -> Journal:
         """A table of verdicts."""

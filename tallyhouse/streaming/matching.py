@@ -9,6 +9,7 @@ from tallyhouse.operators.footprint import Footprint, with_ordinal
 from tallyhouse.operators.intervals import count_following
 from tallyhouse.operators.keyed import hot_keys
 from tallyhouse.schemas import ARRIVAL, POSITION
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import TopicSource
 from tallyhouse.streaming.changelog import append_revision
@@ -28,7 +29,8 @@ def start_registration_matching(
     A stream-stream join would emit each matching pair, hold a hot key in one task, and lose
     whatever falls behind its watermark. Instead the keys and times of both topics are kept in
     ``arrivals``, and each batch recounts just the registrations that it can affect. Either topic
-    may lag by any amount. The ``changelog`` is keyed by message position.
+    may lag by any amount. The ``changelog`` is keyed by message position. Partition ``arrivals``
+    by ``is_vote``, and each topic's part of it is read once a batch.
     """
     limit = limit_seconds * MICROS_PER_SECOND
 
@@ -41,14 +43,11 @@ def start_registration_matching(
         footprint = Footprint(arrivals.read_load(load), "msg_key")
         in_reach = footprint.overlapping(arrivals.read(), before=limit, after=limit)
         nearby = footprint.sharing_keys(in_reach)
-        matched = count_following(
-            footprint.overlapping(nearby.where("NOT is_vote"), before=limit),
-            nearby.where("is_vote").distinct(),
-            "msg_key",
-            "msg_time",
-            limit_seconds,
-            hot_keys(nearby, ["msg_key"]),
-        ).select(
+        waiting = materialize(footprint.overlapping(nearby.where("NOT is_vote"), before=limit))
+        votes = Footprint(waiting, "msg_key").sharing_keys(nearby.where("is_vote"))
+        votes = materialize(votes.distinct())
+        hot = hot_keys(waiting.unionByName(votes), ["msg_key"])
+        matched = count_following(waiting, votes, "msg_key", "msg_time", limit_seconds, hot).select(
             *POSITION,
             "msg_key",
             F.col("msg_time").alias("registered_at"),

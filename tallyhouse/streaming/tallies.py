@@ -7,7 +7,7 @@ message of the group, and a message that is sent twice does no harm.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from tallyhouse.operators.messages import decode_votes, encode_totals
 from tallyhouse.operators.tallies import both_tallies, candidate_tally, gender_tally
 from tallyhouse.schemas import CANDIDATE_GROUP, GENDER_GROUP, VOTE_EVENT
 from tallyhouse.session import cached
+from tallyhouse.sources.message_log import within_offsets
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import Topic, TopicSource
 from tallyhouse.streaming.changelog import start_changelog
@@ -90,17 +91,26 @@ def start_tally_from_backlog(
 ) -> StreamingQuery:
     """Recover the candidate tally after its state is lost.
 
-    Messages that arrived before ``handover``, a UTC time in the past, are counted in one batch
-    into ``backlog``. The stream counts all others and publishes the sum of both stretches.
+    Messages that have arrived before ``handover``, a UTC time in the past, are counted in one
+    batch into ``backlog``, which also notes the offsets at which each partition goes on. The
+    stream starts there, counts all other messages, and publishes the sum of both stretches.
     """
     fields = (*CANDIDATE_GROUP, "vote")
-    in_backlog = F.col("msg_time") < utc(handover)
+    early = F.col("msg_time") < utc(handover)
     recount = f"before-{handover:%Y%m%dT%H%M%S.%f}"
     if backlog.load_count() and not backlog.has_load(recount):
         raise ValueError("the stored backlog ends at another handover; use that or a new table")
-    totals = candidate_tally(decode_votes(votes_topic.read().where(in_backlog), *fields))
+    totals = (
+        decode_votes(votes_topic.read().withColumn("msg_value", F.when(early, F.col("msg_value"))), *fields)
+        .groupBy("msg_partition", early.alias("counted"), *CANDIDATE_GROUP)
+        .agg(
+            F.sum("vote").alias("votes"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+    )
     backlog.append(totals.withColumn("handover", utc(handover)), recount)
-    opening = backlog.read().drop("handover")
+    opening = backlog_totals(backlog)
     candidate_topic.publish(encode_totals(opening, CANDIDATE_GROUP), recount)
 
     def publish(changed: DataFrame, load: str) -> bool:
@@ -110,10 +120,30 @@ def start_tally_from_backlog(
         ).select(*CANDIDATE_GROUP, F.coalesce(live + before, live, before).alias("votes"))
         return candidate_topic.publish(encode_totals(both, CANDIDATE_GROUP), load)
 
-    later = decode_votes(votes_topic.stream().where(~in_backlog), *fields)
+    passed, seen = _backlog_offsets(backlog)
+    uncounted = votes_topic.stream(since=handover).where(~passed).where(~(early & seen))
+    later = decode_votes(uncounted, *fields)
     return start_aggregate(candidate_tally(later), publish, progress, State.PER_CANDIDATE)
 
 
+def backlog_totals(backlog: ParquetTable) -> DataFrame:
+    """The candidate tally that ``start_tally_from_backlog`` has stored."""
+    counted = backlog.read().where("counted")
+    return counted.groupBy(*CANDIDATE_GROUP).agg(F.sum("votes").alias("votes"))
+
+
+def _backlog_offsets(backlog: ParquetTable) -> tuple[Column, Column]:
+    """Whether a message precedes all that the recount left over, and whether the recount saw it."""
+    last = F.max("last_offset")
+    last_passed = F.coalesce(F.min(F.when(~F.col("counted"), F.col("first_offset"))) - 1, last)
+    ends = backlog.read().groupBy("msg_partition").agg(F.min("first_offset"), last_passed, last)
+    ends = ends.collect()
+    return (
+        within_offsets((partition, first, passed) for partition, first, passed, _ in ends),
+        within_offsets((partition, first, seen) for partition, first, _, seen in ends),
+    )
+
+
 def start_sql_over_votes(
     votes_topic: TopicSource, view: str, statement: str, changelog: ParquetTable, progress: Progress
 ) -> StreamingQuery:

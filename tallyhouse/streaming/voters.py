@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.sketches import distinct_sketch
-from tallyhouse.operators.electorate import STATE, count_turnout
+from tallyhouse.operators.electorate import STATE, with_traits
 from tallyhouse.operators.footprint import Footprint
 from tallyhouse.operators.messages import decode_votes
+from tallyhouse.operators.tallies import sum_or_zero
 from tallyhouse.schemas import ARRIVAL, CANDIDATE_GROUP
 from tallyhouse.session import cached, materialize
 from tallyhouse.sources.tables import ParquetTable, Table
@@ -72,7 +73,8 @@ def start_turnout(
 ) -> StreamingQuery:
     """Keep ``turnout`` per state: how many of the roll's voters have appeared on the topic.
 
-    A voter counts for the state that the roll gives when they first appear.
+    A voter counts for the state that the roll gives when they first appear. A batch looks up only
+    its newcomers. The whole roll is counted again only if it has had more than ``roll_loads``.
     """
     events = decode_votes(votes_topic.stream(), "voter_id").dropna(subset="voter_id")
     newcomers = (
@@ -83,17 +85,31 @@ def start_turnout(
         .select("voter_id")
     )
 
+    def earlier_counts(load: str, roll_loads: int) -> DataFrame:
+        recounted = with_traits(roll.read()).select(*STATE, F.lit(1).alias("registered"))
+        if is_first_batch(load):
+            return recounted
+        before = turnout.read()
+        if not before.where(F.col("roll_loads") == roll_loads).isEmpty():
+            return before
+        return recounted.unionByName(before.drop("registered"), allowMissingColumns=True)
+
     def add_to_turnout(batch: DataFrame, load: str) -> None:
+        roll_loads = roll.load_count()
         with cached(batch):
-            counts = count_turnout(roll.read(), Footprint(batch, "voter_id").keys(), STATE)
-            if not is_first_batch(load):
-                before = turnout.read().select(*STATE, F.lit(0).alias("registered"), "voted")
-                counts = counts.unionByName(before)
-            registered, voted = F.sum("registered"), F.sum("voted")
+            footprint = Footprint(batch, "voter_id")
+            arrived = footprint.sharing_keys(roll.read())
+            if not footprint.few_keys:
+                arrived = arrived.join(batch, "voter_id", "left_semi")
+            counts = earlier_counts(load, roll_loads).unionByName(
+                with_traits(arrived).select(*STATE, F.lit(1).alias("voted")), allowMissingColumns=True
+            )
+            registered, voted = sum_or_zero("registered"), sum_or_zero("voted")
             summed = counts.groupBy(*STATE).agg(
                 registered.alias("registered"),
                 voted.alias("voted"),
                 F.try_divide(voted, registered).alias("turnout"),
+                F.lit(roll_loads).cast("long").alias("roll_loads"),
             )
             turnout.replace(summed, load)
 

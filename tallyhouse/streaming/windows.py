@@ -7,13 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import MINUTE, floor_time, from_instant, seconds, to_instant
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.tallies import sum_or_zero
+from tallyhouse.schemas import ARRIVAL, LONG, TEXT, TIME, record
+from tallyhouse.session import cached
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import TopicSource
 from tallyhouse.streaming.changelog import current_rows, start_changelog
-from tallyhouse.streaming.runner import Progress, State, start_aggregate
-from tallyhouse.streaming.tallies import ALLOWED_LATENESS, with_event_time
+from tallyhouse.streaming.runner import Progress, State, is_first_batch, start_batches
 
 MINUTE_KEY = ("minute_start", "candidate_id")
+OPEN_MINUTE = record(minute_start=TIME, candidate_id=TEXT, messages=LONG, votes=LONG, clock=TIME)
 SESSION_GAP_SECONDS = 300
 
 
@@ -41,29 +43,47 @@ def start_minute_totals(
 def start_closed_minutes(
     votes_topic: TopicSource,
     closed: ParquetTable,
+    still_open: ParquetTable,
+    dropped: ParquetTable,
     progress: Progress,
-    lateness: str = ALLOWED_LATENESS,
+    allowed_seconds: int = MINUTE,
 ) -> StreamingQuery:
-    """Write each minute's totals once, when the stream is ``lateness`` past its end.
+    """Write each minute's totals to ``closed`` once, ``allowed_seconds`` after the minute's end.
 
-    The minute is then forgotten, so the state stays bounded, and votes that come for it later
-    are not counted. ``start_minute_totals`` counts them; ``start_late_votes`` lists them.
+    Time is told by the arrival of messages, so a terminal whose clock runs ahead closes nothing.
+    A vote that arrives after its minute's deadline goes to ``dropped``. That is judged for each
+    message; a watermark moves only between batches, and would make the totals depend on them.
 
-    One terminal whose clock runs ahead must not close the minutes of all others. So the times of
-    arrival carry a second watermark, and Spark goes by whichever of the two is behind.
+    The only state is ``still_open``: the totals of the other minutes, and the topic's ``clock``,
+    for which it has a row without a minute.
     """
-    messages = votes_topic.stream()
-    clock = with_event_time(messages.select(F.col("msg_time").alias("voting_time")), lateness)
-    totals = (
-        with_event_time(_timed_votes(messages), lateness)
-        .unionByName(clock, allowMissingColumns=True)
-        .groupBy(F.window("event_time", "1 minute"), "candidate_id")
-        .agg(F.count("candidate_id").alias("messages"), sum_or_zero("vote").alias("votes"))
-        .where("messages > 0")
-        .withColumn("minute_start", from_instant(F.col("window.start")))
-        .select(*MINUTE_KEY, "messages", "votes")
-    )
-    return start_aggregate(totals, closed.append, progress, State.PER_PERIOD, mode="append")
+    minute = floor_time(F.col("voting_time"), MINUTE).alias("minute_start")
+    deadline = F.col("minute_start") + seconds(MINUTE + allowed_seconds)
+    fields = ("voter_id", "candidate_id", "voting_time", "vote")
+    events = decode_votes(votes_topic.stream(), *fields).select(*ARRIVAL, *fields, minute)
+
+    def close(batch: DataFrame, load: str) -> None:
+        if still_open.has_load(load):
+            return
+        before = still_open.read().where(F.lit(not is_first_batch(load)))
+        write = ParquetTable.replace if is_first_batch(load) else ParquetTable.append
+        votes = batch.dropna(subset=list(MINUTE_KEY))
+        late = deadline <= F.greatest("msg_time", before.agg(F.max("clock")).scalar())
+        clock = batch.select("msg_time").union(before.select("clock")).agg(F.max("msg_time"))
+        totals = (
+            votes.where(~late)
+            .select(*MINUTE_KEY, F.lit(1).alias("messages"), F.col("vote").alias("votes"))
+            .unionByName(before.dropna(subset="minute_start").drop("clock"))
+            .groupBy(*MINUTE_KEY)
+            .agg(F.sum("messages").alias("messages"), sum_or_zero("votes").alias("votes"))
+        )
+        with cached(batch):
+            write(dropped, votes.where(late), load)
+            write(closed, totals.where(deadline <= clock.scalar()), load)
+            remaining = totals.where(deadline > clock.scalar())
+            still_open.replace(remaining.unionByName(clock.toDF("clock"), True), load)
+
+    return start_batches(events, close, progress)
 
 
 def start_party_momentum(

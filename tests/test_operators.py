@@ -116,11 +116,12 @@ def test_running_totals_carry_over_from_chunk_to_chunk(spark, draw, descending,
         passed = [v for k, s, v in rows if k == key and s != seq and (s > seq) == descending and v]
         return sum(passed) if passed else None
 
+    numbered = frame(spark, "key STRING, seq LONG, value LONG", rows)
     totals = with_earlier_totals(
-        frame(spark, "key STRING, seq LONG, value LONG", rows),
+        numbered,
         ["key"],
         ["seq"],
-        sequence_chunk("seq"),
+        sequence_chunk(numbered, "seq"),
         descending,
         F.expr(hot),
         total=(F.sum, F.col("value")),

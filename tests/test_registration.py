@@ -181,7 +181,7 @@ def test_corrupt_lines_are_set_aside_with_their_file_and_text(spark, out, tmp_pa
     # The second line is cut off on purpose.
     (landing / "a b+c%.jsonl").write_text('{"seq": 1}\r\n{"seq": 2\n  \n')
     responses = out.table("responses", partition_by=["corrupt"])
-    scan_profile_lines(read_landed_lines(spark, str(landing)), responses, "day-1")
+    scan_profile_lines(read_landed_lines(spark, str(landing)), responses)
     assert_same_rows(
         responses.read().select("file_name", "corrupt", "seq", "line_text").collect(),
         [("a b+c%.jsonl", False, 1, None), ("a b+c%.jsonl", True, None, '{"seq": 2')],

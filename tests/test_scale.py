@@ -23,7 +23,7 @@ HOT_KEY_OPERATORS = {
         rows, KEY, ORDER, hot_keys(rows, KEY), size=(F.sum, F.lit(1))
     ),
     "with_previous": lambda rows: with_previous(
-        rows, KEY, ORDER, sequence_chunk("seq"), [], hot_keys(rows, KEY)
+        rows, KEY, ORDER, sequence_chunk(rows, "seq"), [], hot_keys(rows, KEY)
     ),
 }
 
@@ -74,7 +74,7 @@ def test_a_flood_of_messages_at_one_instant_is_shared_among_the_tasks(spark, as_
 )
 def test_a_topic_is_parsed_once_and_in_the_jvm(explain, name):
     plan = explain(name)
-    assert len(re.findall(r"from_json\(", plan)) == 1
+    assert len(re.findall(r"from_json\(ArrayType", plan)) == 1
     assert "Python" not in plan and "address" not in plan
 
 
