@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.documents import doc_key, packed, unpacked
 from tallyhouse.llm.scratch import Save, scratch_tables
 from tallyhouse.llm.similarity import Jaccard
-from tallyhouse.operators.footprint import broadcast_if_small
+from tallyhouse.operators.footprint import Footprint, broadcast_if_small
 from tallyhouse.operators.keyed import with_key_totals
 from tallyhouse.session import materialize
 
@@ -36,6 +36,8 @@ _FINE_BITS = ("bits_1", "bits_2", "bits_3")
 _OUTLINE = ("line", "size", "bits", *_FINE_BITS)
 # A join key with more rows is cut into blocks, and each pair of blocks is joined by itself.
 BLOCK_ROWS = 16_384
+# The prefix join takes its keys in turns, so that only part of its shuffle is on disk at a time.
+_TURNS = 2
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1 << 20) -> DataFrame:
@@ -160,23 +162,22 @@ def _crowded_keys(rows: DataFrame, save: Save) -> DataFrame:
 
 
 def _tiled(rows: DataFrame, crowded: DataFrame, across: bool) -> DataFrame:
-    """Add ``tile``. A crowded key has a square of tiles, with each row in one row or column."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, each = F.pmod(F.hash("line"), blocks), F.col("tile")
+    """Turn each crowded key into a square of keys, with every row in one row or column of it."""
+    own, each = F.pmod(F.hash("line"), "blocks"), F.col("each")
+    tile = F.hash("key", own, each) if across else F.hash("key", each, own)
     return (
         rows.join(crowded, "key", "left")
-        .withColumn("tile", F.explode_outer(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", own * blocks + each if across else each * blocks + own)
-        .fillna(0, "tile")
-        .drop("blocks")
+        .withColumn("each", F.explode_outer(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("key", F.when(each.isNull(), F.col("key")).otherwise(tile))
+        .drop("blocks", "each")
     )
 
 
 def _having_partner(rows: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
-    """The rows (``one``) that meet the condition with some ``other`` row of their tile."""
-    together = [F.col(f"one.{name}") == F.col(f"other.{name}") for name in ("key", "tile")]
+    """The rows (``one``) that meet the condition with some ``other`` row of their key."""
+    same_key = F.col("one.key") == F.col("other.key")
     others = others.hint("merge").alias("other")
-    return rows.alias("one").join(others, [*together, condition], "left_semi")
+    return rows.alias("one").join(others, same_key & condition, "left_semi")
 
 
 def _suspects(lines: DataFrame, threshold: Jaccard, save: Save) -> DataFrame:
@@ -215,7 +216,13 @@ def _suspects(lines: DataFrame, threshold: Jaccard, save: Save) -> DataFrame:
     as_shorter = _tiled(as_shorter, crowded, across=False)
     as_longer = _tiled(keyed(entries, band(size)), crowded, across=True)
 
-    longer = save(_having_partner(as_longer, as_shorter, passes("one", "other")))
+    def longer_in(turn: int) -> DataFrame:
+        due = F.pmod("key", F.lit(_TURNS)) == turn
+        sides = as_longer.where(due), as_shorter.where(due)
+        return save(_having_partner(*sides, passes("one", "other")))
+
+    longer = reduce(DataFrame.union, map(longer_in, range(_TURNS)))
+    as_shorter = Footprint(longer, "key").sharing_keys(as_shorter)
     shorter = _having_partner(as_shorter, longer, passes("other", "one"))
     return longer.select("key", "line").union(shorter.select("key", "line")).distinct()
 
