@@ -18,6 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.checks import any_of
 from tallyhouse.llm.documents import doc_key, packed, unpacked
 from tallyhouse.llm.scratch import Save, scratch_tables
 from tallyhouse.llm.similarity import Jaccard
@@ -25,6 +26,7 @@ from tallyhouse.operators.footprint import Footprint, broadcast_if_small
 from tallyhouse.operators.keyed import with_key_totals
 from tallyhouse.session import materialize
 
+_OTHER_SPACES = "\t\x0b\x0c\r"
 # A token's rank holds the logarithm of its count above so many bits of its hash.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
@@ -65,15 +67,17 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1
     return _rebuilt(docs, kept)
 
 
-def _spaced(text: Column, white_space: str = "\t\x0b\x0c\r") -> Column:
-    """Lower case, with a space for all ``white_space``: splitting at one character is fastest."""
-    for character in white_space:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.lower(text)
+def _spaced(text: Column) -> Column:
+    """Lower case, with spaces for white space within lines: one separator is fastest to split at."""
+    irregular = any_of(map(text.contains, _OTHER_SPACES))
+    regular = F.when(irregular, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
+    return F.lower(regular)
 
 
-def _tokens(spaced: Column) -> Column:
-    return F.array_remove(F.split(spaced, " "), "")
+def _lines(texts: DataFrame) -> DataFrame:
+    """``(doc, number, spaced)`` for each line with tokens."""
+    lines = F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("number", "spaced")
+    return texts.select("doc", lines).where(F.trim("spaced") != "")
 
 
 def _in_order(values: str, position: str) -> Column:
@@ -82,8 +86,8 @@ def _in_order(values: str, position: str) -> Column:
 
 def _count_levels(texts: DataFrame, slots: int) -> DataFrame:
     """One row with one array: for each slot, the logarithm of how many tokens hash to it."""
-    tokens = texts.select(F.explode(F.split(_spaced(F.col("text"), "\t\n\x0b\x0c\r"), " ")))
-    used = tokens.select(F.pmod(F.xxhash64("col"), F.lit(slots)).alias("slot"))
+    tokens = _lines(texts).select(F.explode(F.split("spaced", " ")).alias("token"))
+    used = tokens.select(F.pmod(F.xxhash64("token"), F.lit(slots)).alias("slot"))
     level = (F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).cast("tinyint")
     return (
         used.union(texts.sparkSession.range(slots))
@@ -119,7 +123,8 @@ def _first_of_each_set(
         rest = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
         return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(rest)
 
-    hashes = F.transform(_tokens(F.col("col")), lambda token: F.xxhash64(token))
+    hashes = F.transform(F.split("spaced", " "), lambda token: F.xxhash64(token))
+    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
     ranks, size = F.col("ranks"), F.size("ranks").cast("long")
     prefix_size = size - F.ceil(size * threshold.shared / threshold.of) + 1
     fine_bits = [
@@ -127,15 +132,14 @@ def _first_of_each_set(
         for quarter, name in enumerate(_FINE_BITS)
     ]
     first = F.struct(
-        F.struct("doc", F.col("pos").alias("number")).alias("at"),
+        F.struct("doc", "number").alias("at"),
         F.slice(ranks, 1, prefix_size.cast("int")).alias("prefix"),
         *fine_bits,
     )
     return (
-        texts.select("doc", F.posexplode(F.split(_spaced(F.col("text")), "\n")))
-        .where(F.trim("col") != "")
+        _lines(texts)
         .withColumn("levels", levels.scalar())
-        .withColumn("ranks", F.sort_array(F.transform(F.array_distinct(hashes), rank)))
+        .withColumn("ranks", F.sort_array(F.transform(hashes, rank)))
         .select(F.xxhash64(ranks), size, _parities(ranks), first)
         .toDF("fingerprint", "size", "bits", "first")
         .groupBy("fingerprint", "size", "bits")
@@ -238,7 +242,8 @@ def _with_tokens(places: DataFrame, lines: DataFrame, texts: DataFrame) -> DataF
     wanted = places.join(lines, "line").groupBy("at.doc")
     wanted = wanted.agg(F.collect_list(F.struct("at", "places", *_OUTLINE)).alias("wanted"))
     found = texts.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("texts"))
-    tokens = F.array_distinct(_tokens(_spaced(F.get("texts", F.col("at.number")))))
+    spaced = _spaced(F.get("texts", F.col("at.number")))
+    tokens = F.array_except(F.split(spaced, " "), F.array(F.lit("")))
     return found.select("texts", F.inline("wanted")).withColumn("tokens", tokens).drop("texts")
 
 
@@ -259,7 +264,9 @@ def _later_matches(meetings: DataFrame, threshold: Jaccard, save: Save) -> DataF
 def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents with only their ``kept`` lines and those without tokens."""
     lines, staying = F.col("lines"), F.col("staying")
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(r"\S"), at)))
+    spaces = F.lit(f" {_OTHER_SPACES}")
+    blank = F.transform(lines, lambda line, at: F.when(F.ltrim(line, spaces) == "", at))
+    blank = F.array_compact(blank)
     rows = (
         packed(docs, doc_key())
         .join(kept, "doc", "left")
