@@ -1,8 +1,8 @@
 """Cut out passages that nearly repeat a passage of an earlier document.
 
 1. Compact windows give each document a few signatures per passage length, instead of one per word.
-2. Each signature is joined to its earliest occurrence, so a passage that a million documents
-   share makes a million candidates and not all their pairs.
+2. Each signature is joined to its first few holders, so the candidates of a passage grow with
+   the number of documents that share it, and not with their pairs.
 3. Hits that lie close together in both documents are joined into a pair of intervals.
 4. Only the text of those intervals is fetched, and compared window by window.
 5. A signature's earliest holder may share it by chance. So the windows that it lacks are also
@@ -41,7 +41,8 @@ class PassageRule:
 
     Windows are compared if they agree in all ``hashes`` of any of the ``bands``. That is certain
     for equal windows. At similarity s it has the chance 1 - (1 - s^hashes)^bands, which by default
-    is 0.95 or more for a single window and grows with a passage's length.
+    is 0.95 or more for a single window and grows with a passage's length. Of the documents that
+    agree so, the first ``sources`` are compared with all later ones.
     """
 
     words: int = 50
@@ -49,10 +50,13 @@ class PassageRule:
     similarity: float = 0.8
     hashes: int = 2
     bands: int = 3
+    sources: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.shingle_words <= self.words:
             raise ValueError("a passage must hold at least one shingle")
+        if min(self.hashes, self.bands, self.sources) < 1:
+            raise ValueError("hashes, bands and sources must be at least 1")
 
     @property
     def width(self) -> int:
@@ -67,15 +71,16 @@ def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     found in another document, be it earlier or later), ``removed_spans``, ``n_removed`` (in words)
     and ``source_ids`` (the earlier documents). Spans count words from 0, end exclusive.
 
-    Every cut is verified, and every exact repeat is cut. A near repeat is found if it is near
-    the earliest holder of one of its signatures.
+    Every cut is verified, and every exact repeat is cut. A near repeat is missed if it is
+    near none of the first holders of its signatures.
 
     Repeats within one document, or between rows of one id, stay. Rows with a null id, and null or
     short texts, pass unchanged. Rows equal in id and text get the same result.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", doc_key(), "text")
     with scratch_tables(docs.sparkSession) as save:
-        pairs = save(_interval_pairs(_hits(save(_signatures(texts, rule)), save), rule))
+        hits = _hits_of_sources(save(_signatures(texts, rule)), rule.sources, save)
+        pairs = save(_interval_pairs(hits, rule))
         compared = save(_compared(pairs, save(_excerpts(pairs, texts, save)), rule))
         spans = _verified_spans(compared).union(_other_exact_spans(compared, rule, save))
         spans = materialize(_per_document(spans))
@@ -102,7 +107,7 @@ def _signatures(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _hits(signatures: DataFrame, save: Save) -> DataFrame:
-    """Swap each signature that documents share for its first ``source_id`` and ``source_start``."""
+    """The signatures that documents share, with their first ``source_id`` and ``source_start``."""
     earliest = signatures.groupBy("signature").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("start", "doc_id").alias("source_start"),
@@ -110,7 +115,16 @@ def _hits(signatures: DataFrame, save: Save) -> DataFrame:
     )
     shared = save(earliest.where("source_id < last_id").drop("last_id"))
     hot = hot_keys(signatures, ["signature"])
-    return salted_join(signatures, shared, ["signature"], ["doc_id"], "inner", hot).drop("signature")
+    return salted_join(signatures, shared, ["signature"], ["doc_id"], "inner", hot)
+
+
+def _hits_of_sources(signatures: DataFrame, sources: int, save: Save) -> DataFrame:
+    """The ``_hits`` on each of the first so many documents that hold a signature."""
+    if sources == 1:
+        return _hits(signatures, save)
+    hits = save(_hits(signatures, save))
+    later = hits.where("doc_id > source_id").select(*signatures.columns)
+    return hits.unionByName(_hits_of_sources(later, sources - 1, save))
 
 
 def _interval_pairs(hits: DataFrame, rule: PassageRule) -> DataFrame:

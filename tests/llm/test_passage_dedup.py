@@ -28,14 +28,14 @@ def brute_force(rows, least):
         shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         windows = [frozenset(shingles[i : i + 46]) for i in range(len(words) - 49)]
         for start, own in enumerate(windows):
-            holders = earlier.get(shingles[start], ())
-            others = (other for other, whole in holders if shingles[start + 45] in whole)
+            holders = earlier.get(shingles[start], {}).items()
+            others = (o for whole, held in holders if shingles[start + 45] in whole for o in held)
             if any(len(own & other) >= least * len(own | other) for other in others):
                 repeated.update((doc_id, word) for word in range(start, start + 50))
         whole = frozenset(shingles)
         for own in windows:
             for shingle in own:
-                earlier.setdefault(shingle, []).append((own, whole))
+                earlier.setdefault(shingle, {}).setdefault(whole, []).append(own)
     return repeated
 
 
@@ -44,7 +44,9 @@ def removed_words(result):
     return {(doc_id, word) for doc_id, own in spans for span in own for word in range(*span)}
 
 
-@given(st.lists(st.lists(st.integers(1, 9), max_size=30), min_size=1, max_size=4), st.integers(1, 8))
+@given(
+    st.lists(st.lists(st.integers(1, 9), max_size=30), min_size=1, max_size=4), st.integers(1, 8)
+)
 def test_each_long_run_is_in_one_compact_window_that_knows_its_minimum(texts, width):
     hashes = scramble(np.array(sum(texts, []), np.uint64))
     bounds = bounds_of(np.array(list(map(len, texts))))
