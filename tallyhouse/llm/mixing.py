@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import packed, unpacked
 from tallyhouse.operators.footprint import broadcast_if_small
+from tallyhouse.operators.keyed import shuffle_partitions
 from tallyhouse.session import materialize
 
 # One task makes at most so many copies of a document from a source that is repeated more often.
@@ -46,7 +47,7 @@ def mix_sources(
         .withColumn("first", F.explode(_steps(F.lit(0), F.col("copies"), _COPIES_PER_TASK)))
     )
     if not rates.where(F.col("rate") > _COPIES_PER_TASK).isEmpty():
-        drawn = drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw", "first")
+        drawn = drawn.repartition(shuffle_partitions(docs), "draw", "first")
     end = F.least(F.col("first") + _COPIES_PER_TASK, "copies")
     copies = drawn.withColumn("copy", F.explode(_steps(F.col("first"), end)))
     mixed = unpacked(copies, copy=F.col("copy"), shuffle_key=F.xxhash64("draw", "copy"))
@@ -90,7 +91,8 @@ def _rates(
         weighted = sizes.join(sizes.sparkSession.createDataFrame(given, schema), "origin")
     share = F.col("weight") / weighted.agg(F.sum("weight")).scalar()
     budget = sizes.agg(F.sum("size")).scalar() * float(epochs)
-    return weighted.select("origin", (share * budget / F.col("size")).alias("rate")).where("rate > 0")
+    rate = share * budget / F.col("size")
+    return weighted.select("origin", rate.alias("rate")).where("rate > 0")
 
 
 def _steps(first: Column, end: Column, step: int = 1) -> Column:

@@ -61,7 +61,8 @@ class Recognizer:
         before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
         after = text[end : end + _CONTEXT_CHARACTERS]
         nearby = set(re.findall(r"[^\W\d_]+", f"{before} {after}".lower()))
-        supported, doubted = bool(nearby.intersection(self.context.split())), bool(nearby & _DOUBTING)
+        supported = not nearby.isdisjoint(self.context.split())
+        doubted = not nearby.isdisjoint(_DOUBTING)
         return round(min(max(self.score + _SUPPORT * supported - _DOUBT * doubted, 0.0), 1.0), 4)
 
 
@@ -167,7 +168,8 @@ RECOGNIZERS = (
     ),
 )
 
-_FOUND = "findings array<struct<kind: string, start: long, end: long, score: double>>, masked string"
+_FINDING = "struct<kind: string, start: long, end: long, score: double>"
+_FOUND = f"findings array<{_FINDING}>, masked string"
 
 
 def find_personal_data(
@@ -184,7 +186,8 @@ def find_personal_data(
     """
 
     def scan(texts: pa.Array) -> Iterator[tuple]:
-        clues = [pc.match_substring_regex(texts, kind.clue).fill_null(False) for kind in recognizers]
+        texts = texts.fill_null("")
+        clues = [pc.match_substring_regex(texts, kind.clue) for kind in recognizers]
         for value, present in zip(texts.cast(pa.large_binary()), np.transpose(clues).tolist()):
             text = value.as_py().decode(errors="replace") if any(present) else ""
             due = (kind for kind, has_clue in zip(recognizers, present) if has_clue)

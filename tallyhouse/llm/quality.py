@@ -72,7 +72,8 @@ def _metadata_view(texts: list[bytes], tags: pa.Array) -> np.ndarray:
         size, lines = math.log1p(len(text)), list(map(len, text.split(b"\n")))
         packing = math.log(codec.compress(text).size) - size
         layout = math.log(len(lines)), math.log1p(max(lines))
-        view[row, : _MEASURES["metadata"]] = size, size**2, packing, packing**2, size * packing, *layout
+        sizes = size, size**2, packing, packing**2, size * packing
+        view[row, : _MEASURES["metadata"]] = *sizes, *layout
         view[row, [_MEASURES["metadata"] + tag % _TAG_SLOTS for tag in own_tags]] = 0.25
     return view
 
@@ -94,7 +95,8 @@ class _Examples:
     labels: np.ndarray
 
     def __add__(self, more: "_Examples") -> "_Examples":
-        return _Examples(np.vstack([self.features, more.features]), np.append(self.labels, more.labels))
+        features = np.vstack([self.features, more.features])
+        return _Examples(features, np.append(self.labels, more.labels))
 
     def __getitem__(self, rows: np.ndarray | slice) -> "_Examples":
         return _Examples(self.features[rows], self.labels[rows])
@@ -182,7 +184,9 @@ def co_train(
 
     views = text_function(both_views, "content array<float>, metadata array<float>")
     pages = docs.where(F.col("text").rlike(r"\S")).select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("page"), views("text", _tags(tag_columns)).alias("views")
+        "doc_id",
+        F.xxhash64("doc_id", "text").alias("page"),
+        views("text", _tags(tag_columns)).alias("views"),
     )
     with scratch_tables(docs.sparkSession) as save:
         pages = save(pages.select("doc_id", "page", "views.*"))
@@ -202,11 +206,13 @@ def co_train(
 
         model, sure = fit(), math.log(confidence / (1 - confidence))
         for _ in range(rounds):
-            untaken = pages.join(F.broadcast(docs.sparkSession.createDataFrame(taken)), "page", "left_anti")
+            in_use = F.broadcast(docs.sparkSession.createDataFrame(taken.combine_chunks()))
+            untaken = pages.join(in_use, "page", "left_anti")
             lesson = _fetch(pages, save(_confident(untaken, model, sure)), max_taught)
             for teacher, pupil in (_VIEWS, _VIEWS[::-1]):
                 odds = lesson[f"{teacher}_odds"].to_numpy()
-                taught[pupil] += _Examples(_matrix(lesson[pupil], pupil), odds > 0)[abs(odds) >= sure]
+                guessed = _Examples(_matrix(lesson[pupil], pupil), odds > 0)
+                taught[pupil] += guessed[abs(odds) >= sure]
             model, taken = fit(), pa.concat_tables([taken, lesson.select(["page"])])
         return model
 

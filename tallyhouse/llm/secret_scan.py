@@ -96,7 +96,8 @@ class SecretLedger:
 
     def _unseen(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Each blob that some of ``rules`` have yet to see, once, with those ``rules``."""
-        seen = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        scans = self.table.read().groupBy("blob")
+        seen = scans.agg(F.flatten(F.collect_list("rules")).alias("seen"))
         wanted = F.lit([rule.version for rule in rules])
         return (
             blobs.dropDuplicates(["blob"])
@@ -139,9 +140,9 @@ def _matches(rule: Rule) -> Column:
             counts.alias("counts"),
         )
 
-    described = F.zip_with(F.regexp_extract_all("text", pattern, 0), F.split("text", pattern), describe)
+    matches, gaps = F.regexp_extract_all("text", pattern, 0), F.split("text", pattern)
     due = F.array_contains("rules", rule.version) & F.rlike("text", pattern)
-    return F.when(due, described).otherwise(F.array())
+    return F.when(due, F.zip_with(matches, gaps, describe)).otherwise(F.array())
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -33,7 +33,8 @@ class _Profiles:
     def of(cls, words: list[bytes]) -> "_Profiles":
         """A space on each side of a word tells its beginning and its end from its middle."""
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        data = np.frombuffer(b"".join([b" %b " % word for word in words]), np.uint8).astype(np.int64)
+        padded = b"".join([b" %b " % word for word in words])
+        data = np.frombuffer(padded, np.uint8).astype(np.int64)
         owner = np.repeat(np.arange(len(words)), sizes)
         following = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data)) - 1
         keys = []

@@ -58,7 +58,8 @@ class _Sentences:
         parts = [_split(utf8(texts[cut]), numbers) for cut in text_slices(texts)]
         words, opening, lengths = map(np.concatenate, zip(*parts))
         starts = np.flatnonzero(opening)
-        return cls(list(numbers), words, starts, np.searchsorted(starts, bounds_of(lengths)), lengths)
+        bounds = np.searchsorted(starts, bounds_of(lengths))
+        return cls(list(numbers), words, starts, bounds, lengths)
 
     def combine(self, of_words: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
         """One value per sentence from one value per word of the vocabulary."""
@@ -203,9 +204,11 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> Tox
     for _ in range(_TURNS):
         hardest = others[np.argsort(-margins[others], kind="stable")[:_SENTENCES_PER_KIND]]
         clean = np.vstack([clean, features(sentences.words_of(hardest))])
-        blamed = np.union1d(np.flatnonzero(in_toxic & (margins > 0)), sentences.strongest(margins)[toxic])
+        blamed = np.flatnonzero(in_toxic & (margins > 0))
+        blamed = np.union1d(blamed, sentences.strongest(margins)[toxic])
         examples = sentences.words_of(_thinned(blamed))
-        rows = np.vstack([clean, features(examples + [list(map(_misspelt, own)) for own in examples])])
+        misspelt = [list(map(_misspelt, example)) for example in examples]
+        rows = np.vstack([clean, features(examples + misspelt)])
         fitted = Linear.fit(rows, np.arange(len(rows)) >= len(clean), squared_hinge, _PENALTY)
         machine = Linear(whitening @ fitted.weights, fitted.intercept)
         of_words = landmarks.project(sentences.vocabulary, machine.weights)

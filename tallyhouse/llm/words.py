@@ -51,7 +51,8 @@ class Words:
         inside = np.frombuffer(data.translate(in_word), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[0::2], edges[1::2]
-        buffers = map(pa.py_buffer, (bounds_of(ends - starts), data.lower().translate(None, separators)))
+        letters = data.lower().translate(None, separators)
+        buffers = map(pa.py_buffer, (bounds_of(ends - starts), letters))
         tokens = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers])
         return cls(data, origins, tokens, starts, ends, np.searchsorted(starts, origins))
 

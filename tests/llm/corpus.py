@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wü zé".split()
 
 # Names that operators use inside or for their results.
-CLASHING = """row_text doc key line lines size count col pos kept found rate score spans n_words label
-features Tile copy blob places""".split() + ["odd.name"]
+CLASHING = """row_text doc key line lines size count col pos kept found rate score spans n_words
+label features Tile copy blob places""".split() + ["odd.name"]
 
 
 def prose(seed: int, words: int) -> str:

@@ -1,4 +1,4 @@
-"""Quality and toxicity on held-out documents. The junk and the insults are made up for the tests."""
+"""Quality and toxicity on held-out documents. Junk and insults are made up for the tests."""
 
 import random
 from collections import Counter
@@ -105,7 +105,9 @@ def test_the_kernel_equals_its_definition():
     expected = [[sum(a[key] * b[key] for key in a) ** 4 for b in profiles] for a in profiles]
     landmarks = Landmarks(words)
     features = landmarks.project(words, landmarks.whitening())
-    assert np.allclose(landmarks.kernel(words), expected) and np.allclose(features @ features.T, expected)
+    assert np.allclose(landmarks.kernel(words), expected) and np.allclose(
+        features @ features.T, expected
+    )
 
 
 def test_odd_rows_get_a_probability_and_blank_ones_zero(spark, quality, toxicity):
@@ -122,7 +124,9 @@ def test_odd_rows_get_a_probability_and_blank_ones_zero(spark, quality, toxicity
 @pytest.mark.parametrize("given, good, toxic", [([], 0.5, 0), ([(1, 0)], 0, 0), ([(1, 1)], 1, 1)])
 def test_no_labels_or_labels_of_one_kind(spark, given, good, toxic):
     docs = with_metadata(documents(spark, [(1, page(1)), (2, page(2))]))
-    models = co_train(docs, labels(spark, given), rounds=1), train_toxicity(docs, labels(spark, given))
+    models = co_train(docs, labels(spark, given), rounds=1), train_toxicity(
+        docs, labels(spark, given)
+    )
     for row in models[0].score(models[1].score(docs)).collect():
         assert (row.quality_score, row.score) == pytest.approx((good, toxic), abs=0.02)
 

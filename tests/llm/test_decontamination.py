@@ -58,8 +58,12 @@ def test_equals_brute_force_in_any_number_of_shards(spark, shard_bytes):
     items += [(20, items[2][1]), (3, "Word"), (None, "again, again"), (21, None), (22, "?!")]
     draw, rows = random.Random(3), odd_rows()
     for doc_id in range(60):
-        quoted = [" ".join(text.split()[draw.randrange(22) :]) for _, text in draw.sample(items[:12], 2)]
-        rows.append((doc_id, f"{quoted[0].upper()}\n{prose(doc_id, draw.randrange(700))}-{quoted[1]}"))
+        quoted = [
+            " ".join(text.split()[draw.randrange(22) :]) for _, text in draw.sample(items[:12], 2)
+        ]
+        rows.append(
+            (doc_id, f"{quoted[0].upper()}\n{prose(doc_id, draw.randrange(700))}-{quoted[1]}")
+        )
     docs = with_clashes(documents(spark, rows))
     found = find_contamination(docs, with_clashes(benchmark(spark, items)), shard_bytes=shard_bytes)
     columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"

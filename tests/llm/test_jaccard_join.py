@@ -64,7 +64,9 @@ def test_sets_at_the_very_threshold_share_a_part(overlap, split, similarity):
     different = threshold.most_different(overlap)
     hashes = np.random.default_rng(overlap).integers(0, 2**64, overlap + different, np.uint64)
     cut = round(split * different)
-    one, other = (shared_parts(np.sort(s), threshold) for s in (hashes[cut:], hashes[: cut + overlap]))
+    one, other = (
+        shared_parts(np.sort(s), threshold) for s in (hashes[cut:], hashes[: cut + overlap])
+    )
     assert set(one) & set(other)
 
 
@@ -85,8 +87,9 @@ def test_odd_rows(spark):
     rows = [*odd_rows(), (None, "WORD"), (9500, "word")]
     classes = rows_of(similarity_classes(with_clashes(documents(spark, rows))))
     assert len(classes) == len(rows)
-    assert {(9000, 0, 9000, 0), (9001, 0, 9001, 0), (9002, 0, 9002, 0), (None, 0, None, 0)} < {*classes}
-    assert {(9003, 1, 9003, 2), (None, 1, 9003, 2), (9500, 1, 9003, 2), (9007, 1, 9007, 0)} < {*classes}
+    assert all((blank, 0, blank, 0) in classes for blank in (9000, 9001, 9002, None))
+    assert all((copy, 1, 9003, 2) in classes for copy in (9003, 9500, None))
+    assert (9007, 1, 9007, 0) in classes
     assert classes.count((9008, 66, 9008, 1)) == classes.count((9009, 66, 9009, 0)) == 2
 
 

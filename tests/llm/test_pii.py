@@ -25,7 +25,9 @@ KINDS = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(m)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
 }
-PIECES = ["a", "_", "@", "@x.y", ".", ".1", ".0255", ".256", " ", "-", "+1", "(0)", "😀", "4242" * 2, "0"]
+PIECES = [
+    "a", "_", "@", "@x.y", ".", ".1", ".0255", ".256", " ", "-", "+1", "(0)", "😀", "4242" * 2, "0"
+]
 
 
 def brute_force(rows):
@@ -70,9 +72,16 @@ def test_checksums_confirm_and_context_weighs(spark):
 
 
 def test_odd_rows_and_texts_that_make_patterns_backtrack(spark):
-    rows = [*odd_rows(), (1, "x" * 500_000 + " @"), (2, "7" * 500_000 + " 1.2.3"), (3, "9" * 9000 + ".1.1.1")]
+    rows = [
+        *odd_rows(),
+        (1, "x" * 500_000 + " @"),
+        (2, "7" * 500_000 + " 1.2.3"),
+        (3, "9" * 9000 + ".1.1.1"),
+    ]
     found = find_personal_data(with_clashes(documents(spark, rows)))
-    assert rows_of(found, "doc_id", "masked_text", "findings") == in_order((*row, []) for row in rows)
+    assert rows_of(found, "doc_id", "masked_text", "findings") == in_order(
+        (*row, []) for row in rows
+    )
     assert_own_columns_kept(found)
 
 

@@ -20,7 +20,9 @@ def test_a_query_equals_its_sql(spark, corpus, query):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{corpus}/{table}.parquet'")
-        expected, result = connection.sql(queries.sql_definition(query.__name__)), query(spark, corpus)
+        expected, result = connection.sql(queries.sql_definition(query.__name__)), query(
+            spark, corpus
+        )
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())
 

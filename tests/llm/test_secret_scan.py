@@ -13,13 +13,16 @@ from tests.llm.corpus import assert_own_columns_kept, documents, odd_rows, with_
 
 KINDS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         lambda match: len(match[2]) >= 6,
     ),
     "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
     "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 24),
 }
-PIECES = ["token", "API_key", "ſecret", "=", ":", '"', " ", "\n", "😀é", "AKIA", "XXXX0000", "ab" * 6, "0"]
+PIECES = [
+    "token", "API_key", "ſecret", "=", ":", '"', " ", "\n", "😀é", "AKIA", "XXXX0000", "ab" * 6, "0"
+]
 
 
 def brute_force(rows):

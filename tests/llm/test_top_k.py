@@ -51,14 +51,18 @@ def test_the_search_stops_early_but_never_within_a_tie(monkeypatch, peak, most_s
 def test_odd_rows(spark):
     rows = [(0, [1, 1]), (0, [1, 1]), (1, [2, 0]), (1, [2, 0]), (5, [])]
     rows += [(2, None), (3, [1, None]), (None, [9, 9]), (4, [2**62, 0])]
-    found = top_k_search(vectors(spark, rows).where("vec_id IS DISTINCT FROM 1"), vectors(spark, rows))
+    found = top_k_search(
+        vectors(spark, rows).where("vec_id IS DISTINCT FROM 1"), vectors(spark, rows)
+    )
     assert rows_of(found.where("query_id != 5")) == [(0, 1, 1, 2), (0, 2, 1, 2), (0, 3, 5, 0)]
 
 
 def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
     row = ([0.5, -0.001, float("nan"), float("-inf"), 3e38, None],)
     floats = spark.createDataFrame([row], "embedding array<float>")
-    assert floats.select(quantised("embedding", 256)).first()[0] == [128, -1, None, None, None, None]
+    assert floats.select(quantised("embedding", 256)).first()[0] == [
+        128, -1, None, None, None, None
+    ]
 
 
 def test_empty_tables(spark):
