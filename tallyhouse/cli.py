@@ -24,6 +24,8 @@ _OPTIONS = {
     "landing": "folder in which JSON Lines files of profile responses land",
     "ballots": "folder in which Parquet files of cast ballots land",
     "statement": "a query, such as: SELECT * FROM votes",
+    "name": "name under which the statement keeps its progress and its result",
+    "save": f"new Parquet folder for the whole result; else {_SHOWN_ROWS} rows are shown",
     "target": "TOML file whose store is replaced by the copy",
     "data": "folder of the recorded election",
 }
@@ -44,8 +46,11 @@ def _parquet(path: str, schema: StructType) -> DataFrame:
     return _spark().read.schema(schema).parquet(path)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, save: str | None = None) -> None:
+    if save:
+        rows.write.parquet(save)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _summary(function: Callable) -> str:
@@ -98,15 +103,26 @@ def run(config: str, candidates: str, voters: str, load: str) -> None:
     _election(config).run(*fetched, load)
 
 
+def count(config: str, ballots: str) -> None:
+    """Run admit, tally and index."""
+    _election(config).count_ballots(ballots)
+
+
 def standings(config: str) -> None:
     """Show the current total of each candidate."""
     _show(_election(config).standings())
 
 
-def sql(config: str, statement: str) -> None:
+def sql(config: str, statement: str, save: str | None) -> None:
     """Run SQL over the tables and the decoded topics as they are now."""
     _election(config).create_views()
-    _show(_spark().sql(statement))
+    _show(_spark().sql(statement), save)
+
+
+def follow(config: str, name: str, statement: str, view: str) -> None:
+    """Keep an aggregate over the live votes; sql shows its changes as live_<name>."""
+    election = _election(config)
+    election.stream(lambda: election.start_sql(name, view, statement))
 
 
 def republish(config: str, load: str) -> None:
@@ -136,10 +152,7 @@ def plan(name: str, data: str, out: str | None, save: str | None) -> None:
     """Run a plan over a recorded election."""
     function = all_plans()[name]
     result = function(_spark(), data, out) if writes(function) else function(_spark(), data)
-    if save:
-        result.write.parquet(save)
-    else:
-        _show(result)
+    _show(result, save)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -162,8 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     add(tally, "config")
     add(index, "config")
     add(run, "config", "candidates", "voters", "load")
+    add(count, "config", "ballots")
     add(standings, "config")
-    add(sql, "config", "statement")
+    add(sql, "config", "statement").add_argument("--save", help=_OPTIONS["save"])
+    live = add(follow, "config", "name", "statement")
+    live.add_argument("--view", default="live_votes", help="what the statement calls the votes")
     add(republish, "config", "load")
     add(compact, "config")
     add(snapshot, "config", "target")
@@ -171,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     one_plan = add(plan, "data")
     one_plan.add_argument("name", choices=all_plans(), metavar="name", help="see: plans")
     one_plan.add_argument("--out", help="folder for the plan's tables; a rerun resumes there")
-    one_plan.add_argument("--save", help="new Parquet folder for the result; else it is shown")
+    one_plan.add_argument("--save", help=_OPTIONS["save"])
     return parser
 
 

@@ -21,10 +21,11 @@ from tallyhouse.reports.changelogs import last_totals
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.index import DocumentIndex, FolderIndex, SearchIndex
+from tallyhouse.sources.jdbc import CONNECTIONS
 from tallyhouse.sources.landing import stream_landed_lines
 from tallyhouse.sources.store import SPECS, Store
-from tallyhouse.sources.tables import stream_parquet
-from tallyhouse.sources.topics import KafkaTopic, Topic
+from tallyhouse.sources.tables import ParquetTable, stream_parquet
+from tallyhouse.sources.topics import KafkaTopic, Topic, TopicSource
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming import intake, tallies
 from tallyhouse.streaming.indexing import start_indexing
@@ -39,12 +40,16 @@ class Settings:
     one to use. With an ``interval`` such as "5 seconds" the streams run until they are stopped;
     without one they work off what is there and end. A new ``progress`` folder makes them read
     their topics again from the start. ``file_options`` go to every stream that reads files.
+
+    ``ignore_resends`` makes the tallies count each recorded vote once, even if a failed send to a
+    broker has repeated it. ``carry_payload`` makes intake pass on a voter message's unknown keys.
     """
 
     home: str | None = None
     progress: str | None = None
     store: str | None = None
     store_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    store_connections: int = CONNECTIONS
     kafka_servers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     file_options: Mapping[str, str] = field(default_factory=dict)
@@ -54,20 +59,34 @@ class Settings:
     index_name: str = schemas.TALLY_INDEX
     interval: str | None = None
     separate_tallies: bool = False
+    ignore_resends: bool = False
+    carry_payload: bool = False
     seed: str = DEFAULT_SEED
 
 
 class Election:
-    """The stages of one election. Each may also run alone, in an application of its own."""
+    """The stages of one election. Each may also run alone, in an application of its own.
+
+    A ``store`` or a ``voters_topic`` that is given takes the place of the one in the settings.
+    """
 
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        store: Store | None = None,
+        voters_topic: TopicSource | None = None,
+    ):
         self._spark = spark
         self._settings = settings
         self._home = Workspace(spark, settings.home)
         saved = settings.progress or self._home.path("progress")
         self._progress = Progress(saved, settings.interval)
         location = settings.store or self._home.path("store")
-        self.store = Store.open(spark, location, settings.store_properties)
+        self.store = store or Store.open(
+            spark, location, settings.store_properties, settings.store_connections
+        )
+        self._voters_topic = voters_topic
 
     def topic(self, usual_name: str) -> Topic:
         """One of the four topics."""
@@ -115,19 +134,23 @@ class Election:
     def start_intake(self) -> list[StreamingQuery]:
         """From the voters topic to the ledger and the votes topic."""
         query = intake.start_vote_intake(
-            self.topic(schemas.VOTERS_TOPIC),
+            self._voters_topic or self.topic(schemas.VOTERS_TOPIC),
             self.store,
             self.topic(schemas.VOTES_TOPIC),
             self._home.journal("intake"),
             self._progress.child("intake"),
             self._settings.seed,
+            self._settings.carry_payload,
         )
         return [query]
 
-    def start_ballot_intake(self, landing: str) -> list[StreamingQuery]:
-        """Instead of the above: from the Parquet files of cast ballots that land in a folder."""
+    def start_ballot_intake(self, ballots: DataFrame | str) -> list[StreamingQuery]:
+        """Instead of the above: from a stream of cast ballots, or a folder where they land."""
+        if isinstance(ballots, str):
+            options = self._settings.file_options
+            ballots = stream_parquet(self._spark, ballots, schemas.BALLOT, options)
         query = intake.start_ballot_intake(
-            stream_parquet(self._spark, landing, schemas.BALLOT, self._settings.file_options),
+            ballots,
             self.store,
             self.topic(schemas.VOTES_TOPIC),
             self._home.journal("ballots"),
@@ -139,11 +162,15 @@ class Election:
         """From the votes topic to the two tally topics."""
         votes = self.topic(schemas.VOTES_TOPIC)
         sinks = self.topic(schemas.CANDIDATE_TALLY_TOPIC), self.topic(schemas.GENDER_TALLY_TOPIC)
+        # The two ways of counting keep different state, so changing the setting starts a recount.
+        once = self._settings.ignore_resends
+        saved = self._progress.child("each_vote_once") if once else self._progress
         if not self._settings.separate_tallies:
-            return [tallies.start_live_tallies(votes, *sinks, self._progress.child("tallies"))]
+            together = saved.child("tallies")
+            return [tallies.start_live_tallies(votes, *sinks, together, ignore_resends=once)]
         starts = tallies.start_candidate_tally, tallies.start_gender_tally
         return start_together(
-            start(votes, sink, self._progress.child(sink.name))
+            start(votes, sink, saved.child(sink.name), ignore_resends=once)
             for start, sink in zip(starts, sinks, strict=True)
         )
 
@@ -157,6 +184,26 @@ class Election:
         )
         return [query]
 
+    def start_sql(self, name: str, view: str, statement: str) -> list[StreamingQuery]:
+        """From the votes topic, offered as ``view``, to the ``sql_changelog`` of this name.
+
+        The aggregate ``statement`` may join the stored tables. It can be attached at any time,
+        reads the topic from its start, and resumes from its own progress.
+        """
+        self._create_table_views()
+        votes, saved = self.topic(schemas.VOTES_TOPIC), self._progress.child(f"sql/{name}")
+        changelog = self.sql_changelog(name)
+        return [tallies.start_sql_over_votes(votes, view, statement, changelog, saved)]
+
+    def sql_changelog(self, name: str) -> ParquetTable:
+        """The rows that a live statement has changed, each with its ``revision``."""
+        return self._home.table(f"sql/{name}")
+
+    def count_ballots(self, ballots: DataFrame | str) -> None:
+        """Run ballot intake, the tallies and indexing. A later run takes up the new ballots."""
+        admit = partial(self.start_ballot_intake, ballots)
+        self.stream(admit, self.start_tallies, self.start_indexing)
+
     def run(self, candidate_responses: DataFrame, voter_responses: DataFrame, load: str) -> None:
         """Run all four stages. Running them again adds nothing."""
         self.store.create()
@@ -176,14 +223,19 @@ class Election:
                 await_all(*start())
 
     def create_views(self) -> None:
-        """Offer the tables, the decoded topics and each journal's ``rejected_*`` rows to SQL."""
-        for spec in SPECS:
-            self.store.table(spec).read().createOrReplaceTempView(spec.name)
+        """Offer to SQL the tables, decoded topics, ``rejected_*`` rows and ``live_*`` results."""
+        self._create_table_views()
+        for name in Folder(self._spark, self._home.path("sql")).names("*"):
+            self.sql_changelog(name).read().createOrReplaceTempView(f"`live_{name}`")
         for name, payload in schemas.PAYLOADS.items():
             decode(self.topic(name).read(), payload).createOrReplaceTempView(name)
         for name in Folder(self._spark, self._home.path("journals")).names("*"):
             self._home.journal(name).rejected().createOrReplaceTempView(f"rejected_{name}")
 
+    def _create_table_views(self) -> None:
+        for spec in SPECS:
+            self.store.table(spec).read().createOrReplaceTempView(spec.name)
+
     def standings(self) -> DataFrame:
         """The totals that the candidate tally has last published, the highest first."""
         totals = last_totals(self.topic(schemas.CANDIDATE_TALLY_TOPIC).read())

@@ -1,10 +1,19 @@
 """Expressions on the JSON payload of a message."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The first letters of a variant's SQL type, for every JSON type but numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
+# The characters with which a value of each of these types can begin.
+_OPENING_MARKS = {'"': "string", "tf": "boolean", "n": "null", "{": "object", "[": "array"}
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = _STRING + r'|[{}\[\],]|[^"{}\[\],]++'
+# JSON text holds no raw control character but white space.
+_BETWEEN_MEMBERS = "\x01"
 
 
 def utf8_text(value: Column) -> Column:
@@ -46,3 +55,66 @@ def json_bytes(*fields: Column | str, keep_nulls: bool) -> Column:
     """The fields as one UTF-8 JSON object."""
     options = {"ignoreNullFields": str(not keep_nulls).lower()}
     return F.to_json(F.struct(*fields), options).cast("binary")
+
+
+def _inside(text: Column) -> Column:
+    """What stands between the braces of a JSON object."""
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return F.substring(bare, 2, F.length(bare) - 2)
+
+
+def members(value: Column) -> Column:
+    """``(key, text)`` for each top-level member of a valid JSON object, just as it was written.
+
+    Of a repeated key only the last is given. This is far slower than a typed parse.
+    """
+
+    def read(so_far: Column, token: Column) -> Column:
+        depth = so_far.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        text = F.when((token == ",") & (so_far.depth == 0), _BETWEEN_MEMBERS).otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(so_far.text, text).alias("text"))
+
+    tokens = F.regexp_extract_all(_inside(value.cast("string")), F.lit(_TOKEN), 0)
+    marked = F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), read)
+    texts = F.split(marked.text, _BETWEEN_MEMBERS)
+    written = F.arrays_zip(top_level_keys(value).alias("key"), texts.alias("text"))
+
+    def last_of_each(all_: Column) -> Column:
+        def is_last(member: Column, at: Column) -> Column:
+            return F.array_position(F.reverse(all_.key), member.key) == F.size(all_) - at
+
+        return F.filter(all_, is_last)
+
+    # As the argument of a function, the members are found once and not for each use.
+    return F.transform(F.array(written), last_of_each)[0]
+
+
+def member_types(value: Column) -> Column:
+    """``key:type`` for each of an object's ``members``, by key and joined by commas."""
+
+    def typed(member: Column) -> Column:
+        opening = F.regexp_extract(member.text, rf"{_STRING}\s*:\s*(.)", 1)
+        names = (F.when(opening.isin(*marks), name) for marks, name in _OPENING_MARKS.items())
+        return F.struct(member.key, F.coalesce(*names, F.lit("number")).alias("type"))
+
+    in_order = F.sort_array(F.transform(members(value), typed))
+    return F.array_join(F.transform(in_order, lambda m: F.concat_ws(":", m.key, m.type)), ",")
+
+
+def overlaid(value: Column, fields: Mapping[str, Column], only: Sequence[str] = ()) -> Column:
+    """A valid JSON object with ``fields`` set, nulls included, and all else kept byte for byte.
+
+    Given ``only``, members under other keys are dropped.
+    """
+
+    def stays(key: Column) -> Column:
+        return ~key.isin(*fields) & (key.isin(*only) if only else F.lit(True))
+
+    keys = top_level_keys(value)
+    all_stay = F.size(F.array_distinct(F.filter(keys, stays))) == F.greatest(F.size(keys), F.lit(1))
+    kept = F.when(all_stay, F.array(_inside(value.cast("string")))).otherwise(
+        F.filter(members(value), lambda member: stays(member.key)).text
+    )
+    new = json_bytes(*(field.alias(key) for key, field in fields.items()), keep_nulls=True)
+    joined = F.concat_ws(",", kept, _inside(new.cast("string")))
+    return F.concat(F.lit("{"), joined, F.lit("}")).cast("binary")

@@ -61,9 +61,8 @@ def load_days(
     many days still reads the messages once. Returns the days that were loaded.
     """
     counted = dict(increments.read().groupBy("last_load_date").sum("messages").collect())
-    pending = [
-        day for day in days if day.messages >= counted.get(day.day, 0) and not summary.has_load(day.load)
-    ]
+    whole = [day for day in days if day.messages >= counted.get(day.day, 0)]
+    pending = [day for day in whole if not summary.has_load(day.load)]
     if not pending:
         return []
     arrived = messages.where(within_offsets(span for day in pending for span in day.offsets))

@@ -20,9 +20,9 @@ def seed_candidates(
 ) -> None:
     """Create the store's tables, and load candidates if their table is empty.
 
-    Each ``attempt`` at fetching them is a load of its own, in order. The first to yield anyone fixes
-    the field: a table that is partly filled is never topped up. Responses up to that attempt
-    that yield nobody are kept in ``journal`` with their reason.
+    Each ``attempt`` at fetching them is a load of its own, in order. The first to yield anyone
+    fixes the field: a table that is partly filled is never topped up. Responses up to that
+    attempt that yield nobody are kept in ``journal`` with their reason.
     """
     store.create()
     order = ["slot", "seq"]

@@ -186,8 +186,9 @@ def link_registrants(registrants: DataFrame, voters: DataFrame) -> Linkage:
     found = salted_join(sought, groups, ["pattern", "key"], ["seq"], "inner")
     weighed = found.withColumn("match_weight", per_pattern(model.weights()))
     on_roll = voters.select(F.col("voter_id").alias("registrant_id"), F.lit(True).alias("on_roll"))
+    applying = people.select("seq", "registrant_id").dropna(subset="seq")
     matches = (
-        look_up(people.select("seq", "registrant_id").dropna(subset="seq"), on_roll, "registrant_id")
+        look_up(applying, on_roll, "registrant_id")
         .join(last_per_key(weighed, ["seq"], ["match_weight", "pattern"]), "seq", "left")
         .select(
             "seq",

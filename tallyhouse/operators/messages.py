@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.payloads import json_bytes, utf8_text
+from tallyhouse.functions.payloads import json_bytes, overlaid, utf8_text
 from tallyhouse.functions.times import format_time, parse_time
 from tallyhouse.schemas import INT, TEXT, TIME, VOTE_EVENT, VOTER, record, subset
 
@@ -93,10 +93,16 @@ def encode(
         format_time(F.col(name)).alias(name) if rows.schema[name].dataType == TIME else name
         for name in fields or rows.columns
     ]
+    return _messages(rows, key, json_bytes(*values, keep_nulls=keep_nulls), origin)
+
+
+def _messages(
+    rows: DataFrame, key: Column | None, value: Column, origin: Sequence[str]
+) -> DataFrame:
     trace = json_bytes(*origin, keep_nulls=False) if origin else None
     return rows.select(
         F.lit(key).cast("string").alias("msg_key"),
-        json_bytes(*values, keep_nulls=keep_nulls).alias("msg_value"),
+        value.alias("msg_value"),
         F.lit(trace).cast("string").alias("msg_origin"),
     )
 
@@ -116,6 +122,13 @@ def encode_votes(events: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     return encode(events, VOTE_EVENT.names, F.col("voter_id"), origin)
 
 
+def encode_votes_over(events: DataFrame, payload: str, origin: Sequence[str]) -> DataFrame:
+    """Like ``encode_votes``, but the voter's part is all that the JSON object ``payload`` holds."""
+    ballot = {name: F.col(name) for name in VOTE_EVENT.names if name not in VOTER.names}
+    ballot["voting_time"] = format_time(F.col("voting_time"))
+    return _messages(events, F.col("voter_id"), overlaid(F.col(payload), ballot), origin)
+
+
 def encode_totals(totals: DataFrame, group: Sequence[str]) -> DataFrame:
     """Messages for a tally topic, null fields omitted.
 

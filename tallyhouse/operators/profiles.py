@@ -27,7 +27,7 @@ def _results_one_by_one(line: Column) -> Column:
     variants = F.from_json(line, "results ARRAY<VARIANT>")["results"]
     texts = F.from_json(line, "results ARRAY<STRING>")["results"]
     results = F.coalesce(F.transform(variants, lambda result: F.to_json(result)), texts)
-    return F.transform(results, lambda text: F.when(text.startswith("{"), F.from_json(text, PERSON)))
+    return F.transform(results, lambda one: F.when(one.startswith("{"), F.from_json(one, PERSON)))
 
 
 def parse_responses(lines: DataFrame) -> DataFrame:

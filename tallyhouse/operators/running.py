@@ -36,7 +36,8 @@ def sequence_chunk(rows: DataFrame, name: str) -> Column:
     bounds = F.lit(np.array(rows.approxQuantile(name, fractions.tolist(), fractions[0] / 4)))
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) < F.col(name), passed + step).otherwise(passed)
+        beyond = F.get(bounds, passed + step - 1) < F.col(name)
+        return F.when(beyond, passed + step).otherwise(passed)
 
     return F.aggregate(F.lit([1 << step for step in reversed(range(steps))]), F.lit(0), advance)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.election import Election, Settings
+from tallyhouse.functions.payloads import member_types
 from tallyhouse.jobs import ledger, registration
 from tallyhouse.jobs.snapshot import control_totals, copy_store
 from tallyhouse.operators.messages import decode, decode_votes, origin_of
@@ -109,6 +110,23 @@ def vote_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return decode_votes(votes_topic.read()).select(*source, *VOTE_EVENT.names)
 
 
+def vote_event_passthrough(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take votes whose events carry the whole voter message. Returns each event and its keys."""
+    data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
+    settings = Settings(home=out.path("election"), carry_payload=True)
+    election = Election(spark, settings, out.store(data, "candidates"), data.topic(VOTERS_TOPIC))
+    election.stream(election.start_intake)
+    ids, value = ("voter_id", "candidate_id"), F.col("msg_value")
+    return decode_votes(election.topic(VOTES_TOPIC).read(), *ids).select(
+        *origin_of(subset(MESSAGE, *POSITION)),
+        *ids,
+        member_types(value).alias("field_types"),
+        value.cast("string").alias("body"),
+    )
+
+
 def ballot_intake_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,16 @@
 """Plans that run a stream over the recorded topics and return where it ends up."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.election import Election, Settings
 from tallyhouse.operators.keyed import join_groups
 from tallyhouse.operators.messages import decode
+from tallyhouse.reports import changelogs
 from tallyhouse.reports.changelogs import last_totals
 from tallyhouse.schemas import (
     CANDIDATE_GROUP,
@@ -24,9 +28,22 @@ from tallyhouse.sources.recording import Recording
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming import indexing, lateness, matching, privacy, tallies, voters, windows
 from tallyhouse.streaming.changelog import current_rows
-from tallyhouse.streaming.runner import Progress, await_all
+from tallyhouse.streaming.runner import Progress, await_all, start_together
 
 HANDOVER = datetime(2024, 3, 10)
+GENDER_STOP, CANDIDATE_STOP = datetime(2024, 3, 9), datetime(2024, 3, 10)
+
+ROLL_STATUS_SQL = """
+    SELECT party, roll_status, sum(vote) AS votes, max(voting_time) AS last_vote_at
+    FROM (
+        SELECT party, vote, voting_time,
+               CASE WHEN voters.voter_id IS NULL THEN 'unknown'
+                    WHEN live_votes.address <=> voters.address THEN 'same'
+                    ELSE 'differs' END AS roll_status
+        FROM live_votes LEFT JOIN voters ON live_votes.voter_id = voters.voter_id
+    )
+    GROUP BY party, roll_status
+"""
 
 YOUNG_VOTERS_SQL = """
     SELECT party, candidate_gender, voter_gender,
@@ -44,6 +61,14 @@ def _open(
     return Recording(spark, data_dir), out, Progress(out.path("progress"))
 
 
+def _last_published(out: Workspace) -> DataFrame:
+    per_candidate, per_gender = (
+        last_totals(out.topic(name).read()).select(F.lit(name).alias("topic"), "*")
+        for name in (CANDIDATE_TALLY_TOPIC, GENDER_TALLY_TOPIC)
+    )
+    return per_candidate.union(per_gender)
+
+
 def live_tallies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run both live tallies, with one restart. Returns the last total published per group."""
     data, out, progress = _open(spark, data_dir, out_dir)
@@ -53,10 +78,32 @@ def live_tallies(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         await_all(tallies.start_live_tallies(so_far.topic(VOTES_TOPIC), *sinks, progress))
 
     data.with_restart("vote_messages", "msg_offset", run)
-    per_candidate, per_gender = (
-        last_totals(sink.read()).select(F.lit(sink.name).alias("topic"), "*") for sink in sinks
-    )
-    return per_candidate.union(per_gender)
+    return _last_published(out)
+
+
+def independent_tallies_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the tallies as two streams that stop and resume alone. Returns totals then and now."""
+    data, out, progress = _open(spark, data_dir, out_dir)
+    starts = {
+        CANDIDATE_TALLY_TOPIC: tallies.start_candidate_tally,
+        GENDER_TALLY_TOPIC: tallies.start_gender_tally,
+    }
+
+    def start(name: str, so_far: Recording) -> StreamingQuery:
+        return starts[name](so_far.topic(VOTES_TOPIC), out.topic(name), progress.child(name))
+
+    to_gender_stop, to_candidate_stop, to_end = data.stopped_at([GENDER_STOP, CANDIDATE_STOP])
+    at_stop = out.table("totals_at_stop")
+    if not at_stop.load_count():
+        await_all(*start_together(map(start, starts, (to_candidate_stop, to_gender_stop))))
+        at_stop.replace(_last_published(out).withColumnRenamed("votes", "votes_at_stop"))
+    for name in reversed(starts):
+        await_all(start(name, to_end))
+    group = ("topic", *GENDER_GROUP)
+    both = join_groups(_last_published(out), at_stop.read(), group, "left")
+    return both.select(*group, "votes_at_stop", "votes")
 
 
 def tally_backfill_then_live(
@@ -84,6 +131,14 @@ def index_tallies_stream(
     return index.read().select("doc_id", *CANDIDATE_GROUP, "votes", "field_names", "body")
 
 
+def index_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the candidate tally topic. Returns each candidate's newest document and standing."""
+    data, out, progress = _open(spark, data_dir, out_dir)
+    topic, index = data.topic(CANDIDATE_TALLY_TOPIC), FolderIndex(spark, out.path("index"))
+    await_all(indexing.start_indexing(topic, index, out.table("rejects"), progress))
+    return changelogs.index_standings(index.read())
+
+
 def gender_standings_upsert_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -136,6 +191,24 @@ def stream_sql_over_votes(
     return current_rows(changes, ["party", "candidate_gender", "voter_gender"])
 
 
+def election_live_sql(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Attach SQL that checks votes against the roll, halfway through intake. Returns its result."""
+    data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
+    settings, store = Settings(home=out.path("election")), out.store(data, "candidates", "voters")
+    observer = Election(spark, settings, store)
+    attach = partial(observer.start_sql, "roll_status", "live_votes", ROLL_STATUS_SQL)
+
+    def run(so_far: Recording) -> None:
+        stages = [Election(spark, settings, store, so_far.topic(VOTERS_TOPIC)).start_intake]
+        if store.votes.load_count():
+            stages.append(attach)
+        await_all(*start_together(query for start in stages for query in start()))
+
+    data.with_restart("voter_messages", "msg_time", run)
+    observer.stream(attach)
+    return current_rows(observer.sql_changelog("roll_status"), ["party", "roll_status"])
+
+
 def stream_votes_per_minute(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

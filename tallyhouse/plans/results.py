@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import exports
 from tallyhouse.reports import results, timeline, turnout
+from tallyhouse.reports.residence import votes_by_residence
 from tallyhouse.sources.recording import read_tables
 from tallyhouse.sources.workspace import Workspace
 
@@ -100,3 +101,8 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a candidate got far more ballots than in the hour before."""
     return timeline.vote_bursts(*read_tables(spark, data_dir, "votes"))
+
+
+def votes_by_residence_when_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's result by where voters lived when they voted, and by where they live now."""
+    return votes_by_residence(*read_tables(spark, data_dir, "votes", "voter_messages", "voters"))

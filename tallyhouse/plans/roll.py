@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.payloads import top_level_keys
+from tallyhouse.functions.people import VOTING_AGE
 from tallyhouse.jobs import exports, roll
+from tallyhouse.jobs.erasure import Erasure
 from tallyhouse.operators.electorate import STATE
 from tallyhouse.operators.messages import decode
 from tallyhouse.reports import delivery, roll_quality
-from tallyhouse.schemas import ROLL, TEXT, VOTER, VOTERS_TOPIC
+from tallyhouse.schemas import POSITION, ROLL, TEXT, VOTER, VOTERS_TOPIC
 from tallyhouse.sources.recording import Recording, read_tables
 from tallyhouse.sources.workspace import Workspace
 
@@ -55,6 +57,18 @@ def voter_roll_as_of(
     return roll.roll_as_of(history, moment).select(*VOTER.names)
 
 
+def voter_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Erase minors' details from the roll and both topics. Returns all rewritten rows, decoded."""
+    data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
+    tables = {name: out.table(name) for name in ("voters", "voter_messages", "vote_messages")}
+    voters, voter_messages, vote_messages = map(data.read, tables)
+    erasure = Erasure(voters.where(F.col("voter_age") < VOTING_AGE))
+    erasure.rewrite(voters, voter_messages.distinct(), vote_messages, tuple(tables.values()))
+    stored, *topics = (table.read().withColumn("source", F.lit(n)) for n, table in tables.items())
+    rows = decode(DataFrame.union(*topics), VOTER).unionByName(stored, allowMissingColumns=True)
+    return rows.select("source", *POSITION, "msg_key", "erased", *VOTER.names)
+
+
 def non_voter_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export those who haven't voted yet, a folder per state. Returns the export."""
     export = exports.PlaceExport(spark, Workspace(spark, out_dir).path("non_voters"), STATE)

@@ -124,6 +124,19 @@ admitted_ballots AS (
     WHERE greatest(length(voter_id), length(candidate_id), 0) <= 255
     QUALIFY voter_id IS NULL OR row_number() OVER (PARTITION BY voter_id ORDER BY seq) = 1
 ),
+-- Each voter's first message, with the candidate that is drawn for them.
+intake_votes AS (
+    SELECT * FROM (
+        SELECT msg_partition, msg_offset, date_trunc('second', msg_time) AS voting_time,
+            voter_id, voter_name, voter_age, voter_gender, email, phone, address,
+            ('0x' || md5('42:' || coalesce(voter_id, ''))[:8])::BIGINT
+                % (SELECT count(*) FROM candidates) AS line
+        FROM voter_events
+        WHERE json_exists(doc, 'voter_id') AND coalesce(length(voter_id), 0) <= 255
+        QUALIFY voter_id IS NULL OR row_number() OVER (PARTITION BY voter_id ORDER BY arrival) = 1
+    )
+    JOIN (SELECT *, row_number() OVER (ORDER BY candidate_id) - 1 AS line FROM candidates) USING (line)
+),
 contacts AS (
     SELECT voter_id, lower(trim(email, ' ')) AS contact FROM voters WHERE contains(email, '@')
     UNION ALL

@@ -1,14 +1,5 @@
 SELECT msg_partition, msg_offset,
     voter_id, voter_name, voter_age, voter_gender, email, phone, address,
     candidate_id, candidate_name, candidate_age, candidate_gender, party, image_url,
-    date_trunc('second', msg_time) AS voting_time, 1 AS vote
-FROM (
-    SELECT msg_partition, msg_offset, msg_time,
-        voter_id, voter_name, voter_age, voter_gender, email, phone, address,
-        ('0x' || md5('42:' || coalesce(voter_id, ''))[:8])::BIGINT
-            % (SELECT count(*) FROM candidates) AS line
-    FROM voter_events
-    WHERE json_exists(doc, 'voter_id') AND coalesce(length(voter_id), 0) <= 255
-    QUALIFY voter_id IS NULL OR row_number() OVER (PARTITION BY voter_id ORDER BY arrival) = 1
-)
-JOIN (SELECT *, row_number() OVER (ORDER BY candidate_id) - 1 AS line FROM candidates) USING (line)
+    voting_time, 1 AS vote
+FROM intake_votes

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import archive, daily_tally
+from tallyhouse.jobs import archive, compaction, daily_tally
 from tallyhouse.reports import changelogs, delivery
 from tallyhouse.schemas import CANDIDATE_TALLY_TOPIC, POSITION
 from tallyhouse.sources.recording import Recording, read_tables
@@ -50,6 +50,18 @@ def incremental_daily_tally(
     return summary.read()
 
 
+def compacted_voters_topic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the last message per key of the voters topic. Returns each, with the bytes saved."""
+    data, out = Recording(spark, data_dir), Workspace(spark, out_dir)
+    compacted = out.table("compacted_voters")
+    compaction.compact_topic(data.read("voter_messages"), compacted, out.table("rejects"))
+    out.save("compaction_totals", compaction.compaction_totals(compacted.read()))
+    hashed = compacted.read().withColumn("msg_value", F.md5("msg_value"))
+    return hashed.withColumnRenamed("msg_value", "value_md5")
+
+
 def current_totals_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current total of every group on both tally topics."""
     return changelogs.current_totals(*read_tables(spark, data_dir, "tally_messages"))

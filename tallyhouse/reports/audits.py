@@ -9,7 +9,6 @@ from tallyhouse.functions.checks import any_of, first_reason, too_long
 from tallyhouse.functions.hashing import seeded
 from tallyhouse.functions.people import VOTING_AGE
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small
-from tallyhouse.operators.footprint import broadcast_if_small
 from tallyhouse.operators.keyed import hot_keys, join_groups, look_up, salted_join
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.running import sequence_chunk, with_previous
@@ -79,6 +78,20 @@ def recount_audit(votes: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def live_count_against_ledger(
+    votes: DataFrame, candidates: DataFrame, messages: DataFrame, documents: DataFrame
+) -> DataFrame:
+    """Per candidate id of the ledger: its rows and votes, its messages, and its indexed total."""
+    key = ["candidate_id"]
+    recorded = votes.groupBy(key).agg(
+        F.count("*").alias("recorded"), F.sum("vote").alias("ledger_votes")
+    )
+    sent = decode_votes(messages, *key).groupBy(key).agg(F.count("*").alias("messages"))
+    indexed = documents.groupBy(key).agg(F.max_by("votes", F.struct(*ARRIVAL)).alias("votes"))
+    compared = join_groups(join_groups(recorded, sent, key, "left"), indexed, key, "left")
+    return candidates.select(*CANDIDATE_GROUP).join(compared, key, "right")
+
+
 def repeat_voters(ballots: DataFrame) -> DataFrame:
     """For each voter with several ballots: how many, for whom, and how often they switched."""
     named, voter = ballots.dropna(subset="voter_id"), ["voter_id"]

@@ -34,6 +34,21 @@ def last_totals(messages: DataFrame) -> DataFrame:
     return last_per_key(_totals(messages, GENDER_GROUP), GENDER_GROUP, ARRIVAL).drop(*ARRIVAL)
 
 
+def index_standings(documents: DataFrame) -> DataFrame:
+    """Each candidate's newest document with a total, and the ``standing`` that it gives them.
+
+    A renamed candidate has one row, under the name in that document. Ties share a standing.
+    """
+    shown = ("candidate_id", "candidate_name", "party", "votes")
+    usable = documents.dropna(subset=["candidate_id", "votes"]).select(*shown, "doc_id", *ARRIVAL)
+    return last_per_key(usable, ["candidate_id"], ARRIVAL).select(
+        *shown,
+        F.rank().over(Window.orderBy(F.desc("votes"))).alias("standing"),
+        "doc_id",
+        F.col("msg_time").alias("updated_at"),
+    )
+
+
 def current_totals(messages: DataFrame) -> DataFrame:
     """The last total of each topic and group, when it was published, and after how many updates."""
     group = ("topic", *GENDER_GROUP)

@@ -39,7 +39,8 @@ def not_yet_in(table: ParquetTable, messages: DataFrame) -> DataFrame:
 def within_offsets(ranges: Iterable[tuple[int, int, int]]) -> Column:
     """Whether a message lies in any range ``(partition, first offset, last offset)``.
 
-    Unlike a condition on ``msg_time``, this lets Parquet skip the other messages.
+    Unlike a condition on ``msg_time``, this lets Parquet skip the other messages, if a file holds
+    one partition or partitions whose offsets are about level.
     """
     terms = [f"msg_partition = {p:d} AND msg_offset BETWEEN {a:d} AND {b:d}" for p, a, b in ranges]
     return F.expr(" OR ".join(terms) or "false")

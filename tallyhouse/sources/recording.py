@@ -88,7 +88,7 @@ class Recording:
 
 
 class _Deliveries(Recording):
-    """Streams the rows past each of ``cuts`` from a source of its own, which may see no file yet."""
+    """Streams the rows between ``cuts`` from sources of their own, which may see no file yet."""
 
     def __init__(self, spark: SparkSession, folder: str, cuts: Sequence[Column], arrived: int):
         super().__init__(spark, folder)

@@ -196,7 +196,9 @@ class ParquetTable:
     def compact(self) -> None:
         """Rewrite the many small loads of a stream as one. Their names stay known."""
         rows = self.read()
-        self.replace(rows.repartitionByRange(self._key, F.hash("*")) if self._key else rows)
+        if self._key:
+            rows = rows.repartitionByRange(self._key, F.hash(*rows.columns))
+        self.replace(rows)
 
     def absorb_base(self) -> None:
         """Copy the ``base`` rows into the table's own layout, unless that has been done."""

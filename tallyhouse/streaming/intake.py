@@ -14,7 +14,7 @@ from tallyhouse.jobs.admission import ALREADY_VOTED, Admission
 from tallyhouse.jobs.ledger import check_ballots
 from tallyhouse.jobs.registration import roll_admission
 from tallyhouse.operators.enrichment import DEFAULT_SEED, BallotPaper, to_vote_events
-from tallyhouse.operators.messages import decode, encode_votes
+from tallyhouse.operators.messages import decode, encode_votes, encode_votes_over
 from tallyhouse.operators.profiles import parse_responses, to_voters
 from tallyhouse.schemas import ARRIVAL, MAX_TEXT_LENGTH, POSITION, VOTER
 from tallyhouse.sources.journal import Journal
@@ -65,9 +65,13 @@ def start_vote_intake(
     journal: Journal,
     progress: Progress,
     seed: str = DEFAULT_SEED,
+    carry_payload: bool = False,
 ) -> StreamingQuery:
     """Turn each voter's first message into one ledger row and one published vote event.
 
+    With ``carry_payload`` the event holds the whole message, unknown keys included, and not just
+    the declared voter fields. The journal then keeps the payloads, so this can't change later.
+
     Raises ``NoCandidatesError`` before anything is read if there is nobody to vote for.
     """
     store.create()
@@ -77,16 +81,18 @@ def start_vote_intake(
         return paper.cast_votes(voters, F.col("msg_time"), seed)
 
     def publish(recorded: DataFrame, load: str) -> None:
-        votes_topic.publish(encode_votes(recorded, origin=POSITION), load)
+        if carry_payload:
+            votes_topic.publish(encode_votes_over(recorded, "msg_value", POSITION), load)
+        else:
+            votes_topic.publish(encode_votes(recorded, origin=POSITION), load)
 
     reason = first_reason(
         unreadable=~F.col("readable"),
         no_voter_key=omitted("voter_id"),
         too_long=F.length("voter_id") > MAX_TEXT_LENGTH,
     )
-    checked = decode(voters_topic.stream(), VOTER).select(
-        *ARRIVAL, *VOTER.names, reason.alias("reason")
-    )
+    kept = ["voter_id", "msg_value"] if carry_payload else VOTER.names
+    checked = decode(voters_topic.stream(), VOTER).select(*ARRIVAL, *kept, reason.alias("reason"))
     admission = Admission(store.votes, journal, "voter_id", ARRIVAL, ALREADY_VOTED, cast, publish)
     return start_batches(checked, admission.admit, progress)
 

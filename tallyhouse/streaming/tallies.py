@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import to_instant, utc
+from tallyhouse.operators.constraints import conform
 from tallyhouse.operators.keyed import join_groups
 from tallyhouse.operators.messages import decode_votes, encode_totals
 from tallyhouse.operators.tallies import both_tallies, candidate_tally, gender_tally
-from tallyhouse.schemas import CANDIDATE_GROUP, GENDER_GROUP, VOTE_EVENT
+from tallyhouse.schemas import CANDIDATE_GROUP, GENDER_GROUP, POSITION, TRACED_MESSAGE, VOTE_EVENT
 from tallyhouse.session import cached
 from tallyhouse.sources.message_log import within_offsets
 from tallyhouse.sources.tables import ParquetTable
@@ -32,8 +33,28 @@ def with_event_time(events: DataFrame, lateness: str = ALLOWED_LATENESS) -> Data
     return timed.withWatermark("event_time", lateness)
 
 
-def _live_events(votes_topic: TopicSource, tolerate_loss: bool, *fields: str) -> DataFrame:
-    return with_event_time(decode_votes(votes_topic.stream(tolerate_loss), *fields, "voting_time"))
+def _vote_identity() -> Column:
+    """What all copies of one recorded vote have in common, and no other vote.
+
+    That is its voter, or else the input row that intake names as its origin. A message with
+    neither can't be told from a vote that happens to be equal, and so stands for itself.
+    """
+    traced = F.to_json(F.struct("msg_origin", "candidate_id", "voting_time"))
+    anonymous = F.when(F.isnull("msg_origin"), F.to_json(F.struct(*POSITION))).otherwise(traced)
+    return F.struct("voter_id", F.when(F.isnull("voter_id"), anonymous))
+
+
+def _live_events(
+    votes_topic: TopicSource, tolerate_loss: bool, ignore_resends: bool, *fields: str
+) -> tuple[DataFrame, State]:
+    """The events to count, and the kind of state that this takes."""
+    messages = votes_topic.stream(tolerate_loss)
+    if not ignore_resends:
+        return with_event_time(decode_votes(messages, *fields, "voting_time")), State.PER_CANDIDATE
+    events = decode_votes(conform(messages, TRACED_MESSAGE, {}), *fields, "voting_time", "voter_id")
+    identified = events.select(*fields, "voting_time", _vote_identity().alias("identity"))
+    # No time is part of the key, so a copy is known however late it comes.
+    return with_event_time(identified.dropDuplicates(["identity"])), State.PER_VOTER
 
 
 def start_live_tallies(
@@ -42,12 +63,15 @@ def start_live_tallies(
     gender_topic: Topic,
     progress: Progress,
     tolerate_loss: bool = True,
+    ignore_resends: bool = False,
 ) -> StreamingQuery:
     """Publish the totals per candidate, and per candidate and voter gender.
 
     Every message counts, however late: the watermark only reports how far the stream has come,
     since neither tally groups by time. Parsing is nearly all of the work, so one query feeds
     both tallies. They resume together, and a failure to publish either fails the query.
+
+    With ``ignore_resends`` each recorded vote counts once, however often intake has sent it.
     """
 
     def publish(changed: DataFrame, load: str) -> bool:
@@ -60,26 +84,35 @@ def start_live_tallies(
             sent_per_gender = send(gender_topic, GENDER_GROUP, "by_gender")
         return sent_per_candidate or sent_per_gender
 
-    totals = both_tallies(_live_events(votes_topic, tolerate_loss, *GENDER_GROUP, "vote"))
-    return start_aggregate(totals, publish, progress, State.PER_CANDIDATE)
+    events, state = _live_events(votes_topic, tolerate_loss, ignore_resends, *GENDER_GROUP, "vote")
+    return start_aggregate(both_tallies(events), publish, progress, state)
 
 
 def start_candidate_tally(
-    votes_topic: TopicSource, topic: Topic, progress: Progress, tolerate_loss: bool = True
+    votes_topic: TopicSource,
+    topic: Topic,
+    progress: Progress,
+    tolerate_loss: bool = True,
+    ignore_resends: bool = False,
 ) -> StreamingQuery:
     """The first tally of ``start_live_tallies`` alone, to stop and recover on its own."""
-    totals = candidate_tally(_live_events(votes_topic, tolerate_loss, *CANDIDATE_GROUP, "vote"))
-    messages = encode_totals(totals, CANDIDATE_GROUP)
-    return start_aggregate(messages, topic.publish, progress, State.PER_CANDIDATE)
+    fields = (*CANDIDATE_GROUP, "vote")
+    events, state = _live_events(votes_topic, tolerate_loss, ignore_resends, *fields)
+    messages = encode_totals(candidate_tally(events), CANDIDATE_GROUP)
+    return start_aggregate(messages, topic.publish, progress, state)
 
 
 def start_gender_tally(
-    votes_topic: TopicSource, topic: Topic, progress: Progress, tolerate_loss: bool = True
+    votes_topic: TopicSource,
+    topic: Topic,
+    progress: Progress,
+    tolerate_loss: bool = True,
+    ignore_resends: bool = False,
 ) -> StreamingQuery:
     """The second tally of ``start_live_tallies`` alone, to stop and recover on its own."""
-    totals = gender_tally(_live_events(votes_topic, tolerate_loss, *GENDER_GROUP))
-    messages = encode_totals(totals, GENDER_GROUP)
-    return start_aggregate(messages, topic.publish, progress, State.PER_CANDIDATE)
+    events, state = _live_events(votes_topic, tolerate_loss, ignore_resends, *GENDER_GROUP)
+    messages = encode_totals(gender_tally(events), GENDER_GROUP)
+    return start_aggregate(messages, topic.publish, progress, state)
 
 
 def start_tally_from_backlog(
@@ -100,8 +133,9 @@ def start_tally_from_backlog(
     recount = f"before-{handover:%Y%m%dT%H%M%S.%f}"
     if backlog.load_count() and not backlog.has_load(recount):
         raise ValueError("the stored backlog ends at another handover; use that or a new table")
+    early_values = votes_topic.read().withColumn("msg_value", F.when(early, F.col("msg_value")))
     totals = (
-        decode_votes(votes_topic.read().withColumn("msg_value", F.when(early, F.col("msg_value"))), *fields)
+        decode_votes(early_values, *fields)
         .groupBy("msg_partition", early.alias("counted"), *CANDIDATE_GROUP)
         .agg(
             F.sum("vote").alias("votes"),

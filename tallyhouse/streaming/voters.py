@@ -101,9 +101,8 @@ def start_turnout(
             arrived = footprint.sharing_keys(roll.read())
             if not footprint.few_keys:
                 arrived = arrived.join(batch, "voter_id", "left_semi")
-            counts = earlier_counts(load, roll_loads).unionByName(
-                with_traits(arrived).select(*STATE, F.lit(1).alias("voted")), allowMissingColumns=True
-            )
+            arrived = with_traits(arrived).select(*STATE, F.lit(1).alias("voted"))
+            counts = earlier_counts(load, roll_loads).unionByName(arrived, allowMissingColumns=True)
             registered, voted = sum_or_zero("registered"), sum_or_zero("voted")
             summed = counts.groupBy(*STATE).agg(
                 registered.alias("registered"),
