@@ -12,7 +12,7 @@ from tallyhouse.election import Election, Settings
 from tallyhouse.operators.enrichment import NoCandidatesError
 from tallyhouse.plans.catalog import all_plans
 from tallyhouse.reports.changelogs import last_totals
-from tallyhouse.schemas import CANDIDATE_RESPONSE, CANDIDATE_TALLY_TOPIC, RESPONSE
+from tallyhouse.schemas import CANDIDATE_RESPONSE, CANDIDATE_TALLY_TOPIC, RESPONSE, VOTES_TOPIC
 from tallyhouse.sources.index import SearchIndex
 from tallyhouse.sources.topics import KafkaTopic
 from tests.compare import rows_of
@@ -50,6 +50,19 @@ def test_reading_all_topics_again_from_the_start_changes_no_total(spark, out):
         assert agreed_total(election) == 20
 
 
+@pytest.mark.parametrize("separate", [False, True])
+def test_a_load_that_is_sent_twice_counts_once_if_resends_are_ignored(spark, tmp_path, separate):
+    ballots = [(1, "c1", "v1", at(), 2), (2, "c1", None, at(), 1), (3, "c1", None, at(), 1)]
+    landing = add_to_recording(tmp_path / "data", ballots=ballots) + "/ballots.parquet"
+    settings = Settings(home=f"{tmp_path}/home", ignore_resends=True, separate_tallies=separate)
+    election = Election(spark, settings)
+    election.count_ballots(landing)
+    votes = election.topic(VOTES_TOPIC)
+    votes.publish(votes.read().select("msg_key", "msg_value", "msg_origin"), "resent")
+    election.count_ballots(landing)
+    assert votes.read().count() == 6 and rows_of(election.standings(), "votes") == [(4,)]
+
+
 def test_settings_move_topics_and_index_out_of_the_home_folder(spark, out):
     settings = Settings(
         home=out.path("home"),
@@ -118,11 +131,15 @@ def test_each_stage_runs_from_the_command_line(spark, tmp_path, capsys):
         "standings",
         "sql --statement 'SELECT party, voter_id FROM votes NATURAL JOIN voting_topic'",
         "sql --statement 'SELECT voter_id, reason FROM rejected_intake'",
+        f"count --ballots {data}/ballots.parquet",
+        "follow --name total --statement 'SELECT sum(vote) AS votes FROM live_votes'",
+        f"sql --statement 'SELECT votes FROM live_total' --save {tmp_path}/total",
         f"snapshot --target {target}",
     ):
         cli.main([*shlex.split(command), "--config", str(config)])
 
     assert agreed_total(Election(spark, Settings(home=f"{tmp_path}/home"))) == 7
+    assert rows_of(spark.read.parquet(f"{tmp_path}/total")) == [(7,)]
     assert (tmp_path / "home/topics/cast").is_dir()
     shown = capsys.readouterr().out.replace(" ", "")
     for row in ("|c1|AdaQuill|Democrat|", "|Democrat|postal|", "|v0|already_voted|", "|votes|7|7|"):

@@ -46,6 +46,15 @@ def test_a_text_field_takes_the_json_text_of_other_values(spark):
     assert phones == ["5550100", "false", "[1]", None, None]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    literals = ["5551234567.0", "1.50", "1e400", "-1E400", "-0.0", "2e3", "1" * 40]
+    values = [f'{{"vote": 1, "party": "1.5", "phone" : {own}}}'.encode() for own in literals]
+    decoded = decode_votes(topic_of(spark, *values))
+    assert_same_rows(
+        rows_of(decoded, "vote", "party", "phone"), [(1, "1.5", own) for own in literals]
+    )
+
+
 def test_omitted_null_and_ill_typed_fields_are_told_apart(spark):
     values = [{"vote": 1}, {"vote": None}, {"vote": "1"}, {"inner": {"vote": 1}}]
     decoded = decode_votes(topic_of(spark, *values), "vote")

@@ -16,7 +16,28 @@ from tests.rows import add_to_recording, write_recording
 
 PLANS, SQL = all_plans(), sql_definitions()
 
-STREAMING = ["live_tallies", "anonymous_vote_publish", *(name for name in SQL if "stream" in name)]
+STREAMING = [
+    "anonymous_vote_publish",
+    "election_live_sql",
+    "index_standings",
+    "live_tallies",
+    *(name for name in SQL if "stream" in name and name != "independent_tallies_stream"),
+]
+GROWING = [
+    "compacted_voters_topic",
+    "election_end_to_end",
+    "incremental_daily_tally",
+    "ledger_merge_ballots",
+    "ledger_rebuild_from_topic",
+    "one_vote_per_voter",
+    "profile_file_scan",
+    "register_voters",
+    "vote_event_archive",
+    "vote_message_quarantine",
+    "voter_roll_upsert",
+]
+# A second run of this one returns nothing.
+ONCE_ONLY = "republish_missing_votes"
 SPECIAL_WHEN_EMPTY = [
     "duplicate_voter_clusters",
     "election_results",
@@ -36,12 +57,14 @@ BROADCASTING = [
     "stream_registration_to_vote",
     "stream_turnout_by_state",
     "vote_intake_stream",
+    "voter_erasure",
 ]
 
 # The order in which the rows of each streamed table arrive.
 ARRIVAL_ORDERS = {
     "profile_lines": itemgetter("line_id"),
     "ballots": itemgetter("seq"),
+    "voter_responses": itemgetter("seq"),
     "voter_messages": itemgetter(*ARRIVAL),
     "vote_messages": itemgetter(*ARRIVAL),
     "tally_messages": itemgetter(*ARRIVAL),
@@ -75,7 +98,7 @@ def on_empty_tables(spark, name: str, folder: Path) -> None:
 def twice_on_odd_rows(spark, name: str, folder: Path) -> None:
     plan, data = PLANS[name], write_odd_election(folder / "data")
     arguments = [spark, data]
-    if writes(plan):
+    if writes(plan) and name != ONCE_ONLY:
         arguments.append(str(folder / "out"))
         plan(*arguments)
     assert_matches_sql(plan(*arguments), SQL[name], data)
@@ -95,9 +118,16 @@ def with_restarts_and_a_repeated_batch(spark, name: str, folder: Path) -> None:
     assert_matches_sql(run(third), SQL[name], str(data))
 
 
+def again_on_grown_input(spark, name: str, folder: Path) -> None:
+    for arriving in (*instalments(2), {}):
+        data = add_to_recording(folder / "data", **arriving)
+        assert_matches_sql(PLANS[name](spark, data, str(folder / "out")), SQL[name], data)
+
+
 CASES = [
     *((with_restarts_and_a_repeated_batch, name) for name in STREAMING),
-    *((twice_on_odd_rows, name) for name in SQL if name not in STREAMING),
+    *((again_on_grown_input, name) for name in GROWING),
+    *((twice_on_odd_rows, name) for name in SQL if name not in STREAMING + GROWING),
     *((on_recorded_data, name) for name in SQL),
     *((on_empty_tables, name) for name in SPECIAL_WHEN_EMPTY),
 ]

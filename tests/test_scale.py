@@ -1,17 +1,29 @@
 """What the jobs need on a large cluster: lean plans, even tasks and shared scratch space."""
 
+import hashlib
 import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import daily_tally
 from tallyhouse.operators.constraints import first_arrival_wins
 from tallyhouse.operators.keyed import hot_keys, salted_join, with_key_totals
+from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.running import arrival_chunk, sequence_chunk, with_previous
 from tallyhouse.plans.catalog import all_plans
-from tallyhouse.schemas import ARRIVAL
+from tallyhouse.reports.changelogs import last_totals
+from tallyhouse.reports.delivery import registration_outages
+from tallyhouse.schemas import ARRIVAL, BALLOT
 from tallyhouse.session import materialize, scratch_folder, shared_folder
+from tallyhouse.streaming.intake import start_ballot_intake
+from tallyhouse.streaming.runner import await_all
+from tallyhouse.streaming.tallies import start_tally_from_backlog
+from tallyhouse.streaming.voters import start_turnout
+from tests.compare import rows_of
+from tests.metrics import measured
+from tests.rows import at, frame
 
 ROWS = 60_000
 KEY, ORDER = ["key"], ["seq"]
@@ -28,6 +40,19 @@ HOT_KEY_OPERATORS = {
 }
 
 
+def timed_votes(spark, out, days: int = 10):
+    """A topic with ``ROWS`` votes over some days, stored in order of arrival."""
+    topic = out.topic("votes")
+    messages = spark.range(0, ROWS, 1, days).selectExpr(
+        "id % 2 AS msg_partition",
+        "id DIV 2 AS msg_offset",
+        f"TIMESTAMP_NTZ '2024-03-08' + INTERVAL '1' DAY * (id DIV {ROWS // days}) AS msg_time",
+        """binary('{"candidate_id": "a", "vote": 1}') AS msg_value""",
+    )
+    topic.table.append(messages, "all")
+    return topic
+
+
 def assert_even_tasks(result) -> None:
     sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
@@ -47,7 +72,62 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_the_tasks(spark, as_if_l
     rows = spark.range(ROWS).selectExpr(
         "id * 1000 AS seq", "if(id % 3 = 0, 'hot', string(id)) AS key", "string(NULL) AS reason"
     )
-    assert_even_tasks(materialize(HOT_KEY_OPERATORS[name](rows)))
+    with measured(spark) as reads:
+        assert_even_tasks(materialize(HOT_KEY_OPERATORS[name](rows)))
+    assert reads.largest_task < ROWS / 3
+
+
+@pytest.mark.parametrize("seq", ["id * 100000", "if(id = 0, -1e18, id)"])
+def test_no_stage_gathers_sparse_or_bunched_sequence_numbers(spark, as_if_large, seq):
+    responses = spark.range(ROWS).selectExpr(
+        f"bigint({seq}) AS seq", "if(id % 50 < 3, 500, 200) AS status_code"
+    )
+    with measured(spark) as reads:
+        assert registration_outages(responses).count() == ROWS / 50
+    assert 0 < reads.largest_task < ROWS / 5
+
+
+def test_a_small_batch_reads_little_of_a_large_roll_and_ledger(spark, out, store, progress):
+    voters = spark.range(0, 5 * ROWS, 1, 2).selectExpr(
+        "md5(string(id)) AS voter_id", "'Ada' AS voter_name"
+    )
+    store.voters.append(voters, "roll")
+    store.votes.append(voters.where("voter_id < '8'"), "ledger")
+    ballots, topic, turnout = out.table("ballots", BALLOT), out.topic("votes"), out.table("turnout")
+    ids = [hashlib.md5(str(number).encode()).hexdigest() for number in range(20)]
+    for first in (0, 10):
+        ballots.append(
+            frame(spark, BALLOT, [(n, "a", ids[n]) for n in range(first, first + 10)]), str(first)
+        )
+        with measured(spark) as reads:
+            journal = out.journal("ballots")
+            await_all(
+                start_ballot_intake(ballots.stream(), store, topic, journal, progress.child("in"))
+            )
+            await_all(start_turnout(topic, store.voters, turnout, progress.child("turnout")))
+    assert 0 < reads.stored_rows < 0.05 * 5 * ROWS
+    admitted = sorted((key, "Ada") for key in ids if key >= "8")
+    assert rows_of(decode_votes(topic.read()), "voter_id", "voter_name") == admitted
+    assert rows_of(turnout.read(), "registered", "voted") == [(5 * ROWS, len(admitted))]
+
+
+def test_the_stream_after_a_backfill_skips_the_backlog(spark, out, progress):
+    votes, totals = timed_votes(spark, out), out.topic("totals")
+    with measured(spark) as reads:
+        await_all(
+            start_tally_from_backlog(votes, at(days=9), out.table("backlog"), totals, progress)
+        )
+    assert ROWS < reads.stored_rows < 1.15 * ROWS
+    assert rows_of(last_totals(totals.read()), "votes") == [(ROWS,)]
+
+
+def test_a_daily_load_skips_the_other_days(spark, out):
+    messages = timed_votes(spark, out).read()
+    tables = [out.table(name, daily_tally.DAILY_TALLY) for name in ("increments", "summary")]
+    day = daily_tally.arrival_days(messages)[4]
+    with measured(spark) as reads:
+        daily_tally.load_days(messages, *tables, [day])
+    assert reads.stored_rows < 0.11 * ROWS and tables[1].read().first().messages == ROWS / 10
 
 
 def test_a_flood_of_messages_at_one_instant_is_shared_among_the_tasks(spark, as_if_large):

@@ -1,17 +1,23 @@
 """What the live counts publish along the way, and how they treat late and repeated votes."""
 
 import json
-from collections import Counter
-from datetime import datetime, timedelta
 
 import pytest
 
 from tallyhouse.plans import live
-from tallyhouse.schemas import ARRIVAL, BALLOT, VOTE_EVENT, VOTER
+from tallyhouse.schemas import (
+    ARRIVAL,
+    BALLOT,
+    CANDIDATE_TALLY_TOPIC,
+    GENDER_TALLY_TOPIC,
+    VOTE_EVENT,
+    VOTER,
+)
 from tallyhouse.session import session_settings
+from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming import lateness, privacy, tallies, voters, windows
 from tallyhouse.streaming.runner import Progress, await_all, start_batches, start_together
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import rows_of
 from tests.faults import Crash, crash, killed_at
 from tests.rows import at, deliver, frame, message, vote
 
@@ -104,43 +110,47 @@ def test_running_sums_start_over_when_their_progress_is_lost(spark, out, store,
         assert late.read().isEmpty()
 
 
-def test_a_minute_is_closed_once_and_a_fast_clock_closes_none_early(spark, out, votes, progress):
-    closed = out.table("closed")
+@pytest.mark.parametrize("batch_size", [8, 4, 1])
+def test_minutes_close_alike_in_any_batches_and_late_votes_are_set_aside(
+    spark, out, votes, progress, batch_size
+):
+    tables = out.table("closed"), out.table("open", windows.OPEN_MINUTE), out.table("dropped")
     # Seconds after the opening at which each vote arrives and at which it says it was cast.
-    batches = [
-        [(5, 5), (10, 86_400)],
-        [(70, 20), (75, 75)],
-        [(130, 130)],
-        [(140, 30), (150, 100), (600, 600)],
+    times = [
+        (5, 5), (10, 86_400), (75, 75), (119, 20), (120, 59), (130, 130), (150, 100), (600, 600)
     ]
-    for batch in batches:
+    for first in range(0, len(times), batch_size):
+        batch = times[first : first + batch_size]
         deliver(spark, votes, *(message(n, vote("v", "a", at(seconds=cast))) for n, cast in batch))
-        query = windows.start_closed_minutes(votes, closed, progress)
-        await_all(query)
-    minutes = rows_of(closed.read(), "minute_start", "votes")
+        await_all(windows.start_closed_minutes(votes, *tables, progress))
+    closed, still_open, dropped = (table.read() for table in tables)
+    minutes = rows_of(closed, "minute_start", "votes")
     assert minutes == [(at(), 2), (at(minutes=1), 2), (at(minutes=2), 1)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
-
-
-def test_closed_minutes_equal_closing_them_by_hand(spark, data):
-    statement = "SELECT msg_time, voting_time, candidate_id, coalesce(vote, 0) FROM vote_events"
-    events = sql_rows(data, statement)
-    first, *_, last = sorted(event[0] for event in events)
-    middle, minute = first + (last - first) / 2, timedelta(minutes=1)
-
-    messages, weights, newest, closed_until = Counter(), Counter(), datetime.min, datetime.min
-    for is_early in (True, False):
-        batch = [event for event in events if (event[0] <= middle) == is_early]
-        for _, cast, candidate, weight in batch:
-            if cast and candidate is not None and cast.replace(second=0) + minute > closed_until:
-                messages[cast.replace(second=0), candidate] += 1
-                weights[cast.replace(second=0), candidate] += weight
-                newest = max(newest, cast)
-        closed_until = min(newest, max(event[0] for event in batch)) - minute
-
-    closed = [key for key in messages if key[0] + minute <= closed_until]
-    expected = [(*key, messages[key], weights[key]) for key in closed]
-    assert_same_rows(live.stream_closed_minute_totals(spark, data).collect(), expected)
+    assert rows_of(still_open, "minute_start") == [(None,), (at(minutes=10),), (at(days=1),)]
+    assert rows_of(dropped, "msg_offset") == [(120,)]
+
+
+def test_turnout_follows_a_roll_that_grows(spark, out, store, votes, progress):
+    for number, key in enumerate(["v1", "v2"]):
+        store.voters.append(frame(spark, VOTER, [(key,), (key.upper(),)]), key)
+        deliver(spark, votes, message(number, vote(key, "a")))
+        await_all(voters.start_turnout(votes, store.voters, out.table("turnout"), progress))
+    assert rows_of(out.table("turnout").read(), "registered", "voted") == [(4, 2)]
+
+
+@pytest.mark.parametrize("broken", [CANDIDATE_TALLY_TOPIC, GENDER_TALLY_TOPIC])
+def test_the_failure_of_either_independent_tally_fails_the_job(
+    spark, odd_election, monkeypatch, broken
+):
+    publish = FolderTopic.publish
+
+    def publish_or_crash(topic, *arguments):
+        return crash() if topic.name == broken else publish(topic, *arguments)
+
+    monkeypatch.setattr(FolderTopic, "publish", publish_or_crash)
+    with pytest.raises(Exception, match="killed on purpose"):
+        live.independent_tallies_stream(spark, odd_election)
+    assert not spark.streams.active
 
 
 def test_a_late_ballot_joins_two_sessions(spark, out, progress):

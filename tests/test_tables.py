@@ -130,3 +130,11 @@ def test_one_place_of_an_export_can_be_read_alone(spark, out):
     for number, country in enumerate(countries):
         assert rows_of(export.read(country=country)) == [(number, country)]
     assert len({path.rpartition("/")[0] for path in export.read().inputFiles()}) == len(countries)
+
+
+def test_a_database_is_read_in_even_parts_whatever_its_ids_look_like(spark, database_url):
+    ids = [f"V{number}'s" for number in range(400)] + [None] * 90
+    votes = Store.open(spark, database_url, connections=4).votes
+    votes.append(frame(spark, VOTE, [("c", key) for key in ids]), "all")
+    sizes = rows_of(votes.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert sorted(sizes) == [(90,), *[(100,)] * 4]
