@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.payloads import overlaid
-from tallyhouse.operators.footprint import Footprint
-from tallyhouse.operators.keyed import salted_join
+from tallyhouse.operators.footprint import broadcast_or_salt
 from tallyhouse.operators.messages import decode_votes
 from tallyhouse.operators.tallies import both_tallies
 from tallyhouse.schemas import GENDER_GROUP, MESSAGE, POSITION, VOTE_EVENT, VOTER
@@ -27,7 +26,6 @@ class Erasure:
 
     def __init__(self, ids: DataFrame):
         self._ids = materialize(ids.select("voter_id").dropna().distinct())
-        self._few = Footprint(self._ids, "voter_id").few_keys
 
     def from_roll(self, voters: DataFrame) -> DataFrame:
         """The roll with their ``PERSONAL`` fields null, and the column ``erased``."""
@@ -76,6 +74,4 @@ class Erasure:
 
     def _marked(self, rows: DataFrame, key: str, mark: str, spread: Sequence[str]) -> DataFrame:
         listed = self._ids.toDF(key).withColumn(mark, F.lit(True))
-        if self._few:
-            return rows.join(F.broadcast(listed), key, "left").fillna({mark: False})
-        return salted_join(rows, listed, [key], spread, "left").fillna({mark: False})
+        return broadcast_or_salt(rows, listed, key, spread, "left").fillna({mark: False})

@@ -1,9 +1,12 @@
 """Narrow a large stored table to the part that one batch can concern."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_micros
+from tallyhouse.operators.keyed import hot_keys, salted_join
 from tallyhouse.schemas import TIME
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -20,13 +23,25 @@ def _broadcast_bytes(content: Column) -> Column:
     return F.coalesce(F.sum(F.octet_length(content) + _ROW_OVERHEAD_BYTES), F.lit(0))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return rows.agg(_broadcast_bytes(F.to_json(F.struct("*")))).first()[0] <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure materialized ``rows``, and mark them for broadcast if their size allows.
 
     Spark would find that out too, but only after it has shuffled the other side of the join.
     """
-    size = rows.agg(_broadcast_bytes(F.to_json(F.struct("*")))).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+
+
+def broadcast_or_salt(
+    rows: DataFrame, other: DataFrame, key: str, spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` that may have hot keys with a materialized ``other`` of any size."""
+    if _fits_broadcast(other):
+        return rows.join(F.broadcast(other), key, how)
+    return salted_join(rows, other, [key], spread, how, hot_keys(rows, [key]))
 
 
 def ordinal(rows: DataFrame, along: str) -> Column:
