@@ -29,7 +29,7 @@ from tallyhouse.llm.scratch import Save, scratch_tables
 from tallyhouse.llm.similarity import Jaccard
 from tallyhouse.llm.words import Words, utf8
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.footprint import broadcast_if_small
+from tallyhouse.operators.footprint import broadcast_if_small, broadcast_or_salt
 from tallyhouse.operators.keyed import salted_join, with_key_totals
 from tallyhouse.session import materialize
 
@@ -134,8 +134,9 @@ def _cells(outlines: DataFrame, sets: DataFrame, save: Save) -> DataFrame:
     parts = outlines.select("doc", "parts").join(sets.select("doc", "set"), "doc")
     parts = parts.select("set", F.explode("parts").alias("part"))
     holders = parts.groupBy("part").agg(F.min("set").alias("cell"), F.count("*").alias("holders"))
-    common = broadcast_if_small(save(holders.where("holders > 1").drop("holders")))
-    cells = parts.join(common, "part").groupBy("set").agg(F.collect_set("cell").alias("cells"))
+    common = save(holders.where("holders > 1").drop("holders"))
+    held = broadcast_or_salt(parts, common, "part", ["set"])
+    cells = held.groupBy("set").agg(F.collect_set("cell").alias("cells"))
     return save(cells.join(sets.drop("digest"), "set"))
 
 

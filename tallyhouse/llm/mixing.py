@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import packed, unpacked
-from tallyhouse.operators.footprint import broadcast_if_small
+from tallyhouse.operators.footprint import broadcast_or_salt
 from tallyhouse.operators.keyed import shuffle_partitions
 from tallyhouse.session import materialize
 
@@ -42,7 +42,7 @@ def mix_sources(
     rows = packed(docs, origin, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     drawn = (
-        rows.join(broadcast_if_small(rates), "origin")
+        broadcast_or_salt(rows, rates, "origin", ["draw"])
         .withColumn("copies", poisson_quantile(uniform, F.col("rate")))
         .withColumn("first", F.explode(_steps(F.lit(0), F.col("copies"), _COPIES_PER_TASK)))
     )

@@ -9,6 +9,7 @@ least one toxic sentence. Training takes turns between labelling those sentences
 machine (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002).
 """
 
+import re
 import string
 import zlib
 from collections.abc import Callable
@@ -27,6 +28,7 @@ from tallyhouse.llm.words import NOT_ALPHANUMERIC, Words, utf8
 from tallyhouse.session import materialize
 
 _LONGEST_SENTENCE = 24
+_LONGEST_WORD = 256
 _FEWEST_SPELT_OUT = 3
 _STEM_BYTES = 6
 _TURNS = 2
@@ -86,12 +88,15 @@ def _split(texts: list[bytes], numbers: dict[bytes, int]) -> tuple[np.ndarray, .
     """Each word's number, whether it opens a sentence, and each text's length in words.
 
     Punctuation is dropped from words, and a word spelt out in single letters is put together.
+    An endless word is read in pieces.
     """
 
     def number(word: bytes) -> int:
         return numbers.setdefault(word.translate(None, NOT_ALPHANUMERIC), len(numbers))
 
     words = Words.of(texts)
+    if (words.ends - words.starts).max(initial=0) > _LONGEST_WORD:
+        words = Words.of([re.sub(rb"\S{%d}(?=\S)" % _LONGEST_WORD, rb"\g<0> ", t) for t in texts])
     distinct, which = words.vocabulary()
     numbered = np.fromiter(map(number, distinct), np.int32, len(distinct))[which]
 

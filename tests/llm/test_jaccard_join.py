@@ -93,7 +93,7 @@ def test_odd_rows(spark):
     assert classes.count((9008, 66, 9008, 1)) == classes.count((9009, 66, 9009, 0)) == 2
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays(spark, as_if_large):
     copies = [(9500, edited(prose(9005, 60_000), 1, 500)), (None, "WORD")]
     kept = drop_near_duplicates(with_clashes(documents(spark, odd_rows() + copies)))
     assert rows_of(kept, "doc_id", "text") == in_order(set(odd_rows()))

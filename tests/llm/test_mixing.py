@@ -38,7 +38,7 @@ def test_sources_reach_their_weights(docs):
     assert sizes(mixed) == pytest.approx({"web": 100_000, None: 300_000}, rel=0.04)
 
 
-def test_a_temperature_evens_out_the_shares(docs):
+def test_a_temperature_evens_out_the_shares(docs, as_if_large):
     roots = {"web": 12**0.5, "books": 6**0.5, None: 2**0.5}
     expected = {source: 200_000 * root / sum(roots.values()) for source, root in roots.items()}
     assert sizes(mix_sources(docs, temperature=2)) == pytest.approx(expected, rel=0.07)

@@ -1,6 +1,8 @@
 """The queries and the pipeline over a recorded corpus, and the stages over odd rows."""
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,32 @@ def test_held_out_labels_of_both_kinds_are_predicted(spark, recordings, query, k
     assert recalls[0] >= 0.98 and recalls[1] >= 0.95
 
 
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        (queries.line_dedup, 3),
+        (queries.jaccard_join, 3),
+        (queries.secret_scan, 3),
+        (queries.decontamination, 3),
+        (queries.quality_scores, 3),
+        (queries.toxicity_scores, 3),
+        (queries.personal_data, 3),
+        (queries.source_mix, 0),
+        (queries.passage_dedup, 0),
+    ],
+)
+def test_a_corpus_without_any_word(spark, tmp_path, query, rows):
+    blank, ids = [None, "", " \n"], [1, 2, 3]
+    tables = {
+        "documents": {"doc_id": ids, "text": blank, "lang": blank, "source": blank, "keep": ids},
+        "labels": {"doc_id": ids, "quality": [0, 1, None], "toxic": [0, 1, None], "label": ids},
+        "benchmark": {"item_id": ids, "text": blank},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    assert len(query(spark, str(tmp_path)).collect()) == rows
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, out):
     epoch = corpus_pipeline.run(spark, corpus, out.path("run"))
     kept = [queries.read_table(spark, corpus, "documents")]
