@@ -1,6 +1,7 @@
 """A table with one row per message of a topic, however often the message is delivered."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,15 @@ def within_offsets(ranges: Iterable[tuple[int, int, int]]) -> Column:
     """
     terms = [f"msg_partition = {p:d} AND msg_offset BETWEEN {a:d} AND {b:d}" for p, a, b in ranges]
     return F.expr(" OR ".join(terms) or "false")
+
+
+def after_offsets(offsets: Mapping[int, int]) -> Column:
+    """Whether a message comes after its partition's offset, or is of a partition without one."""
+    known = sorted(offsets)
+    if not known:
+        return F.lit(True)
+    terms = [f"msg_partition = {p:d} AND msg_offset > {offsets[p]:d}" for p in known]
+    # Parquet can rule out ranges of partitions, but not all others than some.
+    terms += [f"msg_partition < {known[0]:d}", f"msg_partition > {known[-1]:d}"]
+    terms += [f"msg_partition BETWEEN {a + 1} AND {b - 1}" for a, b in pairwise(known) if b > a + 1]
+    return F.expr(" OR ".join(terms))

@@ -18,7 +18,7 @@ from tallyhouse.operators.messages import decode_votes, encode_totals
 from tallyhouse.operators.tallies import both_tallies, candidate_tally, gender_tally
 from tallyhouse.schemas import CANDIDATE_GROUP, GENDER_GROUP, POSITION, TRACED_MESSAGE, VOTE_EVENT
 from tallyhouse.session import cached
-from tallyhouse.sources.message_log import within_offsets
+from tallyhouse.sources.message_log import after_offsets
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.topics import Topic, TopicSource
 from tallyhouse.streaming.changelog import start_changelog
@@ -154,8 +154,8 @@ def start_tally_from_backlog(
         ).select(*CANDIDATE_GROUP, F.coalesce(live + before, live, before).alias("votes"))
         return candidate_topic.publish(encode_totals(both, CANDIDATE_GROUP), load)
 
-    passed, seen = _backlog_offsets(backlog)
-    uncounted = votes_topic.stream(since=handover).where(~passed).where(~(early & seen))
+    left_over, unseen = map(after_offsets, _backlog_offsets(backlog))
+    uncounted = votes_topic.stream(since=handover).where(left_over & (~early | unseen))
     later = decode_votes(uncounted, *fields)
     return start_aggregate(candidate_tally(later), publish, progress, State.PER_CANDIDATE)
 
@@ -166,16 +166,12 @@ def backlog_totals(backlog: ParquetTable) -> DataFrame:
     return counted.groupBy(*CANDIDATE_GROUP).agg(F.sum("votes").alias("votes"))
 
 
-def _backlog_offsets(backlog: ParquetTable) -> tuple[Column, Column]:
-    """Whether a message precedes all that the recount left over, and whether the recount saw it."""
+def _backlog_offsets(backlog: ParquetTable) -> tuple[dict[int, int], dict[int, int]]:
+    """Per partition, the offset up to which the recount took everything, and the last it saw."""
     last = F.max("last_offset")
-    last_passed = F.coalesce(F.min(F.when(~F.col("counted"), F.col("first_offset"))) - 1, last)
-    ends = backlog.read().groupBy("msg_partition").agg(F.min("first_offset"), last_passed, last)
-    ends = ends.collect()
-    return (
-        within_offsets((partition, first, passed) for partition, first, passed, _ in ends),
-        within_offsets((partition, first, seen) for partition, first, _, seen in ends),
-    )
+    taken = F.coalesce(F.min(F.when(~F.col("counted"), F.col("first_offset"))) - 1, last)
+    ends = backlog.read().groupBy("msg_partition").agg(taken, last).collect()
+    return {row[0]: row[1] for row in ends}, {row[0]: row[2] for row in ends}
 
 
 def start_sql_over_votes(

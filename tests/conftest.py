@@ -20,6 +20,7 @@ _TINY_JOBS = {
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "3",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 

@@ -134,8 +134,9 @@ def test_the_first_fruitful_attempt_fixes_the_candidates(spark, store, journal):
         response(4, person("spare"), attempt=1, slot=3),
         response(5, person("late"), attempt=2, slot=1),
     ]
+    seed_candidates(frame(spark, CANDIDATE_RESPONSE, responses[:1]), store, journal)
     with killed_at(store.candidates, "append"):
-        seed_candidates(frame(spark, CANDIDATE_RESPONSE, responses), store, journal)
+        seed_candidates(frame(spark, CANDIDATE_RESPONSE, responses[1:]), store, journal)
     seed_candidates(frame(spark, CANDIDATE_RESPONSE, responses[-1:]), store, journal)
 
     parties = rows_of(store.candidates.read(), "candidate_id", "party")

@@ -1,4 +1,7 @@
-"""Carrying payloads through intake, erasing people from them, and compacting a topic."""
+"""Carrying payloads through intake, erasing people from them, and compacting a topic.
+
+All people and payloads, the broken ones too, are made up for the tests.
+"""
 
 import json
 

@@ -1,4 +1,7 @@
-"""Reports over a few rows, with ties, nulls and boundaries whose results are worked out by hand."""
+"""Reports over a few rows, with ties, nulls and boundaries whose results are worked out by hand.
+
+All people and payloads, the broken ones too, are made up for the tests.
+"""
 
 import pytest
 
