@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import scratch_folder, session_settings
 
-# Once a table is written, the shuffles that led to it are of no more use.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    # Once a table is written, the shuffles that led to it are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python and back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -27,7 +31,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
 
     def save(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
-        with session_settings(spark, _FREE_SHUFFLES):
+        with session_settings(spark, _FRUGAL):
             rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
