@@ -12,8 +12,8 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 Both joins only ask whether a partner exists, so a group of near copies never becomes pairs.
 """
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,9 @@ _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
 # Lines meet only within bands of sizes, each this much wider than the one before.
 _BAND_GROWTH = 1.3
-# One 64-bit word can't tell lines of more tokens apart, so they get these further words.
-_LONG_LINE = 64
-_FINE_BITS = ("bits_1", "bits_2", "bits_3")
+# One 64-bit bitmap can't tell long lines apart. Above these sizes, a line has further bitmaps of
+# only those tokens whose rank has all bits of a mask.
+_FINE_BITS = {"half": (64, 0b01 << 6), "other_half": (150, 0b10 << 6), "quarter": (150, 0b11 << 6)}
 _OUTLINE = ("line", "size", "bits", *_FINE_BITS)
 # A join key with more rows is cut into blocks, and each pair of blocks is joined by itself.
 BLOCK_ROWS = 16_384
@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1
 
 
 def _spaced(text: Column) -> Column:
-    """Lower case, with spaces for white space within lines: one separator is fastest to split at."""
+    """Lower case, with spaces for white space within lines. One separator splits fastest."""
     irregular = any_of(map(text.contains, _OTHER_SPACES))
     regular = F.when(irregular, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
     return F.lower(regular)
@@ -99,16 +99,14 @@ def _count_levels(texts: DataFrame, slots: int) -> DataFrame:
     )
 
 
-def _parities(ranks: Column, quarter: int | None = None) -> Column:
-    """A bitmap in which each token, or each of one quarter of all tokens, flips one bit."""
+def _parities(ranks: Column, mask: int = 0) -> Column:
+    """A bitmap in which each token whose rank has the bits of ``mask`` flips one bit."""
 
     def flip(bits: Column, rank: Column) -> Column:
         flipped = bits.bitwiseXOR(
             F.call_function("shiftleft", F.lit(1).cast("long"), rank.bitwiseAND(63).cast("int"))
         )
-        if quarter is None:
-            return flipped
-        return F.when(rank.bitwiseAND(3 << 6) == quarter << 6, flipped).otherwise(bits)
+        return F.when(rank.bitwiseAND(mask) == mask, flipped).otherwise(bits) if mask else flipped
 
     return F.aggregate(ranks, F.lit(0).cast("long"), flip)
 
@@ -124,12 +122,13 @@ def _first_of_each_set(
         return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(rest)
 
     hashes = F.transform(F.split("spaced", " "), lambda token: F.xxhash64(token))
-    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    # The generator keeps this step in generated code, which the argument of a lambda is not.
+    token_set = F.explode(F.array(F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))))
     ranks, size = F.col("ranks"), F.size("ranks").cast("long")
     prefix_size = size - F.ceil(size * threshold.shared / threshold.of) + 1
     fine_bits = [
-        F.when(size > _LONG_LINE, _parities(ranks, quarter)).alias(name)
-        for quarter, name in enumerate(_FINE_BITS)
+        F.when(size > above, _parities(ranks, mask)).alias(name)
+        for name, (above, mask) in _FINE_BITS.items()
     ]
     first = F.struct(
         F.struct("doc", "number").alias("at"),
@@ -138,8 +137,9 @@ def _first_of_each_set(
     )
     return (
         _lines(texts)
+        .withColumn("set", token_set)
         .withColumn("levels", levels.scalar())
-        .withColumn("ranks", F.sort_array(F.transform(hashes, rank)))
+        .withColumn("ranks", F.sort_array(F.transform("set", rank)))
         .select(F.xxhash64(ranks), size, _parities(ranks), first)
         .toDF("fingerprint", "size", "bits", "first")
         .groupBy("fingerprint", "size", "bits")
@@ -150,13 +150,16 @@ def _first_of_each_set(
 
 def _bitmaps_allow(threshold: Jaccard) -> Column:
     """Each bit in which two lines differ takes a token that only one of them has."""
-    whole, *quarters = (
-        F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in ("bits", *_FINE_BITS)
-    )
-    last_quarter = reduce(lambda bits, more: bits.bitwiseXOR(more), quarters, whole)
-    fine = reduce(add, map(F.bit_count, [*quarters, last_quarter]))
-    sizes = F.col("one.size") + F.col("other.size")
-    return threshold.allows(F.coalesce(fine, F.bit_count(whole)), sizes)
+
+    def distance(*parts: Sequence[str]) -> Column:
+        """Over parts of the tokens, each of which is what is in an odd number of some bitmaps."""
+        words = ([f"{side}.{name}" for name in part for side in ("one", "other")] for part in parts)
+        return F.expr(" + ".join(f"bit_count({' ^ '.join(own)})" for own in words))
+
+    quarters = ["quarter"], ["quarter", "half"], ["quarter", "other_half"], ["bits", *_FINE_BITS]
+    halves = ["half"], ["half", "bits"]
+    finest = F.coalesce(distance(*quarters), distance(*halves), distance(["bits"]))
+    return threshold.allows(finest, F.col("one.size") + F.col("other.size"))
 
 
 def _crowded_keys(rows: DataFrame, save: Save) -> DataFrame:
