@@ -60,9 +60,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1
     with scratch_tables(docs.sparkSession) as save:
         levels = save(_count_levels(texts, rarity_slots))
         lines = save(_first_of_each_set(texts, levels, rarity_slots, threshold))
-        suspects = save(_suspects(lines, threshold, save))
-        meetings = save(_with_tokens(_meeting_places(suspects), lines, texts))
-        kept = lines.join(_later_matches(meetings, threshold, save), "line", "left_anti")
+        places = save(_meeting_places(save(_suspects(lines, threshold, save))))
+        suspects = save(lines.drop("prefix").join(broadcast_if_small(places), "line"))
+        repeats = save(_later_matches(save(_with_tokens(suspects, texts, save)), threshold, save))
+        kept = lines.join(broadcast_if_small(repeats), "line", "left_anti")
         kept = materialize(kept.groupBy("at.doc").agg(F.collect_list("at.number").alias("kept")))
     return _rebuilt(docs, kept)
 
@@ -240,14 +241,15 @@ def _meeting_places(suspects: DataFrame) -> DataFrame:
     return placed.groupBy("line").agg(F.collect_set("place").alias("places"))
 
 
-def _with_tokens(places: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add to each suspect its outline, its position and the tokens from its document."""
-    wanted = places.join(lines, "line").groupBy("at.doc")
-    wanted = wanted.agg(F.collect_list(F.struct("at", "places", *_OUTLINE)).alias("wanted"))
-    found = texts.join(wanted, "doc").select("wanted", F.split("text", "\n").alias("texts"))
-    spaced = _spaced(F.get("texts", F.col("at.number")))
-    tokens = F.array_except(F.split(spaced, " "), F.array(F.lit("")))
-    return found.select("texts", F.inline("wanted")).withColumn("tokens", tokens).drop("texts")
+def _with_tokens(suspects: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    """Add to each suspect the ``tokens`` from its document."""
+    wanted = save(suspects.groupBy("at.doc").agg(F.collect_list("at.number").alias("numbers")))
+    found = texts.join(broadcast_if_small(wanted), "doc").withColumn("text", F.split("text", "\n"))
+    found = found.withColumn("number", F.explode("numbers")).select(
+        F.struct("doc", "number").alias("at"), F.get("text", F.col("number")).alias("text")
+    )
+    tokens = F.array_except(F.split(_spaced(F.col("text")), " "), F.array(F.lit("")))
+    return suspects.join(found, "at").withColumn("tokens", tokens).drop("text")
 
 
 def _later_matches(meetings: DataFrame, threshold: Jaccard, save: Save) -> DataFrame:
@@ -272,7 +274,7 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     blank = F.array_compact(blank)
     rows = (
         packed(docs, doc_key())
-        .join(kept, "doc", "left")
+        .join(broadcast_if_small(kept), "doc", "left")
         .withColumn("lines", F.split("row_text", "\n"))
         .withColumn("staying", F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)))
     )
