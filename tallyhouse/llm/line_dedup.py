@@ -68,6 +68,11 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1
     return _rebuilt(docs, kept)
 
 
+def _once(value: Column) -> Column:
+    """The value as a generator, which Spark can't copy into a filter or an interpreted lambda."""
+    return F.explode(F.array(value))
+
+
 def _spaced(text: Column) -> Column:
     """Lower case, with spaces for white space within lines. One separator splits fastest."""
     irregular = any_of(map(text.contains, _OTHER_SPACES))
@@ -123,8 +128,6 @@ def _first_of_each_set(
         return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(rest)
 
     hashes = F.transform(F.split("spaced", " "), lambda token: F.xxhash64(token))
-    # The generator keeps this step in generated code, which the argument of a lambda is not.
-    token_set = F.explode(F.array(F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))))
     ranks, size = F.col("ranks"), F.size("ranks").cast("long")
     prefix_size = size - F.ceil(size * threshold.shared / threshold.of) + 1
     fine_bits = [
@@ -138,7 +141,7 @@ def _first_of_each_set(
     )
     return (
         _lines(texts)
-        .withColumn("set", token_set)
+        .withColumn("set", _once(F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))))
         .withColumn("levels", levels.scalar())
         .withColumn("ranks", F.sort_array(F.transform("set", rank)))
         .select(F.xxhash64(ranks), size, _parities(ranks), first)
@@ -275,8 +278,8 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     rows = (
         packed(docs, doc_key())
         .join(broadcast_if_small(kept), "doc", "left")
-        .withColumn("lines", F.split("row_text", "\n"))
-        .withColumn("staying", F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)))
+        .withColumn("lines", _once(F.split("row_text", "\n")))
+        .withColumn("staying", _once(F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))))
     )
     return unpacked(
         rows,
