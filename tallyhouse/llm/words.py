@@ -27,6 +27,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every batch and process."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, one text after the other.
@@ -67,9 +72,9 @@ class Words:
         return encoded.dictionary.to_numpy(False).tolist(), encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each lower-cased word, the same in every batch and process."""
+        """The ``word_hashes`` of all lower-cased words."""
         distinct, which = self.vocabulary()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[which]
+        return word_hashes(distinct)[which]
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every run of ``width`` words, and the bounds of each text's hashes.

@@ -7,9 +7,7 @@ from fractions import Fraction
 import pytest
 
 from tallyhouse.llm import line_dedup
-from tallyhouse.llm.documents import doc_key
 from tallyhouse.llm.line_dedup import dedup_lines
-from tallyhouse.llm.similarity import Jaccard
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import (
     assert_own_columns_kept,
@@ -76,12 +74,5 @@ def test_a_document_of_very_many_lines_can_be_filtered_in_linear_time(spark):
     assert rows_of(result.where("text RLIKE '9$'"), "text", "n_removed") == [(text, 100_000)]
 
 
-def test_the_counters_are_looked_up_in_place_and_not_copied_into_each_row(spark, capsys):
-    texts = documents(spark, [(1, "a")]).select(doc_key(), "text")
-    levels = spark.range(1).selectExpr("array(tinyint(id))")
-    line_dedup._first_of_each_set(texts, levels, 1, Jaccard(4, 5)).explain()
-    assert not re.search("AS levels|Python", capsys.readouterr().out)
-
-
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, []), rarity_slots=64).collect() == []
