@@ -39,6 +39,15 @@ def squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return short**2, -2 * short, 2.0 * (short > 0)
 
 
+def _weighted_products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of the rows' outer products, without a copy of all rows."""
+    total, counted = np.zeros((rows.shape[1],) * 2), np.flatnonzero(weights > _TOLERANCE)
+    for part in np.array_split(counted, len(counted) // 2048 + 1):
+        scaled = rows[part] * np.sqrt(weights[part, None])
+        total += scaled.T @ scaled
+    return total
+
+
 @dataclass(frozen=True)
 class Linear:
     """Gives rows of features a margin, which is positive for label true."""
@@ -64,9 +73,8 @@ class Linear:
         weights = np.zeros(len(ridge))
         while True:
             _, slope, curvature = loss(rows @ weights)
-            gradient, bent = slope @ rows + ridge * weights, curvature > _TOLERANCE
-            scaled = rows[bent] * np.sqrt(curvature[bent, None])
-            step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+            gradient = slope @ rows + ridge * weights
+            step = np.linalg.solve(_weighted_products(rows, curvature) + np.diag(ridge), gradient)
             before = cost(weights)
             while cost(weights - step) > before - 1e-4 * gradient @ step:
                 step /= 2

@@ -14,6 +14,7 @@ import string
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -190,20 +191,17 @@ def train_toxicity(
     sample = texts.join(F.broadcast(wanted), ["digest", "size"]).select("digest", "text", "toxic")
     sample = sample.distinct().toArrow().sort_by("digest")
     toxic = np.array(sample["toxic"].to_pylist(), bool)
-    return fit_toxicity(sample["text"].combine_chunks(), toxic, landmarks)
+    return fit_toxicity(sample["text"], toxic, landmarks)
 
 
-def fit_toxicity(texts: pa.Array, toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
+def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
     """Fit a model to a sample of texts, none of them blank."""
     if not toxic.any():
         return ToxicityModel(Landmarks([]), Linear(np.zeros(0), -1.0), Linear(np.zeros(3), -10.0))
     sentences = _Sentences.of(texts)
     landmarks, guess = _choose_landmarks(sentences, toxic, landmark_count)
     whitening, in_toxic = landmarks.whitening(), np.repeat(toxic, np.diff(sentences.bounds))
-
-    def features(examples: list[list[bytes]]) -> np.ndarray:
-        return _summed_kernel(examples, landmarks) @ whitening
-
+    features = partial(_nystroem_features, landmarks, whitening)
     margins, others = sentences.combine(guess, np.maximum), np.flatnonzero(~in_toxic)
     clean = features(sentences.words_of(_thinned(others)))
     for _ in range(_TURNS):
@@ -234,23 +232,25 @@ def _misspelt(word: bytes) -> bytes:
     return word[:place] + string.ascii_lowercase[letter].encode() + word[place:]
 
 
-def _summed_kernel(sentences: list[list[bytes]], landmarks: Landmarks) -> np.ndarray:
-    """Each sentence's kernel values with the landmarks."""
+def _nystroem_features(
+    landmarks: Landmarks, whitening: np.ndarray, sentences: list[list[bytes]]
+) -> np.ndarray:
+    """Each sentence's whitened kernel values with the landmarks."""
 
     def of_batch(batch: list[list[bytes]]) -> np.ndarray:
         values = landmarks.kernel([word for sentence in batch for word in sentence])
-        return np.add.reduceat(values, bounds_of(np.array(list(map(len, batch))))[:-1])
+        summed = np.add.reduceat(values, bounds_of(np.array(list(map(len, batch)), int))[:-1])
+        return (summed @ whitening).astype(np.float32)
 
-    batches = (of_batch(sentences[at : at + 64]) for at in range(0, len(sentences), 64))
-    return np.vstack([landmarks.kernel([]), *batches])
+    return np.vstack([of_batch(sentences[at : at + 64]) for at in range(0, len(sentences) + 1, 64)])
 
 
 def _holdings(sentences: _Sentences, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a text and a term in it, where ``terms`` has one for every word."""
     edges = bounds_of(sentences.lengths)
-    held = [np.sort(terms[sentences.words[first:end]]) for first, end in zip(edges, edges[1:])]
-    held = [own[run_starts(own)] for own in held]
-    return np.repeat(np.arange(len(held)), list(map(len, held))), np.concatenate(held)
+    ordered = (np.sort(terms[sentences.words[first:end]]) for first, end in zip(edges, edges[1:]))
+    held = [own[run_starts(own)].astype(np.int32) for own in ordered]
+    return np.arange(len(held), dtype=np.int32).repeat(list(map(len, held))), np.concatenate(held)
 
 
 def _purity(sentences: _Sentences, toxic: np.ndarray, terms: np.ndarray) -> np.ndarray:
