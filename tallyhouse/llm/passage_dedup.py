@@ -79,8 +79,10 @@ def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", doc_key(), "text")
     with scratch_tables(docs.sparkSession) as save:
-        hits = _hits_of_sources(save(_signatures(texts, rule)), rule.sources, save)
-        pairs = save(_interval_pairs(hits, rule))
+        with scratch_tables(docs.sparkSession) as save_briefly:
+            signatures = save_briefly(_signatures(texts, rule))
+            hits = _hits_of_sources(signatures, rule.sources, save_briefly)
+            pairs = save(_interval_pairs(hits, rule))
         compared = save(_compared(pairs, save(_excerpts(pairs, texts, save)), rule))
         spans = _verified_spans(compared).union(_other_exact_spans(compared, rule, save))
         spans = materialize(_per_document(spans))
