@@ -276,8 +276,13 @@ def _other_exact_spans(compared: DataFrame, rule: PassageRule, save: Save) -> Da
     unequal = unequal.select("own_doc", "offset", F.inline(F.arrays_zip("start", "signature")))
     start = (F.col("offset") + F.col("start")).alias("start")
     windows = save(unequal.select("own_doc", "own_doc.doc_id", start, "signature").distinct())
-    source_id = F.nullif("source_id", "doc_id")
-    return _hits(windows, save).select("own_doc", "start", F.col("start") + rule.words, source_id)
+    # Windows that begin less than their length apart overlap, and so make one span.
+    return (
+        _hits(windows, save)
+        .groupBy("own_doc", "source_id", F.floor(F.col("start") / rule.words))
+        .agg(F.min("start").alias("start"), (F.max("start") + rule.words).alias("end"))
+        .select("own_doc", "start", "end", F.nullif("source_id", "own_doc.doc_id"))
+    )
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
