@@ -22,20 +22,19 @@ from tests.llm.corpus import (
 
 def brute_force(rows, least):
     """``(doc_id, word)`` in windows as similar as ``least`` to one of an earlier document."""
-    earlier, repeated = {}, set()
+    earlier, repeated = [], set()
     for doc_id, text in sorted(rows):
         words = text.lower().split()
-        shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        shingles = [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
         windows = [frozenset(shingles[i : i + 46]) for i in range(len(words) - 49)]
-        for start, own in enumerate(windows):
-            holders = earlier.get(shingles[start], {}).items()
-            others = (o for whole, held in holders if shingles[start + 45] in whole for o in held)
+        holding = {}
+        for start, (own, first, last) in enumerate(zip(windows, shingles, shingles[45:])):
+            others = {o for held in earlier if last in held for o in held.get(first, ())}
             if any(len(own & other) >= least * len(own | other) for other in others):
                 repeated.update((doc_id, word) for word in range(start, start + 50))
-        whole = frozenset(shingles)
-        for own in windows:
             for shingle in own:
-                earlier.setdefault(shingle, {}).setdefault(whole, []).append(own)
+                holding.setdefault(shingle, []).append(own)
+        earlier.append(holding)
     return repeated
 
 
