@@ -1,8 +1,7 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
-(2008), and Sandes et al., "Bitmap Filter" (2017). Tokens are ranked in numpy, since Spark
-would interpret a lambda for each. The joins and the verification run in the JVM.
+(2008), and Sandes et al., "Bitmap Filter" (2017). Everything runs in the JVM.
 
 1. Count the corpus's tokens, and order each line's tokens from rare to common.
 2. Reduce lines with equal token sets to the first of them.
@@ -13,23 +12,22 @@ would interpret a lambda for each. The joins and the verification run in the JVM
 Both joins only ask whether a partner exists, so a group of near copies never becomes pairs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, run_starts, scramble
-from tallyhouse.llm.documents import doc_key, packed, text_function, text_slices, unpacked
+from tallyhouse.functions.checks import any_of
+from tallyhouse.llm.documents import doc_key, packed, unpacked
 from tallyhouse.llm.scratch import Save, scratch_tables
 from tallyhouse.llm.similarity import Jaccard
-from tallyhouse.llm.words import WHITE_SPACE, Words, utf8, word_hashes
 from tallyhouse.operators.footprint import Footprint, broadcast_if_small
 from tallyhouse.operators.keyed import with_key_totals
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, session_settings
 
+_OTHER_SPACES = "\t\x0b\x0c\r"
 # A token's rank holds the logarithm of its count above so many bits of its hash.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
@@ -43,6 +41,8 @@ _OUTLINE = ("line", "size", "bits", *_FINE_BITS)
 BLOCK_ROWS = 16_384
 # The prefix join takes its keys in turns, so that only part of its shuffle is on disk at a time.
 _TURNS = 2
+# Lets a task keep a million counters in the faster of its two hash tables.
+_MANY_COUNTERS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1 << 20) -> DataFrame:
@@ -55,13 +55,13 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1
     Lines without tokens stay. A null text stays null and has no lines. Rows equal in id and text
     are one document and get one result; different texts under one id are ordered by a hash.
 
-    Tokens are counted in ``rarity_slots`` hashed counters, of which every task gets a byte each.
-    More slots save comparisons on a large corpus, and never change the result.
+    Tokens are counted in ``rarity_slots`` hashed counters, rounded up to a power of two, of which
+    every task gets a byte each. More slots save comparisons, and never change the result.
     """
     threshold = Jaccard.at_least(similarity)
     texts = docs.select(doc_key(), "text")
     with scratch_tables(docs.sparkSession) as save:
-        lines = save(_first_of_each_set(texts, _count_levels(texts, rarity_slots), threshold))
+        lines = _outlines(texts, rarity_slots, threshold, save)
         places = save(_meeting_places(save(_suspects(lines, threshold, save))))
         suspects = save(lines.drop("prefix").join(broadcast_if_small(places), "line"))
         repeats = save(_later_matches(save(_with_tokens(suspects, texts, save)), threshold, save))
@@ -75,77 +75,98 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _spaced(line: Column) -> Column:
+    """Lower case, with spaces for all white space. One separator splits fastest."""
+    irregular = any_of(map(line.contains, _OTHER_SPACES))
+    regular = F.when(irregular, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    return F.lower(regular)
+
+
 def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(WHITE_SPACE.decode())) == ""
+    return F.ltrim(line, F.lit(f" {_OTHER_SPACES}")) == ""
+
 
+def _token_sets(texts: DataFrame) -> DataFrame:
+    """For each line with tokens, where it is (``at``) and the hashes of its distinct ones."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    hashes = F.transform(F.split(_spaced(F.col("text")), " "), lambda token: F.xxhash64(token))
+    distinct = _once(F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))).alias("hashes")
+    return lines.select(F.struct("doc", "number").alias("at"), distinct).where("size(hashes) > 0")
 
-def _count_levels(texts: DataFrame, slots: int) -> np.ndarray:
-    """For each slot, the logarithm of how many tokens of the corpus hash to it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.int64)
-        for batch in batches:
-            for cut in text_slices(batch[0]):
-                np.add.at(counts, _slot(Words.of(utf8(batch[0][cut])).hashes(), slots), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used, "tokens": counts[used]})
+def _slot(hashed: Column, slot_bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - slot_bits).cast("int")
 
-    per_task = texts.select(F.lower("text")).mapInArrow(count, "slot long, tokens long")
-    slot, tokens = map(np.array, per_task.groupBy("slot").sum("tokens").toArrow().columns)
-    levels = np.zeros(slots, np.uint8)
-    levels[slot] = np.log2(tokens) * _LEVELS_PER_DOUBLING
-    return levels
 
+def _in_order(values: str, position: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(position, values)))[values]
 
-def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return (hashes % slots).view(np.int64)
 
+def _count_levels(sets: DataFrame, slot_bits: int) -> DataFrame:
+    """One row with one array: for each slot, the logarithm of how many tokens hash to it."""
+    used = sets.select(F.explode("hashes")).select(_slot(F.col("col"), slot_bits).alias("slot"))
+    level = (F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).cast("tinyint")
+    return (
+        used.union(sets.sparkSession.range(1 << slot_bits))
+        .groupBy("slot")
+        .agg(level.alias("level"))
+        .groupBy(F.shiftright("slot", 14).alias("page"))
+        .agg(_in_order("level", "slot").alias("levels"))
+        .agg(F.flatten(_in_order("levels", "page")).alias("levels"))
+    )
 
-def _ranked_sets(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ranks of each line's distinct tokens, rarest first, and how many each line has."""
-    words = Words.of(utf8(lines))
-    distinct, which = words.vocabulary()
-    hashes = word_hashes(distinct)
-    ranks = levels[_slot(hashes, len(levels))].astype(np.uint64) << _HASH_BITS
-    ranks, places = np.unique(ranks | hashes >> 64 - _HASH_BITS, return_inverse=True)
-    entries = np.sort(np.arange(len(lines)).repeat(words.counts) << 32 | places[which])
-    entries = entries[run_starts(entries)]
-    return ranks[entries & 0xFFFFFFFF], np.bincount(entries >> 32)
 
+def _parities(ranks: Column, mask: int = 0) -> Column:
+    """A bitmap in which each token whose rank has the bits of ``mask`` flips one bit."""
 
-def _first_of_each_set(texts: DataFrame, levels: np.ndarray, threshold: Jaccard) -> DataFrame:
+    def flip(bits: Column, rank: Column) -> Column:
+        flipped = bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), rank.bitwiseAND(63).cast("int"))
+        )
+        return F.when(rank.bitwiseAND(mask) == mask, flipped).otherwise(bits) if mask else flipped
+
+    return F.aggregate(ranks, F.lit(0).cast("long"), flip)
+
+
+def _first_of_each_set(
+    sets: DataFrame, levels: DataFrame, slot_bits: int, threshold: Jaccard
+) -> DataFrame:
     """Per distinct token set: its ``_OUTLINE``, its ``prefix``, and ``at``, where it first is."""
 
-    def outlines(lines: pa.Array) -> Iterator[tuple]:
-        ranks, sizes = _ranked_sets(lines, levels)
-        firsts, flips = bounds_of(sizes)[:-1], np.uint64(1) << (ranks & 63)
-
-        def per_line(combine: np.ufunc, values: np.ndarray, above: int = 0) -> list[int | None]:
-            combined = combine.reduceat(values, firsts).view(np.int64)
-            return np.ma.masked_where(sizes <= above, combined).tolist()
-
-        # In a bitmap, each token whose rank has the bits of the mask flips one bit.
-        bitmaps = [
-            per_line(np.bitwise_xor, flips * (ranks & mask == mask), above)
-            for above, mask in [(0, 0), *_FINE_BITS.values()]
-        ]
-        ends, signed = firsts + sizes - threshold.least_partner(sizes) + 1, ranks.view(np.int64)
-        prefixes = (signed[first:end] for first, end in zip(firsts.tolist(), ends.tolist()))
-        return zip(per_line(np.add, scramble(ranks)), sizes.tolist(), *bitmaps, prefixes)
-
-    numbers = "".join(f"{name} long, " for name in ("fingerprint", "size", "bits", *_FINE_BITS))
-    outline = text_function(outlines, f"{numbers}prefix array<long>")("text").alias("outline")
+    def rank(hashed: Column) -> Column:
+        level = F.coalesce(F.get("levels", _slot(hashed, slot_bits)).cast("long"), F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed.bitwiseAND((1 << _HASH_BITS) - 1))
+
+    ranks, size = F.col("ranks"), F.size("ranks").cast("long")
+    prefix_size = size - F.ceil(size * threshold.shared / threshold.of) + 1
+    fine_bits = [
+        F.when(size > above, _parities(ranks, mask)).alias(name)
+        for name, (above, mask) in _FINE_BITS.items()
+    ]
+    first = F.struct("at", F.slice(ranks, 1, prefix_size.cast("int")).alias("prefix"), *fine_bits)
     return (
-        texts.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "text"))
-        .where(~_is_blank(F.col("text")))
-        .select(F.struct("doc", "number").alias("at"), outline)
-        .select("at", "outline.*")
+        sets.withColumn("levels", levels.scalar())
+        .withColumn("ranks", F.sort_array(F.transform("hashes", rank)))
+        .select(F.xxhash64(ranks), size, _parities(ranks), first)
+        .toDF("fingerprint", "size", "bits", "first")
         .groupBy("fingerprint", "size", "bits")
-        .agg(F.min(F.struct("at", "prefix", *_FINE_BITS)).alias("first"))
+        .agg(F.min("first").alias("first"))
         .select(F.monotonically_increasing_id().alias("line"), "size", "bits", "first.*")
     )
 
 
+def _outlines(texts: DataFrame, slots: int, threshold: Jaccard, save: Save) -> DataFrame:
+    """Count and rank tokens, splitting the texts only once. Lost blocks are split again."""
+    slot_bits = max(slots - 1, 1).bit_length()
+    sets = _token_sets(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        with session_settings(texts.sparkSession, _MANY_COUNTERS):
+            levels = save(_count_levels(sets, slot_bits))
+        return save(_first_of_each_set(sets, levels, slot_bits, threshold))
+    finally:
+        sets.unpersist(blocking=True)
+
+
 def _bitmaps_allow(threshold: Jaccard) -> Column:
     """Each bit in which two lines differ takes a token that only one of them has."""
 
@@ -245,7 +266,7 @@ def _with_tokens(suspects: DataFrame, texts: DataFrame, save: Save) -> DataFrame
     found = found.withColumn("number", F.explode("numbers")).select(
         F.struct("doc", "number").alias("at"), F.get("text", F.col("number")).alias("text")
     )
-    tokens = F.array_except(F.split(F.lower("text"), r"\s"), F.array(F.lit("")))
+    tokens = F.array_except(F.split(_spaced(F.col("text")), " "), F.array(F.lit("")))
     return suspects.join(found, "at").withColumn("tokens", tokens).drop("text")
 
 
@@ -266,7 +287,9 @@ def _later_matches(meetings: DataFrame, threshold: Jaccard, save: Save) -> DataF
 def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents with only their ``kept`` lines and those without tokens."""
     lines, staying = F.col("lines"), F.col("staying")
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
+    spaces = F.lit(f" {_OTHER_SPACES}")
+    blank = F.transform(lines, lambda line, at: F.when(F.ltrim(line, spaces) == "", at))
+    blank = F.array_compact(blank)
     rows = (
         packed(docs, doc_key())
         .join(broadcast_if_small(kept), "doc", "left")
