@@ -212,16 +212,16 @@ def _suspects(lines: DataFrame, threshold: Jaccard, save: Save) -> DataFrame:
     A key is a prefix token and the size band of the longer line. ``rest`` counts a line's tokens
     from that one on, and so bounds the overlap of two lines that share no rarer token.
     """
-    size, rest = F.col("size"), F.col("rest")
-    entries = lines.select(*_OUTLINE, F.posexplode("prefix").alias("position", "rank"))
-    entries = entries.withColumn("rest", size - F.col("position"))
+    size = F.col("size")
 
     def band(of: Column) -> Column:
         return F.floor(F.log(_BAND_GROWTH, of))
 
-    def keyed(rows: DataFrame, bands: Column) -> DataFrame:
-        banded = rows.withColumn("band", bands)
-        return banded.select(F.hash("rank", "band").alias("key"), "rest", *_OUTLINE)
+    def keyed(bands: Column, tokens: Column, only: Column = F.lit(True)) -> DataFrame:
+        banded = lines.withColumn("band", F.explode(bands))
+        entries = banded.select(*_OUTLINE, "band", F.posexplode(tokens).alias("position", "rank"))
+        rest = (size - F.col("position")).alias("rest")
+        return entries.where(only).select(F.hash("rank", "band").alias("key"), rest, *_OUTLINE)
 
     def passes(longer: str, shorter: str) -> Column:
         sizes = F.col("one.size") + F.col("other.size")
@@ -233,14 +233,17 @@ def _suspects(lines: DataFrame, threshold: Jaccard, save: Save) -> DataFrame:
         )
 
     crowding_level = (BLOCK_ROWS.bit_length() - 1) * _LEVELS_PER_DOUBLING
-    frequent = entries.where(F.shiftright("rank", _HASH_BITS) >= crowding_level)
-    crowded = _crowded_keys(keyed(frequent, band(size)), save)
-
-    longest_partner = F.floor(rest * (threshold.of + threshold.shared) / threshold.shared) - size
-    partner_bands = F.explode(F.sequence(band(size), band(longest_partner)))
-    as_shorter = keyed(entries.where(longest_partner >= size), partner_bands)
-    as_shorter = _tiled(as_shorter, crowded, across=False)
-    as_longer = _tiled(keyed(entries, band(size)), crowded, across=True)
+    frequent = F.shiftright("rank", _HASH_BITS) >= crowding_level
+    own_band, prefix = F.array(band(size)), F.col("prefix")
+    crowded = _crowded_keys(keyed(own_band, prefix, frequent), save)
+    as_longer = _tiled(keyed(own_band, prefix), crowded, across=True)
+
+    # The longer a partner is, the more tokens it must share, and the earlier the first of them.
+    partner_bands = F.sequence(band(size), band(F.floor(size * threshold.of / threshold.shared)))
+    sizes = size + F.greatest(size, F.floor(F.pow(F.lit(_BAND_GROWTH), "band")))
+    overlap = F.ceil(sizes * threshold.shared / (threshold.of + threshold.shared))
+    short_prefix = F.slice(prefix, 1, (size - overlap + 1).cast("int"))
+    as_shorter = _tiled(keyed(partner_bands, short_prefix), crowded, across=False)
 
     def longer_in(turn: int) -> DataFrame:
         due = F.pmod("key", F.lit(_TURNS)) == turn
