@@ -64,9 +64,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, rarity_slots: int = 1
         lines = _outlines(texts, rarity_slots, threshold, save)
         places = save(_meeting_places(save(_suspects(lines, threshold, save))))
         suspects = save(lines.drop("prefix").join(broadcast_if_small(places), "line"))
-        repeats = save(_later_matches(save(_with_tokens(suspects, texts, save)), threshold, save))
+        repeats = save(_later_matches(save(_with_text(suspects, texts, save)), threshold, save))
         kept = lines.join(broadcast_if_small(repeats), "line", "left_anti")
-        kept = materialize(kept.groupBy("at.doc").agg(F.collect_list("at.number").alias("kept")))
+        kept = materialize(_numbers_by_document(kept))
     return _rebuilt(docs, kept)
 
 
@@ -259,23 +259,29 @@ def _suspects(lines: DataFrame, threshold: Jaccard, save: Save) -> DataFrame:
 def _meeting_places(suspects: DataFrame) -> DataFrame:
     """``(line, places)``. A key's place is its least line, so most of a line's keys share one."""
     placed = with_key_totals(suspects, ["key"], ["line"], place=(F.min, F.col("line")))
-    return placed.groupBy("line").agg(F.collect_set("place").alias("places"))
+    return placed.repartition("line").groupBy("line").agg(F.collect_set("place").alias("places"))
 
 
-def _with_tokens(suspects: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
-    """Add to each suspect the ``tokens`` from its document."""
-    wanted = save(suspects.groupBy("at.doc").agg(F.collect_list("at.number").alias("numbers")))
+def _numbers_by_document(lines: DataFrame) -> DataFrame:
+    """``(doc, numbers)``. A document's lines lie apart, so they are shuffled first."""
+    together = lines.select("at.*").repartition("doc")
+    return together.groupBy("doc").agg(F.collect_list("number").alias("numbers"))
+
+
+def _with_text(suspects: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    """Add to each suspect its ``text`` from its document."""
+    wanted = save(_numbers_by_document(suspects))
     found = texts.join(broadcast_if_small(wanted), "doc").withColumn("text", F.split("text", "\n"))
     found = found.withColumn("number", F.explode("numbers")).select(
         F.struct("doc", "number").alias("at"), F.get("text", F.col("number")).alias("text")
     )
-    tokens = F.array_except(F.split(_spaced(F.col("text")), " "), F.array(F.lit("")))
-    return suspects.join(found, "at").withColumn("tokens", tokens).drop("text")
+    return suspects.join(found, "at")
 
 
 def _later_matches(meetings: DataFrame, threshold: Jaccard, save: Save) -> DataFrame:
     """The lines whose tokens are similar to those of an earlier line in one of their places."""
-    rows = meetings.withColumn("key", F.explode("places")).drop("places")
+    tokens = F.array_except(F.split(_spaced(F.col("text")), " "), F.array(F.lit("")))
+    rows = meetings.withColumn("tokens", tokens).withColumn("key", F.explode("places"))
     crowded = _crowded_keys(rows, save)
     overlap = F.size(F.array_intersect("one.tokens", "other.tokens")).cast("long")
     matches = (
@@ -289,15 +295,13 @@ def _later_matches(meetings: DataFrame, threshold: Jaccard, save: Save) -> DataF
 
 def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents with only their ``kept`` lines and those without tokens."""
-    lines, staying = F.col("lines"), F.col("staying")
-    spaces = F.lit(f" {_OTHER_SPACES}")
-    blank = F.transform(lines, lambda line, at: F.when(F.ltrim(line, spaces) == "", at))
-    blank = F.array_compact(blank)
+    lines, staying, numbers = F.col("lines"), F.col("staying"), F.coalesce("numbers", F.array())
+    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
     rows = (
         packed(docs, doc_key())
         .join(broadcast_if_small(kept), "doc", "left")
         .withColumn("lines", _once(F.split("row_text", "\n")))
-        .withColumn("staying", _once(F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))))
+        .withColumn("staying", _once(F.sort_array(F.concat(numbers, blank))))
     )
     return unpacked(
         rows,
