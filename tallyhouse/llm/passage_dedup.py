@@ -1,12 +1,11 @@
 """Cut out passages that nearly repeat a passage of an earlier document.
 
 1. Compact windows give each document a few signatures per passage length, instead of one per word.
-2. Each signature is joined to its first few holders, so the candidates of a passage grow with
-   the number of documents that share it, and not with their pairs.
-3. Hits that lie close together in both documents are joined into a pair of intervals.
-4. Only the text of those intervals is fetched, and compared window by window.
-5. A signature's earliest holder may share it by chance. So the windows that it lacks are also
-   compared with each other, by a hash of the whole window, and no exact repeat is lost.
+2. All holders of a shared signature go to one cell, named after the place that has it first.
+3. A document's hits in a cell are chained into intervals, and only their text is fetched.
+4. Equal excerpts of a cell are exact repeats, and one of them stands for all.
+5. The different excerpts of a cell are all compared with each other, window by window. A large cell
+   is dealt into blocks, and each pair of blocks is a tile of its own.
 """
 
 from collections.abc import Iterator
@@ -14,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +20,17 @@ from tallyhouse.llm.compact_windows import signature_intervals
 from tallyhouse.llm.documents import doc_key, packed, text_function, unpacked
 from tallyhouse.llm.scratch import Save, scratch_tables
 from tallyhouse.llm.similarity import Jaccard
+from tallyhouse.llm.window_search import repeated_spans
 from tallyhouse.llm.words import Span, Words, covered, merged, utf8
-from tallyhouse.operators.footprint import broadcast_if_small
+from tallyhouse.operators.footprint import broadcast_if_small, broadcast_or_salt
 from tallyhouse.operators.keyed import hot_keys, salted_join
 from tallyhouse.session import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
 # A longer interval is verified in pieces of so many passage lengths.
 _PIECE = 20
+# A cell is dealt into blocks of about so many words, which bounds the memory of a task.
+_BLOCK_WORDS = 250_000
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,7 @@ class PassageRule:
 
     Windows are compared if they agree in all ``hashes`` of any of the ``bands``. That is certain
     for equal windows. At similarity s it has the chance 1 - (1 - s^hashes)^bands, which by default
-    is 0.95 or more for a single window and grows with a passage's length. Of the documents that
-    agree so, the first ``sources`` are compared with all later ones.
+    is 0.95 or more for a single window and grows with a passage's length.
     """
 
     words: int = 50
@@ -50,13 +50,12 @@ class PassageRule:
     similarity: float = 0.8
     hashes: int = 2
     bands: int = 3
-    sources: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.shingle_words <= self.words:
             raise ValueError("a passage must hold at least one shingle")
-        if min(self.hashes, self.bands, self.sources) < 1:
-            raise ValueError("hashes, bands and sources must be at least 1")
+        if min(self.hashes, self.bands) < 1:
+            raise ValueError("hashes and bands must be at least 1")
 
     @property
     def width(self) -> int:
@@ -69,10 +68,11 @@ def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
     Words end at ASCII white space, and A to Z are lower-cased. Adds ``repeated_spans`` (the words
     found in another document, be it earlier or later), ``removed_spans``, ``n_removed`` (in words)
-    and ``source_ids`` (the earlier documents). Spans count words from 0, end exclusive.
+    and ``source_ids`` (earlier documents, at least one for each window that is cut). Spans count
+    words from 0, end exclusive.
 
-    Every cut is verified, and every exact repeat is cut. A near repeat is missed if it is
-    near none of the first holders of its signatures.
+    Every cut is verified, and every exact repeat is cut. A near repeat is found if it shares a
+    signature with its partner, however many other documents hold that signature.
 
     Repeats within one document, or between rows of one id, stay. Rows with a null id, and null or
     short texts, pass unchanged. Rows equal in id and text get the same result.
@@ -81,10 +81,11 @@ def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     with scratch_tables(docs.sparkSession) as save:
         with scratch_tables(docs.sparkSession) as save_briefly:
             signatures = save_briefly(_signatures(texts, rule))
-            hits = _hits_of_sources(signatures, rule.sources, save_briefly)
-            pairs = save(_interval_pairs(hits, rule))
-        compared = save(_compared(pairs, save(_excerpts(pairs, texts, save)), rule))
-        spans = _verified_spans(compared).union(_other_exact_spans(compared, rule, save))
+            wanted = save(_intervals(_hits(signatures, save_briefly), rule))
+        places = save(_excerpts(wanted, texts, rule))
+        variants = save(_variants(places))
+        compared = save(_compared(_tiles(variants, save), rule))
+        spans = _exact_spans(places, variants).union(_near_spans(places, compared))
         spans = materialize(_per_document(spans))
     return _cut(docs, spans)
 
@@ -120,169 +121,116 @@ def _hits(signatures: DataFrame, save: Save) -> DataFrame:
     return salted_join(signatures, shared, ["signature"], ["doc_id"], "inner", hot)
 
 
-def _hits_of_sources(signatures: DataFrame, sources: int, save: Save) -> DataFrame:
-    """The ``_hits`` on each of the first so many documents that hold a signature."""
-    if sources == 1:
-        return _hits(signatures, save)
-    hits = save(_hits(signatures, save))
-    later = hits.where("doc_id > source_id").select(*signatures.columns)
-    return hits.unionByName(_hits_of_sources(later, sources - 1, save))
+def _intervals(hits: DataFrame, rule: PassageRule) -> DataFrame:
+    """Chain each document's hits in a cell into ``intervals``, wide enough for all their windows.
 
-
-def _interval_pairs(hits: DataFrame, rule: PassageRule) -> DataFrame:
-    """Chain hits into ``own`` and ``source`` intervals, wide enough for all their windows.
-
-    Intervals end at multiples of the passage length, so many copies ask a source for the same one.
-    The windows that were hit begin from word ``first`` to before word ``end``.
+    The cell depends on the signature alone, so two windows that share one always meet.
     """
-    in_order = Window.partitionBy("doc_id", "source_id").orderBy("start", "source_start")
-
-    def jumps(name: str) -> Column:
-        return F.abs(F.col(name) - F.lag(name).over(in_order)) > 2 * rule.words
 
-    def interval(doc_id: str, start: str) -> Column:
-        first = F.greatest(F.floor(F.min(start) / rule.words) - 1, F.lit(0)) * rule.words
-        end = (F.ceil(F.max(start) / rule.words) + 2) * rule.words
-        return F.struct(F.col(doc_id).alias("doc_id"), first.alias("start"), end.alias("end"))
+    def piece(start: str) -> Column:
+        return F.floor(F.col(start) / (_PIECE * rule.words))
 
-    return (
-        hits.where("doc_id != source_id OR start != source_start")
-        .withColumn("opens", jumps("start") | jumps("source_start"))
+    in_order = Window.partitionBy("doc_id").orderBy("cell", "start")
+    chains = (
+        hits.select("doc_id", "start", F.xxhash64("source_id", piece("source_start")).alias("cell"))
+        .withColumn("opens", F.col("start") - F.lag("start").over(in_order) > 2 * rule.words)
         .withColumn("chain", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "source_id", "chain", F.floor(F.col("start") / (_PIECE * rule.words)))
+        .groupBy("doc_id", "cell", "chain", piece("start"))
         .agg(
-            interval("doc_id", "start").alias("own"),
-            interval("source_id", "source_start").alias("source"),
-            F.min("start").alias("first"),
-            (F.max("start") + rule.width).alias("end"),
+            F.greatest(F.min("start") - rule.words, F.lit(0)).alias("start"),
+            (F.max("start") + 2 * rule.words).alias("end"),
         )
-        .select("own", "source", "first", "end")
     )
+    interval = F.struct("cell", "start", "end")
+    return chains.groupBy("doc_id").agg(F.collect_list(interval).alias("intervals"))
 
 
-def _excerpts(pairs: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
-    """``(interval, doc, excerpt)`` for each distinct interval of the pairs."""
+def _excerpts(wanted: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each interval's ``excerpt`` of ``size`` words. Equal ones of a cell are one ``variant``."""
 
-    def cut_out(batch: pa.Array, wanted: pa.Array) -> Iterator[list[bytes]]:
+    def cut_out(batch: pa.Array, wanted: pa.Array) -> Iterator[list[tuple]]:
         words = Words.of(utf8(batch))
-        for text, intervals in enumerate(_spans(wanted)):
-            yield [words.excerpt(text, interval) for interval in intervals]
-
-    intervals = pairs.select(F.explode(F.array("own", "source")).alias("interval")).distinct()
-    wanted = intervals.groupBy("interval.doc_id").agg(F.collect_list("interval").alias("interval"))
-    found = texts.join(broadcast_if_small(save(wanted)), "doc_id")
-    found = found.withColumn("excerpt", text_function(cut_out, "array<binary>")("text", "interval"))
-    return found.select(F.inline(F.arrays_zip("interval", "excerpt")), "doc")
-
-
-def _window_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
-    """The sum of each window's shingles, which is equal for windows with the same shingles."""
-    running = np.cumsum(np.append(np.uint64(0), shingles))
-    return (running[width:] - running[:-width]).view(np.int64)
+        for text, (count, own) in enumerate(zip(words.counts.tolist(), _spans(wanted))):
+            yield [(words.excerpt(text, span), min(span[1], count) - span[0]) for span in own]
 
+    cutting = text_function(cut_out, "array<struct<excerpt: binary, size: long>>")
+    return (
+        texts.join(broadcast_if_small(wanted), "doc_id")
+        .withColumn("cut", cutting("text", "intervals"))
+        .select("doc_id", "doc", F.inline(F.arrays_zip("intervals", "cut")))
+        .select("doc_id", "doc", "intervals.*", "cut.*")
+        .where(F.col("size") >= rule.words)
+        .withColumn("variant", F.xxhash64("cell", "excerpt"))
+    )
 
-def _positions(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first is ``among`` others, or -1."""
-    if not len(among):
-        return np.full(len(values), -1)
-    order = np.argsort(among, kind="stable")
-    nearest = order[np.searchsorted(among[order], values).clip(max=len(among) - 1)]
-    return np.where(among[nearest] == values, nearest, -1)
 
+def _variants(places: DataFrame) -> DataFrame:
+    """Each variant once, with its ``first_id`` and whether a later document ``copied`` it."""
+    return places.groupBy("variant", "cell", "size").agg(
+        F.min("doc_id").alias("first_id"),
+        (F.min("doc_id") < F.max("doc_id")).alias("copied"),
+        F.first("excerpt").cast("string").alias("excerpt"),
+    )
 
-def _near_windows(
-    own: np.ndarray, source: np.ndarray, starts: np.ndarray, width: int, threshold: Jaccard
-) -> np.ndarray:
-    """For the windows of ``own`` shingles at ``starts``, where a similar one of ``source`` begins.
 
-    A window is aligned with the source by its first shingle, and counts the distinct shingles
-    that then fall inside the source's window. Gives -1 where they are too few.
-    """
-    none = np.full(len(starts), -1)
-    if not len(starts) or len(source) < width:
-        return none
-    positions = _positions(own, source)
-    if not threshold.reached(np.count_nonzero(positions >= 0), 2 * width):
-        return none
-    places = sliding_window_view(positions, width)[starts]
-    aligned = np.minimum(places[:, 0], len(source) - width)
-    offsets = np.sort(places - aligned[:, None], axis=1)
-    counted = (offsets >= 0) & (offsets < width) & (np.diff(offsets, prepend=-1) != 0)
-    similar = (places[:, -1] >= 0) & threshold.reached(counted.sum(axis=1), 2 * width)
-    return np.where(similar, aligned, none)
-
-
-def _window_spans(starts: np.ndarray, words: int) -> list[Span]:
-    """The union of the windows that begin at ``starts``."""
-    if not len(starts):
-        return []
-    starts = np.sort(starts)
-    gaps = np.flatnonzero(np.diff(starts) > words)
-    return list(zip(starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + words))
-
-
-def _compared(pairs: DataFrame, excerpts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Add ``found``: the similar spans of both intervals, and the hit windows without an equal."""
-    threshold, width = Jaccard.at_least(rule.similarity), rule.width
-
-    def shingles(batch: pa.Array) -> list[np.ndarray]:
-        words = Words.of(utf8(batch))
-        hashes, bounds = words.shingles(rule.shingle_words)
-        sizes = np.where(words.counts >= rule.words, np.diff(bounds), 0)
-        return [hashes[first : first + size] for first, size in zip(bounds, sizes)]
-
-    def compare(owns: pa.Array, sources: pa.Array, *hit: pa.Array) -> Iterator[tuple]:
-        for own, source, first, end in zip(shingles(owns), shingles(sources), *map(np.array, hit)):
-            hashes = _window_hashes(own, width)
-            found = _positions(hashes, _window_hashes(source, width))
-            unequal = np.flatnonzero(found < 0)
-            found[unequal] = _near_windows(own, source, unequal, width, threshold)
-            starts = np.flatnonzero(found >= 0)
-            spans = (_window_spans(side, rule.words) for side in (starts, found[starts]))
-            unequal = unequal[(first <= unequal) & (unequal < end)]
-            yield *spans, unequal, hashes[unequal]
-
-    returns = f"own {_SPANS}, source {_SPANS}, start array<long>, signature array<long>"
-    found = text_function(compare, returns)(
-        "own_text",
-        F.when(F.col("source.doc_id") < F.col("own.doc_id"), F.col("source_text")),
-        *(F.col(bound) - F.col("own.start") for bound in ("first", "end")),
-    )
-    sources = excerpts.toDF("source", "source_text", "source_doc")
+def _tiles(variants: DataFrame, save: Save) -> DataFrame:
+    """The ``members`` of each tile in document order. Any two variants of a cell share a tile."""
+    blocks = variants.groupBy("cell").agg(F.ceil(F.sum("size") / _BLOCK_WORDS).alias("blocks"))
+    large = save(blocks.where("blocks > 2"))
+    dealt = broadcast_or_salt(variants, large, "cell", ["variant"], "left")
+    own = F.pmod("variant", "blocks")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    member = F.struct("first_id", "variant", "copied", "size", "excerpt")
     return (
-        salted_join(pairs, sources, ["source"], ["own"], "inner")
-        .join(excerpts.toDF("own", "own_text", "own_doc"), "own")
-        .select("own", "own_doc", "source", "source_doc", found.alias("found"))
+        dealt.withColumn("other", F.explode_outer(others))
+        .withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
+        .repartition("cell", "low", "high")
+        .groupBy("cell", "low", "high")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .where(F.size("members") > 1)
     )
 
 
-def _verified_spans(compared: DataFrame) -> DataFrame:
-    """``(doc, start, end, source_id)`` for both sides of a repeat; no source for the earlier."""
+def _compared(tiles: DataFrame, rule: PassageRule) -> DataFrame:
+    """``(variant, doc_id, low, high, source_id)`` for the repeats in a variant's first document."""
+    limits = rule.words, rule.width, Jaccard.at_least(rule.similarity)
 
-    def placed(side: str, source_id: Column) -> Column:
-        def place(span: Column) -> Column:
-            ends = ((span[end] + F.col(f"{side}.start")).alias(end) for end in ("start", "end"))
-            return F.struct(F.col(f"{side}_doc").alias("doc"), *ends, source_id.alias("source_id"))
+    def compare(batch: pa.Array, *members: pa.Array) -> Iterator[list[tuple]]:
+        shingles, bounds = Words.of(utf8(batch)).shingles(rule.shingle_words)
+        for own, *lists in zip(np.split(shingles, bounds[1:-1]), *members):
+            yield repeated_spans(own, *(held.values.to_numpy(False) for held in lists), *limits)
 
-        return F.transform(f"found.{side}", place)
+    def named(span: Column) -> Column:
+        return F.struct(
+            F.get("variant", span["member"]).alias("variant"),
+            F.get("first_id", span["member"]).alias("doc_id"),
+            *(span[end].alias(end) for end in ("low", "high")),
+            F.get("first_id", span["source"]).alias("source_id"),
+        )
 
-    sides = placed("own", F.col("source.doc_id")), placed("source", F.lit(None))
-    return compared.select(F.inline(F.concat(*sides)))
+    returns = "array<struct<member: int, low: long, high: long, source: int>>"
+    found = text_function(compare, returns)(
+        F.array_join("members.excerpt", " "), "members.size", "members.first_id", "members.copied"
+    )
+    compared = tiles.select("members.variant", "members.first_id", found.alias("found"))
+    return compared.select(F.inline(F.transform("found", named)))
+
+
+def _exact_spans(places: DataFrame, variants: DataFrame) -> DataFrame:
+    """``(doc, start, end, source_id)`` for equal excerpts; no source for the earliest."""
+    copied = variants.where("copied").select("variant", "first_id")
+    return broadcast_or_salt(places, copied, "variant", ["doc_id"]).select(
+        "doc",
+        "start",
+        (F.col("start") + F.col("size")).alias("end"),
+        F.nullif("first_id", "doc_id").alias("source_id"),
+    )
 
 
-def _other_exact_spans(compared: DataFrame, rule: PassageRule, save: Save) -> DataFrame:
-    """The same for windows that are equal to each other but to none of their source."""
-    unequal = compared.select("own_doc", F.col("own.start").alias("offset"), "found.*")
-    unequal = unequal.select("own_doc", "offset", F.inline(F.arrays_zip("start", "signature")))
-    start = (F.col("offset") + F.col("start")).alias("start")
-    windows = save(unequal.select("own_doc", "own_doc.doc_id", start, "signature").distinct())
-    # Windows that begin less than their length apart overlap, and so make one span.
-    return (
-        _hits(windows, save)
-        .groupBy("own_doc", "source_id", F.floor(F.col("start") / rule.words))
-        .agg(F.min("start").alias("start"), (F.max("start") + rule.words).alias("end"))
-        .select("own_doc", "start", "end", F.nullif("source_id", "own_doc.doc_id"))
-    )
+def _near_spans(places: DataFrame, compared: DataFrame) -> DataFrame:
+    """The same for the repeats between different excerpts."""
+    ends = (F.col("start") + F.col(end) for end in ("low", "high"))
+    return places.join(compared, ["variant", "doc_id"]).select("doc", *ends, "source_id")
 
 
 def _per_document(spans: DataFrame) -> DataFrame:

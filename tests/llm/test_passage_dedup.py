@@ -3,12 +3,15 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import passage_dedup
 from tallyhouse.llm.arrays import bounds_of, scramble
-from tallyhouse.llm.compact_windows import compact_windows
+from tallyhouse.llm.compact_windows import compact_windows, signature_intervals
 from tallyhouse.llm.passage_dedup import dedup_passages
+from tallyhouse.llm.words import Words
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import (
     assert_own_columns_kept,
@@ -43,6 +46,17 @@ def removed_words(result):
     return {(doc_id, word) for doc_id, own in spans for span in own for word in range(*span)}
 
 
+def changed(text, *places):
+    """The text with made-up words in these places."""
+    return " ".join(f"new{at}" if at in places else word for at, word in enumerate(text.split()))
+
+
+def signatures(text):
+    shingles, bounds = Words.of([text.encode()]).shingles(5)
+    bands = (signature_intervals(shingles, bounds, 46, range(at, at + 2)) for at in (0, 2, 4))
+    return {signature for _, own in bands for signature in own}
+
+
 @given(
     st.lists(st.lists(st.integers(1, 9), max_size=30), min_size=1, max_size=4), st.integers(1, 8)
 )
@@ -71,6 +85,21 @@ def test_all_exact_and_nearly_all_near_repeats_are_cut_and_nothing_else(spark):
     assert len(only_near) > 500 and len(removed & only_near) >= 0.9 * len(only_near)
 
 
+@pytest.mark.parametrize("block_words", [250_000, 300])
+def test_a_partner_is_found_behind_many_other_holders(spark, monkeypatch, block_words):
+    monkeypatch.setattr(passage_dedup, "_BLOCK_WORDS", block_words, raising=False)
+    rows = []
+    for group in range(0, 1000, 100):
+        passage = prose(group, 50)
+        rows += [(group + at, changed(passage, 5 + at)) for at in range(30)]
+        rows += [(group + 30, passage), (group + 31, changed(passage, 42))]
+    held = {doc_id: signatures(text) for doc_id, text in rows}
+    meeting = [at for at in range(31, 1000, 100) if held[at] & held[at - 1]]
+    result = dedup_passages(documents(spark, rows))
+    found = rows_of(result.where(result.doc_id.isin(meeting)), "doc_id", "text", "source_ids")
+    assert meeting and found == in_order([(at, "", [at - 1]) for at in meeting])
+
+
 def test_the_first_document_keeps_the_passage(spark):
     passage = prose(1, 50)
     rows = [(5, f"Before  {passage}\nafter"), (3, f"a b c {passage}"), (7, f"{prose(2, 60)} " * 2)]
