@@ -38,7 +38,7 @@ class PassageRule:
     """What counts as a repeated passage, and how hard to look for one.
 
     A window of ``words`` words repeats one of another document if their sets of shingles reach
-    ``similarity``, and it begins and ends with a shingle of that document.
+    ``similarity``. The repeat runs from the first to the last shingle that such a window shares.
 
     Windows are compared if they agree in all ``hashes`` of any of the ``bands``. That is certain
     for equal windows. At similarity s it has the chance 1 - (1 - s^hashes)^bands, which by default

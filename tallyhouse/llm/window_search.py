@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyhouse.llm.arrays import bounds_of, ranges, run_starts
+from tallyhouse.llm.arrays import bounds_of, ranges, run_starts, scramble
 from tallyhouse.llm.similarity import Jaccard
 
 # One step compares up to so many windows with so many partners, which bounds its memory.
@@ -38,10 +38,8 @@ def repeated_spans(
     ranks = np.searchsorted(doc_ids, doc_ids)
     doc, last_ranks = ranks[excerpt], np.where(copied, len(sizes), ranks)
 
-    running = np.cumsum(np.append(np.uint64(0), shingles))
-    equal, first, shared = _groups(
-        running[starts + width] - running[starts], doc, last_ranks[excerpt]
-    )
+    hashes = _window_hashes(shingles, width)[starts]
+    equal, first, shared = _groups(hashes, doc, last_ranks[excerpt])
     is_later, exact = doc > doc[first[equal]], np.flatnonzero(shared[equal])
     source = np.where(is_later, excerpt[first[equal]], -1)
     found = [(starts[exact], starts[exact] + words, source[exact])]
@@ -57,6 +55,7 @@ def repeated_spans(
         least = distinct[hopeful].min()
         hopeful = hopeful[threshold.reached(common[hopeful], distinct[hopeful] + least)]
     if len(hopeful):
+        hopeful = hopeful[np.argsort(first[hopeful])]
         chosen = first[hopeful]
         windows = sliding_window_view(tokens, width)[starts[chosen]]
         partner, *ends = _matches(windows, doc[chosen], shared[hopeful], is_shared, threshold)
@@ -67,10 +66,18 @@ def repeated_spans(
         sources = np.full(len(row), -1), excerpt[chosen[partner[row]]]
         for (low, high), source in zip(ends, sources):
             spans = np.stack([at + low[row], at + high[row] + words - width + 1, source])
-            found.append(spans[:, high[row] - low[row] == width - 1])
+            found.append(spans[:, high[row] >= 0])
     return _gathered(*map(np.concatenate, zip(*found)), bounds)
 
 
+def _window_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each window's shingles in their order, built from runs of doubling length."""
+    hashes, length = shingles, 1
+    while step := min(length, width - length):
+        hashes, length = scramble(hashes[:-step] * np.uint64(3) + hashes[step:]), length + step
+    return hashes
+
+
 def _groups(values: np.ndarray, doc: np.ndarray, last_doc: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each value's group of equals, each group's first place, and whether documents share it."""
     _, first, group = np.unique(values, return_index=True, return_inverse=True)

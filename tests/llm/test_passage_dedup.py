@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import passage_dedup
+from tallyhouse.llm import passage_dedup, window_search
 from tallyhouse.llm.arrays import bounds_of, scramble
 from tallyhouse.llm.compact_windows import compact_windows, signature_intervals
 from tallyhouse.llm.passage_dedup import dedup_passages
+from tallyhouse.llm.similarity import Jaccard
 from tallyhouse.llm.words import Words
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import (
@@ -23,21 +24,28 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(rows, least):
-    """``(doc_id, word)`` in windows as similar as ``least`` to one of an earlier document."""
-    earlier, repeated = [], set()
+def brute_force(rows, least, size=50, shingle=5):
+    """``(doc_id, word)`` in windows as similar as ``least`` to one of an earlier document.
+
+    Words before the first and after the last shingle that the two share don't count.
+    """
+    earlier, repeated = {}, set()
     for doc_id, text in sorted(rows):
         words = text.lower().split()
-        shingles = [hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)]
-        windows = [frozenset(shingles[i : i + 46]) for i in range(len(words) - 49)]
-        holding = {}
-        for start, (own, first, last) in enumerate(zip(windows, shingles, shingles[45:])):
-            others = {o for held in earlier if last in held for o in held.get(first, ())}
-            if any(len(own & other) >= least * len(own | other) for other in others):
-                repeated.update((doc_id, word) for word in range(start, start + 50))
-            for shingle in own:
-                holding.setdefault(shingle, []).append(own)
-        earlier.append(holding)
+        shingles = [hash(tuple(words[i : i + shingle])) for i in range(len(words) - shingle + 1)]
+        windows = [shingles[i : i + size - shingle + 1] for i in range(len(words) - size + 1)]
+        for start, window in enumerate(windows):
+            own, shared = frozenset(window), set()
+            others = (earlier.get(held, ()) for held in own)
+            for other in [own] if own in earlier.get(window[0], ()) else set().union(*others):
+                both = own & other
+                if len(both) / (len(own) + len(other) - len(both)) >= least:
+                    shared |= both
+            if places := [start + at for at, held in enumerate(window) if held in shared]:
+                repeated.update((doc_id, at) for at in range(places[0], places[-1] + shingle))
+        for own in map(frozenset, windows):
+            for held in own:
+                earlier.setdefault(held, set()).add(own)
     return repeated
 
 
@@ -100,6 +108,40 @@ def test_a_partner_is_found_behind_many_other_holders(spark, monkeypatch, block_
     assert meeting and found == in_order([(at, "", [at - 1]) for at in meeting])
 
 
+@pytest.mark.parametrize("at_once", [3, 200])
+def test_the_search_within_a_tile_misses_nothing(monkeypatch, at_once):
+    monkeypatch.setattr(window_search, "_WINDOWS_AT_ONCE", at_once)
+    monkeypatch.setattr(window_search, "_PARTNERS_AT_ONCE", at_once)
+    for seed in range(200):
+        draw = random.Random(seed)
+        passage = " ".join(draw.choices(prose(seed, draw.choice([2, 5, 50])).split(), k=30))
+        rows = [(at, edited(passage, 9 * seed + at, draw.randrange(6))) for at in range(6)]
+        least, sizes = draw.choice([0.5, 0.8, 1]), np.array([len(text.split()) for _, text in rows])
+        shingles, _ = Words.of([" ".join(text for _, text in rows).encode()]).shingles(2)
+        spans = window_search.repeated_spans(
+            shingles, sizes, np.arange(6), np.zeros(6, bool), 20, 19, Jaccard.at_least(least)
+        )
+        words = [((own, at), source) for own, *span, source in spans for at in range(*span)]
+        removed = brute_force(rows, least, 20, 2)
+        in_later = brute_force([(-doc_id, text) for doc_id, text in rows], least, 20, 2)
+        assert {word for word, source in words if source is not None} == removed
+        assert {word for word, _ in words} == removed | {(-own, at) for own, at in in_later}
+        assert all(source is None or source < own for (own, _), source in words)
+
+
+def test_a_window_is_accepted_on_its_similarity_alone(spark):
+    passages = [prose(seed, 50) for seed in range(1, 4)]
+    opening = " ".join(passages[2].split()[:5])
+    texts = [*passages[:2], f"{opening} {prose(4, 20)} {passages[2]}"]
+    texts += [changed(passage, at) for passage, at in zip(passages, (4, 45, 25))]
+    result = dedup_passages(documents(spark, list(enumerate(texts)))).where("doc_id >= 3")
+    assert rows_of(result, "doc_id", "removed_spans", "source_ids") == [
+        (3, [(5, 50)], [0]),
+        (4, [(0, 45)], [1]),
+        (5, [(0, 50)], [2]),
+    ]
+
+
 def test_the_first_document_keeps_the_passage(spark):
     passage = prose(1, 50)
     rows = [(5, f"Before  {passage}\nafter"), (3, f"a b c {passage}"), (7, f"{prose(2, 60)} " * 2)]
