@@ -115,8 +115,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that shares a passage of 50 words with another, as it is after the cuts.
-
-    All other documents stay as they are, and are not listed.
-    """
-    return dedup_passages(_texts(spark, data_dir)).where(F.size("repeated_spans") > 0)
+    """Every document without the passages of 50 words that nearly repeat an earlier document."""
+    return dedup_passages(_texts(spark, data_dir))

@@ -57,7 +57,7 @@ def test_held_out_labels_are_predicted(spark, recordings, query, kind, decision,
         (queries.toxicity_scores, 3),
         (queries.personal_data, 3),
         (queries.source_mix, 0),
-        (queries.passage_dedup, 0),
+        (queries.passage_dedup, 3),
     ],
 )
 def test_a_corpus_without_any_word(spark, tmp_path, query, rows):
@@ -72,6 +72,13 @@ def test_a_corpus_without_any_word(spark, tmp_path, query, rows):
     assert len(query(spark, str(tmp_path)).collect()) == rows
 
 
+def test_passage_dedup_returns_the_untouched_documents_too(spark, corpus):
+    docs = rows_of(queries.read_table(spark, corpus, "documents"), "doc_id", "text")
+    result = rows_of(queries.passage_dedup(spark, corpus), "doc_id", "text", "n_removed")
+    assert sorted(row[0] for row in result) == sorted(row[0] for row in docs)
+    assert {(doc_id, text) for doc_id, text, removed in result if not removed} < set(docs)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, out):
     epoch = corpus_pipeline.run(spark, corpus, out.path("run"))
     kept = [queries.read_table(spark, corpus, "documents")]
