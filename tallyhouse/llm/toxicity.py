@@ -34,8 +34,6 @@ _FEWEST_SPELT_OUT = 3
 _STEM_BYTES = 6
 _TURNS = 2
 _PENALTY = 1.0
-# Each turn fits on at most so many toxic, so many typical clean and so many hard clean sentences.
-_SENTENCES_PER_KIND = 5000
 # A task remembers the margins of about so many words.
 _REMEMBERED_WORDS = 500_000
 
@@ -168,15 +166,20 @@ def train_toxicity(
     landmarks: int = 320,
     max_labelled: int = 6_000,
     max_bytes: int = 32 << 20,
+    max_sentences: int | None = 5_000,
 ) -> ToxicityModel:
     """Learn from ``labels``, which has ``doc_id`` and ``label``: 1 for toxic and 0 for clean.
 
     A document may be a single sentence. The fit uses a hashed sample of whole texts, at most
     ``max_labelled`` of them and ``max_bytes`` together, with half of each bound for each label.
+    Of their sentences, each turn takes at most ``max_sentences`` toxic ones, as many typical clean
+    ones, both evenly spaced, and as many more of the hardest clean ones. None takes them all.
 
     Labels with a null, without a document or on a blank text are ignored. Equal texts count once,
     and as toxic if any is so labelled. Without toxic examples every score is close to 0.
     """
+    if max_sentences is not None and max_sentences < 1:
+        raise ValueError("max_sentences must be at least 1, or None")
     texts = docs.where(F.col("text").rlike(r"\S")).select(
         "doc_id", F.xxhash64("text").alias("digest"), F.octet_length("text").alias("size"), "text"
     )
@@ -191,25 +194,28 @@ def train_toxicity(
     sample = texts.join(F.broadcast(wanted), ["digest", "size"]).select("digest", "text", "toxic")
     sample = sample.distinct().toArrow().sort_by("digest")
     toxic = np.array(sample["toxic"].to_pylist(), bool)
-    return fit_toxicity(sample["text"], toxic, landmarks)
+    return fit_toxicity(sample["text"], toxic, landmarks, max_sentences)
 
 
-def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, landmark_count: int) -> ToxicityModel:
+def fit_toxicity(
+    texts: pa.ChunkedArray, toxic: np.ndarray, landmark_count: int, max_sentences: int | None
+) -> ToxicityModel:
     """Fit a model to a sample of texts, none of them blank."""
     if not toxic.any():
         return ToxicityModel(Landmarks([]), Linear(np.zeros(0), -1.0), Linear(np.zeros(3), -10.0))
     sentences = _Sentences.of(texts)
+    most = max_sentences or len(sentences.starts) + 1
     landmarks, guess = _choose_landmarks(sentences, toxic, landmark_count)
     whitening, in_toxic = landmarks.whitening(), np.repeat(toxic, np.diff(sentences.bounds))
     features = partial(_nystroem_features, landmarks, whitening)
     margins, others = sentences.combine(guess, np.maximum), np.flatnonzero(~in_toxic)
-    clean = features(sentences.words_of(_thinned(others)))
+    clean = features(sentences.words_of(_thinned(others, most)))
     for _ in range(_TURNS):
-        hardest = others[np.argsort(-margins[others], kind="stable")[:_SENTENCES_PER_KIND]]
+        hardest = others[np.argsort(-margins[others], kind="stable")[:most]]
         clean = np.vstack([clean, features(sentences.words_of(hardest))])
         blamed = np.flatnonzero(in_toxic & (margins > 0))
         blamed = np.union1d(blamed, sentences.strongest(margins)[toxic])
-        examples = sentences.words_of(_thinned(blamed))
+        examples = sentences.words_of(_thinned(blamed, most))
         misspelt = [list(map(_misspelt, example)) for example in examples]
         rows = np.vstack([clean, features(examples + misspelt)])
         fitted = Linear.fit(rows, np.arange(len(rows)) >= len(clean), squared_hinge, _PENALTY)
@@ -219,8 +225,8 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, landmark_count: int)
     return ToxicityModel(landmarks, machine, Linear.fit(_evidence(sentences, margins), toxic))
 
 
-def _thinned(sentences: np.ndarray) -> np.ndarray:
-    return sentences[:: len(sentences) // _SENTENCES_PER_KIND + 1]
+def _thinned(sentences: np.ndarray, most: int) -> np.ndarray:
+    return sentences[:: len(sentences) // most + 1]
 
 
 def _misspelt(word: bytes) -> bytes:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.learning import bounded_sample
+from tallyhouse.llm.learning import Linear, bounded_sample
 from tallyhouse.llm.quality import co_train
 from tallyhouse.llm.string_kernel import Landmarks
 from tallyhouse.llm.toxicity import train_toxicity
@@ -91,6 +91,22 @@ def test_insults_with_gaps_and_inserted_characters_are_recognised(toxicity, disg
     assert (toxicity.scorer()(pa.array(texts)) >= 0.5).mean() >= 0.9
 
 
+@pytest.mark.parametrize("max_sentences, taken", [(6, 5), (21, 20), (None, 20)])
+def test_the_sentence_bound_can_be_set_or_lifted(spark, monkeypatch, max_sentences, taken):
+    fit, toxic_rows = Linear.fit, []
+
+    def counting(rows, toxic, *settings):
+        toxic_rows.append(toxic.sum())
+        return fit(rows, toxic, *settings)
+
+    monkeypatch.setattr(Linear, "fit", counting)
+    docs = documents(spark, [(at, f"{'dimwit' if at % 2 else 'friend'} {at}") for at in range(40)])
+    given = labels(spark, [(at, at % 2) for at in range(40)])
+    train_toxicity(docs, given, landmarks=20, max_sentences=max_sentences)
+    # Each sentence is fitted as it is, and misspelt.
+    assert toxic_rows[0] == 2 * taken
+
+
 def test_the_kernel_equals_its_definition():
     def profile(word):
         padded, weights = b" " + word + b" ", Counter()
