@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their words. With Nyström
 landmarks, a sentence's margin is therefore a sum over its words, and a task works out each
-distinct word only once.
+distinct word only once. Adjacent words that together spell a toxic landmark, give or take one
+character, are scored as that one word.
 
 Labels are given for documents. All sentences of a clean one are clean, and a toxic one has at
 least one toxic sentence. Training takes turns between labelling those sentences and fitting the
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, run_starts
 from tallyhouse.llm.documents import packed, text_function, text_slices, unpacked
+from tallyhouse.llm.gapped_words import GappedWords
 from tallyhouse.llm.learning import Linear, bounded_sample, sigmoid, squared_hinge
 from tallyhouse.llm.string_kernel import Landmarks
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, Words, utf8
@@ -145,8 +147,12 @@ class ToxicityModel:
         """A function from texts to scores, which remembers the words that it has met."""
         landmarks, machine, calibration = self.landmarks, self.machine, self.calibration
         remembered: dict[bytes, float] = {}
+        insults = None
 
         def scores(texts: pa.Array) -> np.ndarray:
+            # The tables are large, so each task makes its own rather than being sent them.
+            nonlocal insults
+            insults = insults or self._insults()
             if len(remembered) > _REMEMBERED_WORDS:
                 remembered.clear()
             sentences = _Sentences.of(texts)
@@ -154,11 +160,36 @@ class ToxicityModel:
             remembered.update(zip(new, landmarks.project(new, machine.weights).tolist()))
             of_words = np.fromiter(map(remembered.__getitem__, sentences.vocabulary), float)
             margins = sentences.combine(of_words) + machine.intercept
+            margins += self._gains_of_joins(sentences, of_words, insults)
             probability = sigmoid(calibration(_evidence(sentences, margins)))
             return np.where(sentences.lengths > 0, probability.round(9), 0.0)
 
         return scores
 
+    def _insults(self) -> GappedWords:
+        """The landmarks that are toxic by themselves."""
+        words = self.landmarks.words
+        margins = self.landmarks.project(words, self.machine.weights) + self.machine.intercept
+        return GappedWords([word for word, margin in zip(words, margins) if margin > 0])
+
+    def _gains_of_joins(
+        self, sentences: _Sentences, of_words: np.ndarray, insults: GappedWords
+    ) -> np.ndarray:
+        """What each sentence's margin gains if gapped insults take the place of their pieces.
+
+        Of joins that overlap the most toxic counts, in the sentence where it begins.
+        """
+        words, gains, taken = sentences.words, np.zeros(len(sentences.starts)), set()
+        joins = list(insults.find(sentences.vocabulary, words, bounds_of(sentences.lengths)))
+        of_joins = self.landmarks.project([word for *_, word in joins], self.machine.weights)
+        for join in np.argsort(-of_joins.round(9), kind="stable"):
+            first, end, _ = joins[join]
+            gain = of_joins[join] - of_words[words[first:end]].sum()
+            if gain > 0 and taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                gains[np.searchsorted(sentences.starts, first, "right") - 1] += gain
+        return gains
+
 
 def train_toxicity(
     docs: DataFrame,

@@ -91,6 +91,20 @@ def test_insults_with_gaps_and_inserted_characters_are_recognised(toxicity, disg
     assert (toxicity.scorer()(pa.array(texts)) >= 0.5).mean() >= 0.9
 
 
+# The disguises are made up for the test.
+@pytest.mark.parametrize(
+    "disguise", ["block head", "di mwit", "n. i. t. w. i. t", "nu mb - sk ull", "block heads"]
+)
+def test_insults_split_by_spaces_are_recognised(toxicity, disguise):
+    texts = [comment(doc_id, [disguise]) for doc_id in range(400, 480, 4)]
+    assert (toxicity.scorer()(pa.array(texts)) >= 0.5).mean() >= 0.9
+
+
+def test_pieces_in_different_texts_are_not_joined(toxicity):
+    texts, scores = [f"{prose(1, 20)} block", "", f"head {prose(2, 20)}"], toxicity.scorer()
+    assert np.allclose(scores(pa.array(texts)), [scores(pa.array([text]))[0] for text in texts])
+
+
 @pytest.mark.parametrize("max_sentences, taken", [(6, 5), (21, 20), (None, 20)])
 def test_the_sentence_bound_can_be_set_or_lifted(spark, monkeypatch, max_sentences, taken):
     fit, toxic_rows = Linear.fit, []
